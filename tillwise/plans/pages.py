@@ -54,11 +54,15 @@ def write_order_lines(
     store.commit({"order_lines": replace(lines.select(*ORDER_LINE_COLUMNS)), "quarantine": replace(rejected)})
 
 
-def write_model_tables(store: TableStore, lines: DataFrame, catalog: DataFrame) -> None:
+def write_model_tables(
+    store: TableStore, order_pages: DataFrame, product_pages: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD
+) -> None:
     """Replace ``product_catalog`` and ``order_lines``, the latter split by order month, in one step.
 
     Both are read back first, and nothing is published unless their schemas and row counts are as written.
     """
+    catalog = product_catalog(product_pages, period.as_of)
+    lines = order_lines(order_pages, catalog, period)
     monthly = lines.select(*ORDER_LINE_COLUMNS, month_label(F.col("created_at")).alias("order_month"))
     changes = {"product_catalog": replace(catalog), "order_lines": replace(monthly, partition_by=["order_month"])}
     store.commit(changes, verify=True)

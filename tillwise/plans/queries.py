@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans import crm, feeds, pages
-from tillwise.shop import catalog, lines
 from tillwise.shop.queries import read_pages
 from tillwise.sources.exports import scan_purchases
 from tillwise.sources.replay import time_batches
@@ -86,9 +85,7 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the catalog and order lines as published for the reporting layer."""
     store = TableStore.temporary(spark)
-    order_pages, product_pages = read_pages(spark, data_dir)
-    variants = catalog.product_catalog(product_pages)
-    pages.write_model_tables(store, lines.order_lines(order_pages, variants), variants)
+    pages.write_model_tables(store, *read_pages(spark, data_dir))
     return pages.summarize_model_tables(store)
 
 
