@@ -11,6 +11,7 @@ from tillwise.customers.populations import per_population, rows_by_population
 from tillwise.functions.dates import days, month_start, parse_day_first
 from tillwise.functions.numbers import MONEY, money_total
 from tillwise.functions.text import normalize_email
+from tillwise.operators.joins import merge_join
 from tillwise.operators.nested import computed_once
 from tillwise.operators.ordering import SlicedOrder
 from tillwise.operators.quantiles import exact_quantiles
@@ -105,7 +106,7 @@ def purchase_quality_report(raw: DataFrame, rules: CustomerRules = DEFAULT_RULES
         .agg(F.count("*").alias("originals"))
     )
     repeated = F.col("row_count") - F.coalesce("originals", F.lit(0))
-    return totals.join(originals, ["export_month", "outcome"], "left").select(
+    return merge_join(totals, originals, ["export_month", "outcome"], "left").select(
         *totals.columns, repeated.alias("repeated_rows")
     )
 

@@ -9,7 +9,7 @@ from tillwise.customers.cleaning import PURCHASE_ORDER, order_purchases, purchas
 from tillwise.functions.dates import SECONDS_PER_DAY, seconds_between, whole_days_between
 from tillwise.functions.numbers import ratio
 from tillwise.functions.text import flag_product_group
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, merge_join
 from tillwise.operators.markov import absorption_probabilities
 from tillwise.operators.ordering import SLICE
 from tillwise.operators.quantiles import exact_median
@@ -27,31 +27,35 @@ JOURNEY_COLUMNS = (
 
 
 def customer_journey(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
-    """One row per customer: first and last purchase, product sequence, target-group flag and first known details.
+    """One row per customer with their details and their product sequence."""
+    sequences = product_sequence(trimmed, rules.sequence_separator)
+    return merge_join(customer_details(trimmed, rules), sequences, "email").select("email", *JOURNEY_COLUMNS)
 
-    A very large account is summarised slice by slice in parallel, and only the finished pieces of its sequence meet
-    in one task. Selecting other columns than ``product_sequence`` skips building it.
-    """
-    slices = trimmed.groupBy("email", purchase_order(trimmed).slice.alias(SLICE)).agg(
+
+def customer_details(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
+    """One row per customer: first and last purchase, target-group flag and first known personal details."""
+    return trimmed.groupBy("email").agg(
         *measures.first_purchase(),
         measures.last_purchase(),
-        product_sequence(rules.sequence_separator),
         measures.ever_bought(rules.target_groups),
         *measures.first_known_attributes(),
     )
-    pieces = F.sort_array(F.collect_list(F.struct(SLICE, "product_sequence")))["product_sequence"]
-    merged = {name: F.min_by(name, F.when(F.col(name).isNotNull(), F.col(SLICE))) for name in JOURNEY_COLUMNS} | {
-        "last_purchase_date": F.max("last_purchase_date"),
-        "product_sequence": F.array_join(pieces, rules.sequence_separator),
-        "bought_target_group": F.max("bought_target_group"),
-    }
-    return slices.groupBy("email").agg(*(value.alias(name) for name, value in merged.items()))
 
 
-def product_sequence(separator: str) -> Column:
-    """An aggregate that joins the product types of one slice of a customer's purchases in time order."""
+def product_sequence(trimmed: DataFrame, separator: str = DEFAULT_RULES.sequence_separator) -> DataFrame:
+    """Each customer's product types in time order as one text, however long. Repeats stay; null is an empty step.
+
+    A very large account is sorted and joined slice by slice in parallel. Only the finished pieces of text meet in one
+    task, as they must to become one value.
+    """
     steps = F.sort_array(F.collect_list(F.struct(*PURCHASE_ORDER, _or_empty("product_type").alias("step"))))
-    return F.array_join(steps["step"], separator).alias("product_sequence")
+    pieces = F.sort_array(F.collect_list(F.struct(SLICE, "piece")))
+    return (
+        trimmed.groupBy("email", purchase_order(trimmed).slice.alias(SLICE))
+        .agg(F.array_join(steps["step"], separator).alias("piece"))
+        .groupBy("email")
+        .agg(F.array_join(pieces["piece"], separator).alias("product_sequence"))
+    )
 
 
 def product_transitions(trimmed: DataFrame) -> DataFrame:
@@ -107,7 +111,7 @@ def journey_conversion_odds(trimmed: DataFrame, rules: CustomerRules = DEFAULT_R
     states = moves.groupBy("state").agg(
         F.sum("moves").alias("step_count"), (F.sum("successes") / F.sum("moves")).alias("direct_rate")
     )
-    return states.join(absorption_probabilities(moves), "state").select(
+    return merge_join(states, absorption_probabilities(moves), "state").select(
         F.col("state").alias("product_name"),
         "step_count",
         "direct_rate",

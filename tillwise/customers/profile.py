@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, CustomerRules
-from tillwise.customers.journeys import JOURNEY_COLUMNS, customer_journey
+from tillwise.customers.journeys import JOURNEY_COLUMNS, customer_details, customer_journey
 from tillwise.customers.rfm import assess_customers, snapshot_date
 from tillwise.functions.dates import days
 from tillwise.functions.numbers import money_total
 from tillwise.functions.text import is_address, known_buyer
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, merge_join
 from tillwise.operators.ordering import SlicedOrder
 from tillwise.operators.top import top_per_group
 from tillwise.session import materialize, run_together
@@ -27,10 +27,15 @@ def customer_profile(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -
     return attach_customer_details(assessed, journeys).select(*PROFILE_COLUMNS)
 
 
+def short_profile(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
+    """The profile without the product sequence, which is its most costly column."""
+    return attach_customer_details(assess_customers(trimmed, rules), customer_details(trimmed, rules))
+
+
 def attach_customer_details(assessed: DataFrame, details: DataFrame) -> DataFrame:
     """Join further columns of the same customers, one row to one, leaving out those that are already there."""
     repeated = set(assessed.columns) - {"email"}
-    return assessed.join(details.drop(*repeated), "email", "left")
+    return merge_join(assessed, details.drop(*repeated), "email", "left")
 
 
 def segment_summary(profile: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def customer_cross_channel(assessed: DataFrame, orders: DataFrame, rules: Custom
     in_crm, in_shop = F.col("rfm_segment").isNotNull(), F.col("shop_orders").isNotNull()
     still_buying = (F.col("churn_flag") == 1) & (F.col("last_shop_order") > active_after)
     return (
-        crm.join(shop, "email", "full")
+        merge_join(crm, shop, "email", "full")
         .where(F.col("email") != "")
         .select(
             "email",

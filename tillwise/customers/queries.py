@@ -69,12 +69,12 @@ def customer_journey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, revenue, churn and lifetime value of each segment, overall and by country."""
-    return profile.segment_summary(profile.customer_profile(read_trimmed(spark, data_dir)))
+    return profile.segment_summary(profile.short_profile(read_trimmed(spark, data_dir)))
 
 
 def winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most valuable churned customers of each country."""
-    return profile.winback_list(profile.customer_profile(read_trimmed(spark, data_dir)))
+    return profile.winback_list(profile.short_profile(read_trimmed(spark, data_dir)))
 
 
 def campaign_holdout_sample(spark: SparkSession, data_dir: str) -> DataFrame:

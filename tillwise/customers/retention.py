@@ -11,7 +11,7 @@ from tillwise.customers.cleaning import PURCHASE_ORDER, trim_outliers
 from tillwise.customers.rfm import assess_customers
 from tillwise.functions.dates import days, instant, month_start, within
 from tillwise.functions.numbers import money_total, ratio
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, merge_join
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.session import materialize
 
@@ -160,7 +160,7 @@ def churn_rule_backtest(clean: DataFrame, cutoff: date, end: date, rules: Custom
     later = clean.where(within(F.col("purchased_at"), cutoff, end)).groupBy("email").agg(F.sum("amount").alias("spent"))
     customers, returned, revenue = F.count("*"), F.count("spent"), money_total("spent")
     return (
-        assessed.join(later, "email", "left")
+        merge_join(assessed, later, "email", "left")
         .groupBy("rfm_segment", "churn_flag")
         .agg(
             customers.alias("customers"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.config import DEFAULT_PERIOD
 from tillwise.dashboard import measures
 from tillwise.functions.numbers import count_total, money_total
+from tillwise.operators.joins import merge_join
 
 
 def inventory_quantity(variants: DataFrame, by: Sequence[str] = ("product_type", "vendor")) -> DataFrame:
@@ -36,8 +37,7 @@ def stock_cover(
     stock = F.when(F.col("inventory_quantity") < 0, 0).otherwise(F.col("inventory_quantity")).cast("double")
     supply = F.col("packs_total") + stock
     return (
-        variants.select(*key, "sku", "inventory_quantity")
-        .join(sold, key, "left")
+        merge_join(variants.select(*key, "sku", "inventory_quantity"), sold, key, "left")
         .fillna(0, ["packs_total", recent])
         .withColumns(
             {

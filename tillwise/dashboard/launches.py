@@ -11,7 +11,7 @@ from tillwise.dashboard import measures
 from tillwise.functions.dates import period_start
 from tillwise.functions.numbers import count_total, ratio
 from tillwise.functions.text import known_buyer
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, merge_join
 from tillwise.session import materialize
 
 
@@ -46,7 +46,7 @@ def launch_overview(sales: DataFrame, variants: DataFrame, spans: Sequence[int]
         count_total("inventory_quantity").alias("inventory_quantity")
     )
     return (
-        launches.join(sold, "product_id", "left")
+        merge_join(launches, sold, "product_id", "left")
         .fillna(0, ["net_revenue", "cogs", "gross_margin", "quantity_sold", *early])
         .select(
             "product_id",
@@ -77,9 +77,7 @@ def launch_curve(
     )
     last_day = F.least(F.datediff(F.lit(as_of), "published_at"), F.lit(span - 1))
     days = (
-        launches.where(last_day >= 0)
-        .select("product_id", "published_at")
-        .join(sold, "product_id", "left")
+        merge_join(launches.where(last_day >= 0), sold, "product_id", "left")
         .withColumn("launch_day", F.explode(F.sequence(F.lit(0), last_day)))
         .select(
             "product_id",
@@ -102,12 +100,10 @@ def launch_ranking(
     """
     peers, units = ["product_type", "launch_quarter"], f"units_{span}"
     sold = sales.where(measures.in_first_days(span)).groupBy("product_id").agg(measures.quantity_sold().alias(units))
-    results = materialize(
-        launches.where(F.datediff(F.lit(as_of), "published_at") >= span - 1)
-        .select("product_id", "product_type", period_start(F.col("published_at"), "quarter").alias("launch_quarter"))
-        .join(sold, "product_id", "left")
-        .fillna(0, [units])
+    due = launches.where(F.datediff(F.lit(as_of), "published_at") >= span - 1).select(
+        "product_id", "product_type", period_start(F.col("published_at"), "quarter").alias("launch_quarter")
     )
+    results = materialize(merge_join(due, sold, "product_id", "left").fillna(0, [units]))
 
     best_first = Window.partitionBy(*peers).orderBy(F.col(units).desc())
     group = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -136,7 +132,7 @@ def launch_buyers(sales: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("created_at", "order_id"))["order_id"].alias("order_id"))
         .select("order_id", F.lit(True).alias("is_first"))
     )
-    baskets = sales.select("product_id", "order_id", buyer).join(first_orders, "order_id", "left").distinct()
+    baskets = merge_join(sales.select("product_id", "order_id", buyer), first_orders, "order_id", "left").distinct()
     is_known = F.col("buyer").isNotNull()
     return (
         baskets.groupBy("product_id", "buyer")

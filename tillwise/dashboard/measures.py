@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_start
 from tillwise.functions.numbers import count_total, money_total, ratio, real_total
+from tillwise.operators.joins import merge_join
 
 
 def net_revenue(where: Column | None = None) -> Column:
@@ -68,7 +69,7 @@ def sales_figures(sales: DataFrame, by: Sequence[Column | str] = ()) -> DataFram
 
 def with_sales_figures(items: DataFrame, sales: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each product or variant with its measures per currency; an unsold one has one row with no currency and zeros."""
-    figures = items.join(sales_figures(sales, key), list(key), "left")
+    figures = merge_join(items, sales_figures(sales, key), key, "left")
     return figures.fillna(0, ["net_revenue", "cogs", "lines_without_cost", "gross_margin", "quantity_sold"])
 
 

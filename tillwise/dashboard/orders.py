@@ -12,7 +12,7 @@ from tillwise.functions.dates import SECONDS_PER_HOUR, in_year_of, seconds_betwe
 from tillwise.functions.lists import list_length
 from tillwise.functions.numbers import count_total, money_total
 from tillwise.functions.text import known_buyer, loose_key
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, merge_join
 from tillwise.operators.nested import explode_children
 from tillwise.operators.quantiles import exact_median
 from tillwise.session import materialize
@@ -61,8 +61,8 @@ def cancellation_rates(orders: DataFrame, period: ReportingPeriod = DEFAULT_PERI
         (F.count("delay") / F.count("*")).alias("cancellation_rate"),
         count_total(F.when(F.col("delay").isNotNull(), F.col("packs"))).alias("cancelled_packs"),
     )
-    medians = exact_median(ordered, "delay", ["sku"], "seconds")
-    return rates.join(medians.select("sku", (F.col("seconds") / SECONDS_PER_HOUR).alias("median_hours")), "sku", "left")
+    hours = (F.col("seconds") / SECONDS_PER_HOUR).alias("median_hours")
+    return merge_join(rates, exact_median(ordered, "delay", ["sku"], "seconds").select("sku", hours), "sku", "left")
 
 
 def order_total_reconciliation(
@@ -102,7 +102,7 @@ def unmatched_order_skus(lines: DataFrame, variants: DataFrame, period: Reportin
     sold = lines.groupBy("sku").agg(
         F.count("*").alias("line_count"), measures.order_count(), measures.packs_sold().alias("packs")
     )
-    unmatched = sold.join(listed, "sku", "left").where(~F.col("new_listings").eqNullSafe(1))
+    unmatched = merge_join(sold, listed, "sku", "left").where(~F.col("new_listings").eqNullSafe(1))
     reason = (
         F.when(F.coalesce("sku", F.lit("")) == "", "blank")
         .when(F.col("new_listings") > 1, "ambiguous")

@@ -10,6 +10,7 @@ from tillwise.dashboard.sales import match_variants, variants_by_sku
 from tillwise.functions.dates import period_start
 from tillwise.functions.numbers import count_total, money_total, ratio
 from tillwise.functions.text import loose_key
+from tillwise.operators.joins import merge_join
 from tillwise.operators.periods import amount_in_effect
 
 
@@ -104,8 +105,7 @@ def tag_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     tags = F.array_distinct(F.filter(F.transform("tags", loose_key), lambda tag: tag != ""))
     return (
-        measures.sales_figures(sales, ["product_id"])
-        .join(products.select("product_id", "tags"), "product_id")
+        merge_join(measures.sales_figures(sales, ["product_id"]), products.select("product_id", "tags"), "product_id")
         .withColumn("tag", F.explode_outer(tags))
         .groupBy("tag", "currency")
         .agg(

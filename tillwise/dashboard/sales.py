@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StringType
 from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
 from tillwise.functions.lists import list_length
 from tillwise.functions.numbers import MONEY_TOTAL, parse_number, single_units, to_int64, total_quantity
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.operators.nested import explode_children
 from tillwise.shop.catalog import explode_variants, published_in_year
 from tillwise.shop.orders import orders_since
@@ -29,27 +30,12 @@ def sold_orders(orders: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD) ->
     These are ``lines_gross``, ``percent_off`` and ``amount_off``. They are folded over the order's lists, so sharing
     out discounts needs no shuffle.
     """
-    has_text_quantities = isinstance(orders.schema["line_items"].dataType.elementType["quantity"].dataType, StringType)
-
-    def priced(line: Column) -> Column:
-        sku, stated = line["sku"], line["quantity"]
-        packs = to_int64(parse_number(stated)) if has_text_quantities else stated
-        units = total_quantity(sku, stated) if has_text_quantities else single_units(sku, stated)
-        gross = F.coalesce(packs * line["price"], F.lit(0)).cast(MONEY_TOTAL)
-        values = {"sku": sku, "currency": line["currency"], "quantity": packs, "price": line["price"]}
-        return F.struct(*(value.alias(name) for name, value in (values | {"units": units, "gross": gross}).items()))
-
+    quantity_type = orders.schema["line_items"].dataType.elementType["quantity"].dataType
     return (
         orders_since(orders, period.start)
         .where(F.col("cancelled_at").isNull())
-        .withColumn("line_items", F.transform("line_items", priced))
-        .withColumns(
-            {
-                "lines_gross": list_total(F.col("line_items.gross"), MONEY_TOTAL),
-                "percent_off": list_total(F.filter("discounts.percentage", lambda value: ~F.isnan(value)), "double"),
-                "amount_off": list_total(F.col("discounts.amount"), MONEY_TOTAL),
-            }
-        )
+        .withColumn("line_items", _priced_lines(isinstance(quantity_type, StringType)))
+        .withColumns(_order_totals())
     )
 
 
@@ -78,8 +64,8 @@ def line_net_revenue(
         "line_items",
         F.when(paid_share > NEGLIGIBLE_SHARE, paid_share).otherwise(0.0).alias("paid_share"),
     )
-    lines = explode_children(shared, "line_items", "line_pos", "line").select("*", "line.*")
-    return lines.withColumn("net", F.col("gross") * F.col("paid_share")).select(*LINE_COLUMNS, *keep)
+    lines = explode_children(shared, "line_items", "line_pos", "line")
+    return lines.selectExpr("*", "line.*", "line.gross * paid_share AS net").select(*LINE_COLUMNS, *keep)
 
 
 def new_products(products: DataFrame, as_of: date = DEFAULT_PERIOD.as_of) -> DataFrame:
@@ -94,6 +80,11 @@ def new_variants(products: DataFrame, as_of: date = DEFAULT_PERIOD.as_of) -> Dat
 
 
 def variants_by_sku(variants: DataFrame) -> DataFrame:
+    """The ``unambiguous_variants``, stored and measured so that they are broadcast only if they are few."""
+    return broadcast_if_small(unambiguous_variants(variants))
+
+
+def unambiguous_variants(variants: DataFrame) -> DataFrame:
     """One row per SKU that names exactly one variant. A shared SKU would count its sales twice, so it names none."""
     details = (*VARIANT_DETAILS, "published_at", "cost_amount", "cost_currency")
     return (
@@ -128,3 +119,25 @@ def match_variants(lines: DataFrame, by_sku: DataFrame, how: str = "inner") -> D
 def new_product_sales(lines: DataFrame, variants: DataFrame) -> DataFrame:
     """The fact table: each sold line whose SKU belongs to exactly one of the new variants."""
     return match_variants(lines, variants_by_sku(variants))
+
+
+@cache
+def _priced_lines(has_text_quantities: bool) -> Column:
+    def priced(line: Column) -> Column:
+        sku, stated = line["sku"], line["quantity"]
+        packs = to_int64(parse_number(stated)) if has_text_quantities else stated
+        units = total_quantity(sku, stated) if has_text_quantities else single_units(sku, stated)
+        gross = F.coalesce(packs * line["price"], F.lit(0)).cast(MONEY_TOTAL)
+        kept = (line[name].alias(name) for name in ("sku", "currency", "price"))
+        return F.struct(*kept, packs.alias("quantity"), units.alias("units"), gross.alias("gross"))
+
+    return F.transform("line_items", priced)
+
+
+@cache
+def _order_totals() -> dict[str, Column]:
+    return {
+        "lines_gross": list_total(F.col("line_items.gross"), MONEY_TOTAL),
+        "percent_off": list_total(F.filter("discounts.percentage", lambda value: ~F.isnan(value)), "double"),
+        "amount_off": list_total(F.col("discounts.amount"), MONEY_TOTAL),
+    }

@@ -10,6 +10,7 @@ _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d{1,2}:\d\d(?::\d\d)?"
 _ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
 DAY_FIRST = rf"\A(\d{{1,2}})([./-])(\d{{1,2}})\2({_YEAR})( {_CLOCK})?\z"
+DAY_FIRST_FULL_WIDTH = rf"\A\d\d([./-])\d\d\1{_YEAR}(?: {_CLOCK})?\z"
 YEAR_FIRST = rf"\A{_YEAR}-\d\d-\d\d(?:[ T]{_CLOCK})?\z"
 ISO_WITH_SECONDS = rf"\A{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"
 ISO_WITHOUT_SECONDS = rf"\A({_YEAR}-\d\d-\d\dT\d\d:\d\d){_ZONE}\z"
@@ -34,8 +35,14 @@ def parse_day_first(text: Column) -> Column:
 
     Anything else, impossible dates included, gives null. Month-first is never tried.
     """
-    reordered = F.when(text.rlike(DAY_FIRST), F.regexp_replace(text, DAY_FIRST, "$4-$3-$1$5"))
-    return reordered.when(text.rlike(YEAR_FIRST), text).try_cast("timestamp_ntz")
+    # Nearly all dates have their parts at fixed places, and cutting them out takes half the time of a replacement.
+    day, month, year, clock = (F.substring(text, *place) for place in ((1, 2), (4, 2), (7, 4), (11, 9)))
+    return (
+        F.when(text.rlike(DAY_FIRST_FULL_WIDTH), F.concat(F.concat_ws("-", year, month, day), clock))
+        .when(text.rlike(DAY_FIRST), F.regexp_replace(text, DAY_FIRST, "$4-$3-$1$5"))
+        .when(text.rlike(YEAR_FIRST), text)
+        .try_cast("timestamp_ntz")
+    )
 
 
 def parse_iso_timestamp(text: Column) -> Column:

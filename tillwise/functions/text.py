@@ -11,7 +11,9 @@ WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if char
 
 def normalize_email(email: Column) -> Column:
     """Strip surrounding white space of any kind and lower-case. A blank email becomes empty text, not null."""
-    return F.lower(F.btrim(email, F.lit(WHITE_SPACE)))
+    # Trimming by a set of characters is slow, and needless if the email starts and ends in visible ASCII.
+    first, last = (F.substring(email.cast("binary"), position, 1).between(b"!", b"~") for position in (1, -1))
+    return F.lower(F.when(first & last, email).otherwise(F.btrim(email, F.lit(WHITE_SPACE))))
 
 
 def known_buyer(email: Column) -> Column:

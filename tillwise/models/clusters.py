@@ -36,7 +36,7 @@ def rfm_clusters(assessed: DataFrame, clusters: int = 7, seed: int = 42) -> Data
     )
     if cells.isEmpty():
         return customers.withColumn("cluster_id", F.lit(0))
-    trainer = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.005)
+    trainer = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
     model = trainer.fit(cells.withColumn("features", array_to_vector(F.col("mean"))))
     return customers.withColumn("cluster_id", _nearest(sorted(centre.tolist() for centre in model.clusterCenters())))
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
 from tillwise.dashboard.measures import net_revenue
-from tillwise.dashboard.sales import new_variants, variants_by_sku
+from tillwise.dashboard.sales import new_variants, unambiguous_variants
 from tillwise.functions.dates import instant, period_start
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import broadcast_if_small, lookup, merge_join
 from tillwise.session import materialize
 from tillwise.shop.catalog import explode_variants
 
@@ -48,11 +48,10 @@ def launch_cannibalization(lines: DataFrame, products: DataFrame, period: Report
     of all other types constant as a gauge of general demand. ``displacement_rate`` is that estimate, kept between 0
     and 1, and should be read with its ``rate_std_error``. Where it cannot be estimated it is 0, without an error.
     """
-    sold = lines.groupBy("sku", "currency", period_start(F.col("created_at"), "week").alias("week")).agg(net_revenue())
     weekly = materialize(
-        lookup(sold, _new_and_older_skus(products, period), ["sku"])
-        .groupBy(*SHELF, "week", F.when(F.col("is_new"), F.col("product_id")).alias("product_id"))
-        .agg(F.sum("net_revenue").alias("net"))
+        lookup(lines, _new_and_older_skus(products, period), ["sku"])
+        .groupBy(*SHELF, period_start(F.col("created_at"), "week").alias("week"), "product_id")
+        .agg(F.sum("net").alias("net"))
     )
     launches = weekly.where(F.col("product_id").isNotNull()).groupBy("product_id", *SHELF).agg(net_revenue())
     rate = F.least(F.greatest("displacement", F.lit(0.0)), F.lit(1.0))
@@ -68,11 +67,12 @@ def launch_cannibalization(lines: DataFrame, products: DataFrame, period: Report
 
 
 def _new_and_older_skus(products: DataFrame, period: ReportingPeriod) -> DataFrame:
-    """A SKU that a launch has taken over from an older product counts as new, as it does on the dashboard."""
+    """Each SKU's product type, and its ``product_id`` if it is new. A SKU that a launch has taken over is new."""
     new = new_variants(products, period.as_of)
     older = explode_variants(products.where(F.col("published_at") < instant(period.as_of.replace(month=1, day=1))))
-    older_skus = lookup(variants_by_sku(older), new.select("sku").distinct(), ["sku"], "left_anti")
-    return variants_by_sku(new).withColumn("is_new", F.lit(True)).unionByName(older_skus.withColumn("is_new", F.lit(False)))
+    older_skus = merge_join(unambiguous_variants(older), new.select("sku").distinct(), "sku", "left_anti")
+    new_skus = unambiguous_variants(new).select("sku", "product_type", "product_id")
+    return broadcast_if_small(new_skus.unionByName(older_skus.select("sku", "product_type"), allowMissingColumns=True))
 
 
 def _displacement(weekly: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, merge_join
 from tillwise.operators.top import top_per_group
 from tillwise.session import materialize
 
@@ -53,5 +53,5 @@ def _count_meetings(paired: DataFrame, tile_items: int) -> DataFrame:
     any_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     left = paired.select("basket", F.col("item").alias("item_a"), own_tile.alias("tile_a"), any_tile.alias("tile_b"))
     right = paired.select("basket", F.col("item").alias("item_b"), any_tile.alias("tile_a"), own_tile.alias("tile_b"))
-    meetings = left.join(right, ["basket", "tile_a", "tile_b"]).where(F.col("item_a") < F.col("item_b"))
+    meetings = merge_join(left, right, ["basket", "tile_a", "tile_b"]).where(F.col("item_a") < F.col("item_b"))
     return meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("met"))

@@ -1,20 +1,43 @@
-"""Joins of a large table with hot keys to a table that describes those keys."""
+"""The three ways in which this library joins tables that grow with the data."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillwise.session import materialize
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+BYTES_PER_FIELD = 16
+
+
+def merge_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both have few rows per key. Neither is broadcast, and existing shuffles are reused."""
+    return left.join(right.hint("merge"), [on] if isinstance(on, str) else list(on), how)
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in a shape that lets adaptive execution split hot keys of ``facts``. A null key equals a null key.
 
-    No side is forced into a broadcast: Spark broadcasts the dimension if it is below the session's size threshold,
-    and otherwise shuffles both sides and spreads each oversized partition over several tasks. It can only do the
-    latter when the join has shuffles of its own. A plain join would instead share the shuffle of an aggregate or
-    window on the same key just before or after it, and leave a hot key in one task. Null-safe equality hashes
-    differently from the bare columns, so that never happens here.
+    Unless one side is small enough to broadcast, Spark shuffles both and spreads each oversized partition over several
+    tasks. It can only do that when the join has shuffles of its own. A plain join would instead share the shuffle of
+    an aggregate or window on the same key just before or after it, and leave a hot key in one task. Null-safe equality
+    hashes differently from the bare columns, so that never happens here.
     """
     aliases = {name: f"_lookup_{name}" for name in on}
     condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return facts.join(dimension.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def broadcast_if_small(dimension: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Store a flat dimension, measuring its uncompressed size, and mark it for a broadcast only if that is small.
+
+    A larger one is marked for a shuffle join. Spark's own choice is not safe for rows exploded out of documents: it
+    estimates them from the compressed documents, can be a thousand times too low, and may even broadcast the facts.
+    """
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in dimension.columns))
+    size = F.sum(F.octet_length(text) + BYTES_PER_FIELD * len(dimension.columns)).alias("bytes")
+    measured = Observation()
+    stored = materialize(dimension.observe(measured, size))
+    is_allowed = not dimension.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return stored.hint("broadcast" if is_allowed and (measured.get["bytes"] or 0) <= max_bytes else "merge")

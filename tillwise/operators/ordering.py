@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillwise.operators.joins import merge_join
 from tillwise.session import collect_bounded
 
 SLICE = "_slice"
 UNCUT = -1
 
-# A large group is cut about every MIN_SLICE_ROWS rows, and less often once that would exceed MAX_CUTS in total.
-MIN_SLICE_ROWS = 2048
+# Slices average at least MIN_SLICE_ROWS rows. A table gets up to CUTS_PER_PARTITION cuts for each shuffle partition,
+# so that uneven slices even out, and never more than MAX_CUTS.
+MIN_SLICE_ROWS = 8192
+CUTS_PER_PARTITION = 8
 MAX_CUTS = 32768
 
 
@@ -34,7 +37,8 @@ class SlicedOrder:
     by: tuple[str, ...]
     order: tuple[str, ...]
     slice: Column
-    has_cuts: bool
+    # Whether a row's group is cut at all; None if no group is.
+    is_cut: Column | None
 
     @classmethod
     def of(
@@ -54,7 +58,8 @@ class SlicedOrder:
         group = F.xxhash64(F.lit(0), *by)
         draw = F.xxhash64(row_id or order[-1]).bitwiseAND(2**63 - 1)
         drawn = df.where(draw <= (2**63 - 1) // slice_rows).dropna(subset=list(by), thresh=len(by))
-        thinned = drawn.groupBy(draw.bitwiseAND(MAX_CUTS - 1)).agg(
+        most = min(CUTS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
+        thinned = drawn.groupBy(draw % most).agg(
             F.min_by(F.struct(group.alias("group"), F.to_json(key).alias("key")), draw).alias("cut")
         )
         keys_by_group: dict[int, list[str]] = {}
@@ -64,12 +69,12 @@ class SlicedOrder:
         # One drawn row says little about a group's size; most such groups are tiny.
         large = {hashed: keys for hashed, keys in keys_by_group.items() if len(keys) > 1}
         if by and not large:
-            return cls(tuple(by), tuple(order), F.lit(UNCUT), False)
+            return cls(tuple(by), tuple(order), F.lit(UNCUT), None)
         listed = ",".join(sorted(text for keys in large.values() for text in keys))
         cuts = F.sort_array(F.from_json(F.lit(f"[{listed}]"), ArrayType(df.select(*by, *order).schema)))
         position = _cuts_at_or_below(key, cuts, sum(map(len, large.values())))
-        number = F.when(group.isin(sorted(large)), position).otherwise(UNCUT) if by else position
-        return cls(tuple(by), tuple(order), number, bool(large))
+        is_cut = group.isin(sorted(large)) if by else F.lit(True)
+        return cls(tuple(by), tuple(order), F.when(is_cut, position).otherwise(UNCUT), is_cut if large else None)
 
     def within(self, *columns: str) -> Self:
         """The same order and cuts for the subgroups that further non-null ``columns`` form."""
@@ -80,18 +85,18 @@ class SlicedOrder:
         sliced = df.withColumn(SLICE, self.slice)
         so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, 0)
         totals = sliced.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        if not self.has_cuts:
+        if self.is_cut is None:
             return totals.drop(SLICE)
 
         earlier = Window.partitionBy(*self.by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            sliced.where(F.col(SLICE) != UNCUT)
+            sliced.where(self.is_cut)
             .groupBy(*self.by, SLICE)
             .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
             .select(*self.by, SLICE, F.struct(*(F.sum(n).over(earlier).alias(n) for n in amounts)).alias("_carried"))
         )
         whole = {name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in amounts}
-        return totals.join(carried, [*self.by, SLICE], "left").withColumns(whole).select(*df.columns, *amounts)
+        return merge_join(totals, carried, [*self.by, SLICE], "left").withColumns(whole).select(*df.columns, *amounts)
 
     def row_number(self, df: DataFrame, name: str) -> DataFrame:
         """Add a 64-bit row number from 1 within the group."""
@@ -111,12 +116,11 @@ class SlicedOrder:
     def _with_neighbour(self, df: DataFrame, name: str, columns: Sequence[str], offset: int) -> DataFrame:
         values = F.struct(*columns)
         rows = df.withColumn(SLICE, self.slice).withColumn(name, F.lead(values, offset).over(self._in_slice()))
-        if not self.has_cuts:
+        if self.is_cut is None:
             return rows.drop(SLICE)
 
         # A row at the end of a slice finds its neighbour among the first and last rows of the group's slices.
-        is_cut = F.col(SLICE) != UNCUT
-        ends = rows.where(is_cut).withColumns(
+        ends = rows.where(self.is_cut).withColumns(
             {"_seeks": F.col(name).isNull(), "_sought": F.lead(SLICE, -offset).over(self._in_slice()).isNull()}
         )
         across = (
@@ -125,7 +129,7 @@ class SlicedOrder:
             .where("_seeks")
             .drop("_seeks", "_sought")
         )
-        return rows.where(~is_cut | F.col(name).isNotNull()).unionByName(across).drop(SLICE)
+        return rows.where((F.col(SLICE) == UNCUT) | F.col(name).isNotNull()).unionByName(across).drop(SLICE)
 
 
 def _cuts_at_or_below(key: Column, cuts: Column, count: int) -> Column:

@@ -6,6 +6,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import merge_join
+
 BANDS_PER_E_FOLD = 1024
 
 
@@ -38,7 +40,7 @@ def exact_quantiles(
     ).repartition("_band")
 
     ascending = Window.partitionBy("_band", "fraction").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
-    candidates = counts.join(_bands_to_sort(counts, fractions, by), "_band").withColumn(
+    candidates = merge_join(counts, _bands_to_sort(counts, fractions, by), "_band").withColumn(
         "_rows_through", F.col("_rows_before") + F.sum("_copies").over(ascending)
     )
     bounds = candidates.groupBy(*by, "fraction", "row_count", "_weight").agg(

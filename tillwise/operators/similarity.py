@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, merge_join
 from tillwise.session import materialize
 
 ZONES = 3
@@ -33,7 +33,7 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
         .select(text.alias("other"), wildcard.alias("key"))
         .union(zones.where(~F.col("is_longer")).select(text, F.xxhash64(text)))
     )
-    pairs = sought.join(offered, "key").where(F.col("one") != F.col("other"))
+    pairs = merge_join(sought, offered, "key").where(F.col("one") != F.col("other"))
     pairs = pairs.select(F.least("one", "other").alias("text_a"), F.greatest("one", "other").alias("text_b"))
     return pairs.where(_one_edit_apart(F.col("text_a"), F.col("text_b"))).distinct()
 

@@ -10,7 +10,7 @@ from tillwise.customers.cleaning import PURCHASE_COLUMNS, clean_purchases, rejec
 from tillwise.customers.profile import PROFILE_COLUMNS, customer_profile
 from tillwise.functions.dates import month_start
 from tillwise.functions.numbers import money_total
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, merge_join
 from tillwise.session import materialize
 from tillwise.sources.exports import incomplete_headers, loaded_purchases, parse_export_lines, rejected_lines
 from tillwise.sources.store import DELETED, TableStore, append, replace, upsert
@@ -137,7 +137,7 @@ def _compare_profiles(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     values = F.struct(*PROFILE_COLUMNS[1:])
     was, now = F.col("stored.rfm_segment"), F.col("rfm_segment")
     kind = F.when(was.isNull(), "inserted").when(now.isNull(), "deleted").when(was != now, "moved").otherwise("kept")
-    return fresh.join(stored.select("email", values.alias("stored")), "email", "full").select(
+    return merge_join(fresh, stored.select("email", values.alias("stored")), "email", "full").select(
         *PROFILE_COLUMNS,
         kind.alias("change_kind"),
         was.alias("previous_segment"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
 from tillwise.dashboard.sales import ambiguous_variants, line_net_revenue, new_product_sales, new_variants
 from tillwise.functions.dates import month_label
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, merge_join
 from tillwise.shop.catalog import current_products, explode_variants
 from tillwise.shop.history import HISTORY_KEY, TRACKED, variant_history, variant_listings
 from tillwise.shop.orders import current_orders
@@ -27,7 +27,8 @@ def newer_than_stored(store: TableStore, table: str, versions: DataFrame, key: s
         return versions.withColumn("previous", F.when(F.lit(False), row))
     stored = store.read(table, matching=versions.select(key)).select(key, row.alias("previous"))
     is_newer = F.struct(*FEED_VERSION) > F.struct(*(f"previous.{name}" for name in FEED_VERSION))
-    return versions.join(stored, key, "left").where(F.col("previous").isNull() | is_newer).select(*versions.columns, "previous")
+    compared = merge_join(versions, stored, key, "left").select(*versions.columns, "previous")
+    return compared.where(F.col("previous").isNull() | is_newer)
 
 
 def merge_orders(store: TableStore, documents: DataFrame) -> None:
@@ -68,8 +69,7 @@ def merge_variant_history(store: TableStore, documents: DataFrame) -> None:
     values = F.struct("valid_to", *TRACKED)
     stored = store.read("variant_history", matching=touched).select(*HISTORY_KEY, values.alias("stored"))
     differences = (
-        rebuilt.withColumn("rebuilt", values)
-        .join(stored, list(HISTORY_KEY), "full")
+        merge_join(rebuilt.withColumn("rebuilt", values), stored, HISTORY_KEY, "full")
         .where(~F.col("rebuilt").eqNullSafe(F.col("stored")))
         .select(*rebuilt.columns, F.col("rebuilt").isNull().alias(DELETED))
     )

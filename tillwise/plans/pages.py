@@ -14,7 +14,7 @@ from tillwise.functions.dates import month_label
 from tillwise.functions.numbers import count_total, money_total
 from tillwise.shop.catalog import current_landed_products, decimal_comma_price_list, product_catalog
 from tillwise.shop.extracts import incomplete_extracts, page_validation, validate_pages
-from tillwise.shop.lines import ORDER_LINE_COLUMNS, order_lines
+from tillwise.shop.lines import ORDER_LINE_COLUMNS, catalog_by_sku, order_lines
 from tillwise.shop.orders import current_landed_orders, expand_order_header, landed_orders
 from tillwise.sources.pages import OK, ORDERS, PRODUCTS, rejected_pages
 from tillwise.sources.store import Change, TableStore, replace
@@ -49,7 +49,7 @@ def write_order_lines(
     store: TableStore, order_pages: DataFrame, product_pages: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD
 ) -> None:
     """The whole order job: replace ``order_lines`` and the ``quarantine`` of unusable responses of both kinds."""
-    lines = order_lines(order_pages, product_catalog(product_pages, period.as_of), period)
+    lines = order_lines(order_pages, catalog_by_sku(product_catalog(product_pages, period.as_of)), period)
     rejected = page_validation(order_pages, product_pages).where(F.col("outcome") != OK)
     store.commit({"order_lines": replace(lines.select(*ORDER_LINE_COLUMNS)), "quarantine": replace(rejected)})
 
@@ -62,7 +62,7 @@ def write_model_tables(
     Both are read back first, and nothing is published unless their schemas and row counts are as written.
     """
     catalog = product_catalog(product_pages, period.as_of)
-    lines = order_lines(order_pages, catalog, period)
+    lines = order_lines(order_pages, catalog_by_sku(catalog), period)
     monthly = lines.select(*ORDER_LINE_COLUMNS, month_label(F.col("created_at")).alias("order_month"))
     changes = {"product_catalog": replace(catalog), "order_lines": replace(monthly, partition_by=["order_month"])}
     store.commit(changes, verify=True)

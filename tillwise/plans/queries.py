@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.plans import crm, feeds, pages
-from tillwise.shop.queries import read_pages
+from tillwise.shop.queries import read_landed, read_pages
 from tillwise.sources.exports import scan_purchases
 from tillwise.sources.replay import time_batches
 from tillwise.sources.store import TableStore
@@ -57,21 +57,21 @@ def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog of the variants published in the reporting year."""
     store = TableStore.temporary(spark)
-    pages.write_product_catalog(store, read_table(spark, data_dir, "product_pages"))
+    pages.write_product_catalog(store, read_landed(spark, data_dir, "product_pages"))
     return store.read("product_catalog")
 
 
 def catalog_decimal_comma_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new-product price list with decimal commas, read back from its CSV export."""
     store = TableStore.temporary(spark)
-    pages.write_price_list(store, read_table(spark, data_dir, "product_pages"))
+    pages.write_price_list(store, read_landed(spark, data_dir, "product_pages"))
     return store.read("price_list")
 
 
 def order_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order table, one typed row per landed order node."""
     store = TableStore.temporary(spark)
-    pages.write_orders(store, read_table(spark, data_dir, "order_pages"))
+    pages.write_orders(store, read_landed(spark, data_dir, "order_pages"))
     return store.read("orders")
 
 

@@ -13,8 +13,10 @@ from tillwise.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Results do not depend on any of these; they keep hot join keys and large streaming state manageable.
+# Results do not depend on any of these. They keep hot join keys and large streaming state manageable, and spare
+# PySpark recording a call site for every expression, which doubles the time it takes to build a plan.
 RECOMMENDED_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,6 +1,7 @@
 """The catalog: one typed row per product variant, from the change feed or from landed pages."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,23 +44,9 @@ CATALOG_COLUMNS = (*PRODUCT_COLUMNS, *VARIANT_COLUMNS)
 
 def typed_products(documents: DataFrame) -> DataFrame:
     """Read the times and money of product documents, keeping one row each. Other columns pass through."""
-
-    def variant(raw: Column) -> Column:
-        typed = {
-            "variant_title": raw["title"],
-            "price": parse_money(raw["price"]),
-            "compare_at_price": parse_money(raw["compare_at_price"]),
-            "cost_amount": parse_money(raw["unit_cost"]["amount"]),
-            "cost_currency": raw["unit_cost"]["currency_code"],
-        }
-        return F.struct(*((typed[name] if name in typed else raw[name]).alias(name) for name in VARIANT_COLUMNS))
-
-    times = {name: parse_iso_timestamp(F.col(name)) for name in ("created_at", "updated_at")}
-    return (
-        computed_once(documents, "published_at", parse_iso_timestamp(F.col("published_at")))
-        .withColumns(times | {"variants": F.transform("variants", variant)})
-        .withColumnRenamed("title", "product_title")
-    )
+    published_at, others = _typed_columns()
+    typed = computed_once(documents, "published_at", published_at).withColumns(others)
+    return typed.withColumnRenamed("title", "product_title")
 
 
 def current_products(feed: DataFrame) -> DataFrame:
@@ -104,3 +91,22 @@ def decimal_comma_price_list(pages: DataFrame, as_of: date = DEFAULT_PERIOD.as_o
         decimal_comma_text(F.col("variant.unit_cost.amount")).alias("cost_amount"),
         F.col("variant.unit_cost.currency_code").alias("cost_currency"),
     )
+
+
+@cache
+def _typed_columns() -> tuple[Column, dict[str, Column]]:
+    def variant(raw: Column) -> Column:
+        typed = {
+            "variant_title": raw["title"],
+            "price": parse_money(raw["price"]),
+            "compare_at_price": parse_money(raw["compare_at_price"]),
+            "cost_amount": parse_money(raw["unit_cost"]["amount"]),
+            "cost_currency": raw["unit_cost"]["currency_code"],
+        }
+        return F.struct(*((typed[name] if name in typed else raw[name]).alias(name) for name in VARIANT_COLUMNS))
+
+    return parse_iso_timestamp(F.col("published_at")), {
+        "created_at": parse_iso_timestamp(F.col("created_at")),
+        "updated_at": parse_iso_timestamp(F.col("updated_at")),
+        "variants": F.transform("variants", variant),
+    }

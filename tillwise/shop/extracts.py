@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.lists import cap_children, list_length
 from tillwise.operators.chains import follow_chains
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, merge_join
 from tillwise.operators.top import latest_per_key
 from tillwise.session import materialize
 from tillwise.sources.pages import OK, ORDERS, PRODUCTS, classify_pages, page_nodes
@@ -76,7 +76,7 @@ def extract_resume_points(validated: DataFrame) -> DataFrame:
     links = latest_per_key(pages.where("usable"), [*EXTRACT, "node"], ["arrival"])
     extracts = pages.groupBy(*EXTRACT).agg(F.count_distinct(F.when(F.col("usable"), F.struct("node"))).alias("landed"))
     reached = F.coalesce("links", F.lit(0))
-    return extracts.join(follow_chains(links, EXTRACT), list(EXTRACT), "left").select(
+    return merge_join(extracts, follow_chains(links, EXTRACT), EXTRACT, "left").select(
         *EXTRACT,
         ((reached > 0) & F.col("successor").isNull()).alias("complete"),
         F.col("successor").alias("resume_cursor"),

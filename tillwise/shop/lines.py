@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
 from tillwise.functions.numbers import parse_number, to_int64, total_quantity
 from tillwise.functions.text import join_tags
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import broadcast_if_small, lookup, merge_join
 from tillwise.operators.nested import explode_children
 from tillwise.shop.orders import ORDER_TAG_SEPARATOR, landed_orders, orders_since
 
@@ -76,11 +76,16 @@ def explode_line_items(orders: DataFrame) -> DataFrame:
     return explode_children(orders, "line_items", "line_pos", "line", keep_empty=True).withColumns(columns).drop("line")
 
 
-def join_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add catalog details and ``in_catalog`` by exact SKU. Null never matches; a SKU listed twice doubles its lines."""
+def catalog_by_sku(catalog: DataFrame) -> DataFrame:
+    """The catalog details that lines take on, stored and measured so that they are broadcast only if they are few."""
     details = (F.col(name).alias(alias) for name, alias in CATALOG_DETAILS.items())
     listed = catalog.where(F.col("sku").isNotNull()).select("sku", *details, F.lit(True).alias("in_catalog"))
-    return lookup(lines, listed, ["sku"], "left").fillna({"in_catalog": False})
+    return broadcast_if_small(listed)
+
+
+def join_catalog(lines: DataFrame, by_sku: DataFrame) -> DataFrame:
+    """Add the columns of ``catalog_by_sku`` by exact SKU. Null never matches; a SKU listed twice doubles its lines."""
+    return lookup(lines, by_sku, ["sku"], "left").fillna({"in_catalog": False})
 
 
 def keep_catalog_matches(lines: DataFrame) -> DataFrame:
@@ -88,20 +93,20 @@ def keep_catalog_matches(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("product_title").isNotNull())
 
 
-def order_lines_unfiltered(pages: DataFrame, catalog: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """All orders of the period, flattened, with catalog details where the SKU is known."""
+def order_lines_unfiltered(pages: DataFrame, by_sku: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """All orders of the period, flattened, with the details from ``catalog_by_sku`` where the SKU is known."""
     orders = (
         orders_since(landed_orders(pages), period.start)
         .withColumn("tags", join_tags(F.col("tags"), ORDER_TAG_SEPARATOR))
         .withColumnRenamed("currency", "total_currency_code")
     )
-    lines = explode_discounts(join_catalog(explode_line_items(orders), catalog))
+    lines = explode_discounts(join_catalog(explode_line_items(orders), by_sku))
     return lines.select(*NODE_LOCATION, *ORDER_LINE_COLUMNS, "in_catalog")
 
 
-def order_lines(pages: DataFrame, catalog: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+def order_lines(pages: DataFrame, by_sku: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The flattened lines of the catalog's products, each with the page and position of its order node."""
-    return keep_catalog_matches(order_lines_unfiltered(pages, catalog, period)).drop("in_catalog")
+    return keep_catalog_matches(order_lines_unfiltered(pages, by_sku, period)).drop("in_catalog")
 
 
 def duplicate_skus(pages: DataFrame, catalog: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -126,7 +131,7 @@ def duplicate_skus(pages: DataFrame, catalog: DataFrame, period: ReportingPeriod
         .agg(F.sum(F.greatest("discount_count", F.lit(1))).alias("rows_per_listing"))
     )
     rows_per_listing = F.coalesce("rows_per_listing", F.lit(0))
-    return repeated.join(sold, "sku", "left").select(
+    return merge_join(repeated, sold, "sku", "left").select(
         *repeated.columns,
         F.when(F.col("variants") > 1, "shared_sku").otherwise("repeated_fetch").alias("cause"),
         (rows_per_listing * F.col("catalog_rows")).alias("order_line_rows"),

@@ -1,6 +1,7 @@
 """Typed orders, from the change feed or from landed pages."""
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,29 +24,8 @@ def typed_orders(documents: DataFrame) -> DataFrame:
 
     An order stays one row, so its total is never multiplied by its discounts or lines. Other columns pass through.
     """
-
-    def discount(raw: Column) -> Column:
-        return raw.withField("amount", parse_money(raw["amount"]))
-
-    def line(raw: Column) -> Column:
-        return F.struct(
-            *(raw[name].alias(name) for name in ("sku", "title", "quantity")),
-            parse_money(raw["unit_price"]["amount"]).alias("price"),
-            raw["unit_price"]["currency_code"].alias("currency"),
-        )
-
-    typed = {
-        "cancelled_at": parse_iso_timestamp(F.col("cancelled_at")),
-        "total_amount": parse_money(F.col("total_price.amount")),
-        "currency": F.col("total_price.currency_code"),
-        "customer_email": F.col("buyer.email"),
-        "discount_count": list_length(F.col("discounts")),
-        "line_count": list_length(F.col("line_items")),
-        "discounts": F.transform("discounts", discount),
-        "line_items": F.transform("line_items", line),
-    }
-    dated = computed_once(documents, "created_at", parse_iso_timestamp(F.col("created_at")))
-    return dated.withColumns(typed).drop("total_price", "buyer")
+    created_at, others = _typed_columns()
+    return computed_once(documents, "created_at", created_at).withColumns(others).drop("total_price", "buyer")
 
 
 def current_orders(feed: DataFrame) -> DataFrame:
@@ -85,3 +65,27 @@ def expand_order_header(orders: DataFrame) -> DataFrame:
         "discount_count",
         "line_count",
     )
+
+
+@cache
+def _typed_columns() -> tuple[Column, dict[str, Column]]:
+    def discount(raw: Column) -> Column:
+        return raw.withField("amount", parse_money(raw["amount"]))
+
+    def line(raw: Column) -> Column:
+        return F.struct(
+            *(raw[name].alias(name) for name in ("sku", "title", "quantity")),
+            parse_money(raw["unit_price"]["amount"]).alias("price"),
+            raw["unit_price"]["currency_code"].alias("currency"),
+        )
+
+    return parse_iso_timestamp(F.col("created_at")), {
+        "cancelled_at": parse_iso_timestamp(F.col("cancelled_at")),
+        "total_amount": parse_money(F.col("total_price.amount")),
+        "currency": F.col("total_price.currency_code"),
+        "customer_email": F.col("buyer.email"),
+        "discount_count": list_length(F.col("discounts")),
+        "line_count": list_length(F.col("line_items")),
+        "discounts": F.transform("discounts", discount),
+        "line_items": F.transform("line_items", line),
+    }

@@ -5,18 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.session import materialize
 from tillwise.shop import extracts, history, lines
 from tillwise.shop.catalog import product_catalog
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import read_table, spread
+
+
+def read_landed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One of a data folder's tables of landed responses."""
+    return spread(read_table(spark, data_dir, table), "page_id")
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The landed order and product responses of a data folder."""
-    return read_table(spark, data_dir, "order_pages"), read_table(spark, data_dir, "product_pages")
+    return read_landed(spark, data_dir, "order_pages"), read_landed(spark, data_dir, "product_pages")
 
 
 def order_lines_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders of the period as flat lines, older products, unknown SKUs and orders without lines included."""
     order_pages, product_pages = read_pages(spark, data_dir)
-    return lines.order_lines_unfiltered(order_pages, product_catalog(product_pages)).select(
+    return lines.order_lines_unfiltered(order_pages, lines.catalog_by_sku(product_catalog(product_pages))).select(
         "page_id",
         "edge_pos",
         "order_id",

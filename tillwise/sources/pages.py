@@ -9,7 +9,7 @@ from tillwise.functions.dates import parse_iso_timestamp
 from tillwise.functions.numbers import parse_number, to_int64
 from tillwise.operators.nested import computed_once, explode_children
 from tillwise.sources import schemas
-from tillwise.sources.tables import scan_parquet, scan_text_lines
+from tillwise.sources.tables import scan_parquet, scan_text_lines, spread
 
 ORDERS, PRODUCTS = "orders", "products"
 OK = "ok"
@@ -26,7 +26,7 @@ def scan_pages(spark: SparkSession, paths: str | Sequence[str], file_format: str
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if file_format == "parquet":
-        return union_pages(*(scan_parquet(spark, path, schemas.PAGES) for path in paths))
+        return union_pages(*(spread(scan_parquet(spark, path, schemas.PAGES), "page_id") for path in paths))
     if file_format != "jsonl":
         raise ValueError(f"pages are read from parquet or jsonl, not {file_format}")
     landing = F.from_json("raw_text", "extract_id string, request_cursor string, fetched_at string")

@@ -40,6 +40,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < max(batches, 2):
         path = scratch_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        # The first column numbers the rows as they arrived.
+        rows.repartitionByRange(batches * max(rows.rdd.getNumPartitions(), 1), rows.columns[0]).write.parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
     return stream_folder(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))

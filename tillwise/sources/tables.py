@@ -38,6 +38,17 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of a scan out to all cores if its files are too few to keep half of them busy.
+
+    This pays for compressed JSON, where a small file is much work. Large inputs are returned as they are.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(scan.inputFiles()) > cores or 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, key)
+
+
 def project_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Select and rename columns, given as ``{their name: our name}``. Theirs may hold dots, spaces or hyphens."""
     return df.select(*(F.col(f"`{theirs.replace('`', '``')}`").alias(ours) for theirs, ours in names.items()))

@@ -1,6 +1,8 @@
 """Live order figures, corrected as edits and cancellations arrive."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +10,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.config import DEFAULT_PERIOD, LAUNCH_SPANS, ReportingPeriod
 from tillwise.dashboard.measures import in_first_days
-from tillwise.dashboard.sales import line_net_revenue, match_variants, variants_by_sku
+from tillwise.dashboard.sales import line_net_revenue, match_variants, new_variants, unambiguous_variants
 from tillwise.functions.dates import month_label
 from tillwise.functions.numbers import MONEY_TOTAL
+from tillwise.operators.joins import broadcast_if_small, merge_join
 from tillwise.operators.top import latest_per_key
 from tillwise.plans.feeds import newer_than_stored
-from tillwise.session import materialize
-from tillwise.shop.lines import order_lines
+from tillwise.shop.catalog import current_products, product_catalog
+from tillwise.shop.lines import catalog_by_sku, order_lines
 from tillwise.shop.orders import current_orders, orders_since
 from tillwise.sources.pages import ORDERS, rejected_pages
+from tillwise.sources.schemas import FEED_VERSION
 from tillwise.sources.store import DELETED, Change, TableStore, append, replace, upsert
 from tillwise.streaming.sink import commit_batches
 
@@ -24,20 +28,61 @@ from tillwise.streaming.sink import commit_batches
 RUNNING_REVENUE = "decimal(38,12)"
 
 
+@dataclass(frozen=True)
+class OrderTotals:
+    """Sums over the current orders, kept in ``table`` by adding what is new and taking back what it replaces.
+
+    Each changed order is passed to ``contributions`` with its ``order_columns`` and a ``sign`` of 1, and the version it
+    replaces with -1. That returns rows of ``sign``, the ``key`` and any amounts. A group whose ``count`` of rows falls
+    to 0 is deleted.
+    """
+
+    table: str
+    key: Sequence[str]
+    count: str
+    order_columns: Sequence[str]
+    contributions: Callable[[DataFrame], DataFrame]
+
+    def changes(self, store: TableStore, documents: DataFrame) -> dict[str, Change]:
+        """The orders and groups that a batch changes. Of the stored orders, only those of the batch are shuffled."""
+        versions = current_orders(documents).select("order_id", *FEED_VERSION, *self.order_columns)
+        changed = newer_than_stored(store, "orders", versions, "order_id")
+        both = F.create_map(F.lit(1), F.struct(*versions.columns), F.lit(-1), "previous")
+        signed = changed.select(F.explode_outer(both).alias("sign", "state"))
+        rows = self.contributions(signed.where(F.col("state").isNotNull()).select("sign", "state.*"))
+
+        amounts = [name for name in rows.columns if name not in ("sign", *self.key)]
+        terms = rows.selectExpr(
+            *self.key,
+            "sign",
+            f"bigint(sign) AS {self.count}",
+            *(f"coalesce(if(sign > 0, {name}, -{name}), 0) AS {name}" for name in amounts),
+        )
+        if self.table in store:
+            terms = terms.unionByName(store.read(self.table), allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in (self.count, *amounts))
+        totals = terms.groupBy(*self.key).agg(*sums, F.count("sign").alias("news")).where("news > 0").drop("news")
+        return {
+            "orders": upsert(changed.drop("previous"), ["order_id"]),
+            self.table: upsert(totals.withColumn(DELETED, F.col(self.count) == 0), self.key),
+        }
+
+
 def append_order_lines(
-    store: TableStore, pages: DataFrame, catalog: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD
+    store: TableStore, pages: DataFrame, product_pages: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD
 ) -> DataStreamWriter:
     """Append the flat lines of landing order responses to ``order_lines``, which is split by order month.
 
-    Unusable responses go to ``quarantine``. ``seen_pages`` keeps a page that is delivered again from counting twice.
+    The catalog is read from ``product_pages`` once, at the start. Unusable responses go to ``quarantine``, and
+    ``seen_pages`` keeps a page that is delivered again from counting twice.
     """
-    catalog = materialize(catalog)
+    by_sku = catalog_by_sku(product_catalog(product_pages, period.as_of))
 
     def changes_of(batch: DataFrame) -> dict[str, Change]:
         fresh = latest_per_key(batch, ["page_id"], ["fetched_at"])
         if "seen_pages" in store:
-            fresh = fresh.join(store.read("seen_pages", matching=batch.select("page_id")), "page_id", "left_anti")
-        lines = order_lines(fresh, catalog, period).withColumn("order_month", month_label(F.col("created_at")))
+            fresh = merge_join(fresh, store.read("seen_pages", batch.select("page_id")), "page_id", "left_anti")
+        lines = order_lines(fresh, by_sku, period).withColumn("order_month", month_label(F.col("created_at")))
         return {
             "order_lines": append(lines, partition_by=["order_month"]),
             "quarantine": append(rejected_pages(fresh, ORDERS)),
@@ -63,26 +108,30 @@ def track_daily_orders(
             F.when(is_cancelled, total).alias("cancelled_amount"),
         )
 
-    return _track_totals(store, documents, "daily_orders", ["order_date", "currency"], "order_count", contributions)
+    needs = ["created_at", "cancelled_at", "total_amount", "currency"]
+    totals = OrderTotals("daily_orders", ["order_date", "currency"], "order_count", needs, contributions)
+    return commit_batches(documents, store, partial(totals.changes, store))
 
 
 def track_launch_performance(
     store: TableStore,
     documents: DataFrame,
-    variants: DataFrame,
+    product_feed: DataFrame,
     period: ReportingPeriod = DEFAULT_PERIOD,
     spans: Sequence[int] = LAUNCH_SPANS,
 ) -> DataStreamWriter:
     """Keep each launch's early revenue and units current in ``launch_figures``.
 
-    An order must be taken back from the product that it was added to, so the store keeps the new ``variants`` it was
-    first started with.
+    An order must be taken back from the product that it was added to, so the store keeps the new variants that
+    ``product_feed`` had when the job was first started.
     """
     if "variants_by_sku" not in store:
-        store.commit({"variants_by_sku": replace(variants_by_sku(variants))})
+        variants = new_variants(current_products(product_feed), period.as_of)
+        store.commit({"variants_by_sku": replace(unambiguous_variants(variants))})
+    by_sku = broadcast_if_small(store.read("variants_by_sku"))
 
     def contributions(orders: DataFrame) -> DataFrame:
-        sales = match_variants(line_net_revenue(orders, period, keep=["sign"]), store.read("variants_by_sku"))
+        sales = match_variants(line_net_revenue(orders, period, keep=["sign"]), by_sku)
         amounts = {"net_revenue": F.col("net").cast(RUNNING_REVENUE), "quantity": F.col("units").cast("decimal(38,0)")}
         return sales.where(in_first_days(max(spans))).select(
             "sign",
@@ -95,7 +144,9 @@ def track_launch_performance(
             ),
         )
 
-    return _track_totals(store, documents, "launch_figures", ["product_id", "currency"], "line_count", contributions)
+    needs = ["created_at", "cancelled_at", "discounts", "line_items"]
+    totals = OrderTotals("launch_figures", ["product_id", "currency"], "line_count", needs, contributions)
+    return commit_batches(documents, store, partial(totals.changes, store))
 
 
 def launch_figures(store: TableStore, spans: Sequence[int] = LAUNCH_SPANS) -> DataFrame:
@@ -106,35 +157,3 @@ def launch_figures(store: TableStore, spans: Sequence[int] = LAUNCH_SPANS) -> Da
         *(F.col(f"net_revenue_{span}").cast("double") for span in spans),
         *(F.col(f"quantity_{span}").try_cast("long") for span in spans),
     )
-
-
-def _track_totals(
-    store: TableStore,
-    documents: DataFrame,
-    table: str,
-    key: list[str],
-    count: str,
-    contributions: Callable[[DataFrame], DataFrame],
-) -> DataStreamWriter:
-    """Keep sums over the current orders in ``table``, at a cost that follows the batch and not the history.
-
-    Each changed order is passed to ``contributions`` with a ``sign`` of 1, and the version it replaces with -1. That
-    returns rows of ``sign``, the ``key`` and any amounts. A group whose ``count`` of rows falls to 0 is deleted.
-    """
-
-    def changes_of(batch: DataFrame) -> dict[str, Change]:
-        changed = materialize(newer_than_stored(store, "orders", current_orders(batch), "order_id"))
-        added = changed.drop("previous")
-        withdrawn = changed.where(F.col("previous").isNotNull()).select("previous.*")
-        rows = contributions(added.withColumn("sign", F.lit(1)).unionByName(withdrawn.withColumn("sign", F.lit(-1))))
-
-        amounts = [name for name in rows.columns if name not in ("sign", *key)]
-        signed = (F.expr(f"coalesce(if(sign > 0, {name}, -{name}), 0) AS {name}") for name in amounts)
-        terms = rows.select(*key, F.col("sign").cast("long").alias(count), *signed)
-        if table in store:
-            terms = terms.unionByName(store.read(table, matching=rows.select(*key).distinct()))
-        totals = terms.groupBy(*key).agg(*(F.sum(name).alias(name) for name in (count, *amounts)))
-        totals = totals.withColumn(DELETED, F.col(count) == 0)
-        return {"orders": upsert(added, ["order_id"]), table: upsert(totals, key)}
-
-    return commit_batches(documents, store, changes_of)

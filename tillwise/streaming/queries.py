@@ -2,9 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.dashboard.queries import read_products
-from tillwise.dashboard.sales import new_variants
-from tillwise.shop.catalog import product_catalog
 from tillwise.sources.replay import replay_table
 from tillwise.sources.store import TableStore
 from tillwise.sources.tables import read_table
@@ -29,8 +26,8 @@ def stream_churn_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat order lines, appended as order responses land."""
     store = TableStore.temporary(spark)
-    catalog = product_catalog(read_table(spark, data_dir, "product_pages"))
-    catch_up(orders.append_order_lines(store, replay_table(spark, data_dir, "order_pages"), catalog))
+    products = read_table(spark, data_dir, "product_pages")
+    catch_up(orders.append_order_lines(store, replay_table(spark, data_dir, "order_pages"), products))
     return store.read("order_lines").select(
         "page_id",
         "edge_pos",
@@ -58,8 +55,8 @@ def stream_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_launch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30, 60 and 90-day launch figures, corrected as edits and cancellations arrive."""
     store = TableStore.temporary(spark)
-    variants = new_variants(read_products(spark, data_dir))
-    catch_up(orders.track_launch_performance(store, replay_table(spark, data_dir, "order_docs"), variants))
+    products = read_table(spark, data_dir, "product_docs")
+    catch_up(orders.track_launch_performance(store, replay_table(spark, data_dir, "order_docs"), products))
     return orders.launch_figures(store)
 
 
