@@ -22,7 +22,7 @@ PROFILE_COLUMNS = ("email", *SCORE_COLUMNS, *VALUE_COLUMNS, *JOURNEY_COLUMNS)
 def customer_profile(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """One row per customer with RFM scores, segment, churn flag, lifetime value, journey and personal details."""
     assessed, journeys = run_together(
-        trimmed.sparkSession, [lambda: assess_customers(trimmed, rules), lambda: customer_journey(trimmed, rules)]
+        [trimmed], [lambda: assess_customers(trimmed, rules), lambda: customer_journey(trimmed, rules)]
     )
     return attach_customer_details(assessed, journeys).select(*PROFILE_COLUMNS)
 

@@ -94,9 +94,7 @@ def monetary_score(edges: ScoreEdges) -> Column:
 
 def rfm_scores(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``frequency_rank``, the three scores from 1 to 4, and ``rfm_score``."""
-    edges, ranked = run_together(
-        metrics.sparkSession, [lambda: score_edges(metrics, by), lambda: frequency_rank(metrics, by)]
-    )
+    edges, ranked = run_together([metrics], [lambda: score_edges(metrics, by), lambda: frequency_rank(metrics, by)])
     scorers = {"r_score": recency_score, "f_score": frequency_score, "m_score": monetary_score}
     scores = {
         name: per_population({key: scorer(own) for key, own in edges.items()}, by, "int")

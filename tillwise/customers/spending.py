@@ -35,7 +35,7 @@ def revenue_concentration(trimmed: DataFrame, a_percent: int = 80, b_percent: in
     customers = customers.withColumn("descending", -F.col("monetary"))
     revenue = F.greatest("monetary", F.lit(0))
     order, total = run_together(
-        trimmed.sparkSession,
+        [customers],
         [
             lambda: SlicedOrder.of(customers, [], ["descending", "email"]),
             lambda: F.lit(customers.agg(money_total(revenue)).first()[0]),

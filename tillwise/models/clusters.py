@@ -34,11 +34,12 @@ def rfm_clusters(assessed: DataFrame, clusters: int = 7, seed: int = 42) -> Data
         .agg(F.array(*map(F.avg, FEATURES)).alias("mean"), F.count("*").alias("weight"))
         .select("mean", "weight")
     )
-    if cells.isEmpty():
-        return customers.withColumn("cluster_id", F.lit(0))
-    trainer = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
-    model = trainer.fit(cells.withColumn("features", array_to_vector(F.col("mean"))))
-    return customers.withColumn("cluster_id", _nearest(sorted(centre.tolist() for centre in model.clusterCenters())))
+    centres = [cell.mean for cell in cells.take(clusters + 1)] or [[0.0] * len(FEATURES)]
+    if len(centres) > clusters:
+        trainer = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
+        model = trainer.fit(cells.withColumn("features", array_to_vector(F.col("mean"))))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    return customers.withColumn("cluster_id", _nearest(sorted(centres)))
 
 
 def _standardize(customers: DataFrame) -> DataFrame:

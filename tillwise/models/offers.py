@@ -27,7 +27,7 @@ def next_product_recommendations(clean: DataFrame, cutoff: date, offers: int = 5
     history = history.select("email", *PURCHASE_ORDER, "product_name")
     owned = history.groupBy("email", "product_name").agg(F.max(F.struct(*PURCHASE_ORDER)).alias("latest"))
     owned, successions = run_together(
-        clean.sparkSession, [lambda: materialize(owned), lambda: materialize(_successions(history))]
+        [history], [lambda: materialize(owned), lambda: materialize(_successions(history))]
     )
 
     customers = owned.groupBy("email").agg(F.max_by("product_name", "latest").alias("last"), F.count("*").alias("owns"))

@@ -33,7 +33,7 @@ def follow_chains(links: DataFrame, chain: Sequence[str]) -> DataFrame:
         reached = reached.union(further).groupBy(*chain, "node").agg(F.min("depth").alias("depth"))
         onward = jumps.toDF(*chain, "target", "_beyond")
         jumps = lookup(jumps, onward, [*chain, "target"]).select(*chain, "node", F.col("_beyond").alias("target"))
-        reached, jumps = run_together(links.sparkSession, [partial(materialize, df) for df in (reached, jumps)])
+        reached, jumps = run_together([runs], [partial(materialize, df) for df in (reached, jumps)])
         stride *= 2
         if reached.where(F.col("depth") == stride - 1).isEmpty():
             break

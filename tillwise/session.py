@@ -76,10 +76,19 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list[Row]:
     return rows
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
-    """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
-    if len(actions) < 2:
+def run_together(inputs: Sequence[DataFrame], actions: Sequence[Callable[[], Any]]) -> list[Any]:
+    """Submit independent actions on ``inputs`` at once, so that one's last tasks do not leave the cluster idle.
+
+    Actions on in-memory rows run one after the other. Spark evaluates those while it plans, with expression objects
+    that related plans share and that are not thread-safe.
+    """
+    if len(actions) < 2 or any(map(_has_rows_in_memory, inputs)):
         return [action() for action in actions]
+    spark = inputs[0].sparkSession
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _has_rows_in_memory(df: DataFrame) -> bool:
+    return "LocalRelation" in df._jdf.queryExecution().analyzed().collectLeaves().toString()

@@ -40,6 +40,7 @@ CSV_DIALECT = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
@@ -144,7 +145,8 @@ class TableStore:
         version = self.version + 1
         folder = f"{_folder_prefix(version)}-{uuid.uuid4().hex[:8]}"
         writes = [partial(self._write, table, folder, change, verify) for table, change in changes.items()]
-        tables = self._tables | dict(zip(changes, run_together(self.spark, writes)))
+        entries = run_together([change.rows for change in changes.values()], writes)
+        tables = self._tables | dict(zip(changes, entries))
         state = {"version": version, "progress": self.progress | progress, "tables": tables}
         self._log.publish_text(f"{version:010d}.json", json.dumps(state))
         self.version, self.progress, self._tables = version, state["progress"], tables
