@@ -1,44 +1,55 @@
 """Finding the several emails of one person, who would otherwise look like several customers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.numbers import money_total
+from tillwise.functions.numbers import count_total, money_total
 from tillwise.functions.text import is_address
 from tillwise.operators.components import connected_components
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import lookup, merge_join
 from tillwise.operators.similarity import one_edit_pairs
-from tillwise.session import materialize
+from tillwise.session import materialize, run_together
 
 
 def customer_identity_groups(clean: DataFrame) -> DataFrame:
-    """One row per address with the figures of its group: all addresses that chains of shared order ids connect."""
-    orders = materialize(
-        clean.where(is_address(F.col("email")))
-        .groupBy("email", "order_id")
-        .agg(F.sum("amount").alias("amount"), F.max("purchased_at").alias("purchased_at"))
-    )
-    # Linking each address of an order to its smallest one connects them as well as all their pairs would.
+    """One row per address with the figures of its group: all addresses that chains of shared order ids connect.
+
+    Each order is credited to its smallest address, its hub. Linking the other addresses to the hub connects them as
+    well as all their pairs would, and lets a group's distinct orders be added up from its members.
+    """
+    rows = clean.where(is_address(F.col("email")))
+    # Only the few orders with several addresses keep their id.
     hubs = (
-        orders.where(F.col("order_id") != "")
+        rows.where(F.col("order_id") != "")
         .groupBy("order_id")
-        .agg(F.min("email").alias("hub"), F.count("*").alias("addresses"))
-        .where(F.col("addresses") > 1)
+        .agg(F.min("email").alias("hub"), F.max("email").alias("last"))
+        .groupBy("hub", F.when(F.col("hub") != F.col("last"), F.col("order_id")).alias("order_id"))
+        .agg(F.count("*").alias("orders"))
     )
-    links = lookup(orders, hubs, ["order_id"]).where(F.col("email") != F.col("hub")).selectExpr("email AS a", "hub AS b")
-    components = connected_components(links).withColumnRenamed("node", "email")
-
-    members = materialize(
-        lookup(orders, components, ["email"], "left").withColumn("component", F.coalesce("component", "email"))
+    addresses = rows.groupBy("email").agg(
+        F.sum("amount").alias("amount"),
+        F.max("purchased_at").alias("purchased_at"),
+        F.bool_or(F.col("order_id").eqNullSafe("")).alias("has_blank_order"),
     )
+    hubs, addresses = run_together([rows], [partial(materialize, df) for df in (hubs, addresses)])
+
+    shared = lookup(rows.where(F.col("order_id") != ""), hubs.where(F.col("order_id").isNotNull()), ["order_id"])
+    links = shared.where(F.col("email") != F.col("hub")).selectExpr("email AS a", "hub AS b")
+    credited = hubs.groupBy(F.col("hub").alias("email")).agg(F.sum("orders").alias("orders"))
+    members = merge_join(addresses, credited, "email", "left")
+    members = merge_join(members, connected_components(links).withColumnRenamed("node", "email"), "email", "left")
+    members = materialize(members.withColumn("component", F.coalesce("component", "email")))
+
     groups = members.groupBy("component").agg(
         F.min("email").alias("identity_email"),
-        F.count_distinct("email").alias("group_size"),
-        F.count_distinct("order_id").alias("group_orders"),
+        F.count("*").alias("group_size"),
+        (count_total("orders") + F.max("has_blank_order").cast("long")).alias("group_orders"),
         money_total("amount").alias("group_monetary"),
         F.max("purchased_at").alias("group_last_purchase"),
     )
-    return lookup(members.select("email", "component").distinct(), groups, ["component"]).drop("component")
+    return lookup(members.select("email", "component"), groups, ["component"]).drop("component")
 
 
 def email_typo_pairs(clean: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tillwise.config import DEFAULT_RULES, CustomerRules
 from tillwise.customers.journeys import JOURNEY_COLUMNS, customer_details, customer_journey
 from tillwise.customers.rfm import assess_customers, snapshot_date
 from tillwise.functions.dates import days
-from tillwise.functions.numbers import money_total
+from tillwise.functions.numbers import money_total, ratio
 from tillwise.functions.text import is_address, known_buyer
 from tillwise.operators.joins import lookup, merge_join
 from tillwise.operators.ordering import SlicedOrder
@@ -64,6 +64,18 @@ def segment_summary(profile: DataFrame) -> DataFrame:
     )
 
 
+def segment_payment_status(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
+    """Each segment's revenue by payment status. Scores count unpaid purchases too; this shows how much that matters."""
+    spending = trimmed.groupBy("email", "payment_status").agg(F.count("*").alias("rows"), F.sum("amount").alias("spent"))
+    statuses = (
+        lookup(spending, assess_customers(trimmed, rules).select("email", "rfm_segment"), ["email"])
+        .groupBy("rfm_segment", "payment_status")
+        .agg(F.count("*").alias("customers"), F.sum("rows").alias("purchases"), money_total("spent").alias("revenue"))
+    )
+    segment_revenue = F.sum("revenue").over(Window.partitionBy("rfm_segment"))
+    return statuses.withColumn("revenue_share", ratio(F.col("revenue"), segment_revenue))
+
+
 def winback_list(profile: DataFrame, per_country: int = 100) -> DataFrame:
     """The most valuable churned customers of each country who can be written to."""
     candidates = profile.where((F.col("churn_flag") == 1) & (F.col("monetary") > 0) & is_address(F.col("email")))

@@ -72,6 +72,11 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.segment_summary(profile.short_profile(read_trimmed(spark, data_dir)))
 
 
+def segment_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each segment's revenue stands under each payment status."""
+    return profile.segment_payment_status(read_trimmed(spark, data_dir))
+
+
 def winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most valuable churned customers of each country."""
     return profile.winback_list(profile.short_profile(read_trimmed(spark, data_dir)))
@@ -98,6 +103,16 @@ def churn_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.churn_rule_backtest(read_clean(spark, data_dir), BACKTEST_START, BACKTEST_END)
 
 
+def churn_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall that churn thresholds from a month to a year would have had at mid-year."""
+    return retention.churn_threshold_backtest(read_clean(spark, data_dir), BACKTEST_START, BACKTEST_END)
+
+
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each year's new customers who have bought again, day by day."""
+    return retention.second_purchase_curve(read_trimmed(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and realised value of each monthly cohort."""
     return retention.cohort_retention(read_trimmed(spark, data_dir))

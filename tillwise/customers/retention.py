@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.config import DEFAULT_RULES, CustomerRules
 from tillwise.customers.cleaning import PURCHASE_ORDER, trim_outliers
 from tillwise.customers.rfm import assess_customers
-from tillwise.functions.dates import days, instant, month_start, within
+from tillwise.functions.dates import days, instant, month_start, whole_days_between, within
 from tillwise.functions.numbers import money_total, ratio
 from tillwise.operators.joins import lookup, merge_join
 from tillwise.operators.quantiles import exact_quantiles
@@ -173,5 +173,67 @@ def churn_rule_backtest(clean: DataFrame, cutoff: date, end: date, rules: Custom
     )
 
 
+def churn_threshold_backtest(
+    clean: DataFrame, cutoff: date, end: date, thresholds: Sequence[int] = (30, 60, 90, 120, 180, 270, 365)
+) -> DataFrame:
+    """How well each candidate churn threshold would have told, at ``cutoff``, who buys nothing more until ``end``.
+
+    ``precision`` is the share of flagged customers who really stayed away, ``recall`` the share of those who stayed
+    away that were flagged, and ``revenue_of_flagged`` what the flagged ones went on to spend after all.
+    """
+    bought = F.col("purchased_at")
+    customers = (
+        clean.where(bought < instant(end))
+        .groupBy("email")
+        .agg(
+            F.max(F.when(bought < instant(cutoff), bought)).alias("last_purchase"),
+            F.sum(F.when(bought >= instant(cutoff), F.col("amount"))).alias("spent"),
+        )
+        .where(F.col("last_purchase").isNotNull())
+    )
+    is_flagged = whole_days_between(F.col("last_purchase"), instant(cutoff)) > F.col("threshold_days")
+    stayed_away = F.col("spent").isNull()
+    rightly_flagged = F.count_if(is_flagged & stayed_away)
+    return (
+        customers.withColumn("threshold_days", F.explode(F.lit(list(thresholds))))
+        .groupBy("threshold_days")
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if(is_flagged).alias("flagged"),
+            ratio(rightly_flagged, F.count_if(is_flagged)).alias("precision"),
+            ratio(rightly_flagged, F.count_if(stayed_away)).alias("recall"),
+            money_total(F.when(is_flagged, F.col("spent"))).alias("revenue_of_flagged"),
+        )
+    )
+
+
+def second_purchase_curve(trimmed: DataFrame) -> DataFrame:
+    """Per year of first purchase, the Kaplan-Meier share of customers who have come back after each number of days.
+
+    Customers who have not come back yet count for as long as they have been observed. A plain average of the
+    observed gaps would leave them out, and so make recent cohorts look faster than they are.
+    """
+    visits = trimmed.select("email", F.to_date("purchased_at").alias("day")).distinct()
+    in_time = Window.partitionBy("email").orderBy("day")
+    customers = materialize(
+        visits.withColumn("next_day", F.lead("day").over(in_time))
+        .groupBy("email")
+        .agg(F.min("day").alias("first"), F.min("next_day").alias("second"), F.max("day").alias("last"))
+        .drop("email")
+    )
+    latest = F.lit(customers.agg(F.max("last")).first()[0]).cast("date")
+    exits = customers.groupBy(
+        F.year("first").alias("cohort_year"), F.datediff(F.coalesce("second", latest), "first").alias("days")
+    ).agg(F.count("second").alias("returned"), F.count("*").alias("leaving"))
+
+    cohort = Window.partitionBy("cohort_year").orderBy("days")
+    waiting = F.sum("leaving").over(Window.partitionBy("cohort_year").orderBy(F.col("days").desc()))
+    return (
+        exits.select("cohort_year", "days", waiting.alias("waiting"), "returned")
+        .where(F.col("returned") > 0)
+        .withColumn("returned_share", 1 - F.product(1 - F.col("returned") / F.col("waiting")).over(cohort))
+    )
+
+
 def _month_range(first: Column, last: Column) -> Column:
     return F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.dashboard import baskets, inventory, launches, orders, revenue, sales
+from tillwise.dashboard import baskets, inventory, launches, measures, orders, revenue, sales
 from tillwise.shop.catalog import current_products, explode_variants
 from tillwise.shop.history import variant_history, variant_listings
 from tillwise.shop.orders import current_orders
@@ -31,6 +31,11 @@ def line_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.line_net_revenue(read_orders(spark, data_dir))
 
 
+def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's headline cards per currency: net revenue, cost, margin and quantity of all new products."""
+    return measures.sales_figures(read_sales(spark, data_dir))
+
+
 def net_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily net revenue of new products, with trailing sums and the running total."""
     return revenue.net_revenue_daily(read_sales(spark, data_dir))
@@ -51,6 +56,11 @@ def quantity_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.quantity_sold(read_sales(spark, data_dir))
 
 
+def implausible_pack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SKUs of new products whose numeric ending distorts the quantity sold."""
+    return revenue.implausible_pack_sizes(read_sales(spark, data_dir))
+
+
 def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new product's monthly figures beside those of the month before."""
     return revenue.period_comparison(read_sales(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.dashboard import measures
 from tillwise.dashboard.sales import match_variants, variants_by_sku
 from tillwise.functions.dates import period_start
-from tillwise.functions.numbers import count_total, money_total, ratio
+from tillwise.functions.numbers import count_total, money_total, ratio, single_units
 from tillwise.functions.text import loose_key
 from tillwise.operators.joins import merge_join
 from tillwise.operators.periods import amount_in_effect
@@ -62,6 +62,18 @@ def quantity_sold(sales: DataFrame) -> DataFrame:
     )
 
 
+def implausible_pack_sizes(sales: DataFrame, largest_pack: int = 100) -> DataFrame:
+    """The sold SKUs whose numeric ending is taken as a pack size but is more likely a year or a serial number.
+
+    ``counted_units`` is what they add to the quantity sold; one ending such as ``-2025`` can outweigh a whole launch.
+    """
+    sold = sales.groupBy("product_id", "sku").agg(
+        F.count("*").alias("line_count"), measures.packs_sold(), measures.quantity_sold().alias("counted_units")
+    )
+    sized = sold.withColumn("pack_size", single_units(F.col("sku"), F.lit(1)))
+    return sized.where(~F.coalesce(F.col("pack_size").between(1, largest_pack), F.lit(False)))
+
+
 def product_scorecard(sales: DataFrame, variants: DataFrame, where: Column | str = "true") -> DataFrame:
     """All measures and the stock of each variant that passes the filter ``where``, unsold ones included.
 

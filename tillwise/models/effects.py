@@ -23,14 +23,14 @@ def price_elasticity(sales: DataFrame) -> DataFrame:
 
     Both are centred within each SKU and currency, so only price changes of one and the same offer count.
     """
-    log_price, log_quantity = F.log(F.col("net") / F.col("quantity")), F.log("quantity")
     offers = (
         sales.where((F.col("quantity") > 0) & (F.col("net") >= MIN_PAID))
+        .withColumns({"x": F.log(F.col("net") / F.col("quantity")), "y": F.log("quantity")})
         .groupBy("product_type", "sku", "currency")
         .agg(
             F.count("*").alias("lines"),
-            F.regr_sxx(log_quantity, log_price).alias("sxx"),
-            F.regr_sxy(log_quantity, log_price).alias("sxy"),
+            (F.count("*") * F.var_pop("x")).alias("sxx"),
+            (F.count("*") * F.covar_pop("x", "y")).alias("sxy"),
         )
     )
     return offers.groupBy("product_type").agg(

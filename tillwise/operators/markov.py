@@ -1,11 +1,14 @@
 """Absorption probabilities of a Markov chain that is given as counted moves."""
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillwise.operators.joins import lookup
-from tillwise.session import materialize
+from tillwise.session import collect_bounded, materialize
 
 # Up to here the chain is one dense matrix of at most 8 MB, whatever the number of moves behind it.
 MAX_DENSE_STATES = 1000
@@ -24,13 +27,12 @@ def absorption_probabilities(moves: DataFrame, max_dense_states: int = MAX_DENSE
     """
     # Staying put only delays the outcome. Leaving such moves out keeps a much repeated state from slowing the solver.
     leaving = moves.where(~F.col("next_state").eqNullSafe(F.col("state")))
-    if leaving.select("state").distinct().count() <= max_dense_states:
-        return _solve_directly(leaving)
-    return _solve_by_iteration(leaving)
+    states = leaving.select("state").distinct().count()
+    return _solve_directly(leaving, states) if states <= max_dense_states else _solve_by_iteration(leaving)
 
 
-def _solve_directly(moves: DataFrame) -> DataFrame:
-    rows = moves.select("state", "next_state", "moves", "successes").collect()
+def _solve_directly(moves: DataFrame, states: int) -> DataFrame:
+    rows = collect_bounded(moves.select("state", "next_state", "moves", "successes"), states**2)
     index = {state: number for number, state in enumerate(sorted({row.state for row in rows}))}
     system, successes = np.zeros((len(index), len(index))), np.zeros(len(index))
     for state, next_state, count, good in rows:
@@ -38,8 +40,9 @@ def _solve_directly(moves: DataFrame) -> DataFrame:
         successes[index[state]] += good
         if next_state is not None:
             system[index[state], index[next_state]] -= count
-    schema = moves.select("state", F.lit(0.0).alias("probability")).schema
-    return moves.sparkSession.createDataFrame(list(zip(index, np.linalg.solve(system, successes).tolist())), schema)
+    solution = [{"state": state, "probability": odds} for state, odds in zip(index, np.linalg.solve(system, successes))]
+    schema = ArrayType(moves.select("state", F.lit(0.0).alias("probability")).schema)
+    return moves.sparkSession.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(solution)), schema)))
 
 
 def _solve_by_iteration(moves: DataFrame) -> DataFrame:

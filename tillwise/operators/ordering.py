@@ -22,7 +22,7 @@ UNCUT = -1
 # Slices average at least MIN_SLICE_ROWS rows. A table gets up to CUTS_PER_PARTITION cuts for each shuffle partition,
 # so that uneven slices even out, and never more than MAX_CUTS.
 MIN_SLICE_ROWS = 8192
-CUTS_PER_PARTITION = 8
+CUTS_PER_PARTITION = 32
 MAX_CUTS = 32768
 
 
@@ -31,7 +31,8 @@ class SlicedOrder:
     """An ascending order within groups, together with the expression that puts each row into a slice.
 
     The ``order`` columns must tell all rows of a group apart. The cuts are literals, so a retried task puts every row
-    into the same slice again. They only balance the work: any cuts give the same result.
+    into the same slice again. They only balance the work: any cuts give the same result. A group with a null key is
+    never cut.
     """
 
     by: tuple[str, ...]
@@ -46,17 +47,17 @@ class SlicedOrder:
         df: DataFrame,
         by: Sequence[str],
         order: Sequence[str],
-        row_id: str | None = None,
+        row_id: Sequence[str] = (),
         slice_rows: int = MIN_SLICE_ROWS,
     ) -> Self:
         """Choose cuts for ``df`` in one scan. They also suit any table with about the same rows.
 
-        Rows become cuts by a hash of ``row_id`` (by default the last order column), so cuts fall where the rows are,
-        even when a whole group shares one timestamp.
+        Rows become cuts by a hash of the ``row_id`` columns (by default the last order column), so cuts fall where the
+        rows are, even when a whole group shares one timestamp.
         """
         key = F.struct(*by, *order)
         group = F.xxhash64(F.lit(0), *by)
-        draw = F.xxhash64(row_id or order[-1]).bitwiseAND(2**63 - 1)
+        draw = F.xxhash64(*(row_id or order[-1:])).bitwiseAND(2**63 - 1)
         drawn = df.where(draw <= (2**63 - 1) // slice_rows).dropna(subset=list(by), thresh=len(by))
         most = min(CUTS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
         thinned = drawn.groupBy(draw % most).agg(

@@ -28,15 +28,15 @@ def amount_in_effect(
     """
     known = periods.dropna(subset=[*by, amount])
     steps = known.selectExpr(*by, amount, f"stack(2, valid_from, 1, valid_to, -1) AS ({at}, _step)").dropna(subset=[at])
-    # The steps have no event id, which sorts them before the events of the same instant.
-    timeline = materialize(
-        events.withColumn("_event", F.struct(*event_id)).unionByName(steps, allowMissingColumns=True)
-    ).withColumn("_key", F.struct(*by))
+    timeline = materialize(events.unionByName(steps, allowMissingColumns=True))
+    keyed = timeline.dropna(subset=list(by))
+    keyless = timeline.where(" OR ".join(f"{name} IS NULL" for name in by))
 
-    drawable = timeline.withColumn("_row", F.struct("_key", at, "_event"))
-    in_time = SlicedOrder.of(drawable, ["_key"], [at, "_event"], "_row", slice_rows)
+    # The steps have no event id, which sorts them before the events of the same instant.
+    in_time = SlicedOrder.of(keyed, by, [at, *event_id], [*by, at, *event_id], slice_rows)
     totals = in_time.running_totals(
-        timeline, _open=F.coalesce("_step", F.lit(0)), _amount=F.coalesce(F.col("_step") * F.col(amount), F.lit(0))
+        keyed, _open=F.coalesce("_step", F.lit(0)), _amount=F.coalesce(F.col("_step") * F.col(amount), F.lit(0))
     )
     in_effect = F.when(F.col("_open") > 0, F.col("_amount")).cast(periods.schema[amount].dataType)
-    return totals.where(F.col("_step").isNull()).select(*events.columns, in_effect.alias(amount))
+    found = totals.where(F.col("_step").isNull()).select(*events.columns, in_effect.alias(amount))
+    return found.unionByName(keyless.select(*found.columns))

@@ -25,22 +25,23 @@ def frequent_subsequences(
     PrefixSpan wants each history in one row, so histories are first shrunk without losing a pattern: rare items go,
     and so does every event that adds no short subsequence. What is left does not depend on how long a history was.
     """
-    seen = events.select(*order.by, item).distinct()
-    reach = materialize(seen.rollup(item).agg(F.grouping(item).alias("is_total"), F.count_distinct(*order.by).alias("n")))
+    # The rollup's grand total counts all histories, so it is the greatest count.
+    reach = materialize(events.rollup(item).agg(F.count_distinct(*order.by).alias("n")))
     total = reach.agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
     needed = max(MIN_HISTORIES, math.ceil(Fraction(str(min_support)) * total))
     common = reach.where(F.col(item).isNotNull() & (F.col("n") >= needed)).select(item)
 
     in_slice = F.sort_array(F.collect_list(F.struct(*order.order, item)))[item]
     across_slices = F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "items")))["items"])
+    shrunk = essential_items(F.col("items"), max_length)
     histories = materialize(
         lookup(events, common, [item], "left_semi")
         .groupBy(*order.by, order.slice.alias(SLICE))
         .agg(in_slice.alias("items"))
-        .withColumn("items", essential_items(F.col("items"), max_length))
+        .withColumn("items", shrunk)
         .groupBy(*order.by)
         .agg(across_slices.alias("items"), F.count("*").alias("slices"))
-        .withColumn("items", F.when(F.col("slices") > 1, essential_items(F.col("items"), max_length)).otherwise(F.col("items")))
+        .withColumn("items", F.when(F.col("slices") > 1, shrunk).otherwise(F.col("items")))
         .select(F.transform("items", lambda one: F.array(one)).alias("sequence"))
     )
     listed = histories.count()

@@ -39,7 +39,6 @@ VARIANT_COLUMNS = (
     "cost_currency",
     "inventory_quantity",
 )
-CATALOG_COLUMNS = (*PRODUCT_COLUMNS, *VARIANT_COLUMNS)
 
 
 def typed_products(documents: DataFrame) -> DataFrame:

@@ -85,4 +85,4 @@ def _one_per_fetch(documents: DataFrame) -> DataFrame:
 
 
 def _fetch_order(documents: DataFrame) -> SlicedOrder:
-    return SlicedOrder.of(documents, ["product_id"], ["fetched_at"], row_id="doc_id")
+    return SlicedOrder.of(documents, ["product_id"], ["fetched_at"], row_id=["doc_id"])

@@ -58,6 +58,11 @@ def page_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.page_chain_gaps(materialize(extracts.page_validation(*read_pages(spark, data_dir))))
 
 
+def incomplete_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracts that lack their first page or a promised one."""
+    return extracts.incomplete_extracts(materialize(extracts.page_validation(*read_pages(spark, data_dir))))
+
+
 def extract_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each extract finished, and the cursor at which fetching must resume."""
     return extracts.extract_resume_points(extracts.page_validation(*read_pages(spark, data_dir)))
