@@ -13,7 +13,7 @@ from tillwise.functions.lists import list_length
 from tillwise.functions.numbers import count_total, money_total
 from tillwise.functions.text import known_buyer, loose_key
 from tillwise.operators.joins import lookup, merge_join
-from tillwise.operators.nested import explode_children
+from tillwise.operators.nested import computed_once, explode_children
 from tillwise.operators.quantiles import exact_median
 from tillwise.session import materialize
 from tillwise.shop.orders import orders_since
@@ -77,10 +77,11 @@ def order_total_reconciliation(
     )
     approximate = _net_of_order(*(F.col(name).cast("double") for name in ("lines_gross", "percent_off", "amount_off")))
     unpriced = F.filter("line_items", lambda line: line["quantity"].isNull() | line["price"].isNull())
-    compared = sold_orders(orders, period).withColumns({"exact": exact, "approximate": approximate})
+    net = F.struct(exact.alias("exact"), approximate.alias("approximate"))
+    compared = computed_once(sold_orders(orders, period), "net", net).select("*", "net.*")
 
     # Totals often miss by exactly the tolerance, so the test is made in decimals unless the values are too large.
-    is_off = (F.abs(F.col("total_amount") * 100 - F.col(net)) > tolerance * 100 for net in ("exact", "approximate"))
+    is_off = (F.abs(F.col("total_amount") * 100 - F.col(name)) > tolerance * 100 for name in ("exact", "approximate"))
     lines_net = F.coalesce(F.col("exact").cast("double"), "approximate") / 100
     return compared.where(F.coalesce(*is_off, F.lit(True))).select(
         "order_id",
@@ -110,7 +111,8 @@ def unmatched_order_skus(lines: DataFrame, variants: DataFrame, period: Reportin
         .when(F.col("is_near"), "near_match")
         .otherwise("unknown")
     )
-    return lookup(unmatched.withColumn("spelling", loose_key(F.col("sku"))), spellings, ["spelling"], "left").select(
+    spelt = unmatched.withColumn("spelling", loose_key(F.col("sku")))
+    return lookup(spelt, spellings.hint("merge"), ["spelling"], "left").select(
         "sku", reason.alias("reason"), "line_count", "order_count", "packs"
     )
 

@@ -62,7 +62,8 @@ def line_net_revenue(
         "created_at",
         *keep,
         "line_items",
-        F.when(paid_share > NEGLIGIBLE_SHARE, paid_share).otherwise(0.0).alias("paid_share"),
+        # Being non-nullable keeps a later filter on net revenue from repeating all this as a pushed-down null test.
+        F.coalesce(F.when(paid_share > NEGLIGIBLE_SHARE, paid_share), F.lit(0.0)).alias("paid_share"),
     )
     lines = explode_children(shared, "line_items", "line_pos", "line")
     return lines.selectExpr("*", "line.*", "line.gross * paid_share AS net").select(*LINE_COLUMNS, *keep)

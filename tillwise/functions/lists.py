@@ -1,7 +1,11 @@
-"""Child lists inside orders and products."""
+"""Lists, such as the children of orders and products."""
+
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def list_length(children: Column) -> Column:
@@ -20,3 +24,8 @@ def first_per_id(children: Column, id_field: str) -> Column:
         children, lambda child, position: F.array_position(children[id_field], child[id_field]) == position + 1
     )
     return F.coalesce(firsts, F.array())
+
+
+def constant_list(records: Sequence[Mapping], schema: StructType) -> Column:
+    """A literal list of structs. It is handed over as one text, since ``lit`` takes a JVM call per value."""
+    return F.from_json(F.lit(json.dumps(records, default=str)), ArrayType(schema))

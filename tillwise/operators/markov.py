@@ -1,12 +1,10 @@
 """Absorption probabilities of a Markov chain that is given as counted moves."""
 
-import json
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from tillwise.functions.lists import constant_list
 from tillwise.operators.joins import lookup
 from tillwise.session import collect_bounded, materialize
 
@@ -41,8 +39,8 @@ def _solve_directly(moves: DataFrame, states: int) -> DataFrame:
         if next_state is not None:
             system[index[state], index[next_state]] -= count
     solution = [{"state": state, "probability": odds} for state, odds in zip(index, np.linalg.solve(system, successes))]
-    schema = ArrayType(moves.select("state", F.lit(0.0).alias("probability")).schema)
-    return moves.sparkSession.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(solution)), schema)))
+    schema = moves.select("state", F.lit(0.0).alias("probability")).schema
+    return moves.sparkSession.range(1, numPartitions=1).select(F.inline(constant_list(solution, schema)))
 
 
 def _solve_by_iteration(moves: DataFrame) -> DataFrame:

@@ -7,12 +7,14 @@ repairs the result across the cuts from one or two rows per slice. Ordinary grou
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from decimal import MAX_PREC, localcontext
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillwise.functions.lists import constant_list
 from tillwise.operators.joins import merge_join
 from tillwise.session import collect_bounded
 
@@ -89,15 +91,10 @@ class SlicedOrder:
         if self.is_cut is None:
             return totals.drop(SLICE)
 
-        earlier = Window.partitionBy(*self.by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            sliced.where(self.is_cut)
-            .groupBy(*self.by, SLICE)
-            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-            .select(*self.by, SLICE, F.struct(*(F.sum(n).over(earlier).alias(n) for n in amounts)).alias("_carried"))
-        )
-        whole = {name: F.col(name) + F.coalesce(F.col("_carried")[name], F.lit(0)) for name in amounts}
-        return merge_join(totals, carried, [*self.by, SLICE], "left").withColumns(whole).select(*df.columns, *amounts)
+        sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+        per_slice = sliced.where(self.is_cut).groupBy(*self.by, SLICE).agg(*sums)
+        whole = {name: F.col(name) + F.coalesce(F.col("_earlier")[name], F.lit(0)) for name in amounts}
+        return self._with_earlier_slices(totals, per_slice).withColumns(whole).select(*df.columns, *amounts)
 
     def row_number(self, df: DataFrame, name: str) -> DataFrame:
         """Add a 64-bit row number from 1 within the group."""
@@ -114,6 +111,22 @@ class SlicedOrder:
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.by, SLICE).orderBy(*self.order)
 
+    def _with_earlier_slices(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
+        """Add ``_earlier``, a struct of the sums in ``per_slice`` over the group's slices before the row's own."""
+        amounts = per_slice.drop(*self.by, SLICE).schema
+        if self.by:
+            before = Window.partitionBy(*self.by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+            earlier = F.struct(*(F.sum(name).over(before).alias(name) for name in amounts.names)).alias("_earlier")
+            return merge_join(rows, per_slice.select(*self.by, SLICE, earlier), [*self.by, SLICE], "left")
+
+        # A single group has one row per cut, which makes a constant to look up instead of a table to join.
+        sums = {row[SLICE]: row for row in collect_bounded(per_slice, MAX_CUTS + 1)}
+        offsets = [dict.fromkeys(amounts.names, 0)]
+        with localcontext(prec=MAX_PREC):
+            for own in map(sums.get, range(max(sums, default=0))):
+                offsets.append({name: so_far + (own[name] if own else 0) for name, so_far in offsets[-1].items()})
+        return rows.withColumn("_earlier", F.get(constant_list(offsets, amounts), SLICE))
+
     def _with_neighbour(self, df: DataFrame, name: str, columns: Sequence[str], offset: int) -> DataFrame:
         values = F.struct(*columns)
         rows = df.withColumn(SLICE, self.slice).withColumn(name, F.lead(values, offset).over(self._in_slice()))

@@ -106,5 +106,5 @@ def _matches(orders: DataFrame, sightings: DataFrame, within_days: int) -> DataF
 
     reach = sightings.withColumn("period", F.explode(F.array(period("seen_at"), period("seen_at") + 1)))
     delay = F.col("created_at") - F.col("seen_at")
-    candidates = lookup(orders.withColumn("period", period("created_at")), reach, ["sku", "period"])
+    candidates = lookup(orders.withColumn("period", period("created_at")), reach.hint("merge"), ["sku", "period"])
     return candidates.where((delay >= days(0)) & (delay < days(within_days))).select(*ALERT_COLUMNS)
