@@ -4,6 +4,7 @@ Customers buy at a rate drawn from Gamma(r, alpha), and after each repeat purcha
 drawn from Beta(a, b). The parameters are fitted by Newton's method, with one Spark aggregation per step.
 """
 
+import logging
 from collections.abc import Callable
 from itertools import combinations
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tillwise.session import collect_bounded, materialize
 
+log = logging.getLogger(__name__)
+
 PARAMETERS = ("param_r", "param_alpha", "param_a", "param_b")
 HISTORY = ("repeat_days", "last_day", "age_days")
 
@@ -104,7 +107,8 @@ def _maximize(evaluate: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -
             point, (value, slope, curvature), stride = trial, shape, min(2 * stride, MAX_STRIDE)
         else:
             stride = np.abs(axes.T @ step).max() / 4
-    raise RuntimeError(f"the likelihood has not settled after {MAX_STEPS} steps")
+    log.warning("the likelihood was still rising after %d steps; using the best parameters so far", MAX_STEPS)
+    return point
 
 
 def _local_shape(evaluate: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

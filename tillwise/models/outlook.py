@@ -1,9 +1,11 @@
 """Each customer's next months: the chance that they buy nothing, and the revenue to expect.
 
-Both models are trained by going back in time. Customers are described as they stood one and two horizons before the
-cut-off, and labelled with what they did in the horizon that followed, all of which was known by the cut-off.
+Both models are trained by going back in time. Customers are described as they stood at earlier origins, and labelled
+with what they did in the horizon that followed, all of which was known by the cut-off. Two origins lie just before the
+cut-off; a third lies a year before it and shows what the season adds.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,7 @@ from tillwise.models.regression import fit_count, fit_probability
 from tillwise.session import materialize
 
 TRAINING_HORIZONS = 2
+YEAR_DAYS = 365
 
 # A customer's own spend per visit is blended with this many visits at everyone's average.
 PRIOR_VISITS = 20
@@ -28,6 +31,7 @@ def customer_histories(clean: DataFrame, cutoff: date, horizon_days: int) -> Dat
     Histories count visits, that is days with a purchase, so a shared account cannot outweigh everyone else.
     """
     origins = [cutoff - timedelta(horizon_days * back) for back in range(TRAINING_HORIZONS + 1)]
+    origins = sorted({*origins, cutoff - timedelta(YEAR_DAYS * math.ceil(horizon_days / YEAR_DAYS))})
     visits = (
         clean.where(F.col("purchased_at") < instant(cutoff + timedelta(horizon_days)))
         .groupBy("email", F.to_date("purchased_at").alias("day"))
@@ -48,7 +52,8 @@ def customer_histories(clean: DataFrame, cutoff: date, horizon_days: int) -> Dat
         F.count_if(is_next).alias("next_visits"),
         money_total(F.when(is_next, F.col("amount"))).alias("next_revenue"),
     )
-    return histories.where(F.col("visits") > 0)
+    in_season = F.datediff(F.lit(cutoff), "origin") % YEAR_DAYS == 0
+    return histories.where(F.col("visits") > 0).withColumn("in_season", in_season)
 
 
 def churn_prediction(clean: DataFrame, cutoff: date, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
@@ -103,4 +108,5 @@ def _features() -> list[Column]:
     # The visits that the customer's own pace would have put into their current silence.
     overdue = silent * visits / (known - silent + 60)
     counts = (visits, F.col("visits_in_quarter"), F.col("visits_in_year"), silent, known, overdue)
-    return [*map(F.log1p, counts), F.least(overdue, F.lit(10.0)), (visits == 1).cast("double")]
+    flags = (flag.cast("double") for flag in (visits == 1, F.col("in_season")))
+    return [*map(F.log1p, counts), F.least(overdue, F.lit(10.0)), *flags]
