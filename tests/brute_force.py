@@ -6,7 +6,9 @@ from collections.abc import Sequence
 def are_one_edit_apart(a: str, b: str) -> bool:
     if len(a) != len(b):
         shorter, longer = sorted((a, b), key=len)
-        return len(longer) == len(shorter) + 1 and any(longer[:n] + longer[n + 1 :] == shorter for n in range(len(longer)))
+        return len(longer) == len(shorter) + 1 and any(
+            longer[:n] + longer[n + 1 :] == shorter for n in range(len(longer))
+        )
     differing = [n for n in range(len(a)) if a[n] != b[n]]
     if len(differing) == 2:
         first, second = differing

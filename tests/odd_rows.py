@@ -14,12 +14,16 @@ AMOUNTS = [None, 0, -5, 10, 10, 10, "19.9999", 250, "999999999.9999"]
 LABELS = [None, "", "Tea", "tea", " Tea", 'Ö "x"; y', "a\nb"]
 SKUS = [None, "", "A", "a", " A", "B-2", "C-007", "D-0", "E-1.5", "F-" + "1" * 22, "G-", "H-12", "12", "SHARED"]
 SKUS += [f"S{number}" for number in range(14)]
-PRICES = [None, "", "n/a", "1,50", "1e2", "0", "-3.00", "19.90", "19.90", "7", "0.00005", "0.00015", "1.000051", "9" * 16]
+PRICES = [
+    None, "", "n/a", "1,50", "1e2", "0", "-3.00", "19.90", "19.90", "7", "0.00005", "0.00015", "1.000051", "9" * 16
+]
 CURRENCIES = ["EUR", "EUR", "EUR", "CHF", None]
 TIMES = [None, "soon", "2025-02-30T00:00:00Z", "2025-01-01T00:30:00+01:00", "2024-12-31T23:30:00-01:00"]
 TIMES += ["2025-03-09T02:30:00Z", "2025-11-02T05:30:00.250Z", "2025-12-31T23:59:59Z", "2026-01-01T00:00:00Z"]
 TAGS = [None, [], [None], ["New", " new ", "", None, "a, b"], ["sale"]]
-BROKEN_RESPONSES = [None, "", " ", "<html>502</html>", "[]", "null", "{}", '{"errors":[]}', '{"data":{"ORDERS":{"edges":[]}}}']
+BROKEN_RESPONSES = [
+    None, "", " ", "<html>502</html>", "[]", "null", "{}", '{"errors":[]}', '{"data":{"ORDERS":{"edges":[]}}}'
+]
 BROKEN_RESPONSES += ['{"errors":[{"message":"Throttled"}],"data":null}', '{"data":{"orders":{"edges":{}}}}']
 
 
@@ -54,7 +58,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         return {"code": pick([None, "", "SAVE", "save", "Ölig"])} | value
 
     def a_line() -> dict:
-        return samples.line(pick(SKUS), pick([None, -1, 0, 1, 1, 2, 3]), pick(PRICES + ["12.50"] * 14), pick(CURRENCIES))
+        return samples.line(
+            pick(SKUS), pick([None, -1, 0, 1, 1, 2, 3]), pick(PRICES + ["12.50"] * 14), pick(CURRENCIES)
+        )
 
     def an_order() -> dict:
         return samples.order(
@@ -79,7 +85,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
                 pick([None, -2, 0, 0, 10, 11]),
                 variant_id=pick([None, "v1", "v1", "v2", "v2"]),
                 price=pick(["5", "5.00", "5.00", pick(PRICES)]),
-                unit_cost=pick([None, *[{"amount": pick(["2", "2.0", "3.5", "x"]), "currency_code": pick(CURRENCIES)}] * 4]),
+                unit_cost=pick(
+                    [None, *[{"amount": pick(["2", "2.0", "3.5", "x"]), "currency_code": pick(CURRENCIES)}] * 4]
+                ),
             )
 
         return samples.product(
@@ -95,21 +103,29 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         )
 
     def an_order_node() -> dict | None:
-        lines = [(pick(SKUS), pick([None, 0, 1, 2, 0.5, 2.5, "3", "x", ""]), pick(PRICES)) for _ in range(pick(range(4)))]
+        lines = [
+            (pick(SKUS), pick([None, 0, 1, 2, 0.5, 2.5, "3", "x", ""]), pick(PRICES)) for _ in range(pick(range(4)))
+        ]
         discounts = [pick([{}, {"code": "X", "value": a_discount()}]) for _ in range(pick([0, 0, 1, 2, 11]))]
         node = samples.order_node(pick([None, *(f"o{number}" for number in range(60))]), 0, lines, discounts)
-        node |= {"createdAt": time(), "tags": pick([*TAGS, "no list"]), "customer": pick([None, {"email": pick(EMAILS)}])}
+        node |= {
+            "createdAt": time(), "tags": pick([*TAGS, "no list"]), "customer": pick([None, {"email": pick(EMAILS)}])
+        }
         return pick([None, node | {"lineItems": pick([None, {}])}, node | {"cancelledAt": time()}, *[node] * 12])
 
     def a_product_node() -> dict:
         skus = [pick(SKUS) for _ in range(pick(range(3)))]
-        return samples.product_node(pick([None, *"abcdefghijkl"]), skus, publishedAt=time(), title=pick(LABELS), tags=pick(TAGS))
+        return samples.product_node(
+            pick([None, *"abcdefghijkl"]), skus, publishedAt=time(), title=pick(LABELS), tags=pick(TAGS)
+        )
 
     def a_page(entity: str, a_node) -> dict:
         cursors = [None, "", "a", "b", "c"]
         text = samples.response(entity, [a_node() for _ in range(pick(range(4)))], pick(cursors))
         with_errors = json.dumps(json.loads(text) | {"errors": [{"message": "partial"}]})
-        text = pick([pick(BROKEN_RESPONSES), pick([text[:-1], text[:40], text + "}", text + text]), with_errors, *[text] * 6])
+        text = pick(
+            [pick(BROKEN_RESPONSES), pick([text[:-1], text[:40], text + "}", text + text]), with_errors, *[text] * 6]
+        )
         return samples.page(text, pick(cursors), random.randrange(14), fetched_at=day(370 + pick(range(3))))
 
     purchases = [a_purchase() for _ in range(500)]

@@ -54,7 +54,9 @@ def line(sku: str | None, quantity: int | None = 1, price: str | None = "10.00",
     return {"sku": sku, "quantity": quantity, "unit_price": {"amount": price, "currency_code": currency}}
 
 
-def order(order_id: str, on: float, lines: list | None = None, fetched: float | None = None, total="10.00", **others) -> dict:
+def order(
+    order_id: str, on: float, lines: list | None = None, fetched: float | None = None, total="10.00", **others
+) -> dict:
     return {
         "order_id": order_id,
         "fetched_at": day(on if fetched is None else fetched),
@@ -66,7 +68,9 @@ def order(order_id: str, on: float, lines: list | None = None, fetched: float |
 
 def variant(sku: str | None, stock: int | None = 50, cost: str | None = "4.00", **others) -> dict:
     unit_cost = {"amount": cost, "currency_code": "EUR"}
-    return {"variant_id": f"v-{sku}", "sku": sku, "price": "10.00", "inventory_quantity": stock, "unit_cost": unit_cost} | others
+    return {
+        "variant_id": f"v-{sku}", "sku": sku, "price": "10.00", "inventory_quantity": stock, "unit_cost": unit_cost
+    } | others
 
 
 def product(product_id: str, variants: list | None, published: float = 10, fetched: float = 0, **others) -> dict:
@@ -97,15 +101,23 @@ def page(text: str | None, cursor: str | None = None, extract: int = 1, **others
 def order_node(order_id: str | None, on: float, lines: Iterable[tuple], discounts: Iterable[dict] = ()) -> dict:
     """An API order whose lines are given as (sku, quantity, unit price)."""
     items = (
-        {"sku": sku, "quantity": quantity, "originalUnitPriceSet": {"shopMoney": {"amount": price, "currencyCode": "EUR"}}}
+        {
+            "sku": sku,
+            "quantity": quantity,
+            "originalUnitPriceSet": {"shopMoney": {"amount": price, "currencyCode": "EUR"}},
+        }
         for sku, quantity, price in lines
     )
-    return {"id": order_id, "createdAt": iso(on), "lineItems": listing(items), "discountApplications": listing(discounts)}
+    return {
+        "id": order_id, "createdAt": iso(on), "lineItems": listing(items), "discountApplications": listing(discounts)
+    }
 
 
 def product_node(product_id: str | None, skus: Iterable[str | None], published: float = 10, **others) -> dict:
     item = {"unitCost": {"amount": "4.00", "currencyCode": "EUR"}}
-    variants = ({"id": f"v-{sku}", "sku": sku, "price": "19.90", "inventoryQuantity": 5, "inventoryItem": item} for sku in skus)
+    variants = (
+        {"id": f"v-{sku}", "sku": sku, "price": "19.90", "inventoryQuantity": 5, "inventoryItem": item} for sku in skus
+    )
     return {"id": product_id, "title": "Tea", "publishedAt": iso(published), "variants": listing(variants)} | others
 
 

@@ -29,7 +29,9 @@ def test_each_command_fits_its_job(name):
 
 def test_a_csv_export_becomes_a_csv_profile(run, tmp_path):
     export = tmp_path / "export.csv"
-    export.write_text("\n".join([HEADER, "A@x.example;1.1.2025;5;;;;;;;;", "b@x.example;20.1.2025;5;;;;G;;;;", "cut;1."]))
+    export.write_text(
+        "\n".join([HEADER, "A@x.example;1.1.2025;5;;;;;;;;", "b@x.example;20.1.2025;5;;;;G;;;;", "cut;1."])
+    )
     arguments = ["customer-profile", "--purchases", export, "--purchases-format", "csv", "--output-format", "csv"]
     store = run(*arguments, "--churn-days", 10, "--target-groups", "G")
 
@@ -60,6 +62,13 @@ def test_json_lines_become_order_lines(run, tmp_path):
     assert store.read("quarantine").count() == 1
 
 
+def test_views_follow_the_latest_run(spark, run, small_data):
+    arguments = ["product-catalog", "--product-pages", f"{small_data}/product_pages.parquet", "--views-in", "default"]
+    for year in (2025, 2024):
+        run(*arguments, "--as-of", f"{year}-12-31")
+        assert spark.sql("SELECT DISTINCT year(published_at) FROM product_catalog").collect() == [(year,)]
+
+
 def test_a_stream_catches_up_and_a_report_is_stored(spark, run, small_data, tmp_path):
     spark.read.parquet(f"{small_data}/order_docs.parquet").write.parquet(str(tmp_path / "landing"))
     assert not run("stream-daily-orders", "--order-docs", tmp_path / "landing").read("daily_orders").isEmpty()

@@ -102,7 +102,9 @@ def shared_account(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("shared"), {"purchases": rows})
 
 
-@pytest.mark.parametrize("name", ["purchases_trimmed", "customer_journey", "product_transitions", "target_group_conversion"])
+@pytest.mark.parametrize(
+    "name", ["purchases_trimmed", "customer_journey", "product_transitions", "target_group_conversion"]
+)
 def test_a_sliced_account_gives_whole_results(spark, shared_account, name):
     assert cleaning.purchase_order(queries.read_clean(spark, shared_account)).is_cut is not None
     assert_same_rows(REPORTS[name](spark, shared_account).toArrow(), duckdb_result(portable_sql(name), shared_account))
@@ -162,7 +164,8 @@ def test_the_holdout_is_exact_fair_and_repeatable(spark):
 
 def test_estimated_quantiles_keep_their_rank_error(spark, large_data):
     purchases = queries.read_clean(spark, large_data).select("purchased_at", "amount").toPandas()
-    groups = dict(list(purchases.groupby(purchases.purchased_at.dt.strftime("%Y-%m")).amount)) | {"all": purchases.amount}
+    months = purchases.groupby(purchases.purchased_at.dt.strftime("%Y-%m")).amount
+    groups = dict(list(months)) | {"all": purchases.amount}
     rows = queries.approx_payment_quantiles(spark, large_data).collect()
     assert len(rows) == 4 * len(groups)
     for label, percent, count, estimate in rows:

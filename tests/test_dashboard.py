@@ -70,7 +70,9 @@ def test_order_lines_multiply_by_discounts_and_listings(spark):
     products = [product_node("p", ["A", "TWICE", "TWICE", None], 370), product_node("old", ["A"], 364)]
     period = ReportingPeriod(start=date(2026, 1, 1), as_of=date(2026, 6, 1))
     landed = frame(spark, "order_pages", [page(response("orders", nodes))])
-    variants = catalog.product_catalog(frame(spark, "product_pages", [page(response("products", products))]), period.as_of)
+    variants = catalog.product_catalog(
+        frame(spark, "product_pages", [page(response("products", products))]), period.as_of
+    )
     by_sku = lines.catalog_by_sku(variants)
 
     flat = lines.order_lines_unfiltered(landed, by_sku, period).collect()

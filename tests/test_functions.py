@@ -37,7 +37,9 @@ def test_product_groups_match_exactly(check):
 
 
 def test_tags_skip_null_elements(check):
-    check(lambda tags: text.join_tags(tags, ", "), "array<string>", [(["a", None, "b"], "a, b"), ([], ""), (None, None)])
+    check(
+        lambda tags: text.join_tags(tags, ", "), "array<string>", [(["a", None, "b"], "a, b"), ([], ""), (None, None)]
+    )
 
 
 def test_dates_are_read_day_first(check):
@@ -58,7 +60,9 @@ def test_iso_times_become_utc(check):
 
 
 def test_whole_days_are_periods_of_24_hours(check):
-    cases = {(datetime(2025, 1, 1, 23), datetime(2025, 1, 3, 1)): 1, (datetime(2025, 3, 8, 12), datetime(2025, 3, 9, 12)): 1}
+    cases = {
+        (datetime(2025, 1, 1, 23), datetime(2025, 1, 3, 1)): 1, (datetime(2025, 3, 8, 12), datetime(2025, 3, 9, 12)): 1
+    }
     check(dates.whole_days_between, "timestamp_ntz timestamp_ntz", cases)
 
 
@@ -83,7 +87,9 @@ def test_integers_are_rounded_half_to_even(check):
 
 
 def test_pack_size_is_an_all_digit_ending(check):
-    of_two = {"A-3": 6, "A-B-12": 24, "A-007": 14, "A-0": 0, "A-XL": 2, "A-": 2, "12": 2, "A-1.5": 2, "A-3\n": 2, None: 2}
+    of_two = {
+        "A-3": 6, "A-B-12": 24, "A-007": 14, "A-0": 0, "A-XL": 2, "A-": 2, "12": 2, "A-1.5": 2, "A-3\n": 2, None: 2
+    }
     cases = {(sku, 2): units for sku, units in (of_two | {"A-٣": 2, "A-" + "0" * 30 + "4": 8}).items()}
     cases |= {("A-" + "9" * 22, 1): None, ("A-" + "9" * 50, 0): 0, (f"A-{2**62}", 2): None, ("A-3", None): None}
     check(numbers.single_units, "string long", cases)

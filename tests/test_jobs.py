@@ -6,7 +6,19 @@ from random import Random
 import pytest
 
 from tests.odd_rows import odd_tables
-from tests.samples import HEADER, day, export_lines, frame, order_node, page, product, product_node, purchase, response, variant
+from tests.samples import (
+    HEADER,
+    day,
+    export_lines,
+    frame,
+    order_node,
+    page,
+    product,
+    product_node,
+    purchase,
+    response,
+    variant,
+)
 from tests.stops import Stop, stopping
 from tests.support import assert_same_rows
 from tillwise.config import CustomerRules, ReportingPeriod
@@ -99,7 +111,12 @@ def test_a_refresh_equals_a_profile_of_all_purchases(spark, medium_data):
     ("table", "merge", "stored", "at_once"),
     [
         ("order_docs", feeds.merge_orders, lambda store: store.read("orders"), current_orders),
-        ("product_docs", feeds.merge_products, feeds.stored_variants, lambda df: explode_variants(current_products(df))),
+        (
+            "product_docs",
+            feeds.merge_products,
+            feeds.stored_variants,
+            lambda df: explode_variants(current_products(df)),
+        ),
         (
             "product_docs",
             feeds.merge_variant_history,
@@ -124,7 +141,9 @@ def test_shuffled_and_repeated_batches_equal_one_pass(spark, store, table, merge
 
 
 def test_a_late_document_splits_a_period_and_revives_no_variant(spark, store):
-    on_time = [product("p", [variant("A")], fetched=1), product("p", [variant("A")], fetched=5), product("p", [], fetched=9)]
+    on_time = [
+        product("p", [variant("A")], fetched=1), product("p", [variant("A")], fetched=5), product("p", [], fetched=9)
+    ]
     late = [product("p", [variant("A", cost="6")], fetched=3, doc_id=9)]
     for batch in (on_time, late):
         feeds.merge_variant_history(store, frame(spark, "product_docs", batch))

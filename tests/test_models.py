@@ -32,7 +32,9 @@ PREDICTIONS = {
 
 def test_churn_model_beats_the_fixed_rule(spark, large_data):
     scored = queries.churn_prediction(spark, large_data).toPandas()
-    learned, rule = (accuracy.area_under_curve(scored.churned, scored[name]) for name in ("churn_probability", "rule_flag"))
+    learned, rule = (
+        accuracy.area_under_curve(scored.churned, scored[name]) for name in ("churn_probability", "rule_flag")
+    )
     assert learned > rule + 0.08
     assert abs(scored.churn_probability.mean() - scored.churned.mean()) < 0.04
 
@@ -46,7 +48,9 @@ def test_value_forecast_finds_the_best_customers(spark, large_data):
 
 def test_revenue_forecast_beats_repeating_last_week(spark, large_data):
     days = queries.revenue_forecast(spark, large_data).toPandas()
-    learned, naive = (accuracy.absolute_error(days.actual_revenue, days[name]) for name in ("predicted_revenue", "naive_revenue"))
+    learned, naive = (
+        accuracy.absolute_error(days.actual_revenue, days[name]) for name in ("predicted_revenue", "naive_revenue")
+    )
     assert learned < 0.85 * naive
 
 
@@ -67,7 +71,11 @@ def test_offers_equal_scoring_every_product(spark):
     names = ["", *"abcdefghijk"]
     histories = {f"c{n}": random.choices(names, range(1, 13), k=random.choice([1, 3, 20])) for n in range(60)}
     histories["all"] = names
-    rows = [purchase(email, on, product_name=name) for email, own in histories.items() for on, name in enumerate([*own, None])]
+    rows = [
+        purchase(email, on, product_name=name)
+        for email, own in histories.items()
+        for on, name in enumerate([*own, None])
+    ]
     owned = [name for own in histories.values() for name in set(own)]
     steps = [step for own in histories.values() for step in zip(own, own[1:])]
 
@@ -76,7 +84,9 @@ def test_offers_equal_scoring_every_product(spark):
         prior = {name: owned.count(name) * offers.PRIOR_PURCHASES / len(owned) for name in names if name not in own}
         ranked = sorted((-steps.count((own[-1], name)) - share, name) for name, share in prior.items())
         expected += [(email, rank, name) for rank, (_, name) in enumerate(ranked[:5], 1)]
-    assert_same_rows(offers.next_product_recommendations(clean_purchases(frame(spark, "purchases", rows)), CUTOFF), expected)
+    assert_same_rows(
+        offers.next_product_recommendations(clean_purchases(frame(spark, "purchases", rows)), CUTOFF), expected
+    )
 
 
 def test_clusters_are_tight_and_settled(spark, medium_data):
@@ -101,7 +111,9 @@ def test_alive_model_is_at_the_likelihood_peak(spark, medium_data):
 @pytest.mark.parametrize("model", PREDICTIONS, ids=lambda model: model.__name__)
 def test_purchases_from_the_cutoff_on_change_no_prediction(spark, model):
     clean = clean_purchases(frame(spark, "purchases", odd_tables(seed=6)["purchases"]))
-    complete, blind = (model(rows, CUTOFF).select(*PREDICTIONS[model]) for rows in (clean, clean.where(f"purchased_at < '{CUTOFF}'")))
+    complete, blind = (
+        model(rows, CUTOFF).select(*PREDICTIONS[model]) for rows in (clean, clean.where(f"purchased_at < '{CUTOFF}'"))
+    )
     predictions = complete.collect()
     assert_same_rows(blind, predictions)
     assert predictions and all(0 <= row[-1] < float("inf") for row in predictions)
@@ -112,7 +124,10 @@ def test_later_sales_of_a_launch_do_not_change_its_forecast(spark, medium_data):
     start = date(2025, 7, 1)
     unseen = sales.where((F.col("launch_day") < 30) | (F.date_sub("created_at", "launch_day") < start))
     assert_same_rows(
-        *(forecasts.launch_demand_forecast(rows, launches, start, CUTOFF).drop("actual_packs") for rows in (sales, unseen))
+        *(
+            forecasts.launch_demand_forecast(rows, launches, start, CUTOFF).drop("actual_packs")
+            for rows in (sales, unseen)
+        )
     )
 
 
@@ -137,7 +152,13 @@ def test_a_known_displacement_is_recovered(spark):
     for week in range(50):
         demand = random.randint(500, 1500)
         tea, oil = (random.randint(50, 300) * (week > 15) for _ in range(2))
-        packs = {"old tea": demand - int(0.4 * tea), "new tea": tea, "old oil": demand, "new oil": oil, "old None": 30 * demand}
+        packs = {
+            "old tea": demand - int(0.4 * tea),
+            "new tea": tea,
+            "old oil": demand,
+            "new oil": oil,
+            "old None": 30 * demand,
+        }
         placed.append(order(str(week), 7 * week + 6, [line(sku, count) for sku, count in packs.items()]))
     lines = line_net_revenue(current_orders(frame(spark, "order_docs", placed)))
     split = effects.launch_cannibalization(lines, current_products(frame(spark, "product_docs", catalog))).collect()

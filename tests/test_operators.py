@@ -105,7 +105,9 @@ def test_chains_match_a_walk(spark):
 
     rows, expected = [], []
     for number, links in enumerate(chains):
-        rows += [(number, node, successor, 2, 65_500 + len(rows) + n) for n, (node, successor) in enumerate(links.items())]
+        rows += [
+            (number, node, successor, 2, 65_500 + len(rows) + n) for n, (node, successor) in enumerate(links.items())
+        ]
         seen, cursor = set(), None
         while cursor in links and cursor not in seen:
             seen.add(cursor)
@@ -122,13 +124,17 @@ def test_frequent_pairs_match_counting_all_pairs(spark, min_shared):
     baskets = [{0, *random.sample(range(40), random.choice([1, 2, 2, 3, 5]))} for _ in range(120)]
     baskets += [set(random.sample(range(60), 45)) for _ in range(4)]
     rows = [(number, len(items), item) for number, items in enumerate(baskets) for item in items]
-    found = frequent_pairs(spark.createDataFrame(rows, "basket int, basket_size int, item int"), min_shared, tile_items=8)
+    found = frequent_pairs(
+        spark.createDataFrame(rows, "basket int, basket_size int, item int"), min_shared, tile_items=8
+    )
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
     assert_same_rows(found, [(*pair, count) for pair, count in counts.items() if count >= min_shared])
 
 
 def test_bulk_orders_are_counted_without_being_paired(spark):
-    bulk = spark.range(200_000).selectExpr("id div 100000 AS basket", "100000 AS basket_size", "mod(id, 100000) AS item")
+    bulk = spark.range(200_000).selectExpr(
+        "id div 100000 AS basket", "100000 AS basket_size", "mod(id, 100000) AS item"
+    )
     contents = bulk.union(spark.createDataFrame([(2, 2, 5), (2, 2, 7)], bulk.schema))
     assert_same_rows(frequent_pairs(contents, 3), [(5, 7, 3)])
 
@@ -157,7 +163,9 @@ def test_frequent_subsequences_match_enumeration(spark):
     random = Random(6)
     histories = [random.choices([*"abc", None], k=random.randint(1, 9)) for _ in range(48)]
     histories += [["a"] * 300 + ["rare"] + ["b", "c"] * 200, [None]]
-    rows = [(owner, 1000 * owner + n, item) for owner, history in enumerate(histories) for n, item in enumerate(history)]
+    rows = [
+        (owner, 1000 * owner + n, item) for owner, history in enumerate(histories) for n, item in enumerate(history)
+    ]
     events = spark.createDataFrame(rows, "owner int, at int, item string")
     found = frequent_subsequences(events, SlicedOrder.of(events, ["owner"], ["at"], slice_rows=50), "item", 0.14, 4)
     counts = Counter(one for history in histories for one in subsequences([item for item in history if item], 4))
@@ -167,7 +175,9 @@ def test_frequent_subsequences_match_enumeration(spark):
 @pytest.mark.parametrize("max_dense_states", [markov.MAX_DENSE_STATES, 0], ids=["direct", "iterated"])
 def test_absorption_of_a_fair_walk(spark, max_dense_states):
     moves = [("1", None, 1, 0), ("1", "2", 1, 0), ("2", "1", 1, 0), ("2", "2", 10**9, 0), ("2", None, 1, 1)]
-    df = spark.createDataFrame([*moves, ("", None, 4, 0)], "state string, next_state string, moves long, successes long")
+    df = spark.createDataFrame(
+        [*moves, ("", None, 4, 0)], "state string, next_state string, moves long, successes long"
+    )
     assert_same_rows(markov.absorption_probabilities(df, max_dense_states), [("", 0.0), ("1", 1 / 3), ("2", 2 / 3)])
 
 
@@ -178,7 +188,9 @@ def test_amount_in_effect_matches_a_range_join(spark, slice_rows):
     periods = [(*period, None if amount is None else Decimal(amount)) for *period, amount in periods]
     events = [(key, day(n // 4 / 2), f"{key}{n}") for key in ("a", "b", None) for n in range(80)]
     left = spark.createDataFrame(events, "key string, at timestamp_ntz, id string")
-    right = spark.createDataFrame(periods, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, cost decimal(19,4)")
+    right = spark.createDataFrame(
+        periods, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, cost decimal(19,4)"
+    )
     covers = (left.key == right.key) & (left.at >= right.valid_from) & F.coalesce(left.at < right.valid_to, F.lit(True))
     assert_same_rows(
         amount_in_effect(left, right, ["key"], "at", ["id"], "cost", slice_rows),

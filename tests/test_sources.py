@@ -52,7 +52,9 @@ def test_any_field_survives_quoting(spark):
         return '"' + field.replace('"', '""') + '"' if re.search('[";]', field) or random.random() < 0.5 else field
 
     texts = [";".join(["a", "1.2.2026", "1", *map(written, record)]) for record in records]
-    loaded = exports.loaded_purchases(exports.parse_export_lines(frame(spark, "purchase_csv", export_lines("a", texts))))
+    loaded = exports.loaded_purchases(
+        exports.parse_export_lines(frame(spark, "purchase_csv", export_lines("a", texts)))
+    )
     expected = [(number, *(field or None for field in record)) for number, record in enumerate(records, 1)]
     assert_same_rows(loaded.select("line_no", *exports.EXPORT_COLUMNS[3:]), expected)
 
@@ -64,9 +66,13 @@ def test_given_export_lines_match_the_csv_module(spark, medium_data):
         fields = next(csv.reader([line.raw_text], delimiter=";"), [])
         if len(fields) == 11 and line.raw_text.count('"') % 2 == 0 and re.fullmatch(r"-?\d{1,15}(,\d+)?", fields[2]):
             amount = round(Decimal(fields[2].replace(",", ".")), 4)
-            typed.append({name: field or None for name, field in zip(exports.EXPORT_COLUMNS, fields)} | {"amount": amount})
+            typed.append(
+                {name: field or None for name, field in zip(exports.EXPORT_COLUMNS, fields)} | {"amount": amount}
+            )
     loaded = exports.loaded_purchases(exports.parse_export_lines(lines))
-    assert_same_rows(loaded.drop("file_name", "line_no"), clean_purchases(frame(spark, "purchases", typed)).drop("row_key"))
+    assert_same_rows(
+        loaded.drop("file_name", "line_no"), clean_purchases(frame(spark, "purchases", typed)).drop("row_key")
+    )
 
 
 def test_files_without_a_heading_are_reported(spark):
@@ -107,7 +113,9 @@ def test_every_response_gets_an_outcome(spark):
     }
     others = {
         "empty": [None, ""],
-        "malformed": [" ", "null", "7", f"[{good}]", good[:-1], good + "]", good + ",1", good * 2, good.replace('"', "'")],
+        "malformed": [
+            " ", "null", "7", f"[{good}]", good[:-1], good + "]", good + ",1", good * 2, good.replace('"', "'")
+        ],
         "no_data": ["{}", '{"errors":"text"}', '{"data":{"orders":{"edges":"[]"}}}', response("Orders"), '{"data":7}'],
     }
     outcomes |= {text: (outcome, None, None, None, None) for outcome, texts in others.items() for text in texts}
@@ -116,7 +124,9 @@ def test_every_response_gets_an_outcome(spark):
 
 
 def test_a_value_of_the_wrong_kind_spoils_nothing_else(spark):
-    odd = order_node("odd", 1, [("A", 1, "2.00")]) | {"tags": {"a": 1}, "customer": [], "totalPriceSet": 3, "extra": [[]]}
+    odd = order_node("odd", 1, [("A", 1, "2.00")]) | {
+        "tags": {"a": 1}, "customer": [], "totalPriceSet": 3, "extra": [[]]
+    }
     text = json.dumps({"data": {"orders": {"edges": [5, {"node": odd}, {"node": order_node("plain", 1, [])}]}}})
     orders = landed_orders(frame(spark, "order_pages", [page(text)]))
     expected = [(0, None, None, 0), (1, "odd", None, 1), (2, "plain", None, 0)]
@@ -127,7 +137,9 @@ def test_json_lines_keep_their_landing_fields(spark, tmp_path):
     landing = {"extract_id": 7, "request_cursor": "c", "fetched_at": "2026-01-02T03:00:00Z"}
     texts = [json.dumps(json.loads(response("orders", [{"id": "1"}])) | landing), response("orders"), "<html>"]
     (tmp_path / "pages.jsonl").write_text("\n".join(texts))
-    first, second, third = sorted(pages.classify_pages(pages.scan_pages(spark, str(tmp_path), "jsonl"), "orders").collect())
+    first, second, third = sorted(
+        pages.classify_pages(pages.scan_pages(spark, str(tmp_path), "jsonl"), "orders").collect()
+    )
     assert first[:4] == (1, 7, "c", datetime(2026, 1, 2, 3))
     assert second.extract_id == third.extract_id != 7
     assert (first.outcome, second.outcome, third.outcome) == ("ok", "ok", "malformed")

@@ -1,6 +1,7 @@
 """The table store and the shared folder."""
 
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -38,19 +39,28 @@ def test_a_failed_commit_changes_no_table(spark, store):
     assert (reopened.read("a").count(), reopened.read("b").count()) == (6, 1)
 
 
-def test_upserts_replace_delete_and_survive_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_CHANGE_FOLDERS", 3)
-    batches = [[("a", 1, False), ("b", 1, False), (None, 1, False)], [("a", 2, False), ("b", None, True)]]
-    for rows in [*batches, [(None, 3, False)], [("c", 4, False)]]:
-        store.commit({"t": upsert(spark.createDataFrame(rows, f"key string, n int, {DELETED} boolean"), ["key"])})
-    assert_same_rows(store.read("t"), [("a", 2), (None, 3), ("c", 4)])
-    assert_same_rows(store.read("t", spark.createDataFrame([(None,), ("b",)], "key string")), [(None, 3)])
-    assert len(store.folders("t")) == 2
+def test_upserts_replace_delete_and_survive_merging_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(storage, "MERGE_FOLDERS", 2)
+    random, current = Random(1), {}
+    for number in range(11):
+        rows = [(key, number, random.random() < 0.4) for key in random.sample([None, *"abcdefghij"], 4)]
+        changes = spark.createDataFrame(rows, f"key string, n int, {DELETED} boolean").coalesce(1)
+        store.commit({"keyed": upsert(changes, ["key"]), "log": append(changes.select("n"))})
+        current |= {key: None if is_deleted else (key, n) for key, n, is_deleted in rows}
+        assert_same_rows(TableStore(spark, store.root).read("keyed"), filter(None, current.values()))
+
+    wanted = [None, "b", "f"]
+    found = store.read("keyed", matching=spark.createDataFrame(zip(wanted), "key string"))
+    assert_same_rows(found, filter(None, map(current.get, wanted)))
+    assert_same_rows(store.read("log"), [(number,) for number in range(11)] * 4)
+    assert len(store.folders("keyed")) <= 5
 
 
 @pytest.mark.parametrize("separator", [",", ";"])
 def test_csv_keeps_every_text_and_time(spark, store, separator):
-    texts = [None, "", " ", ' a "b"; c, ', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\r", "#", "null", "Ö🍃", "x" * 50_000]
+    texts = [
+        None, "", " ", ' a "b"; c, ', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\r", "#", "null", "Ö🍃", "x" * 50_000
+    ]
     rows = [(text, day(67.1).replace(microsecond=86), text) for text in texts] + [(None, None, None)]
     df = spark.createDataFrame(rows, "first string, at timestamp_ntz, last string")
     store.commit({"t": replace(df, file_format="csv", sep=separator)})

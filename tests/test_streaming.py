@@ -7,7 +7,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_rows import odd_tables
-from tests.samples import arrow_table, day, frame, iso, line, order, order_node, page, product, product_node, purchase, response, variant, write_tables
+from tests.samples import (
+    arrow_table,
+    day,
+    frame,
+    iso,
+    line,
+    order,
+    order_node,
+    page,
+    product,
+    product_node,
+    purchase,
+    response,
+    variant,
+    write_tables,
+)
 from tests.stops import stopping
 from tests.support import assert_same_rows, duckdb_result
 from tillwise.portable_sql import portable_sql
@@ -23,7 +38,9 @@ STREAMS = {
     "stream_churn_spells": (customers.track_churn_spells, ["purchases"], [], customers.churn_spells),
     "stream_order_lines": (orders.append_order_lines, ["order_pages"], ["product_pages"], "order_lines"),
     "stream_daily_orders": (orders.track_daily_orders, ["order_docs"], [], "daily_orders"),
-    "stream_launch_performance": (orders.track_launch_performance, ["order_docs"], ["product_docs"], orders.launch_figures),
+    "stream_launch_performance": (
+        orders.track_launch_performance, ["order_docs"], ["product_docs"], orders.launch_figures
+    ),
     "stream_stock_alerts": (stock.track_stock_alerts, ["product_docs"], [], stock.open_stock_alerts),
     "stream_oversell_alerts": (stock.track_oversell_alerts, ["order_docs", "product_docs"], [], "oversell_alerts"),
 }

@@ -87,6 +87,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             _run_job(JOBS[args.command], store, args)
     except (MissingColumnsError, UnreadableDateError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    if args.views_in:
+        store.create_views(args.views_in)
     for table in store.tables():
         print(table, *store.folders(table), sep="\t")
 
@@ -101,7 +103,9 @@ def build_parser() -> argparse.ArgumentParser:
         for table in (*job.streams, *job.inputs):
             command.add_argument(_flag(table), required=True, metavar="PATH")
         for table in set(job.inputs) & set(TEXT_READERS):
-            command.add_argument(_flag(f"{table}_format"), choices=["parquet", TEXT_READERS[table][1]], default="parquet")
+            command.add_argument(
+                _flag(f"{table}_format"), choices=["parquet", TEXT_READERS[table][1]], default="parquet"
+            )
         if job.streams:
             command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; else catch up")
             command.add_argument("--files-per-batch", type=int, metavar="N")
@@ -119,6 +123,7 @@ def _add_settings(command: argparse.ArgumentParser, settings: Sequence[str]) ->
         command.add_argument(_flag(name), default=default, help="default: %(default)s", **options)
 
     command.add_argument("--output", required=True, metavar="PATH", help="the folder of the job's tables")
+    command.add_argument("--views-in", metavar="DATABASE", help="point views in this database at replaced tables")
     if "rules" in settings:
         for field in fields(CustomerRules):
             default = getattr(DEFAULT_RULES, field.name)

@@ -66,7 +66,9 @@ def segment_summary(profile: DataFrame) -> DataFrame:
 
 def segment_payment_status(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Each segment's revenue by payment status. Scores count unpaid purchases too; this shows how much that matters."""
-    spending = trimmed.groupBy("email", "payment_status").agg(F.count("*").alias("rows"), F.sum("amount").alias("spent"))
+    spending = trimmed.groupBy("email", "payment_status").agg(
+        F.count("*").alias("rows"), F.sum("amount").alias("spent")
+    )
     segments = assess_customers(trimmed, rules).select("email", "rfm_segment")
     statuses = (
         lookup(spending, segments, ["email"])

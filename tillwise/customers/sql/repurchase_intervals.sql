@@ -6,6 +6,7 @@ WITH visits AS (
     SELECT product_type, lead(day) OVER (PARTITION BY email ORDER BY day) - day AS gap FROM visits
 )
 SELECT product_type, count(*) AS visits, count(gap) AS followed_visits, avg(gap) AS mean_days,
-       quantile_cont(gap, 0.5) AS median_days, quantile_cont(gap, 0.9) AS p90_days, avg((gap > 90)::INT) AS share_over_90
+       quantile_cont(gap, 0.5) AS median_days, quantile_cont(gap, 0.9) AS p90_days,
+       avg((gap > 90)::INT) AS share_over_90
 FROM gaps
 GROUP BY product_type

@@ -22,7 +22,10 @@ def net_revenue_daily(sales: DataFrame, trailing_days: Sequence[int] = (7, 28))
     calendar = Window.partitionBy("currency").orderBy(F.unix_date("order_date"))
     reach = {f"{days}d": 1 - days for days in trailing_days} | {"to_date": Window.unboundedPreceding}
     return daily.withColumns(
-        {f"net_revenue_{name}": F.sum("net_revenue").over(calendar.rangeBetween(back, 0)) for name, back in reach.items()}
+        {
+            f"net_revenue_{name}": F.sum("net_revenue").over(calendar.rangeBetween(back, 0))
+            for name, back in reach.items()
+        }
     )
 
 

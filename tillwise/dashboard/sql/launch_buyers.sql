@@ -8,7 +8,8 @@ WITH placed AS (
     FROM (SELECT DISTINCT product_id, order_id FROM new_product_sales)
     JOIN placed USING (order_id)
 )
-SELECT product_id, count(*) AS order_count, count(*) - count(buyer) AS anonymous_orders, count(DISTINCT buyer) AS buyers,
+SELECT product_id, count(*) AS order_count, count(*) - count(buyer) AS anonymous_orders,
+       count(DISTINCT buyer) AS buyers,
        count(DISTINCT buyer) FILTER (own_orders > 1) AS repeat_buyers,
        count(DISTINCT buyer) FILTER (is_first) AS acquired_buyers, repeat_buyers / nullif(buyers, 0) AS repeat_rate
 FROM baskets

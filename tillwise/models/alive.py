@@ -81,7 +81,9 @@ def fit_bg_nbd(customers: DataFrame) -> dict[str, float]:
 def _timing_likelihoods(histories: DataFrame, points: np.ndarray) -> np.ndarray:
     """The summed ``TIMING_LIKELIHOOD`` at each of several parameter points, in one pass."""
     listed = ", ".join(
-        f"struct({number}, {', '.join(f'{value!r}D' for value in point)})" for number, point in enumerate(points.tolist())
+        f"struct({number}, {', '.join(f'{value!r}D' for value in point)})" for number, point in enumerate(
+            points.tolist()
+        )
     )
     sums = (
         histories.selectExpr("*", f"inline(array({listed})) AS (point, {', '.join(PARAMETERS)})")
@@ -111,7 +113,9 @@ def _maximize(evaluate: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -
     return point
 
 
-def _local_shape(evaluate: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _local_shape(
+    evaluate: Callable[[np.ndarray], np.ndarray], point: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """Value, gradient and Hessian by central differences, from a single call of ``evaluate``."""
     size = len(point)
     pairs = list(combinations(range(size), 2))

@@ -56,5 +56,7 @@ def _standardize(customers: DataFrame) -> DataFrame:
 
 def _nearest(centres: list[list[float]]) -> Column:
     distances = (sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, centre)) for centre in centres)
-    options = (F.struct(distance.alias("distance"), F.lit(number).alias("id")) for number, distance in enumerate(distances))
+    options = (
+        F.struct(distance.alias("distance"), F.lit(number).alias("id")) for number, distance in enumerate(distances)
+    )
     return F.array_min(F.array(*options))["id"]

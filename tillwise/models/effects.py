@@ -40,7 +40,9 @@ def price_elasticity(sales: DataFrame) -> DataFrame:
     )
 
 
-def launch_cannibalization(lines: DataFrame, products: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+def launch_cannibalization(
+    lines: DataFrame, products: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD
+) -> DataFrame:
     """Split each launch's net revenue into what it took from older products of its type and what is additional.
 
     Launches overlap too much to be judged one by one, so the rate is estimated per product type and currency: how far
@@ -93,7 +95,9 @@ def _displacement(weekly: DataFrame) -> DataFrame:
     )
     # What remains of each covariance once z has explained what it can.
     partial = moments.selectExpr(
-        *SHELF, "weeks", *(f"{a}{b} - coalesce(try_divide({a}z * {b}z, zz), 0) AS {a}{b}" for a, b in ("xx", "xy", "yy"))
+        *SHELF, "weeks", *(
+            f"{a}{b} - coalesce(try_divide({a}z * {b}z, zz), 0) AS {a}{b}" for a, b in ("xx", "xy", "yy")
+        )
     )
     return partial.where((F.col("weeks") >= MIN_WEEKS) & (F.col("xx") > MIN_PAID)).selectExpr(
         *SHELF, "-xy / xx AS displacement", "sqrt(greatest(yy - xy * xy / xx, 0) / xx / (weeks - 3)) AS rate_std_error"

@@ -44,7 +44,9 @@ def revenue_forecast(clean: DataFrame, cutoff: date, weeks: int = 4) -> DataFram
 
     types = (
         daily.groupBy("product_type")
-        .agg(F.min("day").alias("since"), F.map_from_entries(F.collect_list(F.struct("day", "revenue"))).alias("by_day"))
+        .agg(
+            F.min("day").alias("since"), F.map_from_entries(F.collect_list(F.struct("day", "revenue"))).alias("by_day")
+        )
         .where(F.col("since") < 0)
         .withColumn("earning", _median_earning(traffic))
     )

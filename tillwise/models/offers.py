@@ -36,7 +36,8 @@ def next_product_recommendations(clean: DataFrame, cutoff: date, offers: int = 5
         F.explode(F.array(F.array("last"), F.array())).alias("after"),
         F.explode(F.sequence(F.lit(1), F.col("owns") + offers)).alias("place"),
     )
-    proposed = lookup(places, _ranked_lists(owned, successions), ["after", "place"]).select("email", "product_name", "score")
+    lists = _ranked_lists(owned, successions)
+    proposed = lookup(places, lists, ["after", "place"]).select("email", "product_name", "score")
     candidates = (
         proposed.unionByName(owned.select("email", "product_name"), allowMissingColumns=True)
         .groupBy("email", "product_name")
@@ -56,6 +57,7 @@ def _successions(history: DataFrame) -> DataFrame:
 def _ranked_lists(owned: DataFrame, successions: DataFrame) -> DataFrame:
     """Products by falling score ``after`` each one-product list, and by popularity after the empty list."""
     popular = owned.groupBy("product_name").agg((F.count("*") * PRIOR_PURCHASES / max(owned.count(), 1)).alias("score"))
-    following = lookup(successions, popular, ["product_name"]).selectExpr("after", "product_name", "count + score AS score")
-    lists = materialize(following.unionByName(popular.withColumn("after", F.array()))).withColumn("cost", -F.col("score"))
+    following = lookup(successions, popular, ["product_name"]).withColumn("score", F.col("count") + F.col("score"))
+    lists = materialize(following.drop("count").unionByName(popular.withColumn("after", F.array())))
+    lists = lists.withColumn("cost", -F.col("score"))
     return SlicedOrder.of(lists, ["after"], ["cost", "product_name"]).row_number(lists, "place")

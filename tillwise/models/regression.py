@@ -28,7 +28,9 @@ def fit_count(training: DataFrame, features: Sequence[Column], outcome: Column)
 
 def _linear_score(training: DataFrame, features: Sequence[Column], outcome: Column, family: str) -> Column:
     """With too little history for a fit, every row gets the smoothed mean outcome."""
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), outcome.cast("double").alias("label"))
+    examples = training.select(
+        array_to_vector(F.array(*features)).alias("features"), outcome.cast("double").alias("label")
+    )
     count, total = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     is_one_sided = total == 0 or (family == "binomial" and total == count)
     if is_one_sided or count < MIN_ROWS_PER_COEFFICIENT * (len(features) + 1):

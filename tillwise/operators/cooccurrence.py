@@ -37,7 +37,9 @@ def frequent_pairs(contents: DataFrame, min_shared: int, tile_items: int = TILE_
     a_stops_first = F.col("limit_a.last_paired") <= F.col("limit_b.last_paired")
     sat_out = F.when(a_stops_first, F.col("limit_a.sat_out")).otherwise(F.col("limit_b.sat_out"))
     partner = F.when(a_stops_first, F.col("item_b")).otherwise(F.col("item_a"))
-    probes = candidates.select("item_a", "item_b", "met", partner.alias("item"), F.explode_outer(sat_out).alias("basket"))
+    probes = candidates.select(
+        "item_a", "item_b", "met", partner.alias("item"), F.explode_outer(sat_out).alias("basket")
+    )
     return (
         lookup(probes, contents.withColumn("found", F.lit(True)), ["basket", "item"], "left")
         .groupBy("item_a", "item_b")

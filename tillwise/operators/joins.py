@@ -1,4 +1,4 @@
-"""The three ways in which this library joins tables that grow with the data."""
+"""The ways in which this library joins tables that grow with the data."""
 
 from collections.abc import Sequence
 
@@ -29,6 +29,18 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return facts.join(dimension.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def semi_join_in_range(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large stored table whose value is in the single column of ``keys``.
+
+    The range of the keys is pushed into the scan. Where ids grow with time, a batch of recent ones skips the history.
+    """
+    (column,) = keys.schema
+    key = F.col(column.name)
+    bounds = keys.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    in_range = key.between(*(F.lit(bound).cast(column.dataType) for bound in bounds))
+    return lookup(stored.where(in_range | key.isNull()), keys.distinct(), keys.columns, "left_semi")
+
+
 def broadcast_if_small(dimension: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Store a flat dimension, measuring its uncompressed size, and mark it for a broadcast only if that is small.
 

@@ -17,15 +17,15 @@ from tillwise.sources.schemas import FEED_VERSION
 from tillwise.sources.store import DELETED, TableStore, append, replace, upsert
 
 
-def newer_than_stored(store: TableStore, table: str, versions: DataFrame, key: str) -> DataFrame:
-    """The rows of ``versions``, one per key, that are newer than what a table holds.
+def newer_than_stored(store: TableStore, table: str, versions: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``versions``, one for each of a batch's ``ids``, that are newer than what a table holds.
 
-    Each comes with the stored row that it replaces as ``previous``, which is null for a new key.
+    Each comes with the stored row that it replaces as ``previous``, which is null for a new id.
     """
-    row = F.struct(*versions.columns)
+    (key,), row = ids.columns, F.struct(*versions.columns)
     if table not in store:
         return versions.withColumn("previous", F.when(F.lit(False), row))
-    stored = store.read(table, matching=versions.select(key)).select(key, row.alias("previous"))
+    stored = store.read(table, matching=ids).select(key, row.alias("previous"))
     is_newer = F.struct(*FEED_VERSION) > F.struct(*(f"previous.{name}" for name in FEED_VERSION))
     compared = merge_join(versions, stored, key, "left").select(*versions.columns, "previous")
     return compared.where(F.col("previous").isNull() | is_newer)
@@ -33,7 +33,7 @@ def newer_than_stored(store: TableStore, table: str, versions: DataFrame, key: s
 
 def merge_orders(store: TableStore, documents: DataFrame) -> None:
     """Insert new orders into ``orders`` and replace changed ones, with their tags, discounts and line items."""
-    changed = newer_than_stored(store, "orders", current_orders(documents), "order_id")
+    changed = newer_than_stored(store, "orders", current_orders(documents), documents.select("order_id"))
     store.commit({"orders": upsert(changed.drop("previous"), ["order_id"])})
 
 
@@ -42,7 +42,7 @@ def merge_products(store: TableStore, documents: DataFrame) -> None:
 
     A product without variants keeps its row, which is what stops a late, older document from bringing them back.
     """
-    changed = newer_than_stored(store, "products", current_products(documents), "product_id")
+    changed = newer_than_stored(store, "products", current_products(documents), documents.select("product_id"))
     store.commit({"products": upsert(changed.drop("previous"), ["product_id"])})
 
 

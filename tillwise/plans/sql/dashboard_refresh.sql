@@ -30,7 +30,9 @@ WITH latest AS (
     JOIN variants USING (sku)
     WHERE listings = 1
 ), launches AS (
-    SELECT product_id, product_title, published_at, $total(inventory_quantity)::BIGINT AS stock FROM variants GROUP BY ALL
+    SELECT product_id, product_title, published_at, $total(inventory_quantity)::BIGINT AS stock
+    FROM variants
+    GROUP BY ALL
 )
 SELECT product_id, currency, product_title, published_at, $total(net) AS net_revenue, $total(cost) AS cogs,
        net_revenue - cogs AS gross_margin, 100 * gross_margin / nullif(net_revenue, 0) AS gross_margin_pct,

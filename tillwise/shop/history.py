@@ -69,7 +69,9 @@ def stockout_spells(feed: DataFrame) -> DataFrame:
 
     # Counting the earlier readings with stock gives a spell, and the reading that ends it, one number.
     in_stock = (stock > 0).cast("int")
-    numbered = _fetch_order(feed).within("variant_id").running_totals(readings.where(stock.isNotNull()), stocked=in_stock)
+    numbered = _fetch_order(feed).within("variant_id").running_totals(
+        readings.where(stock.isNotNull()), stocked=in_stock
+    )
     spells = numbered.groupBy("product_id", "variant_id", (F.col("stocked") - in_stock).alias("spell")).agg(
         F.min(F.when(stock <= 0, seen)).alias("out_since"),
         F.min(F.when(stock > 0, seen)).alias("restocked_at"),

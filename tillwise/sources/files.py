@@ -13,6 +13,10 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def full_path(self) -> str:
+        """The folder's path with its file system, which is valid from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds an entry called ``name``."""
         return self._files.exists(self._child(name))

@@ -10,8 +10,10 @@ way therefore leaves the earlier tables intact, and a job may read a table while
 overwritten or removed; ``superseded`` lists what a retention policy may clear. A store has one writer at a time.
 """
 
+import dataclasses
 import json
 import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import semi_join_in_range
 from tillwise.operators.top import latest_per_key
 from tillwise.session import run_together, scratch_path
 from tillwise.sources.files import Folder
@@ -29,8 +31,9 @@ from tillwise.sources.files import Folder
 COMMIT = "commit"
 DELETED = "is_deleted"
 
-# A keyed table is rewritten as one folder once its changes are spread over this many.
-MAX_CHANGE_FOLDERS = 16
+# Once this many of a table's folders cover equally many commits, they are rewritten as one. Both the number of
+# folders and the number of times that a row is rewritten then grow only with the logarithm of the commits.
+MERGE_FOLDERS = 16
 
 # Standard CSV quoting. Null is an empty field and empty text a pair of quotes, so that both survive.
 CSV_DIALECT = {
@@ -45,15 +48,24 @@ CSV_DIALECT = {
 
 
 @dataclass(frozen=True)
-class Change:
-    """Rows for one table and how they combine with those it has. Made by ``replace``, ``append`` or ``upsert``."""
+class Layout:
+    """How a table is stored. ``folders`` gives the number of commits that each of its folders covers."""
 
-    rows: DataFrame
-    keeps_earlier: bool
+    schema: dict
+    is_incremental: bool
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, int] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Change:
+    """Rows for one table and how they combine with those it has. Made by ``replace``, ``append`` or ``upsert``."""
+
+    rows: DataFrame
+    layout: Layout
 
 
 def replace(rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet", **options: str) -> Change:
@@ -61,12 +73,12 @@ def replace(rows: DataFrame, partition_by: Sequence[str] = (), file_format: str
     if file_format not in ("parquet", "csv"):
         raise ValueError(f"tables are written as parquet or csv, not {file_format}")
     dialect = CSV_DIALECT if file_format == "csv" else {}
-    return Change(rows, False, (), partition_by, file_format, dialect | options)
+    return Change(rows, Layout(rows.schema.jsonValue(), False, (), partition_by, file_format, dialect | options))
 
 
 def append(rows: DataFrame, partition_by: Sequence[str] = ()) -> Change:
     """The table is to hold ``rows`` as well."""
-    return Change(rows, True, (), partition_by)
+    return Change(rows, Layout(rows.schema.jsonValue(), True, (), partition_by))
 
 
 def upsert(rows: DataFrame, key: Sequence[str]) -> Change:
@@ -74,7 +86,8 @@ def upsert(rows: DataFrame, key: Sequence[str]) -> Change:
 
     Only the changed rows are written; reading picks the latest row of each key.
     """
-    return Change(rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False)), True, key)
+    rows = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+    return Change(rows, Layout(rows.schema.jsonValue(), True, key))
 
 
 class TableStore:
@@ -88,7 +101,7 @@ class TableStore:
         state = json.loads(self._log.read_text(commits[-1])) if commits else {}
         self.version: int = state.get("version", 0)
         self.progress: dict = state.get("progress", {})
-        self._tables: dict[str, dict] = state.get("tables", {})
+        self._layouts = {table: Layout(**layout) for table, layout in state.get("tables", {}).items()}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -96,45 +109,34 @@ class TableStore:
         return cls(spark, scratch_path(spark, "store"))
 
     def __contains__(self, table: str) -> bool:
-        return table in self._tables
+        return table in self._layouts
 
     def tables(self) -> list[str]:
         """The names of the stored tables."""
-        return sorted(self._tables)
+        return sorted(self._layouts)
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up a table. A replaced table has one, which any other tool can read as it is."""
-        return [f"{self.root}/{table}/{name}" for name in self._describe(table)["folders"]]
+        return [f"{self.root}/{table}/{name}" for name in sorted(self._layout(table).folders)]
 
     def superseded(self) -> list[str]:
-        """The folders of earlier and abandoned commits, which no table uses any more."""
+        """The folders of earlier and abandoned commits. They are safe to clear while no job uses the store."""
         return [
             f"{self.root}/{table}/{name}"
-            for table, entry in self._tables.items()
+            for table, layout in self._layouts.items()
             for name in Folder(self.spark, f"{self.root}/{table}").names()
-            if name.startswith(f"{COMMIT}=") and name < _folder_prefix(self.version + 1) and name not in entry["folders"]
+            if name.startswith(f"{COMMIT}=") and name not in layout.folders
         ]
 
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table, or only those that equal a row of ``matching`` in all of its columns.
+        """The current rows of a table, or only those whose value is in the single column of ``matching``.
 
-        For a keyed table these must be key columns. The rows are then picked before versions are resolved, so a
-        small batch is merged without sorting the whole table.
+        For a keyed table that must be a key column. The rows are then picked before versions are resolved, so a small
+        batch is merged without sorting the whole table.
         """
-        entry = self._describe(table)
-        schema = StructType.fromJson(entry["schema"])
-        columns = [name for name in schema.names if name != DELETED]
-        reader = self.spark.read.format(entry["format"]).schema(schema.add(COMMIT, StringType()))
-        if entry["format"] == "csv":
-            # With any marker other than empty text, Spark reads empty fields as null and keeps quoted empty text.
-            reader = reader.option("nullValue", uuid.uuid4().hex)
-        rows = reader.options(basePath=f"{self.root}/{table}", **entry["options"]).load(self.folders(table))
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        if entry["key"]:
-            latest = latest_per_key(rows, entry["key"], [COMMIT]) if len(entry["folders"]) > 1 else rows
-            rows = latest.where(~F.col(DELETED))
-        return rows.select(*columns)
+        layout = self._layout(table)
+        rows = self._read_folders(table, list(layout.folders), matching)
+        return rows.where(~F.col(DELETED)).drop(DELETED) if layout.key else rows
 
     def commit(self, changes: Mapping[str, Change], verify: bool = False, **progress: int | str) -> None:
         """Write the changes to several tables and make them visible at once.
@@ -142,53 +144,72 @@ class TableStore:
         With ``verify``, Parquet files are read back first and must have the schema and row count that were written.
         ``progress`` is recorded in the same step, so a restarted job can tell exactly how far it got.
         """
-        version = self.version + 1
-        folder = f"{_folder_prefix(version)}-{uuid.uuid4().hex[:8]}"
-        writes = [partial(self._write, table, folder, change, verify) for table, change in changes.items()]
-        entries = run_together([change.rows for change in changes.values()], writes)
-        tables = self._tables | dict(zip(changes, entries))
-        state = {"version": version, "progress": self.progress | progress, "tables": tables}
-        self._log.publish_text(f"{version:010d}.json", json.dumps(state))
-        self.version, self.progress, self._tables = version, state["progress"], tables
-        self.compact(*(t for t in changes if tables[t]["key"] and len(tables[t]["folders"]) >= MAX_CHANGE_FOLDERS))
-
-    def compact(self, *tables: str) -> None:
-        """Rewrite each table as a single folder, without changing its rows."""
-        changes = {}
-        for table in tables:
-            entry, rows = self._describe(table), self.read(table)
-            rows = upsert(rows, entry["key"]).rows if entry["key"] else rows
-            changes[table] = Change(rows, False, entry["key"], entry["partition_by"], entry["format"], entry["options"])
-        if changes:
-            self.commit(changes)
-
-    def _describe(self, table: str) -> dict:
-        if table not in self._tables:
+        writes = [partial(self._apply, table, change, verify) for table, change in changes.items()]
+        changed = run_together([change.rows for change in changes.values()], writes)
+        version, layouts = self.version + 1, self._layouts | dict(zip(changes, changed))
+        state = {"version": version, "progress": self.progress | progress, "tables": layouts}
+        self._log.publish_text(f"{version:010d}.json", json.dumps(state, default=dataclasses.asdict))
+        self.version, self.progress, self._layouts = version, state["progress"], layouts
+
+    def create_views(self, database: str) -> None:
+        """Point a view in a catalog database at each replaced Parquet table, as a lasting name for SQL and BI tools."""
+        for table, layout in self._layouts.items():
+            if layout.file_format == "parquet" and not layout.is_incremental:
+                location = Folder(self.spark, *self.folders(table)).full_path()
+                self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS SELECT * FROM parquet.`{location}`")
+
+    def _layout(self, table: str) -> Layout:
+        if table not in self:
             raise KeyError(f"no table {table} has been committed under {self.root}")
-        return self._tables[table]
-
-    def _write(self, table: str, folder: str, change: Change, verify: bool) -> dict:
-        rows = change.rows
-        earlier = self._tables.get(table) if change.keeps_earlier else None
-        if earlier and StructType.fromJson(earlier["schema"]).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"the new rows of {table} differ in schema from the stored ones")
-        if change.partition_by:
+        return self._layouts[table]
+
+    def _read_folders(self, table: str, names: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
+        layout, path = self._layout(table), f"{self.root}/{table}"
+        columns = StructType.fromJson(layout.schema).names
+        reader = self.spark.read.schema(StructType.fromJson(layout.schema).add(COMMIT, StringType()))
+        if layout.file_format == "csv":
+            # With any marker other than empty text, Spark reads empty fields as null and keeps quoted empty text.
+            reader = reader.option("nullValue", uuid.uuid4().hex)
+        rows = reader.load([f"{path}/{name}" for name in names], layout.file_format, basePath=path, **layout.options)
+        if matching is not None:
+            rows = semi_join_in_range(rows, matching)
+        if layout.key and len(names) > 1:
+            rows = latest_per_key(rows, layout.key, [COMMIT])
+        return rows.select(*columns)
+
+    def _apply(self, table: str, change: Change, verify: bool) -> Layout:
+        """Write one table's change, and return its layout for when that is committed."""
+        folders = {}
+        if change.layout.is_incremental and table in self:
+            if StructType.fromJson(self._layout(table).schema).simpleString() != change.rows.schema.simpleString():
+                raise ValueError(f"the new rows of {table} differ in schema from the stored ones")
+            folders = self._merge_folders(table)
+        written = self._write(table, f"{COMMIT}={self.version + 1:010d}", change, verify)
+        return dataclasses.replace(change.layout, folders=folders | {written: 1})
+
+    def _merge_folders(self, table: str) -> dict[str, int]:
+        layout = self._layout(table)
+        ((covered, count),) = Counter(layout.folders.values()).most_common(1)
+        if count < MERGE_FOLDERS:
+            return layout.folders
+        # The merged folder takes the number of the last commit in it, and so its place in the order of versions.
+        names = sorted(name for name, commits in layout.folders.items() if commits == covered)
+        merged = self._write(table, names[-1].split("-")[0], Change(self._read_folders(table, names), layout), False)
+        others = {name: commits for name, commits in layout.folders.items() if commits != covered}
+        return others | {merged: covered * count}
+
+    def _write(self, table: str, prefix: str, change: Change, verify: bool) -> str:
+        rows, layout, name = change.rows, change.layout, f"{prefix}-{uuid.uuid4().hex[:8]}"
+        if layout.partition_by:
             # Rebalancing gives each partition few files, and still spreads a very large one over many tasks.
-            rows = rows.hint("rebalance", *change.partition_by)
-        path, written = f"{self.root}/{table}/{folder}", Observation()
+            rows = rows.hint("rebalance", *layout.partition_by)
+        path, written = f"{self.root}/{table}/{name}", Observation()
         if verify:
             rows = rows.observe(written, F.count("*").alias("rows"))
-        rows.write.save(path, change.file_format, partitionBy=list(change.partition_by) or None, **change.options)
+        rows.write.save(path, layout.file_format, partitionBy=list(layout.partition_by) or None, **layout.options)
         if verify:
-            self._verify(path, change.rows.drop(*change.partition_by).schema, written.get["rows"])
-        return {
-            "folders": [*(earlier["folders"] if earlier else []), folder],
-            "schema": change.rows.schema.jsonValue(),
-            "key": list(change.key),
-            "partition_by": list(change.partition_by),
-            "format": change.file_format,
-            "options": dict(change.options),
-        }
+            self._verify(path, change.rows.drop(*layout.partition_by).schema, written.get["rows"])
+        return name
 
     def _verify(self, path: str, schema: StructType, row_count: int) -> None:
         stored = self.spark.read.schema(schema).parquet(path)
@@ -197,7 +218,3 @@ class TableStore:
             raise OSError(f"{path} does not read back with the schema that was written")
         if stored.count() != row_count:
             raise OSError(f"{path} does not read back with the {row_count} rows that were written")
-
-
-def _folder_prefix(version: int) -> str:
-    return f"{COMMIT}={version:010d}"

@@ -55,7 +55,7 @@ def track_churn_spells(
         )
         pieces = pieces.drop("period")
         if "spells" in store:
-            stored = store.read("spells", matching=batch.select("email").distinct())
+            stored = store.read("spells", matching=batch.select("email"))
             pieces = pieces.unionByName(stored.select("email", F.inline("spells")))
         return {"spells": upsert(_unite(pieces, rules), ["email"])}
 

@@ -46,7 +46,7 @@ class OrderTotals:
     def changes(self, store: TableStore, documents: DataFrame) -> dict[str, Change]:
         """The orders and groups that a batch changes. Of the stored orders, only those of the batch are shuffled."""
         versions = current_orders(documents).select("order_id", *FEED_VERSION, *self.order_columns)
-        changed = newer_than_stored(store, "orders", versions, "order_id")
+        changed = newer_than_stored(store, "orders", versions, documents.select("order_id"))
         both = F.create_map(F.lit(1), F.struct(*versions.columns), F.lit(-1), "previous")
         signed = changed.select(F.explode_outer(both).alias("sign", "state"))
         rows = self.contributions(signed.where(F.col("state").isNotNull()).select("sign", "state.*"))

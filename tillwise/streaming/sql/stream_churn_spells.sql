@@ -1,5 +1,7 @@
 WITH marked AS (
-    SELECT *, purchased_at >= lag(purchased_at) OVER (PARTITION BY email ORDER BY purchased_at) + INTERVAL 91 DAYS AS starts
+    SELECT *,
+           purchased_at >= lag(purchased_at) OVER (PARTITION BY email ORDER BY purchased_at) + INTERVAL 91 DAYS
+               AS starts
     FROM purchases_clean
 ), numbered AS (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY email ORDER BY purchased_at) AS spell FROM marked
