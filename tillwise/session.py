@@ -13,19 +13,22 @@ from tillwise.sources.files import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# Results do not depend on any of these. They keep hot join keys and large streaming state manageable, and spare
-# PySpark recording a call site for every expression, which doubles the time it takes to build a plan.
+# No result depends on any of these.
 RECOMMENDED_SETTINGS = {
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Hot join keys are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state has a row per customer, order or product, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
+    # Reports and micro-batches repeat the same steps, so keep their compiled code and build their plans quickly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
