@@ -40,6 +40,13 @@ def test_discounts_that_use_up_an_order_leave_exactly_nothing(sales_of):
     assert (figures.net_revenue, figures.gross_margin_pct) == (0, None)
 
 
+def test_an_order_too_large_to_add_up_does_not_fail_the_job(orders_of):
+    absurd = order("o", 1, [line("A", 2**63 - 1, "9" * 15)] * 2, discounts=[{"amount": "5"}])
+    assert [
+        row.net for row in sales.line_net_revenue(orders_of([absurd])).collect()
+    ] == [pytest.approx(2**63 * 1e15)] * 2
+
+
 def test_launch_spans_leave_out_pre_orders(sales_of):
     placed = [order(f"o{offset}", 10 + offset, [line("A")]) for offset in (-1, 0, 29, 30, 89, 90)]
     figures = launches.launch_performance(sales_of(placed, [product("p", [variant("A")], published=10.9)])).first()

@@ -150,6 +150,12 @@ def test_one_edit_pairs_match_comparing_all_pairs(spark):
     assert_same_rows(found, [pair for pair in combinations(sorted(texts), 2) if are_one_edit_apart(*pair)])
 
 
+def test_long_texts_are_compared_whole(spark):
+    texts = ["a" * 3000, "a" * 3001, "a" * 2998 + "bc", "a" * 2998 + "cb"]
+    found = one_edit_pairs(spark.createDataFrame(zip(texts), "text string"))
+    assert_same_rows(found, [texts[:2], texts[2:]])
+
+
 def test_shrinking_keeps_every_short_subsequence(spark):
     random = Random(5)
     histories = [random.choices("abcd", [20, 10, 2, 1], k=random.choice([3, 8, 20, 2000])) for _ in range(60)]

@@ -40,10 +40,13 @@ def sold_orders(orders: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD) ->
 
 
 def list_total(values: Column, data_type: str) -> Column:
-    """The sum of a list in the given type; null elements and a null list count as 0."""
+    """The sum of a list in the given type, or null if it does not fit. Null elements and a null list count as 0."""
     zero = F.lit(0).cast(data_type)
-    total = F.aggregate(values, zero, lambda so_far, value: (so_far + F.coalesce(value, zero)).cast(data_type))
-    return F.coalesce(total, zero)
+
+    def add(total: Column, value: Column) -> Column:
+        return F.try_add(total, F.coalesce(value, zero)).try_cast(data_type)
+
+    return F.aggregate(F.coalesce(values, F.array()), zero, add)
 
 
 def line_net_revenue(

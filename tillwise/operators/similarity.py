@@ -27,15 +27,21 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     deleted = F.xxhash64(F.concat(before, after))
     swapped = F.xxhash64(F.concat(before, following, this, F.substr(text, at + 2)))
     edits = F.when(F.col("is_longer"), F.array(deleted)).otherwise(F.array(wildcard, swapped))
-    sought = spots.select(text.alias("one"), F.explode(edits).alias("key"))
+    # Keys travel with a hash of their text, so that a long text is not shuffled once per character.
+    own = F.xxhash64(text)
+    sought = spots.select(own.alias("one"), F.explode(edits).alias("key"))
     offered = (
         spots.where(~F.col("is_longer"))
-        .select(text.alias("other"), wildcard.alias("key"))
-        .union(zones.where(~F.col("is_longer")).select(text, F.xxhash64(text)))
+        .select(own.alias("other"), wildcard.alias("key"))
+        .union(zones.where(~F.col("is_longer")).select(own, own))
     )
-    pairs = merge_join(sought, offered, "key").where(F.col("one") != F.col("other"))
-    pairs = pairs.select(F.least("one", "other").alias("text_a"), F.greatest("one", "other").alias("text_b"))
-    return pairs.where(_one_edit_apart(F.col("text_a"), F.col("text_b"))).distinct()
+    pairs = merge_join(sought, offered, "key").select("one", "other").distinct()
+    suspects = zones.select(own, text).distinct()
+    for side in ("one", "other"):
+        pairs = lookup(pairs, suspects.toDF(side, f"{side}_text"), [side])
+    ends = ("one_text", "other_text")
+    confirmed = pairs.where(_one_edit_apart(*map(F.col, ends)))
+    return confirmed.select(F.least(*ends).alias("text_a"), F.greatest(*ends).alias("text_b")).distinct()
 
 
 def _suspect_zones(texts: DataFrame) -> DataFrame:
@@ -62,4 +68,4 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
     def swap_gives_b(at: Column) -> Column:
         return F.overlay(a, F.reverse(F.substr(a, at, F.lit(2))), at) == b
 
-    return (F.levenshtein(a, b, 1) == 1) | F.exists(F.sequence(F.lit(1), F.length(b)), swap_gives_b)
+    return (a != b) & ((F.levenshtein(a, b, 1) == 1) | F.exists(F.sequence(F.lit(1), F.length(b)), swap_gives_b))
