@@ -22,5 +22,5 @@ def stopping(store: TableStore, commits: int, after_publishing: bool = False) ->
                 raise Stop
 
     failing = TableStore(store.spark, store.root)
-    failing._log = FailingLog(store.spark, f"{store.root}/_commits")
+    failing._commits = FailingLog(store.spark, f"{store.root}/_commits")
     return failing

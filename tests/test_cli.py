@@ -24,7 +24,7 @@ def run(spark, tmp_path):
 @pytest.mark.parametrize("name", JOBS)
 def test_each_command_fits_its_job(name):
     job = JOBS[name]
-    inspect.signature(job.run).bind("store", *job.streams, *job.inputs, **dict.fromkeys(job.settings))
+    inspect.signature(job.run).bind("store", *job.streams, *job.inputs)
 
 
 def test_a_csv_export_becomes_a_csv_profile(run, tmp_path):
@@ -72,4 +72,5 @@ def test_views_follow_the_latest_run(spark, run, small_data):
 def test_a_stream_catches_up_and_a_report_is_stored(spark, run, small_data, tmp_path):
     spark.read.parquet(f"{small_data}/order_docs.parquet").write.parquet(str(tmp_path / "landing"))
     assert not run("stream-daily-orders", "--order-docs", tmp_path / "landing").read("daily_orders").isEmpty()
-    assert not run("report", "inventory_quantity", "--data-dir", small_data).read("inventory_quantity").isEmpty()
+    curves = run("report", "launch_curve", "--data-dir", small_data, "--as-of", "2025-06-30").read("launch_curve")
+    assert str(max(row.calendar_date for row in curves.collect())) == "2025-06-30"

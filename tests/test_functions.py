@@ -1,13 +1,13 @@
 """Column expressions on hand-worked values, with and without ANSI mode."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import ROUND_HALF_EVEN, Context, Decimal
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.config import CustomerRules
+from tillwise.config import CustomerRules, ReportingPeriod
 from tillwise.functions import dates, lists, numbers, scoring, text
 
 
@@ -126,6 +126,11 @@ def test_churn_starts_after_the_threshold(check):
     check(lambda recency: scoring.expected_lifespan(scoring.churn_flag(recency)), "int", {90: 1.5, 91: 0.5})
 
 
+def test_quarters_are_counted_back_from_the_last_complete_one():
+    assert [ReportingPeriod().quarter_start(back) for back in (0, 1)] == [date(2026, 1, 1), date(2025, 10, 1)]
+    assert ReportingPeriod(as_of=date(2026, 3, 30)).quarter_start(2) == date(2025, 7, 1)
+
+
 def test_rules_reject_impossible_values():
     with pytest.raises(ValueError, match="outlier_quantile"):
         CustomerRules(outlier_quantile=99)

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, fields
 from datetime import date
 from typing import Any
@@ -28,38 +28,37 @@ from tillwise.streaming.sink import catch_up
 
 @dataclass(frozen=True)
 class Job:
-    """A job's function, the inputs it takes after the store (streams first), and the settings it takes by name."""
+    """A job's function and the input tables that it takes after the store, streams first."""
 
     run: Callable[..., DataStreamWriter | None]
     inputs: Sequence[str] = ()
-    settings: Sequence[str] = ()
     streams: Sequence[str] = ()
 
 
 BOTH_PAGES, BOTH_FEEDS = ["order_pages", "product_pages"], ["order_docs", "product_docs"]
 JOBS = {
-    "customer-profile": Job(crm.write_customer_profile, ["purchases"], ["rules", "file_format", "strict"]),
-    "clean-purchases": Job(crm.write_clean_purchases, ["purchases"], ["strict"]),
+    "customer-profile": Job(crm.write_customer_profile, ["purchases"]),
+    "clean-purchases": Job(crm.write_clean_purchases, ["purchases"]),
     "load-exports": Job(crm.load_export_files, ["purchase_csv"]),
     "add-nightly-exports": Job(crm.add_nightly_exports, ["purchases"]),
-    "refresh-profile": Job(crm.refresh_customer_profile, ["purchases", "purchase_csv"], ["rules"]),
+    "refresh-profile": Job(crm.refresh_customer_profile, ["purchases", "purchase_csv"]),
     "validate-pages": Job(pages.write_page_validation, BOTH_PAGES),
-    "product-catalog": Job(pages.write_product_catalog, ["product_pages"], ["as_of"]),
-    "price-list": Job(pages.write_price_list, ["product_pages"], ["as_of"]),
+    "product-catalog": Job(pages.write_product_catalog, ["product_pages"]),
+    "price-list": Job(pages.write_price_list, ["product_pages"]),
     "orders": Job(pages.write_orders, ["order_pages"]),
-    "order-lines": Job(pages.write_order_lines, BOTH_PAGES, ["period"]),
-    "publish": Job(pages.write_model_tables, BOTH_PAGES, ["period"]),
-    "dashboard": Job(pages.refresh_dashboard, BOTH_PAGES, ["period"]),
+    "order-lines": Job(pages.write_order_lines, BOTH_PAGES),
+    "publish": Job(pages.write_model_tables, BOTH_PAGES),
+    "dashboard": Job(pages.refresh_dashboard, BOTH_PAGES),
     "merge-orders": Job(feeds.merge_orders, ["order_docs"]),
     "merge-products": Job(feeds.merge_products, ["product_docs"]),
     "merge-history": Job(feeds.merge_variant_history, ["product_docs"]),
-    "sales-facts": Job(feeds.write_sales_facts, BOTH_FEEDS, ["period"]),
+    "sales-facts": Job(feeds.write_sales_facts, BOTH_FEEDS),
     "stream-customer-value": Job(customers.track_customer_value, streams=["purchases"]),
-    "stream-churn-spells": Job(customers.track_churn_spells, [], ["rules"], streams=["purchases"]),
-    "stream-order-lines": Job(orders.append_order_lines, ["product_pages"], ["period"], streams=["order_pages"]),
-    "stream-daily-orders": Job(orders.track_daily_orders, [], ["period"], streams=["order_docs"]),
-    "stream-launches": Job(orders.track_launch_performance, ["product_docs"], ["period"], streams=["order_docs"]),
-    "stream-stock-alerts": Job(stock.track_stock_alerts, [], ["as_of"], streams=["product_docs"]),
+    "stream-churn-spells": Job(customers.track_churn_spells, streams=["purchases"]),
+    "stream-order-lines": Job(orders.append_order_lines, ["product_pages"], streams=["order_pages"]),
+    "stream-daily-orders": Job(orders.track_daily_orders, streams=["order_docs"]),
+    "stream-launches": Job(orders.track_launch_performance, ["product_docs"], streams=["order_docs"]),
+    "stream-stock-alerts": Job(stock.track_stock_alerts, streams=["product_docs"]),
     "stream-oversell-alerts": Job(stock.track_oversell_alerts, streams=BOTH_FEEDS),
 }
 
@@ -82,7 +81,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     store = TableStore(spark, args.output)
     try:
         if args.command == "report":
-            store.commit({args.name: replace(REPORTS[args.name](spark, args.data_dir), file_format=args.output_format)})
+            report = REPORTS[args.name](spark, args.data_dir, **_settings_for(REPORTS[args.name], args))
+            store.commit({args.name: replace(report, file_format=args.output_format)})
         else:
             _run_job(JOBS[args.command], store, args)
     except (MissingColumnsError, UnreadableDateError) as error:
@@ -109,16 +109,16 @@ def build_parser() -> argparse.ArgumentParser:
         if job.streams:
             command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; else catch up")
             command.add_argument("--files-per-batch", type=int, metavar="N")
-        _add_settings(command, job.settings)
+        _add_settings(command, inspect.signature(job.run).parameters)
 
     report = commands.add_parser("report", help="Store a ready-made report over a folder of input tables.")
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
     report.add_argument("--data-dir", required=True, metavar="PATH")
-    _add_settings(report, ["file_format"])
+    _add_settings(report, ["rules", "period", "file_format"])
     return parser
 
 
-def _add_settings(command: argparse.ArgumentParser, settings: Sequence[str]) -> None:
+def _add_settings(command: argparse.ArgumentParser, settings: Collection[str]) -> None:
     def add(name: str, default: Any, **options: Any) -> None:
         command.add_argument(_flag(name), default=default, help="default: %(default)s", **options)
 
@@ -141,7 +141,7 @@ def _add_settings(command: argparse.ArgumentParser, settings: Sequence[str]) ->
 def _run_job(job: Job, store: TableStore, args: argparse.Namespace) -> None:
     streams = [stream_folder(store.spark, getattr(args, table), table, args.files_per_batch) for table in job.streams]
     inputs = [_read(store.spark, table, args) for table in job.inputs]
-    writer = job.run(store, *streams, *inputs, **{name: _setting(name, args) for name in job.settings})
+    writer = job.run(store, *streams, *inputs, **_settings_for(job.run, args))
     if writer and args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     elif writer:
@@ -154,13 +154,21 @@ def _read(spark: SparkSession, table: str, args: argparse.Namespace) -> DataFram
     return scan_parquet(spark, getattr(args, table), schemas.TABLES[table])
 
 
-def _setting(name: str, args: argparse.Namespace) -> Any:
-    if name == "rules":
+def _settings_for(function: Callable, args: argparse.Namespace) -> dict[str, Any]:
+    """The settings that a job or report takes, by the names of its parameters."""
+
+    def rules() -> CustomerRules:
         values = {field.name: getattr(args, field.name) for field in fields(CustomerRules)}
         return CustomerRules(**values | {"target_groups": tuple(args.target_groups)})
-    if name == "period":
-        return ReportingPeriod(args.start, args.as_of)
-    return args.output_format if name == "file_format" else getattr(args, name)
+
+    settings = {
+        "rules": rules,
+        "period": lambda: ReportingPeriod(args.start, args.as_of),
+        "as_of": lambda: args.as_of,
+        "file_format": lambda: args.output_format,
+        "strict": lambda: args.strict,
+    }
+    return {name: settings[name]() for name in inspect.signature(function).parameters if name in settings}
 
 
 def _flag(name: str) -> str:

@@ -1,7 +1,7 @@
 """Business settings that the jobs share."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class CustomerRules:
 
 @dataclass(frozen=True)
 class ReportingPeriod:
-    """What the shop reports cover: orders from ``start``, and products published in the year of ``as_of``.
+    """What reports cover: orders from ``start``, and products published in the year of ``as_of``.
 
     Both are UTC dates. Nothing depends on the wall clock, so a report can be rebuilt at any later time.
     """
@@ -39,6 +39,12 @@ class ReportingPeriod:
     start: date = date(2025, 1, 1)
     as_of: date = date(2025, 12, 31)
 
+    def quarter_start(self, back: int = 0) -> date:
+        """The day after the last complete calendar quarter, or the start of the quarter ``back`` quarters earlier."""
+        following = self.as_of + timedelta(days=1)
+        year, quarter = divmod(4 * following.year + (following.month - 1) // 3 - back, 4)
+        return date(year, 3 * quarter + 1, 1)
+
 
 DEFAULT_RULES = CustomerRules()
 DEFAULT_PERIOD = ReportingPeriod()

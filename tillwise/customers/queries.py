@@ -1,36 +1,32 @@
-"""The CRM reports, ready to run on a folder of input tables with the default rules."""
-
-from datetime import date
+"""The CRM reports, ready to run on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.config import DEFAULT_PERIOD, DEFAULT_RULES, CustomerRules, ReportingPeriod
 from tillwise.customers import cleaning, estimates, identity, journeys, profile, retention, rfm, spending
 from tillwise.shop.orders import current_orders
 from tillwise.sources.store import TableStore, replace
 from tillwise.sources.tables import read_table
 
-QUARTER_STARTS = (date(2025, 1, 1), date(2025, 4, 1), date(2025, 7, 1), date(2025, 10, 1), date(2026, 1, 1))
-BACKTEST_START, BACKTEST_END = date(2025, 7, 1), date(2026, 1, 1)
-
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete purchases of a data folder, typed and with normalised emails."""
     return cleaning.clean_purchases(read_table(spark, data_dir, "purchases"))
 
 
-def read_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_trimmed(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """The clean purchases of a data folder without the outliers."""
-    return cleaning.trim_outliers(read_clean(spark, data_dir))
+    return cleaning.trim_outliers(read_clean(spark, data_dir), rules)
 
 
-def purchases_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchases_trimmed(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Purchases up to the 99th percentile of payments, numbered per customer in time order."""
-    return cleaning.order_purchases(read_trimmed(spark, data_dir))
+    return cleaning.order_purchases(read_trimmed(spark, data_dir, rules))
 
 
-def purchase_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_quality_report(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """The rows and money that cleaning drops from each month's exports, and the late and repeated rows."""
-    return cleaning.purchase_quality_report(read_table(spark, data_dir, "purchases"))
+    return cleaning.purchase_quality_report(read_table(spark, data_dir, "purchases"), rules)
 
 
 def payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,114 +34,127 @@ def payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.payment_quantiles(read_clean(spark, data_dir))
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_concentration(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """All customers ranked by revenue, in value classes A, B and C."""
-    return spending.revenue_concentration(read_trimmed(spark, data_dir))
+    return spending.revenue_concentration(read_trimmed(spark, data_dir, rules))
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Each customer's recency, frequency and monetary value with their exact quartile scores."""
-    return rfm.rfm_scores(rfm.customer_metrics(read_trimmed(spark, data_dir))).select(
+    return rfm.rfm_scores(rfm.customer_metrics(read_trimmed(spark, data_dir, rules))).select(
         "email", "recency", "frequency", "monetary", "frequency_rank", "r_score", "f_score", "m_score", "rfm_score"
     )
 
 
-def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segments(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Each customer's marketing segment."""
-    assessed = rfm.assess_customers(read_trimmed(spark, data_dir))
+    assessed = rfm.assess_customers(read_trimmed(spark, data_dir, rules), rules)
     return assessed.select("email", "recency", "frequency", "rfm_score", "rfm_segment")
 
 
-def churn_and_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_and_clv(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Each customer's churn flag and lifetime value."""
-    metrics = rfm.customer_metrics(read_trimmed(spark, data_dir))
-    return rfm.attach_value_metrics(metrics).select("email", "recency", *profile.VALUE_COLUMNS)
+    metrics = rfm.customer_metrics(read_trimmed(spark, data_dir, rules))
+    return rfm.attach_value_metrics(metrics, rules).select("email", "recency", *profile.VALUE_COLUMNS)
 
 
-def customer_journey(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_journey(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Each customer's first and last purchase, product sequence and first known details."""
-    return journeys.customer_journey(read_trimmed(spark, data_dir))
+    return journeys.customer_journey(read_trimmed(spark, data_dir, rules), rules)
 
 
-def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_summary(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Size, revenue, churn and lifetime value of each segment, overall and by country."""
-    return profile.segment_summary(profile.short_profile(read_trimmed(spark, data_dir)))
+    return profile.segment_summary(profile.short_profile(read_trimmed(spark, data_dir, rules), rules))
 
 
-def segment_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_payment_status(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """How much of each segment's revenue stands under each payment status."""
-    return profile.segment_payment_status(read_trimmed(spark, data_dir))
+    return profile.segment_payment_status(read_trimmed(spark, data_dir, rules), rules)
 
 
-def winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def winback_list(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """The 100 most valuable churned customers of each country."""
-    return profile.winback_list(profile.short_profile(read_trimmed(spark, data_dir)))
+    return profile.winback_list(profile.short_profile(read_trimmed(spark, data_dir, rules), rules))
 
 
-def campaign_holdout_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_holdout_sample(
+    spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES, seed: int = 42
+) -> DataFrame:
     """A repeatable control group of a tenth of every segment."""
-    return profile.campaign_holdout_sample(rfm.assess_customers(read_trimmed(spark, data_dir)))
+    segments = rfm.assess_customers(read_trimmed(spark, data_dir, rules), rules)
+    return profile.campaign_holdout_sample(segments, seed=seed)
 
 
-def customer_cross_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cross_channel(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """CRM customers beside their shop orders, to find those who only look churned."""
     orders = current_orders(read_table(spark, data_dir, "order_docs"))
-    return profile.customer_cross_channel(rfm.assess_customers(read_trimmed(spark, data_dir)), orders)
+    assessed = rfm.assess_customers(read_trimmed(spark, data_dir, rules), rules)
+    return profile.customer_cross_channel(assessed, orders, rules)
 
 
-def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customers moved between segments from quarter to quarter."""
-    return retention.segment_migration(read_clean(spark, data_dir), QUARTER_STARTS)
+def segment_migration(
+    spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES, period: ReportingPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """How customers moved between segments in each of the last four quarters."""
+    cutoffs = [period.quarter_start(back) for back in range(5)]
+    return retention.segment_migration(read_clean(spark, data_dir), cutoffs, rules)
 
 
-def churn_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mid-year segments and churn flags beside what the customers did in the second half of the year."""
-    return retention.churn_rule_backtest(read_clean(spark, data_dir), BACKTEST_START, BACKTEST_END)
+def churn_rule_backtest(
+    spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES, period: ReportingPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """The segments and churn flags of two quarters ago, beside what the customers have done since."""
+    return retention.churn_rule_backtest(
+        read_clean(spark, data_dir), period.quarter_start(2), period.quarter_start(), rules
+    )
 
 
-def churn_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall that churn thresholds from a month to a year would have had at mid-year."""
-    return retention.churn_threshold_backtest(read_clean(spark, data_dir), BACKTEST_START, BACKTEST_END)
+def churn_threshold_backtest(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Precision and recall that churn thresholds from a month to a year would have had two quarters ago."""
+    return retention.churn_threshold_backtest(
+        read_clean(spark, data_dir), period.quarter_start(2), period.quarter_start()
+    )
 
 
-def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def second_purchase_curve(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """The share of each year's new customers who have bought again, day by day."""
-    return retention.second_purchase_curve(read_trimmed(spark, data_dir))
+    return retention.second_purchase_curve(read_trimmed(spark, data_dir, rules))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Retention and realised value of each monthly cohort."""
-    return retention.cohort_retention(read_trimmed(spark, data_dir))
+    return retention.cohort_retention(read_trimmed(spark, data_dir, rules))
 
 
-def monthly_churn_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_churn_flow(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """The active customer base month by month: gained, won back and lost."""
-    return retention.monthly_churn_flow(read_trimmed(spark, data_dir))
+    return retention.monthly_churn_flow(read_trimmed(spark, data_dir, rules), rules)
 
 
-def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def repurchase_intervals(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """How long customers take to come back after each type of product."""
-    return retention.repurchase_intervals(read_trimmed(spark, data_dir))
+    return retention.repurchase_intervals(read_trimmed(spark, data_dir, rules), rules)
 
 
-def product_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_transitions(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Which product type is bought directly after which."""
-    return journeys.product_transitions(read_trimmed(spark, data_dir))
+    return journeys.product_transitions(read_trimmed(spark, data_dir, rules))
 
 
-def target_group_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_group_conversion(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Which entry products lead to the target product groups, how often and how fast."""
-    return journeys.target_group_conversion(read_trimmed(spark, data_dir))
+    return journeys.target_group_conversion(read_trimmed(spark, data_dir, rules), rules)
 
 
-def journey_conversion_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+def journey_conversion_odds(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """The chance that a journey through each product ever reaches a target group."""
-    return journeys.journey_conversion_odds(read_trimmed(spark, data_dir))
+    return journeys.journey_conversion_odds(read_trimmed(spark, data_dir, rules), rules)
 
 
-def frequent_journey_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_journey_patterns(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """The sequences of up to five product types that at least one customer in a hundred goes through."""
-    return journeys.frequent_journey_patterns(read_trimmed(spark, data_dir))
+    return journeys.frequent_journey_patterns(read_trimmed(spark, data_dir, rules))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +172,9 @@ def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_payment_quantiles(read_clean(spark, data_dir))
 
 
-def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rfm_scores(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Customer scores from estimated quartile edges."""
-    return estimates.approx_rfm_scores(rfm.customer_metrics(read_trimmed(spark, data_dir)))
+    return estimates.approx_rfm_scores(rfm.customer_metrics(read_trimmed(spark, data_dir, rules)))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""The dashboard's reports, ready to run on a folder of input tables for the default reporting period."""
+"""The dashboard's reports, ready to run on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
 from tillwise.dashboard import baskets, inventory, launches, measures, orders, revenue, sales
 from tillwise.shop.catalog import current_products, explode_variants
 from tillwise.shop.history import variant_history, variant_listings
@@ -20,139 +21,157 @@ def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_products(read_table(spark, data_dir, "product_docs"))
 
 
-def read_sales(spark: SparkSession, data_dir: str, products: DataFrame | None = None) -> DataFrame:
+def read_launches(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """This year's launches in a data folder."""
+    return sales.new_products(read_products(spark, data_dir), period.as_of)
+
+
+def read_new_variants(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The variants of this year's launches in a data folder."""
+    return sales.new_variants(read_products(spark, data_dir), period.as_of)
+
+
+def read_sales(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The sold lines of this year's launches in a data folder."""
-    products = read_products(spark, data_dir) if products is None else products
-    return sales.new_product_sales(line_net_revenue(spark, data_dir), sales.new_variants(products))
+    return sales.new_product_sales(
+        line_net_revenue(spark, data_dir, period), read_new_variants(spark, data_dir, period)
+    )
 
 
-def line_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_net_revenue(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Every sold line once, with its single units and its revenue after the order's discounts."""
-    return sales.line_net_revenue(read_orders(spark, data_dir))
+    return sales.line_net_revenue(read_orders(spark, data_dir), period)
 
 
-def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_totals(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The dashboard's headline cards per currency: net revenue, cost, margin and quantity of all new products."""
-    return measures.sales_figures(read_sales(spark, data_dir))
+    return measures.sales_figures(read_sales(spark, data_dir, period))
 
 
-def net_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_revenue_daily(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Daily net revenue of new products, with trailing sums and the running total."""
-    return revenue.net_revenue_daily(read_sales(spark, data_dir))
+    return revenue.net_revenue_daily(read_sales(spark, data_dir, period))
 
 
-def cost_of_goods_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_of_goods_sold(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Cost of goods sold per vendor and month, and the revenue whose cost is unknown."""
-    return revenue.cost_of_goods_sold(read_sales(spark, data_dir))
+    return revenue.cost_of_goods_sold(read_sales(spark, data_dir, period))
 
 
-def gross_margin_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def gross_margin_rollup(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Gross margin by product type, by vendor, by both and in total."""
-    return revenue.gross_margin_rollup(read_sales(spark, data_dir))
+    return revenue.gross_margin_rollup(read_sales(spark, data_dir, period))
 
 
-def quantity_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+def quantity_sold(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Weekly packs and single units sold per new product."""
-    return revenue.quantity_sold(read_sales(spark, data_dir))
+    return revenue.quantity_sold(read_sales(spark, data_dir, period))
 
 
-def implausible_pack_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def implausible_pack_sizes(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The SKUs of new products whose numeric ending distorts the quantity sold."""
-    return revenue.implausible_pack_sizes(read_sales(spark, data_dir))
+    return revenue.implausible_pack_sizes(read_sales(spark, data_dir, period))
 
 
-def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_comparison(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each new product's monthly figures beside those of the month before."""
-    return revenue.period_comparison(read_sales(spark, data_dir))
+    return revenue.period_comparison(read_sales(spark, data_dir, period))
 
 
-def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_scorecard(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """All dashboard figures for each active new variant."""
-    products = read_products(spark, data_dir)
     is_active = F.col("product_status") == "ACTIVE"
-    return revenue.product_scorecard(read_sales(spark, data_dir, products), sales.new_variants(products), is_active)
+    return revenue.product_scorecard(
+        read_sales(spark, data_dir, period), read_new_variants(spark, data_dir, period), is_active
+    )
 
 
-def tag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_performance(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Revenue, margin and quantity of new products per product tag."""
-    products = read_products(spark, data_dir)
-    return revenue.tag_performance(read_sales(spark, data_dir, products), products)
+    return revenue.tag_performance(read_sales(spark, data_dir, period), read_products(spark, data_dir))
 
 
-def new_product_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_product_share(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The monthly share of the shop's orders and revenue that this year's launches bring."""
-    variants = sales.new_variants(read_products(spark, data_dir))
-    return revenue.new_product_share(line_net_revenue(spark, data_dir), variants)
+    variants = read_new_variants(spark, data_dir, period)
+    return revenue.new_product_share(line_net_revenue(spark, data_dir, period), variants)
 
 
-def margin_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_at_sale_time(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each new product's margin at the unit cost of the day of sale, beside that at today's cost."""
     history = variant_history(variant_listings(read_table(spark, data_dir, "product_docs")))
-    return revenue.margin_at_sale_time(read_sales(spark, data_dir), history)
+    return revenue.margin_at_sale_time(read_sales(spark, data_dir, period), history)
 
 
-def launch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_performance(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each new product's revenue, margin and quantity in its first 30, 60 and 90 days."""
-    return launches.launch_performance(read_sales(spark, data_dir))
+    return launches.launch_performance(read_sales(spark, data_dir, period))
 
 
-def launch_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_curve(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each new product's sales day by day over its first 90 days."""
-    products = read_products(spark, data_dir)
-    return launches.launch_curve(read_sales(spark, data_dir, products), sales.new_products(products))
+    return launches.launch_curve(
+        read_sales(spark, data_dir, period), read_launches(spark, data_dir, period), period.as_of
+    )
 
 
-def launch_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_ranking(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each launch's first 30 days, ranked among launches of the same type and quarter."""
-    products = read_products(spark, data_dir)
-    return launches.launch_ranking(read_sales(spark, data_dir, products), sales.new_products(products))
+    return launches.launch_ranking(
+        read_sales(spark, data_dir, period), read_launches(spark, data_dir, period), period.as_of
+    )
 
 
-def launch_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_buyers(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """How many people bought each new product, bought it again, or came to the shop through it."""
     current = read_orders(spark, data_dir)
-    lines = sales.line_net_revenue(current, keep=["customer_email"])
-    variants = sales.new_variants(read_products(spark, data_dir))
+    lines = sales.line_net_revenue(current, keep=["customer_email"], period=period)
+    variants = read_new_variants(spark, data_dir, period)
     return launches.launch_buyers(sales.new_product_sales(lines, variants), current)
 
 
-def inventory_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_quantity(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Stock of new products and its value at cost, per product type and vendor."""
-    return inventory.inventory_quantity(sales.new_variants(read_products(spark, data_dir)))
+    return inventory.inventory_quantity(read_new_variants(spark, data_dir, period))
 
 
-def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_cover(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Days of stock left and sell-through for each new variant."""
-    products = read_products(spark, data_dir)
-    return inventory.stock_cover(read_sales(spark, data_dir, products), sales.new_variants(products))
+    return inventory.stock_cover(
+        read_sales(spark, data_dir, period), read_new_variants(spark, data_dir, period), period.as_of
+    )
 
 
-def discount_code_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_code_performance(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD
+) -> DataFrame:
     """Orders, buyers, stacking, cancellations and turnover per discount code."""
-    return orders.discount_code_performance(read_orders(spark, data_dir))
+    return orders.discount_code_performance(read_orders(spark, data_dir), period)
 
 
-def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_rates(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """How often and how soon each SKU's orders are cancelled."""
-    return orders.cancellation_rates(read_orders(spark, data_dir))
+    return orders.cancellation_rates(read_orders(spark, data_dir), period)
 
 
-def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_total_reconciliation(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD
+) -> DataFrame:
     """The orders whose stated total is not explained by their lines and discounts."""
-    return orders.order_total_reconciliation(read_orders(spark, data_dir))
+    return orders.order_total_reconciliation(read_orders(spark, data_dir), period)
 
 
-def unmatched_order_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_order_skus(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The sold SKUs that never reach the dashboard, and why."""
     variants = explode_variants(read_products(spark, data_dir))
-    return orders.unmatched_order_skus(line_net_revenue(spark, data_dir), variants)
+    return orders.unmatched_order_skus(line_net_revenue(spark, data_dir, period), variants, period)
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The SKUs that share at least three orders, with confidence and lift."""
-    return baskets.products_bought_together(read_orders(spark, data_dir))
+    return baskets.products_bought_together(read_orders(spark, data_dir), period)
 
 
-def approx_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_bestsellers(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each month's SKUs that are on at least one line in a thousand, with estimated line counts."""
-    return baskets.approx_bestsellers(line_net_revenue(spark, data_dir))
+    return baskets.approx_bestsellers(line_net_revenue(spark, data_dir, period))

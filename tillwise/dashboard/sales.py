@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from tillwise.functions.lists import list_length
 from tillwise.functions.numbers import MONEY_TOTAL, parse_number, single_units, to_int64, total_quantity
 from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.operators.nested import explode_children
+from tillwise.session import built_once
 from tillwise.shop.catalog import explode_variants, published_in_year
 from tillwise.shop.orders import orders_since
 
@@ -125,7 +125,7 @@ def new_product_sales(lines: DataFrame, variants: DataFrame) -> DataFrame:
     return match_variants(lines, variants_by_sku(variants))
 
 
-@cache
+@built_once
 def _priced_lines(has_text_quantities: bool) -> Column:
     def priced(line: Column) -> Column:
         sku, stated = line["sku"], line["quantity"]
@@ -138,7 +138,7 @@ def _priced_lines(has_text_quantities: bool) -> Column:
     return F.transform("line_items", priced)
 
 
-@cache
+@built_once
 def _order_totals() -> dict[str, Column]:
     return {
         "lines_gross": list_total(F.col("line_items.gross"), MONEY_TOTAL),

@@ -1,61 +1,64 @@
-"""The models, ready to run on a folder of input tables. Forecasts start at a past date, so they can be checked."""
+"""The models, ready to run on a folder of input tables.
 
-from datetime import date
+Forecasts start with the last complete quarter, so that they stand beside what really happened.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.config import DEFAULT_PERIOD, DEFAULT_RULES, CustomerRules, ReportingPeriod
 from tillwise.customers.queries import read_clean, read_trimmed
 from tillwise.customers.rfm import assess_customers
-from tillwise.dashboard.queries import line_net_revenue, read_products, read_sales
-from tillwise.dashboard.sales import new_products
+from tillwise.dashboard.queries import line_net_revenue, read_launches, read_products, read_sales
 from tillwise.models import alive, clusters, effects, forecasts, offers, outlook
 
-CUTOFF = date(2025, 10, 1)
-FORECAST_LAUNCHES_FROM = date(2025, 7, 1)
 
-
-def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES, period: ReportingPeriod = DEFAULT_PERIOD
+) -> DataFrame:
     """Each customer's learned probability of buying nothing in the 90 days from the cut-off."""
-    return outlook.churn_prediction(read_clean(spark, data_dir), CUTOFF)
+    return outlook.churn_prediction(read_clean(spark, data_dir), period.quarter_start(1), rules)
 
 
-def clv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def clv_forecast(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each customer's forecast revenue in the 90 days from the cut-off."""
-    return outlook.clv_forecast(read_clean(spark, data_dir), CUTOFF)
+    return outlook.clv_forecast(read_clean(spark, data_dir), period.quarter_start(1))
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forecast(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Four weeks of forecast daily CRM revenue for each product type."""
-    return forecasts.revenue_forecast(read_clean(spark, data_dir), CUTOFF)
+    return forecasts.revenue_forecast(read_clean(spark, data_dir), period.quarter_start(1))
 
 
-def next_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_product_recommendations(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD
+) -> DataFrame:
     """The five products to offer each customer next."""
-    return offers.next_product_recommendations(read_clean(spark, data_dir), CUTOFF)
+    return offers.next_product_recommendations(read_clean(spark, data_dir), period.quarter_start(1))
 
 
-def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_clusters(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Seven learned customer groups beside the seven hand-made segments."""
-    return clusters.rfm_clusters(assess_customers(read_trimmed(spark, data_dir)))
+    return clusters.rfm_clusters(assess_customers(read_trimmed(spark, data_dir, rules), rules))
 
 
-def customer_alive_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_alive_probability(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """The probability that each customer is still active, from a buy-until-you-drop model of all of them."""
-    return alive.customer_alive_probability(read_trimmed(spark, data_dir))
+    return alive.customer_alive_probability(read_trimmed(spark, data_dir, rules))
 
 
-def launch_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The packs that each third-quarter launch will sell on days 30 to 89, learned from the first half year."""
-    products = read_products(spark, data_dir)
-    sales = read_sales(spark, data_dir, products)
-    return forecasts.launch_demand_forecast(sales, new_products(products), FORECAST_LAUNCHES_FROM, CUTOFF)
+def launch_demand_forecast(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The packs that each launch of the quarter before last sells on days 30 to 89, learned from earlier ones."""
+    sales, launches = read_sales(spark, data_dir, period), read_launches(spark, data_dir, period)
+    return forecasts.launch_demand_forecast(sales, launches, period.quarter_start(2), period.quarter_start(1))
 
 
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """How the quantity on a line responds to the price paid, per type of new product."""
-    return effects.price_elasticity(read_sales(spark, data_dir))
+    return effects.price_elasticity(read_sales(spark, data_dir, period))
 
 
-def launch_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_cannibalization(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """How much of each new product's revenue is additional, and how much was taken from older products."""
-    return effects.launch_cannibalization(line_net_revenue(spark, data_dir), read_products(spark, data_dir))
+    return effects.launch_cannibalization(
+        line_net_revenue(spark, data_dir, period), read_products(spark, data_dir), period
+    )

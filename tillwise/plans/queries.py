@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.config import DEFAULT_PERIOD, DEFAULT_RULES, CustomerRules, ReportingPeriod
 from tillwise.plans import crm, feeds, pages
 from tillwise.shop.queries import read_landed, read_pages
 from tillwise.sources.exports import scan_purchases
@@ -10,10 +11,10 @@ from tillwise.sources.store import TableStore
 from tillwise.sources.tables import read_table, table_path
 
 
-def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_profile(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """One saved profile per customer: RFM scores, segment, churn flag, lifetime value and journey."""
     store = TableStore.temporary(spark)
-    crm.write_customer_profile(store, scan_purchases(spark, table_path(data_dir, "purchases")))
+    crm.write_customer_profile(store, scan_purchases(spark, table_path(data_dir, "purchases")), rules)
     return store.read("customer_profile")
 
 
@@ -39,11 +40,11 @@ def purchases_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return crm.summarize_months(store.read("purchases"))
 
 
-def customer_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_profile_refresh(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Who is added, removed or moved to another segment when later export files refresh the stored profile."""
     store = TableStore.temporary(spark)
     raw, later = read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "purchase_csv")
-    crm.refresh_customer_profile(store, raw, later)
+    crm.refresh_customer_profile(store, raw, later, rules)
     return store.read("profile_changes")
 
 
@@ -54,17 +55,19 @@ def page_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("page_validation").drop("request_cursor", "fetched_at", "response")
 
 
-def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_catalog(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The stored catalog of the variants published in the reporting year."""
     store = TableStore.temporary(spark)
-    pages.write_product_catalog(store, read_landed(spark, data_dir, "product_pages"))
+    pages.write_product_catalog(store, read_landed(spark, data_dir, "product_pages"), period.as_of)
     return store.read("product_catalog")
 
 
-def catalog_decimal_comma_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_decimal_comma_export(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD
+) -> DataFrame:
     """The new-product price list with decimal commas, read back from its CSV export."""
     store = TableStore.temporary(spark)
-    pages.write_price_list(store, read_landed(spark, data_dir, "product_pages"))
+    pages.write_price_list(store, read_landed(spark, data_dir, "product_pages"), period.as_of)
     return store.read("price_list")
 
 
@@ -75,24 +78,24 @@ def order_pages_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("orders")
 
 
-def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lines(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The stored flat order lines of this year's products."""
     store = TableStore.temporary(spark)
-    pages.write_order_lines(store, *read_pages(spark, data_dir))
+    pages.write_order_lines(store, *read_pages(spark, data_dir), period=period)
     return store.read("order_lines")
 
 
-def model_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_tables_publish(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Control totals of the catalog and order lines as published for the reporting layer."""
     store = TableStore.temporary(spark)
-    pages.write_model_tables(store, *read_pages(spark, data_dir))
+    pages.write_model_tables(store, *read_pages(spark, data_dir), period=period)
     return pages.summarize_model_tables(store)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each new product's revenue, cost, margin, quantity, stock and early revenue, from landed responses."""
     store = TableStore.temporary(spark)
-    pages.refresh_dashboard(store, *read_pages(spark, data_dir))
+    pages.refresh_dashboard(store, *read_pages(spark, data_dir), period=period)
     return store.read("figures")
 
 
@@ -132,8 +135,10 @@ def variant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("variant_history")
 
 
-def new_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_product_sales(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The dashboard's stored fact table: each sold line of a product launched this year."""
     store = TableStore.temporary(spark)
-    feeds.write_sales_facts(store, *(read_table(spark, data_dir, name) for name in ("order_docs", "product_docs")))
+    feeds.write_sales_facts(
+        store, *(read_table(spark, data_dir, name) for name in ("order_docs", "product_docs")), period=period
+    )
     return store.read("new_product_sales").drop("order_month")

@@ -4,13 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import cache, wraps
+from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillwise.sources.files import Folder
 
+Built = TypeVar("Built")
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # No result depends on any of these.
@@ -79,6 +82,12 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list[Row]:
     return rows
 
 
+def built_once(builder: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep the column expressions that a function builds, per application. A large one takes thousands of JVM calls."""
+    remembered = cache(lambda application, *arguments: builder(*arguments))
+    return wraps(builder)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
 def run_together(inputs: Sequence[DataFrame], actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Submit independent actions on ``inputs`` at once, so that one's last tasks do not leave the cluster idle.
 

@@ -1,7 +1,6 @@
 """The catalog: one typed row per product variant, from the change feed or from landed pages."""
 
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from tillwise.functions.numbers import decimal_comma_text, parse_money
 from tillwise.functions.text import join_tags
 from tillwise.operators.nested import computed_once, explode_children
 from tillwise.operators.top import latest_per_key
+from tillwise.session import built_once
 from tillwise.sources.pages import NODE_VERSION, product_documents
 from tillwise.sources.schemas import FEED_VERSION
 
@@ -92,7 +92,7 @@ def decimal_comma_price_list(pages: DataFrame, as_of: date = DEFAULT_PERIOD.as_o
     )
 
 
-@cache
+@built_once
 def _typed_columns() -> tuple[Column, dict[str, Column]]:
     def variant(raw: Column) -> Column:
         typed = {

@@ -1,7 +1,6 @@
 """Typed orders, from the change feed or from landed pages."""
 
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from tillwise.functions.numbers import parse_money
 from tillwise.functions.text import join_tags
 from tillwise.operators.nested import computed_once
 from tillwise.operators.top import latest_per_key
+from tillwise.session import built_once
 from tillwise.sources.pages import NODE_VERSION, order_documents
 from tillwise.sources.schemas import FEED_VERSION
 
@@ -67,7 +67,7 @@ def expand_order_header(orders: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _typed_columns() -> tuple[Column, dict[str, Column]]:
     def discount(raw: Column) -> Column:
         return raw.withField("amount", parse_money(raw["amount"]))

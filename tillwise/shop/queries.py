@@ -1,7 +1,8 @@
-"""Reports on the shop's raw data, ready to run on a folder of input tables for the default reporting period."""
+"""Reports on the shop's raw data, ready to run on a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
 from tillwise.session import materialize
 from tillwise.shop import extracts, history, lines
 from tillwise.shop.catalog import product_catalog
@@ -18,10 +19,12 @@ def read_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return read_landed(spark, data_dir, "order_pages"), read_landed(spark, data_dir, "product_pages")
 
 
-def order_lines_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_lines_unfiltered(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """All orders of the period as flat lines, older products, unknown SKUs and orders without lines included."""
     order_pages, product_pages = read_pages(spark, data_dir)
-    return lines.order_lines_unfiltered(order_pages, lines.catalog_by_sku(product_catalog(product_pages))).select(
+    return lines.order_lines_unfiltered(
+        order_pages, lines.catalog_by_sku(product_catalog(product_pages, period.as_of)), period
+    ).select(
         "page_id",
         "edge_pos",
         "order_id",
@@ -47,10 +50,10 @@ def order_lines_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def duplicate_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_skus(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The SKUs that the catalog lists more than once, and the order lines they multiply."""
     order_pages, product_pages = read_pages(spark, data_dir)
-    return lines.duplicate_skus(order_pages, product_catalog(product_pages))
+    return lines.duplicate_skus(order_pages, product_catalog(product_pages, period.as_of), period)
 
 
 def page_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ overwritten or removed; ``superseded`` lists what a retention policy may clear.
 
 import dataclasses
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -28,6 +29,8 @@ from tillwise.operators.top import latest_per_key
 from tillwise.session import run_together, scratch_path
 from tillwise.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 COMMIT = "commit"
 DELETED = "is_deleted"
 
@@ -96,9 +99,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._log = Folder(spark, f"{self.root}/_commits")
-        commits = [name for name in self._log.names() if name.endswith(".json")]
-        state = json.loads(self._log.read_text(commits[-1])) if commits else {}
+        self._commits = Folder(spark, f"{self.root}/_commits")
+        commits = [name for name in self._commits.names() if name.endswith(".json")]
+        state = json.loads(self._commits.read_text(commits[-1])) if commits else {}
         self.version: int = state.get("version", 0)
         self.progress: dict = state.get("progress", {})
         self._layouts = {table: Layout(**layout) for table, layout in state.get("tables", {}).items()}
@@ -148,8 +151,9 @@ class TableStore:
         changed = run_together([change.rows for change in changes.values()], writes)
         version, layouts = self.version + 1, self._layouts | dict(zip(changes, changed))
         state = {"version": version, "progress": self.progress | progress, "tables": layouts}
-        self._log.publish_text(f"{version:010d}.json", json.dumps(state, default=dataclasses.asdict))
+        self._commits.publish_text(f"{version:010d}.json", json.dumps(state, default=dataclasses.asdict))
         self.version, self.progress, self._layouts = version, state["progress"], layouts
+        log.info("commit %d under %s wrote %s", version, self.root, ", ".join(changes))
 
     def create_views(self, database: str) -> None:
         """Point a view in a catalog database at each replaced Parquet table, as a lasting name for SQL and BI tools."""

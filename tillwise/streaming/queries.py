@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.config import DEFAULT_PERIOD, DEFAULT_RULES, CustomerRules, ReportingPeriod
 from tillwise.sources.replay import replay_table
 from tillwise.sources.store import TableStore
 from tillwise.sources.tables import read_table
@@ -16,18 +17,18 @@ def stream_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("customer_value")
 
 
-def stream_churn_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_churn_spells(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Every customer's spells of activity, kept current as purchases arrive."""
     store = TableStore.temporary(spark)
-    catch_up(customers.track_churn_spells(store, replay_table(spark, data_dir, "purchases")))
-    return customers.churn_spells(store)
+    catch_up(customers.track_churn_spells(store, replay_table(spark, data_dir, "purchases"), rules))
+    return customers.churn_spells(store, rules)
 
 
-def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_lines(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The flat order lines, appended as order responses land."""
     store = TableStore.temporary(spark)
     products = read_table(spark, data_dir, "product_pages")
-    catch_up(orders.append_order_lines(store, replay_table(spark, data_dir, "order_pages"), products))
+    catch_up(orders.append_order_lines(store, replay_table(spark, data_dir, "order_pages"), products, period))
     return store.read("order_lines").select(
         "page_id",
         "edge_pos",
@@ -45,25 +46,27 @@ def stream_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_orders(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Daily order counts and turnover, corrected as edits and cancellations arrive."""
     store = TableStore.temporary(spark)
-    catch_up(orders.track_daily_orders(store, replay_table(spark, data_dir, "order_docs")))
+    catch_up(orders.track_daily_orders(store, replay_table(spark, data_dir, "order_docs"), period))
     return store.read("daily_orders")
 
 
-def stream_launch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_launch_performance(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD
+) -> DataFrame:
     """The 30, 60 and 90-day launch figures, corrected as edits and cancellations arrive."""
     store = TableStore.temporary(spark)
     products = read_table(spark, data_dir, "product_docs")
-    catch_up(orders.track_launch_performance(store, replay_table(spark, data_dir, "order_docs"), products))
+    catch_up(orders.track_launch_performance(store, replay_table(spark, data_dir, "order_docs"), products, period))
     return orders.launch_figures(store)
 
 
-def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stock_alerts(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The new variants that are low on stock or sold out, kept current as the product feed arrives."""
     store = TableStore.temporary(spark)
-    catch_up(stock.track_stock_alerts(store, replay_table(spark, data_dir, "product_docs")))
+    catch_up(stock.track_stock_alerts(store, replay_table(spark, data_dir, "product_docs"), period.as_of))
     return stock.open_stock_alerts(store)
 
 
