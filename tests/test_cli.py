@@ -50,6 +50,14 @@ def test_a_missing_column_is_a_clear_error(run, tmp_path, capsys):
     assert "export.csv lacks the required columns Datum" in capsys.readouterr().err
 
 
+def test_a_report_refuses_a_table_that_lacks_a_column(spark, run, small_data, tmp_path, capsys):
+    incomplete = spark.read.parquet(f"{small_data}/product_docs.parquet").drop("vendor")
+    incomplete.write.parquet(str(tmp_path / "product_docs.parquet"))
+    with pytest.raises(SystemExit):
+        run("report", "inventory_quantity", "--data-dir", tmp_path)
+    assert "lacks the required columns vendor" in capsys.readouterr().err
+
+
 def test_json_lines_become_order_lines(run, tmp_path):
     (tmp_path / "orders").write_text(response("orders", [order_node("o", -100, [("A-6", 2, "1")])]) + "\n{")
     (tmp_path / "products").write_text(response("products", [product_node("p", ["A-6"], -200)]))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.dashboard.sales import new_product_sales
-from tillwise.operators.joins import broadcast_if_small, lookup
+from tillwise.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, lookup
 from tillwise.reports import REPORTS
 
 
@@ -41,15 +41,16 @@ def test_groups_are_limited_before_the_shuffle(spark, small_data, name):
 
 
 @pytest.mark.parametrize(("max_bytes", "join"), [(10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")])
-def test_the_uncompressed_size_decides_on_a_broadcast(spark, max_bytes, join):
-    dimension = broadcast_if_small(spark.range(100).withColumn("title", F.lit("x" * 1000)), max_bytes)
+def test_the_uncompressed_size_decides_on_a_broadcast(spark, settings, max_bytes, join):
+    settings({MAX_BROADCAST_BYTES: str(max_bytes)})
+    dimension = broadcast_if_small(spark.range(100).withColumn("title", F.lit("x" * 1000)))
     assert join in executed_plan(lookup(spark.range(10), dimension, ["id"]))
 
 
 def test_a_hot_sku_is_split_when_the_catalog_is_not_broadcast(spark, settings):
     settings(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            MAX_BROADCAST_BYTES: "0",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

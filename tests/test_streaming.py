@@ -26,11 +26,11 @@ from tests.samples import (
 from tests.stops import stopping
 from tests.support import assert_same_rows, duckdb_result
 from tillwise.portable_sql import portable_sql
-from tillwise.sources.replay import stream_folder
-from tillwise.sources.store import TableStore
+from tillwise.sources.replay import replay_table, stream_folder
+from tillwise.sources.store import TableStore, append
 from tillwise.sources.tables import read_table
 from tillwise.streaming import customers, orders, stock
-from tillwise.streaming.sink import catch_up
+from tillwise.streaming.sink import catch_up, commit_batches
 
 # Per report: the job, its streamed and its static inputs, and how its result is read.
 STREAMS = {
@@ -83,6 +83,14 @@ def test_order_of_arrival_and_restarts_do_not_matter(spark, settings, store, lan
     assert_same_rows(stored.select(*expected.column_names).toArrow(), expected)
 
 
+def test_a_table_is_replayed_whole_in_several_batches(spark, store, small_data):
+    catch_up(
+        commit_batches(replay_table(spark, small_data, "purchases", 4), store, lambda rows: {"seen": append(rows)})
+    )
+    assert len(store.folders("seen")) == 4
+    assert_same_rows(store.read("seen"), read_table(spark, small_data, "purchases"))
+
+
 def test_a_late_purchase_unites_two_spells(store, land):
     catch_up(customers.track_churn_spells(store, land("purchases", [purchase("a", 0), purchase("a", 91)])))
     spells = [("a", day(0), day(0), 1, 10, True), ("a", day(91), day(91), 1, 10, False)]

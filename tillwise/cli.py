@@ -21,7 +21,7 @@ from tillwise.sources.exports import scan_export_lines, scan_purchases
 from tillwise.sources.pages import scan_pages
 from tillwise.sources.replay import stream_folder
 from tillwise.sources.store import TableStore, replace
-from tillwise.sources.tables import MissingColumnsError, scan_parquet
+from tillwise.sources.tables import MissingColumnsError, check_tables, scan_parquet
 from tillwise.streaming import customers, orders, stock
 from tillwise.streaming.sink import catch_up
 
@@ -81,6 +81,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     store = TableStore(spark, args.output)
     try:
         if args.command == "report":
+            check_tables(spark, args.data_dir)
             report = REPORTS[args.name](spark, args.data_dir, **_settings_for(REPORTS[args.name], args))
             store.commit({args.name: replace(report, file_format=args.output_format)})
         else:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.session import materialize
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+# The session setting that limits a measured broadcast, and its default.
+MAX_BROADCAST_BYTES = "spark.tillwise.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
 
 
@@ -41,7 +43,7 @@ def semi_join_in_range(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(stored.where(in_range | key.isNull()), keys.distinct(), keys.columns, "left_semi")
 
 
-def broadcast_if_small(dimension: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Store a flat dimension, measuring its uncompressed size, and mark it for a broadcast only if that is small.
 
     A larger one is marked for a shuffle join. Spark's own choice is not safe for rows exploded out of documents: it
@@ -51,5 +53,5 @@ def broadcast_if_small(dimension: DataFrame, max_bytes: int = MAX_BROADCAST_BYTE
     size = F.sum(F.octet_length(text) + BYTES_PER_FIELD * len(dimension.columns)).alias("bytes")
     measured = Observation()
     stored = materialize(dimension.observe(measured, size))
-    is_allowed = not dimension.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return stored.hint("broadcast" if is_allowed and (measured.get["bytes"] or 0) <= max_bytes else "merge")
+    limit = int(dimension.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return stored.hint("broadcast" if (measured.get["bytes"] or 0) < limit else "merge")

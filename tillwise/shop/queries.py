@@ -22,9 +22,8 @@ def read_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def order_lines_unfiltered(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """All orders of the period as flat lines, older products, unknown SKUs and orders without lines included."""
     order_pages, product_pages = read_pages(spark, data_dir)
-    return lines.order_lines_unfiltered(
-        order_pages, lines.catalog_by_sku(product_catalog(product_pages, period.as_of)), period
-    ).select(
+    by_sku = lines.catalog_by_sku(product_catalog(product_pages, period.as_of))
+    return lines.order_lines_unfiltered(order_pages, by_sku, period).select(
         "page_id",
         "edge_pos",
         "order_id",

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tillwise.operators.joins import lookup
 from tillwise.session import materialize
 from tillwise.sources import schemas
+from tillwise.sources.files import Folder
 
 
 class MissingColumnsError(ValueError):
@@ -38,6 +39,14 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def check_tables(spark: SparkSession, data_dir: str) -> None:
+    """Raise a ``MissingColumnsError`` if any input table that a data folder has lacks a declared column."""
+    folder = Folder(spark, data_dir)
+    for table, schema in schemas.TABLES.items():
+        if folder.exists(f"{table}.parquet"):
+            scan_parquet(spark, table_path(data_dir, table), schema)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal the rows of a scan out to all cores if its files are too few to keep half of them busy.
 
