@@ -97,6 +97,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_is_given_one_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert session.shared_folder(local) == session.shared_folder(local) == str(*tmp_path.iterdir())
+
+
 def test_only_small_summaries_are_fetched(spark):
     with pytest.raises(ValueError, match="at most 2 rows"):
         session.collect_bounded(spark.range(3), 2)

@@ -46,14 +46,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it is then given a temporary folder.
     """
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder on storage that the whole cluster shares")
-    folder = tempfile.mkdtemp(prefix="tillwise-")
-    spark.conf.set(CHECKPOINT_DIR, folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwise-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
