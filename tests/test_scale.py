@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwise.dashboard.sales import new_product_sales
 from tillwise.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, lookup
 from tillwise.reports import REPORTS
+from tillwise.sources.store import upsert
 
 
 def executed_plan(df: DataFrame) -> str:
@@ -31,6 +32,16 @@ def test_scans_read_only_what_is_needed(spark, settings, small_data):
     assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(amount", plan)
 
 
+def test_a_batch_of_recent_ids_does_not_read_the_history(spark, settings, store):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    for first in (0, 1000, 2000):
+        store.commit({"orders": upsert(spark.range(first, first + 1000, numPartitions=1), ["id"])})
+    found = store.read("orders", matching=spark.range(2500, 2510))
+    assert len(found.collect()) == 10
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 1000
+
+
 def test_each_response_is_parsed_once(spark, small_data):
     assert executed_plan(REPORTS["order_lines_unfiltered"](spark, small_data)).count("parseJson") == 1
 

@@ -15,7 +15,7 @@ from tests.support import assert_same_rows
 from tillwise.customers.cleaning import clean_purchases
 from tillwise.shop.orders import landed_orders
 from tillwise.sources import exports, pages
-from tillwise.sources.replay import time_batches
+from tillwise.sources.replay import range_batches
 from tillwise.sources.schemas import EXPORT_HEADINGS
 from tillwise.sources.tables import MissingColumnsError, read_table, scan_text_lines
 
@@ -150,8 +150,10 @@ def test_several_landings_are_read_with_their_repeats(spark, small_data):
     assert pages.scan_pages(spark, [path, path]).count() == 2 * pages.scan_pages(spark, path).count()
 
 
-def test_time_batches_hold_every_row_once(spark, small_data):
-    purchases = read_table(spark, small_data, "purchases")
-    batches = [batch.select("exported_at", "row_key").collect() for batch in time_batches(purchases, "exported_at", 4)]
-    assert_same_rows(sum(batches, []), purchases.select("exported_at", "row_key"))
-    assert len(batches) == 4 and all(max(a)[0] < min(b)[0] for a, b in zip(batches, batches[1:]))
+@pytest.mark.parametrize("column", ["exported_at", "row_key"])
+def test_range_batches_hold_every_row_once(spark, small_data, column):
+    purchases = read_table(spark, small_data, "purchases").select(column, "email")
+    batches = [batch.collect() for batch in range_batches(purchases, column, 4)]
+    assert_same_rows(sum(batches, []), purchases)
+    values = [[row[column] for row in batch] for batch in batches]
+    assert len(values) == 4 and all(max(a) < min(b) for a, b in zip(values, values[1:]))

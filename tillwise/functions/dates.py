@@ -89,5 +89,5 @@ def within(moment: Column, start: date, end: date) -> Column:
 
 
 def in_year_of(moment: Column, day: date) -> Column:
-    """Whether a timestamp lies in the calendar year of ``day``, as a range that scans can use."""
+    """Whether a timestamp lies in the calendar year of ``day``."""
     return within(moment, date(day.year, 1, 1), date(day.year + 1, 1, 1))

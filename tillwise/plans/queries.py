@@ -6,7 +6,7 @@ from tillwise.config import DEFAULT_PERIOD, DEFAULT_RULES, CustomerRules, Report
 from tillwise.plans import crm, feeds, pages
 from tillwise.shop.queries import read_landed, read_pages
 from tillwise.sources.exports import scan_purchases
-from tillwise.sources.replay import time_batches
+from tillwise.sources.replay import range_batches
 from tillwise.sources.store import TableStore
 from tillwise.sources.tables import read_table, table_path
 
@@ -35,7 +35,7 @@ def purchase_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchases_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each purchase month holds after the nightly exports have been loaded batch by batch."""
     store = TableStore.temporary(spark)
-    for batch in time_batches(read_table(spark, data_dir, "purchases"), "exported_at"):
+    for batch in range_batches(read_table(spark, data_dir, "purchases"), "exported_at"):
         crm.add_nightly_exports(store, batch)
     return crm.summarize_months(store.read("purchases"))
 
@@ -102,7 +102,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, period: ReportingPerio
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers of the stored current orders, after the order feed has been merged batch by batch."""
     store = TableStore.temporary(spark)
-    for batch in time_batches(read_table(spark, data_dir, "order_docs"), "fetched_at"):
+    for batch in range_batches(read_table(spark, data_dir, "order_docs"), "doc_id"):
         feeds.merge_orders(store, batch)
     return store.read("orders").select(
         "order_id",
@@ -122,7 +122,7 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def variants_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current variants of all years, after the product feed has been merged batch by batch."""
     store = TableStore.temporary(spark)
-    for batch in time_batches(read_table(spark, data_dir, "product_docs"), "fetched_at"):
+    for batch in range_batches(read_table(spark, data_dir, "product_docs"), "doc_id"):
         feeds.merge_products(store, batch)
     return feeds.stored_variants(store)
 
@@ -130,7 +130,7 @@ def variants_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def variant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored periods of each variant's SKU, price and cost, merged batch by batch."""
     store = TableStore.temporary(spark)
-    for batch in time_batches(read_table(spark, data_dir, "product_docs"), "fetched_at"):
+    for batch in range_batches(read_table(spark, data_dir, "product_docs"), "doc_id"):
         feeds.merge_variant_history(store, batch)
     return store.read("variant_history")
 

@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import instant
 from tillwise.session import scratch_path
 from tillwise.sources import schemas
 from tillwise.sources.tables import read_table, table_path
@@ -13,14 +12,14 @@ from tillwise.sources.tables import read_table, table_path
 BACKFILL_BATCHES = 3
 
 
-def time_batches(df: DataFrame, column: str, count: int = BACKFILL_BATCHES) -> list[DataFrame]:
-    """All rows, in up to ``count`` consecutive and equally long ranges of a non-null timestamp column."""
+def range_batches(df: DataFrame, column: str, count: int = BACKFILL_BATCHES) -> list[DataFrame]:
+    """All rows, in up to ``count`` consecutive and equally long ranges of a non-null timestamp or id column."""
     first, last = df.agg(F.min(column), F.max(column)).first()
     if first == last:
         return [df]
     batches = []
     for number in range(1, count):
-        is_due = F.col(column) < instant(first + (last - first) * number / count)
+        is_due = F.col(column) < F.lit(str(first + (last - first) * number // count)).cast(df.schema[column].dataType)
         batches.append(df.where(is_due))
         df = df.where(~is_due)
     return [*batches, df]

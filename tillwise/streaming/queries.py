@@ -75,4 +75,4 @@ def stream_oversell_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.temporary(spark)
     feeds = (replay_table(spark, data_dir, table) for table in ("order_docs", "product_docs"))
     catch_up(stock.track_oversell_alerts(store, *feeds))
-    return store.read("oversell_alerts")
+    return store.read("oversell_alerts").select(*stock.ALERT_COLUMNS)

@@ -75,7 +75,12 @@ def track_oversell_alerts(
             alerts = _further_alerts(store, batch, new_orders, new_sightings, within_days)
         else:
             alerts = _matches(new_orders, new_sightings, within_days)
-        return {"ordered": append(new_orders), "sold_out": append(new_sightings), "oversell_alerts": append(alerts)}
+        # Parquet scans can skip by a date, but not by a timestamp without a zone.
+        return {
+            "ordered": append(new_orders.withColumn("day", F.to_date("created_at"))),
+            "sold_out": append(new_sightings.withColumn("day", F.to_date("seen_at"))),
+            "oversell_alerts": append(alerts.withColumn("day", F.to_date("created_at"))),
+        }
 
     return commit_batches(events, store, changes_of)
 
@@ -84,18 +89,16 @@ def _further_alerts(
     store: TableStore, batch: DataFrame, new_orders: DataFrame, new_sightings: DataFrame, within_days: int
 ) -> DataFrame:
     """The matches that involve the batch on at least one side and have not been reported before."""
-    moment = F.coalesce("created_at", "seen_at")
-    first, last = batch.agg(F.min(moment), F.max(moment)).first()
-    if first is None:
-        return store.read("oversell_alerts").limit(0)
-
-    def nearby(table: str, time: str) -> DataFrame:
-        reach = days(within_days)
-        return store.read(table).where(F.col(time).between(instant(first) - reach, instant(last) + reach))
-
-    of_new_orders = _matches(new_orders, nearby("sold_out", "seen_at").unionByName(new_sightings), within_days)
-    of_new_sightings = _matches(nearby("ordered", "created_at"), new_sightings, within_days)
-    return of_new_orders.unionByName(of_new_sightings).subtract(nearby("oversell_alerts", "created_at"))
+    day = F.to_date(F.coalesce("created_at", "seen_at"))
+    reach = batch.agg(F.unix_date(F.min(day)) - within_days, F.unix_date(F.max(day)) + within_days).first()
+    first, last = (F.date_from_unix_date(F.lit(bound)) for bound in reach)
+
+    def nearby(table: str) -> DataFrame:
+        return store.read(table).where(F.col("day").between(first, last)).drop("day")
+
+    of_new_orders = _matches(new_orders, nearby("sold_out").unionByName(new_sightings), within_days)
+    of_new_sightings = _matches(nearby("ordered"), new_sightings, within_days)
+    return of_new_orders.unionByName(of_new_sightings).subtract(nearby("oversell_alerts"))
 
 
 def _matches(orders: DataFrame, sightings: DataFrame, within_days: int) -> DataFrame:
