@@ -71,6 +71,15 @@ def test_sliced_order_equals_a_plain_window(hot_rows, by, slice_rows):
     )
 
 
+def test_a_fold_keeps_the_order_across_stretches_and_slices(hot_rows, monkeypatch):
+    monkeypatch.setattr("tillwise.operators.ordering.MAX_LIST_ROWS", 7)
+    order = SlicedOrder.of(hot_rows, ["key"], ["moment", "id"], slice_rows=40)
+    expected = defaultdict(list)
+    for row in hot_rows.orderBy("moment", "id").collect():
+        expected[row.key].append(row.id)
+    assert_same_rows(order.fold(hot_rows, "ids", F.array("id"), F.flatten), expected.items())
+
+
 def test_a_hot_key_is_cut_even_within_one_moment(hot_rows):
     order = SlicedOrder.of(hot_rows, ["key"], ["moment", "id"], slice_rows=40)
     sizes = [size for _, size in hot_rows.where("key = 'hot'").groupBy(order.slice).count().collect()]

@@ -1,5 +1,7 @@
 """What customers buy first, next and in the end."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from tillwise.functions.numbers import ratio
 from tillwise.functions.text import flag_product_group
 from tillwise.operators.joins import lookup, merge_join
 from tillwise.operators.markov import absorption_probabilities
-from tillwise.operators.ordering import SLICE
 from tillwise.operators.quantiles import exact_median
 from tillwise.operators.sequences import frequent_subsequences
 from tillwise.session import materialize
@@ -48,14 +49,8 @@ def product_sequence(trimmed: DataFrame, separator: str = DEFAULT_RULES.sequence
     A very large account is sorted and joined slice by slice in parallel. Only the finished pieces of text meet in one
     task, as they must to become one value.
     """
-    steps = F.sort_array(F.collect_list(F.struct(*PURCHASE_ORDER, _or_empty("product_type").alias("step"))))
-    pieces = F.sort_array(F.collect_list(F.struct(SLICE, "piece")))
-    return (
-        trimmed.groupBy("email", purchase_order(trimmed).slice.alias(SLICE))
-        .agg(F.array_join(steps["step"], separator).alias("piece"))
-        .groupBy("email")
-        .agg(F.array_join(pieces["piece"], separator).alias("product_sequence"))
-    )
+    join = partial(F.array_join, delimiter=separator)
+    return purchase_order(trimmed).fold(trimmed, "product_sequence", _or_empty("product_type"), join)
 
 
 def product_transitions(trimmed: DataFrame) -> DataFrame:

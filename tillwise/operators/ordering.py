@@ -1,11 +1,11 @@
-"""Row numbers, running totals and neighbours within groups of any size.
+"""Row numbers, running totals, neighbours and ordered folds within groups of any size.
 
 A plain window sorts each group in one task, which fails for a shared account with a third of all purchases, or for a
 ranking of all customers. ``SlicedOrder`` cuts large groups into consecutive slices, runs the window per slice, and
 repairs the result across the cuts from one or two rows per slice. Ordinary groups are not cut and cost nothing extra.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from decimal import MAX_PREC, localcontext
 from typing import Self
@@ -27,6 +27,9 @@ MIN_SLICE_ROWS = 8192
 CUTS_PER_PARTITION = 32
 MAX_CUTS = 32768
 
+# A sort can spill but a list cannot, so no more rows than this are ever held as one list.
+MAX_LIST_ROWS = 2**19
+
 
 @dataclass(frozen=True)
 class SlicedOrder:
@@ -108,6 +111,23 @@ class SlicedOrder:
         """Add a struct of ``columns`` from the row after; null on a group's last row."""
         return self._with_neighbour(df, name, columns, 1)
 
+    def fold(self, df: DataFrame, name: str, piece: Column, join: Callable[[Column], Column]) -> DataFrame:
+        """One row per group, in which the ``piece`` of each of its rows has been joined in order into ``name``.
+
+        ``join`` turns a list of pieces into one piece and must be associative. It is applied to bounded stretches of
+        rows in parallel, and then once more to their results.
+        """
+
+        def joined(*position: str) -> Column:
+            return join(F.sort_array(F.collect_list(F.struct(*position, name)))[name]).alias(name)
+
+        rows = df.withColumn(SLICE, self.slice).select(
+            *self.by, SLICE, F.row_number().over(self._in_slice()).alias("_row"), piece.alias(name)
+        )
+        stretch = F.expr(f"_row div {MAX_LIST_ROWS} AS _stretch")
+        stretches = rows.groupBy(*self.by, SLICE, stretch).agg(joined("_row"))
+        return stretches.groupBy(*self.by).agg(joined(SLICE, "_stretch"))
+
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.by, SLICE).orderBy(*self.order)
 

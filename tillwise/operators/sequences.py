@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
-from tillwise.operators.ordering import SLICE, SlicedOrder
+from tillwise.operators.ordering import SlicedOrder
 from tillwise.session import materialize
 
 MIN_HISTORIES = 2
@@ -31,19 +31,11 @@ def frequent_subsequences(
     needed = max(MIN_HISTORIES, math.ceil(Fraction(str(min_support)) * total))
     common = reach.where(F.col(item).isNotNull() & (F.col("n") >= needed)).select(item)
 
-    in_slice = F.sort_array(F.collect_list(F.struct(*order.order, item)))[item]
-    across_slices = F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "items")))["items"])
-    shrunk = essential_items(F.col("items"), max_length)
-    histories = materialize(
-        lookup(events, common, [item], "left_semi")
-        .groupBy(*order.by, order.slice.alias(SLICE))
-        .agg(in_slice.alias("items"))
-        .withColumn("items", shrunk)
-        .groupBy(*order.by)
-        .agg(across_slices.alias("items"), F.count("*").alias("slices"))
-        .withColumn("items", F.when(F.col("slices") > 1, shrunk).otherwise(F.col("items")))
-        .select(F.transform("items", lambda one: F.array(one)).alias("sequence"))
-    )
+    def join(pieces: Column) -> Column:
+        return F.when(F.size(pieces) == 1, pieces[0]).otherwise(essential_items(F.flatten(pieces), max_length))
+
+    shrunk = order.fold(lookup(events, common, [item], "left_semi"), "items", F.array(item), join)
+    histories = materialize(shrunk.select(F.transform("items", lambda one: F.array(one)).alias("sequence")))
     listed = histories.count()
     if listed < needed:
         found = histories.limit(0).withColumn("freq", F.lit(0).cast("long"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.config import DEFAULT_PERIOD
-from tillwise.functions.dates import days, in_year_of, instant, parse_iso_timestamp
+from tillwise.functions.dates import days, in_year_of, parse_iso_timestamp
 from tillwise.operators.joins import lookup
 from tillwise.sources.schemas import FEED_VERSION
 from tillwise.sources.store import DELETED, Change, TableStore, append, upsert
