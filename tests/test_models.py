@@ -97,6 +97,11 @@ def test_clusters_are_tight_and_settled(spark, medium_data):
     assert np.allclose(clustered[list(clusters.FEATURES)].agg(["mean", lambda z: z.std(ddof=0)]), [[0] * 3, [1] * 3])
 
 
+def test_clusters_do_not_depend_on_partitioning(spark, small_data):
+    assessed = assess_customers(read_clean(spark, small_data))
+    assert_same_rows(clusters.rfm_clusters(assessed), clusters.rfm_clusters(assessed.repartition(7, "monetary")))
+
+
 def test_alive_model_is_at_the_likelihood_peak(spark, medium_data):
     fitted = queries.customer_alive_probability(spark, medium_data).toPandas()
     r, alpha, a, b = point = fitted[list(alive.PARAMETERS)].iloc[0].to_numpy(float)

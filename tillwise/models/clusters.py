@@ -11,6 +11,7 @@ FEATURES = ("z_recency", "z_frequency", "z_monetary")
 
 # Customers closer than this many standard deviations on every axis are trained on as one weighted point.
 CELL_WIDTH = 0.1
+TRAINING_PARTITIONS = 4
 
 
 def rfm_clusters(assessed: DataFrame, clusters: int = 7, seed: int = 42) -> DataFrame:
@@ -29,15 +30,16 @@ def rfm_clusters(assessed: DataFrame, clusters: int = 7, seed: int = 42) -> Data
         )
     )
     customers = _standardize(customers)
+    cell = F.array(*(F.floor(F.col(name) / CELL_WIDTH) for name in FEATURES)).alias("cell")
     cells = materialize(
-        customers.groupBy(*(F.floor(F.col(name) / CELL_WIDTH) for name in FEATURES))
-        .agg(F.array(*map(F.avg, FEATURES)).alias("mean"), F.count("*").alias("weight"))
-        .select("mean", "weight")
+        customers.groupBy(cell).agg(F.array(*map(F.avg, FEATURES)).alias("mean"), F.count("*").alias("weight"))
     )
-    centres = [cell.mean for cell in cells.take(clusters + 1)] or [[0.0] * len(FEATURES)]
+    centres = [row.mean for row in cells.take(clusters + 1)] or [[0.0] * len(FEATURES)]
     if len(centres) > clusters:
         trainer = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
-        model = trainer.fit(cells.withColumn("features", array_to_vector(F.col("mean"))))
+        # The seeded start depends on the order of the points, so that is fixed.
+        points = cells.repartition(TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell")
+        model = trainer.fit(points.withColumn("features", array_to_vector(F.col("mean"))))
         centres = [centre.tolist() for centre in model.clusterCenters()]
     return customers.withColumn("cluster_id", _nearest(sorted(centres)))
 
