@@ -25,6 +25,7 @@ from tests.samples import (
 )
 from tests.stops import stopping
 from tests.support import assert_same_rows, duckdb_result
+from tillwise.config import CustomerRules
 from tillwise.portable_sql import portable_sql
 from tillwise.sources.replay import replay_table, stream_folder
 from tillwise.sources.store import TableStore, append
@@ -99,6 +100,13 @@ def test_a_late_purchase_unites_two_spells(store, land):
     assert_same_rows(customers.churn_spells(store), [("a", day(0), day(91), 3, 30, False)])
 
 
+def test_a_restart_with_other_rules_is_refused(store, land):
+    purchases = land("purchases", [purchase("a", 0)])
+    catch_up(customers.track_churn_spells(store, purchases))
+    with pytest.raises(ValueError, match="built with {'churn_days': 90}"):
+        customers.track_churn_spells(store, purchases, CustomerRules(churn_days=30))
+
+
 def test_a_launch_disappears_with_its_last_order(spark, store, land):
     products = frame(spark, "product_docs", [product("p", [variant("A")])])
     for fetched, cancelled_at, launches in ((11, None, 1), (13, iso(12), 0), (12, None, 0)):

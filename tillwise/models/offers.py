@@ -15,6 +15,9 @@ from tillwise.session import materialize, run_together
 # What customers were seen to buy after a product is blended with this many purchases made by general popularity.
 PRIOR_PURCHASES = 20
 
+# A list of offers is known by the hash of the product that it comes ``after``, or by this number.
+POPULARITY_LIST = 0
+
 
 def next_product_recommendations(clean: DataFrame, cutoff: date, offers: int = 5) -> DataFrame:
     """The products that each customer has not bought before ``cutoff`` and is most likely to buy next.
@@ -33,7 +36,7 @@ def next_product_recommendations(clean: DataFrame, cutoff: date, offers: int = 5
     customers = owned.groupBy("email").agg(F.max_by("product_name", "latest").alias("last"), F.count("*").alias("owns"))
     places = customers.select(
         "email",
-        F.explode(F.array(F.array("last"), F.array())).alias("after"),
+        F.explode(F.array(F.xxhash64("last"), F.lit(POPULARITY_LIST))).alias("after"),
         F.explode(F.sequence(F.lit(1), F.col("owns") + offers)).alias("place"),
     )
     lists = _ranked_lists(owned, successions)
@@ -51,13 +54,13 @@ def next_product_recommendations(clean: DataFrame, cutoff: date, offers: int = 5
 def _successions(history: DataFrame) -> DataFrame:
     steps = purchase_order(history).with_previous(history, "previous", ["product_name"])
     changes = steps.where(F.col("previous.product_name") != F.col("product_name"))
-    return changes.groupBy(F.array("previous.product_name").alias("after"), "product_name").count()
+    return changes.groupBy(F.xxhash64("previous.product_name").alias("after"), "product_name").count()
 
 
 def _ranked_lists(owned: DataFrame, successions: DataFrame) -> DataFrame:
-    """Products by falling score ``after`` each one-product list, and by popularity after the empty list."""
+    """The products in each list with their ``place``, by falling score."""
     popular = owned.groupBy("product_name").agg((F.count("*") * PRIOR_PURCHASES / max(owned.count(), 1)).alias("score"))
     following = lookup(successions, popular, ["product_name"]).withColumn("score", F.col("count") + F.col("score"))
-    lists = materialize(following.drop("count").unionByName(popular.withColumn("after", F.array())))
+    lists = materialize(following.drop("count").unionByName(popular.withColumn("after", F.lit(POPULARITY_LIST))))
     lists = lists.withColumn("cost", -F.col("score"))
     return SlicedOrder.of(lists, ["after"], ["cost", "product_name"]).row_number(lists, "place")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
 from tillwise.dashboard.sales import ambiguous_variants, line_net_revenue, new_product_sales, new_variants
 from tillwise.functions.dates import month_label
-from tillwise.operators.joins import lookup, merge_join
+from tillwise.operators.joins import merge_join
 from tillwise.shop.catalog import current_products, explode_variants
-from tillwise.shop.history import HISTORY_KEY, TRACKED, variant_history, variant_listings
+from tillwise.shop.history import HISTORY_KEY, TRACKED, one_per_fetch, variant_history, variant_listings
 from tillwise.shop.orders import current_orders
 from tillwise.sources.schemas import FEED_VERSION
 from tillwise.sources.store import DELETED, TableStore, append, replace, upsert
@@ -60,7 +60,8 @@ def merge_variant_history(store: TableStore, documents: DataFrame) -> None:
     """
     arrived = variant_listings(documents)
     if "listings" not in store:
-        store.commit({"listings": append(arrived), "variant_history": upsert(variant_history(arrived), HISTORY_KEY)})
+        periods = variant_history(arrived)
+        store.commit({"listings": append(one_per_fetch(arrived)), "variant_history": upsert(periods, HISTORY_KEY)})
         return
 
     touched = documents.select("product_id")
@@ -73,7 +74,7 @@ def merge_variant_history(store: TableStore, documents: DataFrame) -> None:
         .where(~F.col("rebuilt").eqNullSafe(F.col("stored")))
         .select(*rebuilt.columns, F.col("rebuilt").isNull().alias(DELETED))
     )
-    unseen = lookup(arrived, known.select("doc_id"), ["doc_id"], "left_anti")
+    unseen = merge_join(one_per_fetch(arrived), known, ["product_id", *FEED_VERSION], "left_anti")
     store.commit({"listings": append(unseen), "variant_history": upsert(differences, HISTORY_KEY)})
 
 

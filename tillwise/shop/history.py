@@ -36,7 +36,7 @@ def variant_history(listings: DataFrame) -> DataFrame:
     variant opens a period, and whatever happens to it next, removal included, closes it.
     """
     in_time = _fetch_order(listings)
-    compared = in_time.with_previous(_one_per_fetch(listings), "previous", ["listed"])
+    compared = in_time.with_previous(one_per_fetch(listings), "previous", ["listed"])
     now, before = F.col("listed"), F.coalesce("previous.listed", F.array())
     opened = F.transform(F.array_except(now, before), lambda values: F.struct(values["variant_id"], values))
     removed = F.transform(
@@ -64,7 +64,7 @@ def stockout_spells(feed: DataFrame) -> DataFrame:
         F.col("variants.variant_id").alias("variant_id"),
         F.col("variants.inventory_quantity").alias("inventory_quantity"),
     )
-    fetches = _one_per_fetch(feed.select("product_id", "fetched_at", "doc_id", levels.alias("levels")))
+    fetches = one_per_fetch(feed.select("product_id", "fetched_at", "doc_id", levels.alias("levels")))
     readings = fetches.select("product_id", "fetched_at", F.inline(first_per_id(F.col("levels"), "variant_id")))
 
     # Counting the earlier readings with stock gives a spell, and the reading that ends it, one number.
@@ -82,7 +82,8 @@ def stockout_spells(feed: DataFrame) -> DataFrame:
     return spells.where(F.col("readings") > 0).withColumn("days_out", days_out).drop("spell")
 
 
-def _one_per_fetch(documents: DataFrame) -> DataFrame:
+def one_per_fetch(documents: DataFrame) -> DataFrame:
+    """Of the documents that show a product at the same instant, the last delivered."""
     return latest_per_key(documents, ["product_id", "fetched_at"], ["doc_id"])
 
 

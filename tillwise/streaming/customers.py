@@ -59,7 +59,8 @@ def track_churn_spells(
             pieces = pieces.unionByName(stored.select("email", F.inline("spells")))
         return {"spells": upsert(_unite(pieces, rules), ["email"])}
 
-    return commit_batches(clean_purchases(purchases).select("email", "purchased_at", "amount"), store, changes_of)
+    clean = clean_purchases(purchases).select("email", "purchased_at", "amount")
+    return commit_batches(clean, store, changes_of, settings={"churn_days": rules.churn_days})
 
 
 def churn_spells(store: TableStore, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:

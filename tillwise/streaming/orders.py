@@ -89,7 +89,7 @@ def append_order_lines(
             "seen_pages": append(fresh.select("page_id")),
         }
 
-    return commit_batches(pages, store, changes_of)
+    return commit_batches(pages, store, changes_of, settings=(period.start, period.as_of.year))
 
 
 def track_daily_orders(
@@ -110,7 +110,7 @@ def track_daily_orders(
 
     needs = ["created_at", "cancelled_at", "total_amount", "currency"]
     totals = OrderTotals("daily_orders", ["order_date", "currency"], "order_count", needs, contributions)
-    return commit_batches(documents, store, partial(totals.changes, store))
+    return commit_batches(documents, store, partial(totals.changes, store), settings=period.start)
 
 
 def track_launch_performance(
@@ -146,7 +146,8 @@ def track_launch_performance(
 
     needs = ["created_at", "cancelled_at", "discounts", "line_items"]
     totals = OrderTotals("launch_figures", ["product_id", "currency"], "line_count", needs, contributions)
-    return commit_batches(documents, store, partial(totals.changes, store))
+    settings = (period.start, period.as_of.year, *spans)
+    return commit_batches(documents, store, partial(totals.changes, store), settings=settings)
 
 
 def launch_figures(store: TableStore, spans: Sequence[int] = LAUNCH_SPANS) -> DataFrame:

@@ -13,17 +13,21 @@ def commit_batches(
     store: TableStore,
     changes_of: Callable[[DataFrame], Mapping[str, Change]],
     output_mode: str = "append",
+    settings: object = None,
 ) -> DataStreamWriter:
     """A writer, still to be given a trigger and started, that commits ``changes_of(batch)`` for every batch.
 
     The batch number is committed together with the tables. If the job stops after that but before Spark has noted the
     batch as done, Spark offers it again and it is recognised. The stream's checkpoint lies inside the store, since
-    neither is of use without the other.
+    neither is of use without the other. ``settings`` are those that shape the tables, and cannot change on a restart.
     """
+    started_with = store.progress.get("settings", repr(settings))
+    if started_with != repr(settings):
+        raise ValueError(f"the tables under {store.root} were built with {started_with}; start anew for {settings!r}")
 
     def commit(batch: DataFrame, number: int) -> None:
         if number > store.progress.get("batch", -1):
-            store.commit(changes_of(batch), batch=number)
+            store.commit(changes_of(batch), batch=number, settings=started_with)
         else:
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()

@@ -39,7 +39,11 @@ def track_stock_alerts(
         "newest.alerts",
         F.coalesce(F.array_size("newest.alerts") == 0, F.lit(True)).alias(DELETED),
     )
-    return commit_batches(products, store, lambda batch: {"stock_alerts": upsert(batch, ["product_id"])}, "update")
+
+    def changes_of(batch: DataFrame) -> dict[str, Change]:
+        return {"stock_alerts": upsert(batch, ["product_id"])}
+
+    return commit_batches(products, store, changes_of, "update", settings={"year": as_of.year, "low_stock": low_stock})
 
 
 def open_stock_alerts(store: TableStore) -> DataFrame:
@@ -82,7 +86,7 @@ def track_oversell_alerts(
             "oversell_alerts": append(alerts.withColumn("day", F.to_date("created_at"))),
         }
 
-    return commit_batches(events, store, changes_of)
+    return commit_batches(events, store, changes_of, settings={"within_days": within_days})
 
 
 def _further_alerts(
