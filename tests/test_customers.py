@@ -6,6 +6,7 @@ from datetime import date
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,13 @@ def test_quartile_scores(clean, days, amounts, score, expected):
     assert [row[score] for row in sorted(rfm.assess_customers(purchases).collect())] == expected
 
 
+def test_scores_agree_with_the_quantile_bins_of_pandas(spark, medium_data):
+    scored = queries.rfm_scores(spark, medium_data).toPandas()
+    bins = {"recency": 5 - scored.r_score, "frequency_rank": scored.f_score, "monetary": scored.m_score}
+    for name, own in bins.items():
+        assert (pd.qcut(scored[name].astype(float), 4, labels=False) + 1 == own).all()
+
+
 def test_a_profile_by_hand(clean):
     rows = [
         purchase("a", 2, 30, order_id="o2", product_name="B", product_type="c", country="DE", product_group="AKADEMIE"),

@@ -1,5 +1,7 @@
 """The customer profile, and the reports that marketing reads from it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,15 +23,12 @@ PROFILE_COLUMNS = ("email", *SCORE_COLUMNS, *VALUE_COLUMNS, *JOURNEY_COLUMNS)
 
 def customer_profile(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """One row per customer with RFM scores, segment, churn flag, lifetime value, journey and personal details."""
-    assessed, journeys = run_together(
-        [trimmed], [lambda: assess_customers(trimmed, rules), lambda: customer_journey(trimmed, rules)]
-    )
-    return attach_customer_details(assessed, journeys).select(*PROFILE_COLUMNS)
+    return _with_assessment(trimmed, rules, customer_journey).select(*PROFILE_COLUMNS)
 
 
 def short_profile(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """The profile without the product sequence, which is its most costly column."""
-    return attach_customer_details(assess_customers(trimmed, rules), customer_details(trimmed, rules))
+    return _with_assessment(trimmed, rules, customer_details)
 
 
 def attach_customer_details(assessed: DataFrame, details: DataFrame) -> DataFrame:
@@ -141,3 +140,11 @@ def customer_cross_channel(assessed: DataFrame, orders: DataFrame, rules: Custom
             F.coalesce(still_buying, F.lit(False)).alias("still_buying"),
         )
     )
+
+
+def _with_assessment(
+    trimmed: DataFrame, rules: CustomerRules, describe: Callable[[DataFrame, CustomerRules], DataFrame]
+) -> DataFrame:
+    """Scoring is a chain of small steps that leave most cores idle, so the descriptive columns are made meanwhile."""
+    sides = [lambda: assess_customers(trimmed, rules), lambda: materialize(describe(trimmed, rules))]
+    return attach_customer_details(*run_together([trimmed], sides))
