@@ -32,7 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    choices = offers.groupBy("node").agg(F.min("offer")["node"].alias("choice"))
+    # Going on to the chosen node's own choice about halves the number of passes.
+    return lookup(choices, choices.toDF("choice", "component"), ["choice"]).select("node", "component")
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
