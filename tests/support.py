@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +16,8 @@ def duckdb_result(sql: str, data_dir: str) -> pa.Table:
     """Run SQL over the input tables of a data folder."""
     with duckdb.connect() as connection:
         for table in TABLES:
-            connection.read_parquet(table_path(data_dir, table)).create_view(table)
+            path = Path(table_path(data_dir, table))
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return pa.table(connection.sql(sql))
 
 

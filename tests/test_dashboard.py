@@ -2,13 +2,29 @@
 
 from collections import Counter
 from datetime import date
+from random import Random
 
 import pytest
 
-from tests.samples import frame, iso, line, order, order_node, page, product, product_node, response, variant
-from tests.support import assert_same_rows
+from tests.samples import (
+    frame,
+    iso,
+    line,
+    order,
+    order_node,
+    page,
+    product,
+    product_node,
+    response,
+    variant,
+    write_tables,
+)
+from tests.support import assert_same_rows, duckdb_result
 from tillwise.config import ReportingPeriod
 from tillwise.dashboard import baskets, launches, measures, orders, queries, revenue, sales
+from tillwise.operators.ordering import MIN_SLICE_ROWS
+from tillwise.portable_sql import portable_sql
+from tillwise.reports import REPORTS
 from tillwise.shop import catalog, extracts, lines
 from tillwise.shop.orders import current_orders
 
@@ -102,6 +118,22 @@ def test_a_cancellation_in_a_later_version_removes_the_order(orders_of):
     assert_same_rows(orders.cancellation_rates(orders_of(versions)), [("A", 1, 1, 1.0, 1, 24.0)])
 
 
+@pytest.fixture(scope="module")
+def busy_product(tmp_path_factory) -> str:
+    """One product that is fetched often enough to be sliced, and a few orders of it."""
+    random = Random(1)
+    states = [[variant("A", stock, cost)] for stock in (0, -1, 3, None) for cost in ("1", "2")] + [[]]
+    timeline = [state for state in random.choices(states, k=64) for _ in range(MIN_SLICE_ROWS // 8)]
+    products = [product("p", state, fetched=number / 200) for number, state in enumerate(timeline)]
+    placed = [order(f"o{on}", on, [line("A")]) for on in range(0, 360, 3)]
+    return write_tables(tmp_path_factory.mktemp("busy"), {"product_docs": products, "order_docs": placed})
+
+
+@pytest.mark.parametrize("name", ["stockout_spells", "variant_history", "margin_at_sale_time"])
+def test_a_sliced_product_gives_whole_periods(spark, busy_product, name):
+    assert_same_rows(REPORTS[name](spark, busy_product).toArrow(), duckdb_result(portable_sql(name), busy_product))
+
+
 def assert_bestsellers_are_close(sold) -> None:
     counts = sold.where("sku <> ''").groupBy(measures.order_month(), "sku").count().collect()
     totals = Counter()

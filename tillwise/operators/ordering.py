@@ -2,7 +2,7 @@
 
 A plain window sorts each group in one task, which fails for a shared account with a third of all purchases, or for a
 ranking of all customers. ``SlicedOrder`` cuts large groups into consecutive slices, runs the window per slice, and
-repairs the result across the cuts from one or two rows per slice. Ordinary groups are not cut and cost nothing extra.
+repairs the result across the cuts from one row per slice. Ordinary groups are not cut and cost nothing extra.
 """
 
 from collections.abc import Callable, Sequence
@@ -131,11 +131,14 @@ class SlicedOrder:
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.by, SLICE).orderBy(*self.order)
 
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.by).orderBy(SLICE)
+
     def _with_earlier_slices(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Add ``_earlier``, a struct of the sums in ``per_slice`` over the group's slices before the row's own."""
         amounts = per_slice.drop(*self.by, SLICE).schema
         if self.by:
-            before = Window.partitionBy(*self.by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+            before = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
             earlier = F.struct(*(F.sum(name).over(before).alias(name) for name in amounts.names)).alias("_earlier")
             return merge_join(rows, per_slice.select(*self.by, SLICE, earlier), [*self.by, SLICE], "left")
 
@@ -148,22 +151,19 @@ class SlicedOrder:
         return rows.withColumn("_earlier", F.get(constant_list(offsets, amounts), SLICE))
 
     def _with_neighbour(self, df: DataFrame, name: str, columns: Sequence[str], offset: int) -> DataFrame:
-        values = F.struct(*columns)
-        rows = df.withColumn(SLICE, self.slice).withColumn(name, F.lead(values, offset).over(self._in_slice()))
+        values, sliced = F.struct(*columns), df.withColumn(SLICE, self.slice)
+        rows = sliced.withColumn(name, F.lead(values, offset).over(self._in_slice()))
         if self.is_cut is None:
             return rows.drop(SLICE)
 
-        # A row at the end of a slice finds its neighbour among the first and last rows of the group's slices.
-        ends = rows.where(self.is_cut).withColumns(
-            {"_seeks": F.col(name).isNull(), "_sought": F.lead(SLICE, -offset).over(self._in_slice()).isNull()}
-        )
-        across = (
-            ends.where(F.col("_seeks") | F.col("_sought"))
-            .withColumn(name, F.lead(values, offset).over(Window.partitionBy(*self.by).orderBy(*self.order)))
-            .where("_seeks")
-            .drop("_seeks", "_sought")
+        # The row at the end of a slice has its neighbour at the near end of the group's adjoining slice.
+        nearest = F.min_by if offset > 0 else F.max_by
+        ends = sliced.where(self.is_cut).groupBy(*self.by, SLICE).agg(
+            nearest(values, F.struct(*self.order)).alias(name)
         )
-        return rows.where((F.col(SLICE) == UNCUT) | F.col(name).isNotNull()).unionByName(across).drop(SLICE)
+        beyond = ends.select(*self.by, SLICE, F.lead(name, offset).over(self._across_slices()).alias("_beyond"))
+        joined = merge_join(rows, beyond, [*self.by, SLICE], "left")
+        return joined.select(*df.columns, F.coalesce(name, "_beyond").alias(name))
 
 
 def _cuts_at_or_below(key: Column, cuts: Column, count: int) -> Column:
