@@ -5,6 +5,8 @@ Several bases can be scored in one pass, for example one per historic cut-off. T
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -25,8 +27,9 @@ def rows_by_population(summary: DataFrame, by: Sequence[str], rows_each: int = 1
 
 def per_population(values: Mapping[tuple, Any], by: Sequence[str], data_type: str) -> Column:
     """The constant or expression that belongs to each row's customer base; null for a base without one."""
-    chosen = [
-        F.when(F.struct(*by) == F.struct(*map(F.lit, key)), value) if by else F.lit(value)
-        for key, value in values.items()
-    ]
+
+    def is_base(key: tuple) -> Column:
+        return reduce(and_, (F.col(name).eqNullSafe(part) for name, part in zip(by, key)), F.lit(True))
+
+    chosen = (F.when(is_base(key), value) for key, value in values.items())
     return F.coalesce(*chosen, F.lit(None)).cast(data_type)

@@ -78,7 +78,7 @@ class SlicedOrder:
             return cls(tuple(by), tuple(order), F.lit(UNCUT), None)
         listed = ",".join(sorted(text for keys in large.values() for text in keys))
         cuts = F.sort_array(F.from_json(F.lit(f"[{listed}]"), ArrayType(df.select(*by, *order).schema)))
-        position = _cuts_at_or_below(key, cuts, sum(map(len, large.values())))
+        position = _cuts_at_or_below([*by, *order], cuts, sum(map(len, large.values())))
         is_cut = group.isin(sorted(large)) if by else F.lit(True)
         return cls(tuple(by), tuple(order), F.when(is_cut, position).otherwise(UNCUT), is_cut if large else None)
 
@@ -166,11 +166,18 @@ class SlicedOrder:
         return joined.select(*df.columns, F.coalesce(name, "_beyond").alias(name))
 
 
-def _cuts_at_or_below(key: Column, cuts: Column, count: int) -> Column:
-    """Binary search in a sorted array of ``count`` cuts."""
+def _cuts_at_or_below(columns: Sequence[str], cuts: Column, count: int) -> Column:
+    """Binary search for a row in a sorted array of ``count`` cuts."""
+
+    def is_reached(number: Column) -> Column:
+        # Inside a lambda, comparing column by column is several times faster than comparing structs.
+        reached = F.lit(True)
+        for name in reversed(columns):
+            cut = F.try_element_at(cuts[name], number)
+            reached = F.when(cut == F.col(name), reached).otherwise(cut < F.col(name))
+        return reached
+
     strides = F.array(*(F.lit(2**bit) for bit in reversed(range(max(count, 1).bit_length()))))
     return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.try_element_at(cuts, found + stride) <= key, found + stride).otherwise(found),
+        strides, F.lit(0), lambda found, stride: F.when(is_reached(found + stride), found + stride).otherwise(found)
     )
