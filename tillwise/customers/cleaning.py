@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampType
 
 from tillwise.config import DEFAULT_RULES, CustomerRules
 from tillwise.customers.populations import per_population, rows_by_population
-from tillwise.functions.dates import days, month_start, parse_day_first
+from tillwise.functions.dates import days, in_utc, month_start, parse_day_first
 from tillwise.functions.numbers import MONEY, money_total
 from tillwise.functions.text import normalize_email
 from tillwise.operators.joins import merge_join
@@ -112,9 +112,10 @@ def purchase_quality_report(raw: DataFrame, rules: CustomerRules = DEFAULT_RULES
 
 
 def _purchase_time(raw: DataFrame) -> Column:
-    stated = F.col("purchased_at")
-    is_text = isinstance(raw.schema["purchased_at"].dataType, StringType)
-    return parse_day_first(stated) if is_text else stated.cast("timestamp_ntz")
+    stated, kind = F.col("purchased_at"), raw.schema["purchased_at"].dataType
+    if isinstance(kind, StringType):
+        return parse_day_first(stated)
+    return in_utc(stated) if isinstance(kind, TimestampType) else stated.cast("timestamp_ntz")
 
 
 def _rejection_reason(parsed_time: Column) -> Column:

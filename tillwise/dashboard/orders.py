@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
 from tillwise.dashboard import measures
-from tillwise.dashboard.sales import list_total, sold_orders
+from tillwise.dashboard.sales import lines_gross, list_total, sold_orders
 from tillwise.functions.dates import SECONDS_PER_HOUR, in_year_of, seconds_between
 from tillwise.functions.lists import list_length
 from tillwise.functions.numbers import count_total, money_total
@@ -78,7 +78,8 @@ def order_total_reconciliation(
     approximate = _net_of_order(*(F.col(name).cast("double") for name in ("lines_gross", "percent_off", "amount_off")))
     unpriced = F.filter("line_items", lambda line: line["quantity"].isNull() | line["price"].isNull())
     net = F.struct(exact.alias("exact"), approximate.alias("approximate"))
-    compared = computed_once(sold_orders(orders, period), "net", net).select("*", "net.*")
+    sold = sold_orders(orders, period).withColumn("lines_gross", lines_gross(orders))
+    compared = computed_once(sold, "net", net).select("*", "net.*")
 
     # Totals often miss by exactly the tolerance, so the test is made in decimals unless the values are too large.
     is_off = (F.abs(F.col("total_amount") * 100 - F.col(name)) > tolerance * 100 for name in ("exact", "approximate"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
 from tillwise.functions.lists import list_length
-from tillwise.functions.numbers import MONEY_TOTAL, parse_number, single_units, to_int64, total_quantity
+from tillwise.functions.numbers import MONEY_TOTAL, parse_number, ratio, single_units, to_int64, total_quantity
 from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.operators.nested import explode_children
 from tillwise.session import built_once
@@ -25,18 +25,13 @@ NEGLIGIBLE_SHARE = 1e-14
 
 
 def sold_orders(orders: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """The uncancelled orders of the period, with ``units`` and ``gross`` on each line and the order's own totals.
+    """The uncancelled orders of the period, with the sums ``percent_off`` and ``amount_off`` of their discounts."""
+    return orders_since(orders, period.start).where(F.col("cancelled_at").isNull()).withColumns(_discount_totals())
 
-    These are ``lines_gross``, ``percent_off`` and ``amount_off``. They are folded over the order's lists, so sharing
-    out discounts needs no shuffle.
-    """
-    quantity_type = orders.schema["line_items"].dataType.elementType["quantity"].dataType
-    return (
-        orders_since(orders, period.start)
-        .where(F.col("cancelled_at").isNull())
-        .withColumn("line_items", _priced_lines(isinstance(quantity_type, StringType)))
-        .withColumns(_order_totals())
-    )
+
+def lines_gross(orders: DataFrame) -> Column:
+    """The gross of all of an order's lines, folded over its list and so without a shuffle."""
+    return _lines_gross(_has_text_quantities(orders))
 
 
 def list_total(values: Column, data_type: str) -> Column:
@@ -57,19 +52,20 @@ def line_net_revenue(
     Net revenue is the line's gross less the order's percentage discounts and its share, by gross, of the fixed ones.
     Discounts never take a line below zero, and currencies are not converted.
     """
-    gross = F.col("lines_gross").cast("double")
-    fixed_share = F.when(gross > 0, F.col("amount_off").cast("double") / gross).otherwise(0)
-    paid_share = 1 - F.col("percent_off") / 100 - fixed_share
-    shared = sold_orders(orders, period).select(
-        "order_id",
-        "created_at",
-        *keep,
-        "line_items",
-        # Being non-nullable keeps a later filter on net revenue from repeating all this as a pushed-down null test.
-        F.coalesce(F.when(paid_share > NEGLIGIBLE_SHARE, paid_share), F.lit(0.0)).alias("paid_share"),
+    # Only the few orders with a fixed discount need the gross of all their lines.
+    gross = F.greatest(lines_gross(orders).cast("double"), F.lit(0.0))
+    fixed_share = F.when(F.col("amount_off") != 0, ratio(F.col("amount_off"), gross))
+    paid_share = 1 - F.col("percent_off") / 100 - F.coalesce(fixed_share, F.lit(0.0))
+    shared = sold_orders(orders, period).select("order_id", "created_at", *keep, "line_items", paid_share.alias("paid"))
+
+    # Being non-nullable keeps a later filter on net revenue from repeating all this as a pushed-down null test.
+    net = F.col("gross") * F.coalesce(F.when(F.col("paid") > NEGLIGIBLE_SHARE, F.col("paid")), F.lit(0.0))
+    return (
+        explode_children(shared, "line_items", "line_pos", "line")
+        .withColumns(_line_columns(_has_text_quantities(orders)))
+        .withColumn("net", net)
+        .select(*LINE_COLUMNS, *keep)
     )
-    lines = explode_children(shared, "line_items", "line_pos", "line")
-    return lines.selectExpr("*", "line.*", "line.gross * paid_share AS net").select(*LINE_COLUMNS, *keep)
 
 
 def new_products(products: DataFrame, as_of: date = DEFAULT_PERIOD.as_of) -> DataFrame:
@@ -125,23 +121,39 @@ def new_product_sales(lines: DataFrame, variants: DataFrame) -> DataFrame:
     return match_variants(lines, variants_by_sku(variants))
 
 
+def _has_text_quantities(orders: DataFrame) -> bool:
+    """Orders from landed pages state their quantities as text, those from the feed as whole numbers."""
+    return isinstance(orders.schema["line_items"].dataType.elementType["quantity"].dataType, StringType)
+
+
+def _packs(line: Column, is_text: bool) -> Column:
+    return to_int64(parse_number(line["quantity"])) if is_text else line["quantity"]
+
+
+def _gross(line: Column, is_text: bool) -> Column:
+    return F.coalesce(_packs(line, is_text) * line["price"], F.lit(0)).cast(MONEY_TOTAL)
+
+
 @built_once
-def _priced_lines(has_text_quantities: bool) -> Column:
-    def priced(line: Column) -> Column:
-        sku, stated = line["sku"], line["quantity"]
-        packs = to_int64(parse_number(stated)) if has_text_quantities else stated
-        units = total_quantity(sku, stated) if has_text_quantities else single_units(sku, stated)
-        gross = F.coalesce(packs * line["price"], F.lit(0)).cast(MONEY_TOTAL)
-        kept = (line[name].alias(name) for name in ("sku", "currency", "price"))
-        return F.struct(*kept, packs.alias("quantity"), units.alias("units"), gross.alias("gross"))
+def _lines_gross(is_text: bool) -> Column:
+    return list_total(F.transform("line_items", lambda line: _gross(line, is_text)), MONEY_TOTAL)
+
 
-    return F.transform("line_items", priced)
+@built_once
+def _line_columns(is_text: bool) -> dict[str, Column]:
+    line = F.col("line")
+    return {
+        "sku": line["sku"],
+        "currency": line["currency"],
+        "quantity": _packs(line, is_text),
+        "units": (total_quantity if is_text else single_units)(line["sku"], line["quantity"]),
+        "gross": _gross(line, is_text),
+    }
 
 
 @built_once
-def _order_totals() -> dict[str, Column]:
+def _discount_totals() -> dict[str, Column]:
     return {
-        "lines_gross": list_total(F.col("line_items.gross"), MONEY_TOTAL),
         "percent_off": list_total(F.filter("discounts.percentage", lambda value: ~F.isnan(value)), "double"),
         "amount_off": list_total(F.col("discounts.amount"), MONEY_TOTAL),
     }

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 # The accepted spellings. Spark's own cast is far more lenient, so text reaches it only through these patterns.
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d{1,2}:\d\d(?::\d\d)?"
+_ISO_SECOND = rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
 DAY_FIRST = rf"\A(\d{{1,2}})([./-])(\d{{1,2}})\2({_YEAR})( {_CLOCK})?\z"
 DAY_FIRST_FULL_WIDTH = rf"\A\d\d([./-])\d\d\1{_YEAR}(?: {_CLOCK})?\z"
 YEAR_FIRST = rf"\A{_YEAR}-\d\d-\d\d(?:[ T]{_CLOCK})?\z"
-ISO_WITH_SECONDS = rf"\A{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"
+ISO_IN_UTC = rf"\A{_ISO_SECOND}Z\z"
+ISO_WITH_SECONDS = rf"\A{_ISO_SECOND}{_ZONE}\z"
 ISO_WITHOUT_SECONDS = rf"\A({_YEAR}-\d\d-\d\dT\d\d:\d\d){_ZONE}\z"
 
 EPOCH = date(1970, 1, 1)
@@ -50,7 +52,14 @@ def parse_iso_timestamp(text: Column) -> Column:
     complete = F.when(text.rlike(ISO_WITH_SECONDS), text).when(
         text.rlike(ISO_WITHOUT_SECONDS), F.regexp_replace(text, ISO_WITHOUT_SECONDS, "$1:00$2")
     )
-    return F.timestamp_add("MICROSECOND", F.unix_micros(complete.try_cast("timestamp")), instant(EPOCH))
+    # Most times are in UTC already, and are read much faster without their zone.
+    as_written = F.substring_index(text, "Z", 1).try_cast("timestamp_ntz")
+    return F.when(text.rlike(ISO_IN_UTC), as_written).otherwise(in_utc(complete.try_cast("timestamp")))
+
+
+def in_utc(moment: Column) -> Column:
+    """A timestamp with a zone as UTC without one. A cast would use the session's zone instead."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), instant(EPOCH))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

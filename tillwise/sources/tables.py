@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.functions.dates import in_utc
 from tillwise.operators.joins import lookup
 from tillwise.session import materialize
 from tillwise.sources import schemas
@@ -69,14 +70,13 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in parallel splits. Lines are numbered within their split and shifted by the sizes of the
     splits before it, so the only rows that are sorted together are one per split.
     """
-    since_epoch = F.unix_micros("_metadata.file_modification_time")
     lines = materialize(
         spark.read.text(path).select(
             F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
             F.col("_metadata.file_name"),
             F.col("value").alias("raw_text"),
-            F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz")).alias("modified_at"),
+            in_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
         )
     )
     splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("position").alias("last"))
