@@ -55,6 +55,12 @@ def test_revenue_forecast_beats_repeating_last_week(spark, large_data):
     assert learned < 0.85 * naive
 
 
+def test_one_flood_of_purchases_hardly_moves_the_revenue_forecast(spark):
+    steady, flood = [purchase("a", on) for on in range(273)], [purchase("till", 100, 500)] * 5000
+    days = forecasts.revenue_forecast(clean_purchases(frame(spark, "purchases", steady + flood)), CUTOFF).collect()
+    assert [row.predicted_revenue for row in days] == [pytest.approx(10, rel=0.2)] * 28
+
+
 def test_demand_forecast_beats_doubling_the_first_month(spark, large_data):
     launches = queries.launch_demand_forecast(spark, large_data).toPandas()
     learned = accuracy.absolute_error(launches.actual_packs, launches.predicted_packs)

@@ -94,8 +94,10 @@ def _forecast_traffic(traffic: Mapping[int, int], horizon: int) -> list[float]:
         before = total(-YEAR_DAYS - LEVEL_DAYS, -YEAR_DAYS)
         after = total(-YEAR_DAYS, horizon - YEAR_DAYS) * LEVEL_DAYS / horizon
         weekly *= (after + SEASON_PRIOR_PURCHASES) / (before + SEASON_PRIOR_PURCHASES)
-    year = max(total(-YEAR_DAYS, 0), 1)
-    return [weekly * total(day % 7 - YEAR_DAYS, 0, 7) / year for day in range(horizon)]
+    # Every week has an equal say in the weekday shares, so that one day with a flood of purchases does not set them.
+    weeks = [first for first in range(-YEAR_DAYS, 0, 7) if total(first, first + 7)]
+    shares = [sum(traffic.get(first + day, 0) / total(first, first + 7) for first in weeks) for day in range(7)]
+    return [weekly * shares[day % 7] / max(len(weeks), 1) for day in range(horizon)]
 
 
 def _median_earning(traffic: Mapping[int, int]) -> Column:
