@@ -25,7 +25,7 @@ from tillwise.dashboard import baskets, launches, measures, orders, queries, rev
 from tillwise.operators.ordering import MIN_SLICE_ROWS
 from tillwise.portable_sql import portable_sql
 from tillwise.reports import REPORTS
-from tillwise.shop import catalog, extracts, lines
+from tillwise.shop import catalog, extracts, history, lines
 from tillwise.shop.orders import current_orders
 
 
@@ -134,6 +134,13 @@ def test_a_sliced_product_gives_whole_periods(spark, busy_product, name):
     assert_same_rows(REPORTS[name](spark, busy_product).toArrow(), duckdb_result(portable_sql(name), busy_product))
 
 
+def test_a_product_with_very_many_variants_is_compared_whole(spark):
+    variants = [variant(str(number)) for number in range(60_000)]
+    versions = [product("p", variants, fetched=1), product("p", [variant("7", cost="5"), *variants[:-1]], fetched=2)]
+    periods = history.variant_history(history.variant_listings(frame(spark, "product_docs", versions)))
+    assert_same_rows(periods.where("valid_to IS NOT NULL").select("sku"), [("7",), ("59999",)])
+
+
 def assert_bestsellers_are_close(sold) -> None:
     counts = sold.where("sku <> ''").groupBy(measures.order_month(), "sku").count().collect()
     totals = Counter()

@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+SHORT_LIST = 256
+
 
 def list_length(children: Column) -> Column:
     """The length of a list; 0 for a null list."""
@@ -19,13 +21,37 @@ def cap_children(children: Column, limit: int) -> Column:
 
 
 def first_per_id(children: Column, id_field: str) -> Column:
-    """The first element for each non-null ``id_field`` of a list of structs; empty for a null list."""
-    firsts = F.filter(
-        children, lambda child, position: F.array_position(children[id_field], child[id_field]) == position + 1
+    """The first element for each non-null ``id_field`` of a list of structs, by id; empty for a null list."""
+    entries = F.transform(
+        children, lambda child, place: F.struct(
+            child[id_field].alias("key"), place.alias("place"), child.alias("child")
+        )
     )
-    return F.coalesce(firsts, F.array())
+    firsts = _least_per_key(F.filter(entries, lambda entry: entry["key"].isNotNull()))
+    return F.coalesce(firsts["child"], F.array())
+
+
+def structs_except(items: Column, others: Column) -> Column:
+    """``array_except`` for structs. The built-in compares all pairs of them, so long lists are sorted instead."""
+
+    def tagged(values: Column, is_item: bool) -> Column:
+        return F.transform(values, lambda value: F.struct(value.alias("key"), F.lit(is_item).alias("is_item")))
+
+    firsts = _least_per_key(F.concat(tagged(others, False), tagged(items, True)))
+    by_sorting = F.filter(firsts, lambda entry: entry["is_item"])["key"]
+    return F.when(F.size(items) <= SHORT_LIST, F.array_except(items, others)).otherwise(by_sorting)
 
 
 def constant_list(records: Sequence[Mapping], schema: StructType) -> Column:
     """A literal list of structs. It is handed over as one text, since ``lit`` takes a JVM call per value."""
     return F.from_json(F.lit(json.dumps(records, default=str)), ArrayType(schema))
+
+
+def _least_per_key(entries: Column) -> Column:
+    """Of a list of structs that begin with ``key``, the least for each key, found by sorting."""
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, place: ~F.get(ordered, place - 1)["key"].eqNullSafe(entry["key"]))
+
+    # Going through a one-element list gives the sorted list a name, so that it is not sorted again for each element.
+    return F.transform(F.array(F.sort_array(entries)), firsts)[0]

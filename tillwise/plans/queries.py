@@ -138,7 +138,6 @@ def variant_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_product_sales(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The dashboard's stored fact table: each sold line of a product launched this year."""
     store = TableStore.temporary(spark)
-    feeds.write_sales_facts(
-        store, *(read_table(spark, data_dir, name) for name in ("order_docs", "product_docs")), period=period
-    )
+    orders, products = read_table(spark, data_dir, "order_docs"), read_table(spark, data_dir, "product_docs")
+    feeds.write_sales_facts(store, orders, products, period)
     return store.read("new_product_sales").drop("order_month")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import days_between
-from tillwise.functions.lists import first_per_id
+from tillwise.functions.lists import first_per_id, structs_except
 from tillwise.functions.numbers import parse_money
 from tillwise.operators.ordering import SlicedOrder
 from tillwise.operators.top import latest_per_key
@@ -38,7 +38,7 @@ def variant_history(listings: DataFrame) -> DataFrame:
     in_time = _fetch_order(listings)
     compared = in_time.with_previous(one_per_fetch(listings), "previous", ["listed"])
     now, before = F.col("listed"), F.coalesce("previous.listed", F.array())
-    opened = F.transform(F.array_except(now, before), lambda values: F.struct(values["variant_id"], values))
+    opened = F.transform(structs_except(now, before), lambda values: F.struct(values["variant_id"], values))
     removed = F.transform(
         F.array_except(before["variant_id"], now["variant_id"]), lambda variant_id: F.struct(variant_id, F.lit(None))
     )
