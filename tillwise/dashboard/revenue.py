@@ -41,18 +41,23 @@ def cost_of_goods_sold(sales: DataFrame, by: Sequence[str] = ("vendor",)) -> Dat
 
 def gross_margin_rollup(sales: DataFrame) -> DataFrame:
     """Margin per currency for every combination of the product type and vendor filters, named in ``scope``."""
-    filters = [[], ["product_type"], ["vendor"], ["product_type", "vendor"]]
-    by_type, by_vendor = F.grouping("product_type") == 0, F.grouping("vendor") == 0
-    scope = F.when(by_type & by_vendor, "type_vendor").when(by_type, "type").when(by_vendor, "vendor")
-    rollup = sales.groupingSets([["currency", *names] for names in filters], "currency", "product_type", "vendor").agg(
-        measures.order_count(),
-        measures.net_revenue(),
-        measures.cogs(),
-        measures.gross_margin(),
-        measures.gross_margin_pct(),
-        scope.otherwise("total").alias("scope"),
+    # Unlike grouping sets, stacking keeps the lines partitioned by order, so counting orders needs no further shuffle.
+    scopes = """stack(4,
+        'total', NULL, NULL,
+        'type', product_type, NULL,
+        'vendor', NULL, vendor,
+        'type_vendor', product_type, vendor) AS (scope, product_type, vendor)"""
+    return (
+        sales.selectExpr(scopes, "currency", "order_id", "net", "cost")
+        .groupBy("scope", "currency", "product_type", "vendor")
+        .agg(
+            measures.order_count(),
+            measures.net_revenue(),
+            measures.cogs(),
+            measures.gross_margin(),
+            measures.gross_margin_pct(),
+        )
     )
-    return rollup.select("scope", *rollup.columns[:-1])
 
 
 def quantity_sold(sales: DataFrame) -> DataFrame:
