@@ -1,17 +1,20 @@
 """Customer groups learned by k-means, to set beside the hand-made segments."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.session import materialize
+from tillwise.session import materialize, run_together
 
 FEATURES = ("z_recency", "z_frequency", "z_monetary")
 
 # Customers closer than this many standard deviations on every axis are trained on as one weighted point.
 CELL_WIDTH = 0.1
-TRAINING_PARTITIONS = 4
+TRAINING_PARTITIONS = 2
+STARTS = 3
 
 
 def rfm_clusters(assessed: DataFrame, clusters: int = 7, seed: int = 42) -> DataFrame:
@@ -36,14 +39,21 @@ def rfm_clusters(assessed: DataFrame, clusters: int = 7, seed: int = 42) -> Data
     )
     centres = [row.mean for row in cells.take(clusters + 1)] or [[0.0] * len(FEATURES)]
     if len(centres) > clusters:
-        trainer = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
-        # The seeded start depends on the order of the points, so that is fixed.
-        points = cells.repartition(TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell")
-        model = trainer.fit(points.withColumn("features", array_to_vector(F.col("mean"))))
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+        centres = _fit_centres(cells, clusters, seed)
     return customers.withColumn("cluster_id", _nearest(sorted(centres)))
 
 
+def _fit_centres(cells: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    """The best of a few fits, since an unlucky start can spend a whole cluster on one shared account."""
+    # A seeded start depends on the order of the points, so that is fixed.
+    points = cells.repartition(TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell")
+    points = points.withColumn("features", array_to_vector(F.col("mean")))
+    trainers = (KMeans(k=clusters, seed=seed + n, weightCol="weight", maxIter=100, tol=0.01) for n in range(STARTS))
+    models = run_together([cells], [partial(trainer.fit, points) for trainer in trainers])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _standardize(customers: DataFrame) -> DataFrame:
     moments = customers.agg(
         *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES)
