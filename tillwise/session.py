@@ -63,14 +63,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{path}/data"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and return a scan of it.
 
     This cuts the lineage and survives the loss of executors. Unlike a row checkpoint, later steps read only the
     columns they need, and joins are planned from the measured size instead of an estimate that explodes in loops.
     """
     path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.options(**parquet_options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
