@@ -146,7 +146,7 @@ def train_network(texts: pa.Array, labels: np.ndarray, steps: int) -> ToxicityMo
     moments = [np.zeros((2, *parameter.shape)) for parameter in dense]
     for step in range(1, steps + 1):
         rows = random.integers(len(labels), size=BATCH_ROWS)
-        gradients, buckets, by_word = _gradients(model, texts.take(rows), labels[rows])
+        gradients, buckets, by_word = loss_gradients(model, texts.take(rows), labels[rows])
         gradients[0] *= in_width
         pace = min(1, 2 * (1 - step / steps))
         for parameter, gradient, (mean, square) in zip(dense, gradients, moments):
@@ -179,7 +179,7 @@ def _starting_evidence(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     return log_count_ratios(*counts) / buckets.shape[1]
 
 
-def _gradients(model: ToxicityModel, texts: pa.Array, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+def loss_gradients(model: ToxicityModel, texts: pa.Array, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
     """The mean loss's gradients for the dense parameters; the buckets of the pooled words, and their gradients."""
     buckets, bounds = _word_buckets(texts)
     windows = model.windows(buckets)
