@@ -45,6 +45,17 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def most_rows_of_any_step(collected: DataFrame) -> int:
+    """The largest output in the plan of a DataFrame that has been collected without adaptive execution."""
+
+    def most(step) -> int:
+        rows, children = step.metrics().get("numOutputRows"), step.children()
+        below = (most(children.apply(number)) for number in range(children.size()))
+        return max([rows.get().value() if rows.isDefined() else 0, *below])
+
+    return most(collected._jdf.queryExecution().executedPlan())
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-8)

@@ -91,6 +91,16 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, settings, tmp_pa
     assert all(str(tmp_path) in name for name in session.materialize(spark.range(3)).inputFiles())
 
 
+def test_only_an_intermediate_table_can_be_discarded(spark, small_data):
+    stored = session.materialize(spark.range(3))
+    files = [Path(name.removeprefix("file:")) for name in stored.inputFiles()]
+    assert all(path.exists() for path in files)
+    session.discard(stored)
+    assert not any(path.exists() for path in files)
+    with pytest.raises(KeyError):
+        session.discard(spark.read.parquet(f"{small_data}/purchases.parquet"))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_DIR):

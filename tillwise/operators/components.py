@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
-from tillwise.session import materialize
+from tillwise.session import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
         merges.append(materialize(_choose_representatives(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        earlier, edges = edges, materialize(_contract(edges, merges[-1]))
+        discard(earlier)
 
     labels = merges.pop()
     for merge in reversed(merges):

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.session import materialize
+from tillwise.session import MAX_LISTED_KEYS, materialize_observing
 
 # The session setting that limits a measured broadcast, and its default.
 MAX_BROADCAST_BYTES = "spark.tillwise.maxBroadcastBytes"
@@ -31,16 +31,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return facts.join(dimension.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def semi_join_in_range(stored: DataFrame, keys: DataFrame) -> DataFrame:
+def pruned_semi_join(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large stored table whose value is in the single column of ``keys``.
 
-    The range of the keys is pushed into the scan. Where ids grow with time, a batch of recent ones skips the history.
+    A few keys are pushed into the scan one by one, so that files sorted by them are read only around each. Of many keys
+    the range is pushed; where ids grow with time, a batch of recent ones then skips the history.
     """
     (column,) = keys.schema
-    key = F.col(column.name)
-    bounds = keys.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-    in_range = key.between(*(F.lit(bound).cast(column.dataType) for bound in bounds))
-    return lookup(stored.where(in_range | key.isNull()), keys.distinct(), keys.columns, "left_semi")
+    key, keys = F.col(column.name), keys.distinct()
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return stored.where(key.isin([value for value in listed if value is not None]) | key.isNull() & (None in listed))
+    least, greatest = keys.agg(F.min(key), F.max(key)).first()
+    return lookup(stored.where(key.between(least, greatest) | key.isNull()), keys, keys.columns, "left_semi")
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
@@ -50,8 +53,7 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     estimates them from the compressed documents, can be a thousand times too low, and may even broadcast the facts.
     """
     text = F.concat_ws("", *(F.col(name).cast("string") for name in dimension.columns))
-    size = F.sum(F.octet_length(text) + BYTES_PER_FIELD * len(dimension.columns)).alias("bytes")
-    measured = Observation()
-    stored = materialize(dimension.observe(measured, size))
+    row_bytes = F.octet_length(text) + BYTES_PER_FIELD * len(dimension.columns)
+    stored, size = materialize_observing(dimension, F.sum(row_bytes))
     limit = int(dimension.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
-    return stored.hint("broadcast" if (measured.get["bytes"] or 0) < limit else "merge")
+    return stored.hint("broadcast" if (size or 0) < limit else "merge")

@@ -1,7 +1,8 @@
 """The first few rows of every group."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,16 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | str
     return numbered.where(F.col(rank) <= count)
 
 
+def thin_out_repeats(df: DataFrame) -> DataFrame:
+    """Drop repeats among nearby rows, without a shuffle. A stream's ``dropDuplicates`` has no such step of its own."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).cast(batch.schema).to_batches()
+
+    return df.mapInArrow(distinct, df.schema)
+
+
 def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One row per key: that with the greatest ``version`` columns. Copies are dropped before they are shuffled."""
     return top_per_group(df, key, [F.col(name).desc() for name in version], 1, "_age").drop("_age")

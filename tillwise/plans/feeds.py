@@ -10,6 +10,7 @@ from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
 from tillwise.dashboard.sales import ambiguous_variants, line_net_revenue, new_product_sales, new_variants
 from tillwise.functions.dates import month_label
 from tillwise.operators.joins import merge_join
+from tillwise.session import materialize
 from tillwise.shop.catalog import current_products, explode_variants
 from tillwise.shop.history import HISTORY_KEY, TRACKED, one_per_fetch, variant_history, variant_listings
 from tillwise.shop.orders import current_orders
@@ -61,7 +62,8 @@ def merge_variant_history(store: TableStore, documents: DataFrame) -> None:
     arrived = variant_listings(documents)
     if "listings" not in store:
         periods = variant_history(arrived)
-        store.commit({"listings": append(one_per_fetch(arrived)), "variant_history": upsert(periods, HISTORY_KEY)})
+        listings = append(one_per_fetch(arrived), found_by="product_id")
+        store.commit({"listings": listings, "variant_history": upsert(periods, HISTORY_KEY)})
         return
 
     touched = documents.select("product_id")
@@ -75,14 +77,15 @@ def merge_variant_history(store: TableStore, documents: DataFrame) -> None:
         .select(*rebuilt.columns, F.col("rebuilt").isNull().alias(DELETED))
     )
     unseen = merge_join(one_per_fetch(arrived), known, ["product_id", *FEED_VERSION], "left_anti")
-    store.commit({"listings": append(unseen), "variant_history": upsert(differences, HISTORY_KEY)})
+    listings = append(unseen, found_by="product_id")
+    store.commit({"listings": listings, "variant_history": upsert(differences, HISTORY_KEY)})
 
 
 def write_sales_facts(
     store: TableStore, order_feed: DataFrame, product_feed: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD
 ) -> None:
     """Replace ``new_product_sales``, split by order month, and the ``quarantine`` of variants with ambiguous SKUs."""
-    variants = new_variants(current_products(product_feed), period.as_of)
+    variants = materialize(new_variants(current_products(product_feed), period.as_of))
     sales = new_product_sales(line_net_revenue(current_orders(order_feed), period), variants)
     monthly = sales.withColumn("order_month", month_label(F.col("created_at")))
     store.commit(

@@ -6,15 +6,17 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache, wraps
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from tillwise.sources.files import Folder
 
 Built = TypeVar("Built")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_LISTED_KEYS = 256
 
 # No result depends on any of these.
 RECOMMENDED_SETTINGS = {
@@ -32,8 +34,12 @@ RECOMMENDED_SETTINGS = {
     # Reports and micro-batches repeat the same steps, so keep their compiled code and build their plans quickly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A small batch's keys are looked up in the page index of the table that it is merged into.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_LISTED_KEYS),
 }
 
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
@@ -71,7 +77,20 @@ def materialize(df: DataFrame, **parquet_options: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, "step")
     df.write.options(**parquet_options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def materialize_observing(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of an aggregate over all rows, which is taken on the way at no further cost."""
+    observed = Observation()
+    return materialize(df.observe(observed, aggregate.alias("value"))), observed.get["value"]
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the files of a result of ``materialize`` that nothing will read again, such as a loop's earlier pass."""
+    Folder(stored.sparkSession, _stored_at.pop(stored)).remove()
 
 
 def collect_bounded(df: DataFrame, max_rows: int) -> list[Row]:

@@ -53,5 +53,9 @@ class Folder:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove a folder that this application has made for an intermediate result."""
+        self._files.delete(self._path, True)
+
     def _child(self, name: str):
         return self._new_path(self._path, name)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillwise.operators.joins import semi_join_in_range
+from tillwise.operators.joins import pruned_semi_join
 from tillwise.operators.top import latest_per_key
 from tillwise.session import run_together, scratch_path
 from tillwise.sources.files import Folder
@@ -38,6 +38,9 @@ DELETED = "is_deleted"
 # folders and the number of times that a row is rewritten then grow only with the logarithm of the commits.
 MERGE_FOLDERS = 16
 
+# A lookup in a file that is sorted by its key reads one Parquet page.
+SMALL_PAGES = {"parquet.page.row.count.limit": "512"}
+
 # Standard CSV quoting. Null is an empty field and empty text a pair of quotes, so that both survive.
 CSV_DIALECT = {
     "header": "true",
@@ -79,9 +82,10 @@ def replace(rows: DataFrame, partition_by: Sequence[str] = (), file_format: str
     return Change(rows, Layout(rows.schema.jsonValue(), False, (), partition_by, file_format, dialect | options))
 
 
-def append(rows: DataFrame, partition_by: Sequence[str] = ()) -> Change:
-    """The table is to hold ``rows`` as well."""
-    return Change(rows, Layout(rows.schema.jsonValue(), True, (), partition_by))
+def append(rows: DataFrame, partition_by: Sequence[str] = (), found_by: str | None = None) -> Change:
+    """The table is to hold ``rows`` as well. ``found_by`` is the column, if any, by which batches look rows up."""
+    rows, options = (rows.sortWithinPartitions(found_by), SMALL_PAGES) if found_by else (rows, {})
+    return Change(rows, Layout(rows.schema.jsonValue(), True, (), partition_by, options=options))
 
 
 def upsert(rows: DataFrame, key: Sequence[str]) -> Change:
@@ -90,7 +94,7 @@ def upsert(rows: DataFrame, key: Sequence[str]) -> Change:
     Only the changed rows are written; reading picks the latest row of each key.
     """
     rows = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-    return Change(rows, Layout(rows.schema.jsonValue(), True, key))
+    return Change(rows.sortWithinPartitions(*key), Layout(rows.schema.jsonValue(), True, key, options=SMALL_PAGES))
 
 
 class TableStore:
@@ -176,7 +180,7 @@ class TableStore:
             reader = reader.option("nullValue", uuid.uuid4().hex)
         rows = reader.load([f"{path}/{name}" for name in names], layout.file_format, basePath=path, **layout.options)
         if matching is not None:
-            rows = semi_join_in_range(rows, matching)
+            rows = pruned_semi_join(rows, matching)
         if layout.key and len(names) > 1:
             rows = latest_per_key(rows, layout.key, [COMMIT])
         return rows.select(*columns)

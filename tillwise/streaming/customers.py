@@ -9,6 +9,7 @@ from tillwise.customers.cleaning import clean_purchases
 from tillwise.customers.rfm import recency, snapshot_date
 from tillwise.functions.dates import days
 from tillwise.functions.numbers import money_total, ratio
+from tillwise.operators.top import thin_out_repeats
 from tillwise.sources.store import Change, TableStore, upsert
 from tillwise.streaming.sink import commit_batches
 
@@ -22,7 +23,7 @@ def track_customer_value(store: TableStore, purchases: DataFrame) -> DataStreamW
     no customer's order ids are ever gathered, and only the customers that a batch changed are written.
     """
     clean = clean_purchases(purchases)
-    new_orders = clean.select("email", "order_id").where(F.col("order_id").isNotNull()).dropDuplicates()
+    new_orders = thin_out_repeats(clean.select("email", "order_id").dropna()).dropDuplicates()
     events = clean.select("email", "purchased_at", "amount").unionByName(new_orders, allowMissingColumns=True)
     customers = events.groupBy("email").agg(
         F.min("purchased_at").alias("first_purchase"),
