@@ -1,7 +1,7 @@
 """Lists, such as the children of orders and products."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ from pyspark.sql.types import ArrayType, StructType
 SHORT_LIST = 256
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating the value once however often it is used. A one-element list gives it a name."""
+    return F.get(F.transform(F.array(value), lambda named: use(named)), 0)
+
+
 def list_length(children: Column) -> Column:
     """The length of a list; 0 for a null list."""
     return F.coalesce(F.array_size(children), F.lit(0))
@@ -53,5 +58,4 @@ def _least_per_key(entries: Column) -> Column:
     def firsts(ordered: Column) -> Column:
         return F.filter(ordered, lambda entry, place: ~F.get(ordered, place - 1)["key"].eqNullSafe(entry["key"]))
 
-    # Going through a one-element list gives the sorted list a name, so that it is not sorted again for each element.
-    return F.transform(F.array(F.sort_array(entries)), firsts)[0]
+    return let(F.sort_array(entries), firsts)

@@ -1,10 +1,9 @@
 """The jobs that turn landed API responses into tables for the reporting layer."""
 
 import logging
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
@@ -12,11 +11,12 @@ from tillwise.dashboard.launches import launch_overview
 from tillwise.dashboard.sales import ambiguous_variants, line_net_revenue, new_product_sales, new_variants
 from tillwise.functions.dates import month_label
 from tillwise.functions.numbers import count_total, money_total
+from tillwise.session import materialize, run_together
 from tillwise.shop.catalog import current_landed_products, decimal_comma_price_list, product_catalog
 from tillwise.shop.extracts import incomplete_extracts, page_validation, validate_pages
 from tillwise.shop.lines import ORDER_LINE_COLUMNS, catalog_by_sku, order_lines
 from tillwise.shop.orders import current_landed_orders, expand_order_header, landed_orders
-from tillwise.sources.pages import OK, ORDERS, PRODUCTS, rejected_pages
+from tillwise.sources.pages import OK, ORDERS, PRODUCTS, decode_once, rejected_pages
 from tillwise.sources.store import Change, TableStore, replace
 
 log = logging.getLogger(__name__)
@@ -24,12 +24,13 @@ log = logging.getLogger(__name__)
 
 def write_page_validation(store: TableStore, order_pages: DataFrame, product_pages: DataFrame) -> None:
     """Replace ``page_validation`` with every response's outcome, and ``quarantine`` with those that are not ok."""
-    store.commit({"page_validation": replace(page_validation(order_pages, product_pages))})
-    store.commit({"quarantine": replace(store.read("page_validation").where(F.col("outcome") != OK))})
+    validated = materialize(page_validation(order_pages, product_pages))
+    store.commit({"page_validation": replace(validated), "quarantine": replace(validated.where(F.col("outcome") != OK))})
 
 
 def write_product_catalog(store: TableStore, pages: DataFrame, as_of: date = DEFAULT_PERIOD.as_of) -> None:
     """The whole product job: replace ``product_catalog`` and the ``quarantine`` of unusable responses."""
+    pages = decode_once(pages, PRODUCTS)
     catalog, rejected = product_catalog(pages, as_of), rejected_pages(pages, PRODUCTS)
     store.commit({"product_catalog": replace(catalog), "quarantine": replace(rejected)})
 
@@ -41,6 +42,7 @@ def write_price_list(store: TableStore, pages: DataFrame, as_of: date = DEFAULT_
 
 def write_orders(store: TableStore, pages: DataFrame) -> None:
     """Replace ``orders``, one row per order node, and the ``quarantine`` of unusable responses."""
+    pages = decode_once(pages, ORDERS)
     headers = expand_order_header(landed_orders(pages))
     store.commit({"orders": replace(headers), "quarantine": replace(rejected_pages(pages, ORDERS))})
 
@@ -49,8 +51,15 @@ def write_order_lines(
     store: TableStore, order_pages: DataFrame, product_pages: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD
 ) -> None:
     """The whole order job: replace ``order_lines`` and the ``quarantine`` of unusable responses of both kinds."""
-    lines = order_lines(order_pages, catalog_by_sku(product_catalog(product_pages, period.as_of)), period)
-    rejected = page_validation(order_pages, product_pages).where(F.col("outcome") != OK)
+
+    def products() -> tuple[DataFrame, DataFrame]:
+        decoded = decode_once(product_pages, PRODUCTS)
+        return decoded, catalog_by_sku(product_catalog(decoded, period.as_of))
+
+    sides = [lambda: decode_once(order_pages, ORDERS), products]
+    decoded_orders, (decoded_products, by_sku) = run_together([order_pages, product_pages], sides)
+    lines = order_lines(decoded_orders, by_sku, period)
+    rejected = page_validation(decoded_orders, decoded_products).where(F.col("outcome") != OK)
     store.commit({"order_lines": replace(lines.select(*ORDER_LINE_COLUMNS)), "quarantine": replace(rejected)})
 
 
@@ -61,7 +70,7 @@ def write_model_tables(
 
     Both are read back first, and nothing is published unless their schemas and row counts are as written.
     """
-    catalog = product_catalog(product_pages, period.as_of)
+    catalog = materialize(product_catalog(product_pages, period.as_of))
     lines = order_lines(order_pages, catalog_by_sku(catalog), period)
     monthly = lines.select(*ORDER_LINE_COLUMNS, month_label(F.col("created_at")).alias("order_month"))
     changes = {"product_catalog": replace(catalog), "order_lines": replace(monthly, partition_by=["order_month"])}
@@ -95,20 +104,24 @@ def refresh_dashboard(
 
     It also replaces the ``quarantine`` of unusable responses and the reports ``incomplete_extracts`` and
     ``ambiguous_skus``. Each step is committed on its own, and a run that stopped is taken up after its last finished
-    step, unless the period has changed. Once a run is complete, the next call starts afresh.
+    step, unless the period or that step's pages have changed. Once a run is complete, the next call starts afresh.
     """
+    landed = {"product_pages": product_pages, "order_pages": order_pages}
+    landed = {table: pages.withColumn("digest", F.xxhash64(*pages.columns)) for table, pages in landed.items()}
 
     def products() -> dict[str, Change]:
-        variants = new_variants(current_landed_products(product_pages), period.as_of)
-        return {"new_variants": replace(variants), "product_pages": replace(validate_pages(product_pages, PRODUCTS))}
+        decoded = decode_once(landed["product_pages"], PRODUCTS)
+        variants = new_variants(current_landed_products(decoded), period.as_of)
+        return {"new_variants": replace(variants), "product_pages": replace(validate_pages(decoded, PRODUCTS))}
 
     def orders() -> dict[str, Change]:
-        lines = line_net_revenue(current_landed_orders(order_pages), period)
-        return {"sold_lines": replace(lines), "order_pages": replace(validate_pages(order_pages, ORDERS))}
+        decoded = decode_once(landed["order_pages"], ORDERS)
+        lines = line_net_revenue(current_landed_orders(decoded), period)
+        return {"sold_lines": replace(lines), "order_pages": replace(validate_pages(decoded, ORDERS))}
 
     def figures() -> dict[str, Change]:
         variants = store.read("new_variants")
-        validated = store.read("order_pages").unionByName(store.read("product_pages"))
+        validated = store.read("order_pages").unionByName(store.read("product_pages")).drop("digest")
         return {
             "figures": replace(launch_overview(new_product_sales(store.read("sold_lines"), variants), variants)),
             "ambiguous_skus": replace(ambiguous_variants(variants)),
@@ -116,12 +129,16 @@ def refresh_dashboard(
             "quarantine": replace(validated.where(F.col("outcome") != OK)),
         }
 
-    _run_steps(store, [products, orders, figures], settings=repr(period))
+    steps = [products, orders, figures]
+    finished = store.progress.get("finished_steps", 0) % len(steps) if store.progress.get("settings") == repr(period) else 0
+    for number, table in enumerate(landed):
+        if number < finished and _checksum(store.read(table)) != _checksum(landed[table]):
+            finished = number
+    if finished:
+        log.info("resuming under %s after the step %s", store.root, steps[finished - 1].__name__)
+    for number in range(finished, len(steps)):
+        store.commit(steps[number](), finished_steps=number + 1, settings=repr(period))
 
 
-def _run_steps(store: TableStore, steps: list[Callable[[], dict[str, Change]]], settings: str) -> None:
-    finished = store.progress.get("finished_steps", 0) if store.progress.get("settings") == settings else 0
-    if 0 < finished < len(steps):
-        log.info("resuming under %s after the step %s", store.root, steps[finished - 1].__name__)
-    for number in range(finished % len(steps), len(steps)):
-        store.commit(steps[number](), finished_steps=number + 1, settings=settings)
+def _checksum(pages: DataFrame) -> Row:
+    return pages.agg(F.count("*"), F.sum(F.col("digest").cast("decimal(20,0)"))).first()

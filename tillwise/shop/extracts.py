@@ -10,7 +10,7 @@ from tillwise.operators.chains import follow_chains
 from tillwise.operators.joins import lookup, merge_join
 from tillwise.operators.top import latest_per_key
 from tillwise.session import materialize
-from tillwise.sources.pages import OK, ORDERS, PRODUCTS, classify_pages, page_nodes
+from tillwise.sources.pages import OK, ORDERS, PRODUCTS, classify_pages, page_nodes, rejected_text
 
 EXTRACT = ("entity", "extract_id")
 
@@ -24,7 +24,7 @@ def validate_pages(pages: DataFrame, entity: str) -> DataFrame:
     This is a small fraction of the size of the pages, and all that the checks on cursor chains need.
     """
     classified = classify_pages(pages, entity).select(F.lit(entity).alias("entity"), "*")
-    return classified.withColumn("response", F.when(~_is_usable(), F.col("response")))
+    return classified.withColumn("response", rejected_text())
 
 
 def page_validation(order_pages: DataFrame, product_pages: DataFrame) -> DataFrame:

@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import parse_iso_timestamp
+from tillwise.functions.json import parse_object
 from tillwise.functions.numbers import parse_number, to_int64
 from tillwise.operators.nested import computed_once, explode_children
+from tillwise.session import built_once, materialize
 from tillwise.sources import schemas
 from tillwise.sources.tables import scan_parquet, scan_text_lines, spread
 
 ORDERS, PRODUCTS = "orders", "products"
+NODES = {ORDERS: schemas.ORDER_NODE, PRODUCTS: schemas.PRODUCT_NODE}
+PAGE_STATUS = ("outcome", "node_count", "has_next_page", "end_cursor", "error_message")
 OK = "ok"
 
 # Of two nodes with the same id, the one that is greater in these columns was fetched later.
@@ -30,7 +34,7 @@ def scan_pages(spark: SparkSession, paths: str | Sequence[str], file_format: str
     if file_format != "jsonl":
         raise ValueError(f"pages are read from parquet or jsonl, not {file_format}")
     landing = F.from_json("raw_text", "extract_id string, request_cursor string, fetched_at string")
-    extract = F.coalesce("landing.extract_id", "file_name")
+    extract = F.coalesce("landing.extract_id", "file_path")
     return computed_once(scan_text_lines(spark, paths), "landing", landing).select(
         F.col("line_id").alias("page_id"),
         F.coalesce(extract.try_cast("long"), F.xxhash64(extract)).alias("extract_id"),
@@ -47,35 +51,55 @@ def union_pages(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
-def classify_pages(pages: DataFrame, entity: str) -> DataFrame:
-    """Add each response's ``outcome``, ``node_count``, ``has_next_page``, ``end_cursor`` and ``error_message``.
+def decode_pages(pages: DataFrame, entity: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """Add the columns of ``PAGE_STATUS`` and the typed ``edges`` to each response; ``fields`` narrows their nodes.
 
     A response is ``ok`` if it has a list of edges, even an empty one. Otherwise it is ``empty``, ``malformed`` (not
-    one complete JSON object), an ``api_error``, or JSON with ``no_data``.
+    one complete JSON object), an ``api_error``, or JSON with ``no_data``. Decoded pages are returned as they are.
     """
-    node_count = F.array_size(_at(f"data.{entity}.edges", "array<boolean>"))
-    is_ok = F.col("node_count").isNotNull()
+    if "edges" in pages.columns:
+        return pages
+    listing = F.col("body.data")[entity]
+    is_ok = listing["edges"].isNotNull()
     outcome = (
         F.when(F.coalesce("response", F.lit("")) == "", "empty")
-        .when(~_is_complete(), "malformed")
+        .when(F.col("body").isNull(), "malformed")
         .when(is_ok, OK)
-        .when(F.array_size(_at("errors", "array<boolean>")) > 0, "api_error")
+        .when(F.array_size("body.errors") > 0, "api_error")
         .otherwise("no_data")
     )
-    return computed_once(_decode(pages), "node_count", node_count).select(
+    return computed_once(pages, "body", _body(entity, tuple(fields or NODES[entity].names))).select(
         *pages.columns,
         outcome.alias("outcome"),
-        "node_count",
-        F.when(is_ok, _at(f"data.{entity}.pageInfo.hasNextPage", "boolean")).alias("has_next_page"),
-        F.when(is_ok, _at(f"data.{entity}.pageInfo.endCursor", "string")).alias("end_cursor"),
-        _at("errors[0].message", "string").alias("error_message"),
+        F.array_size(listing["edges"]).alias("node_count"),
+        F.when(is_ok, listing["pageInfo"]["hasNextPage"]).alias("has_next_page"),
+        F.when(is_ok, listing["pageInfo"]["endCursor"]).alias("end_cursor"),
+        F.get("body.errors", 0)["message"].alias("error_message"),
+        listing["edges"].alias("edges"),
     )
 
 
+def decode_once(pages: DataFrame, entity: str) -> DataFrame:
+    """Decode and store the pages, for a job with several outputs. Only those that are not ok keep their text.
+
+    Every function of landed pages takes the result in their place, and then parses nothing.
+    """
+    return materialize(decode_pages(pages, entity).withColumn("response", rejected_text()))
+
+
+def classify_pages(pages: DataFrame, entity: str) -> DataFrame:
+    """The pages with the columns of ``PAGE_STATUS``, without decoding their nodes."""
+    return decode_pages(pages, entity, ["id"]).drop("edges")
+
+
+def rejected_text() -> Column:
+    """The response of a classified page, unless it is ok."""
+    return F.when(F.col("outcome") != OK, F.col("response"))
+
+
 def rejected_pages(pages: DataFrame, entity: str) -> DataFrame:
     """The responses that cannot be loaded, as they landed, with their ``outcome`` and ``error_message``."""
-    rejected = classify_pages(pages, entity).where(F.col("outcome") != OK)
-    return rejected.select(*pages.columns, "outcome", "error_message")
+    return classify_pages(pages, entity).where(F.col("outcome") != OK).drop("node_count", "has_next_page", "end_cursor")
 
 
 def page_nodes(pages: DataFrame, entity: str, fields: Sequence[str] | None = None) -> DataFrame:
@@ -83,10 +107,7 @@ def page_nodes(pages: DataFrame, entity: str, fields: Sequence[str] | None = Non
 
     A value of the wrong type becomes null without harming its neighbours. ``fields`` narrows what is decoded.
     """
-    node = {ORDERS: schemas.ORDER_NODE, PRODUCTS: schemas.PRODUCT_NODE}[entity]
-    node = schemas.record(**{name: node[name].dataType for name in fields or node.names})
-    edges = _at(f"data.{entity}.edges", schemas.edges(node).simpleString())
-    listed = _decode(pages).select("page_id", "fetched_at", edges.alias("edges"))
+    listed = decode_pages(pages, entity, fields).select("page_id", "fetched_at", "edges")
     return explode_children(listed, "edges", "edge_pos", "edge").select(*NODE_VERSION, "edge.node")
 
 
@@ -156,24 +177,9 @@ def _money(money: Column) -> Column:
     return money.cast(schemas.FEED_MONEY.simpleString())
 
 
-def _decode(pages: DataFrame) -> DataFrame:
-    """Parse every response once, as the first element of the JSON array ``[response, its length]``.
-
-    Spark's parsers stop after the first value and ignore whatever follows it. Inside the array, trailing text is a
-    syntax error or displaces the length.
-    """
-    wrapped = F.expr("concat('[', response, ',', string(octet_length(response)), ']')")
-    return computed_once(pages, "_json", F.try_parse_json(wrapped))
-
-
-def _is_complete() -> Column:
-    return F.expr(
-        "try_variant_get(_json, '$[1]', 'int') <=> octet_length(response)"
-        " AND try_variant_get(_json, '$[2]') IS NULL"
-        " AND try_variant_get(_json, '$[0]', 'struct<data: boolean>') IS NOT NULL"
-    )
-
-
-def _at(path: str, data_type: str) -> Column:
-    """The value at a path of a complete response; null if it is missing or of another kind."""
-    return F.when(_is_complete(), F.try_variant_get("_json", f"$[0].{path}", data_type))
+@built_once
+def _body(entity: str, fields: tuple[str, ...]) -> Column:
+    node = schemas.record(**{name: NODES[entity][name].dataType for name in fields})
+    listing = schemas.record(edges=schemas.edges(node), pageInfo=schemas.PAGE_INFO)
+    body = schemas.record(data=schemas.record(**{entity: listing}), errors=schemas.API_ERRORS)
+    return parse_object(F.col("response"), body)

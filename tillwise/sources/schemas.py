@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DecimalType,
     DoubleType,
@@ -12,7 +13,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-TEXT, LONG, TIME = StringType(), LongType(), TimestampNTZType()
+TEXT, LONG, TIME, DECIMAL = StringType(), LongType(), TimestampNTZType(), DecimalType(19, 4)
 
 
 def record(**fields: DataType) -> StructType:
@@ -29,7 +30,7 @@ PURCHASES = record(
     row_key=LONG,
     email=TEXT,
     purchased_at=TEXT,
-    amount=DecimalType(19, 4),
+    amount=DECIMAL,
     order_id=TEXT,
     product_name=TEXT,
     product_type=TEXT,
@@ -60,6 +61,9 @@ EXPORT_LINES = record(line_id=LONG, file_name=TEXT, line_no=LONG, raw_text=TEXT)
 
 PAGES = record(page_id=LONG, extract_id=LONG, request_cursor=TEXT, fetched_at=TIME, response=TEXT)
 
+PAGE_INFO = record(hasNextPage=BooleanType(), endCursor=TEXT)
+API_ERRORS = ArrayType(record(message=TEXT))
+
 # The nodes inside API responses. Quantities are read as text, so that a bad one can be told from a missing one.
 API_MONEY = record(amount=TEXT, currencyCode=TEXT)
 DISCOUNT_NODE = record(code=TEXT, value=record(amount=TEXT, currencyCode=TEXT, percentage=DoubleType()))
@@ -139,7 +143,20 @@ PRODUCT_DOCS = record(
     ),
 )
 
-# Of two documents about the same order or product, the one that is greater in these columns is the newer.
+REFUND_DOCS = record(
+    doc_id=LONG,
+    fetched_at=TIME,
+    refund_id=LONG,
+    order_id=TEXT,
+    refunded_at=TEXT,
+    refund_status=TEXT,
+    refund_items=ArrayType(record(line_pos=LONG, quantity=LONG, amount=TEXT, restock_type=TEXT)),
+)
+
+ORDER_CHARGES = record(charge_id=LONG, order_id=TEXT, shipping_amount=DECIMAL, tax_pct=DECIMAL)
+EXCHANGE_RATES = record(quote_id=LONG, quoted_at=TIME, currency=TEXT, eur_rate=DECIMAL)
+
+# Of two documents about the same order, product or refund, the one that is greater in these columns is the newer.
 FEED_VERSION = ("fetched_at", "doc_id")
 
 TABLES = {
@@ -149,4 +166,9 @@ TABLES = {
     "product_pages": PAGES,
     "order_docs": ORDER_DOCS,
     "product_docs": PRODUCT_DOCS,
+    "refund_docs": REFUND_DOCS,
+    "order_charges": ORDER_CHARGES,
+    "exchange_rates": EXCHANGE_RATES,
+    "trial_order_docs": ORDER_DOCS,
+    "trial_product_docs": PRODUCT_DOCS,
 }

@@ -16,10 +16,11 @@ from tillwise.functions.numbers import MONEY_TOTAL
 from tillwise.operators.joins import broadcast_if_small, merge_join
 from tillwise.operators.top import latest_per_key
 from tillwise.plans.feeds import newer_than_stored
+from tillwise.session import materialize
 from tillwise.shop.catalog import current_products, product_catalog
 from tillwise.shop.lines import catalog_by_sku, order_lines
 from tillwise.shop.orders import current_orders, orders_since
-from tillwise.sources.pages import ORDERS, rejected_pages
+from tillwise.sources.pages import ORDERS, decode_once, rejected_pages
 from tillwise.sources.schemas import FEED_VERSION
 from tillwise.sources.store import DELETED, Change, TableStore, append, replace, upsert
 from tillwise.streaming.sink import commit_batches
@@ -44,9 +45,9 @@ class OrderTotals:
     contributions: Callable[[DataFrame], DataFrame]
 
     def changes(self, store: TableStore, documents: DataFrame) -> dict[str, Change]:
-        """The orders and groups that a batch changes. Of the stored orders, only those of the batch are shuffled."""
+        """The orders and groups that a batch changes. Of the stored ones, only those that it touches are used."""
         versions = current_orders(documents).select("order_id", *FEED_VERSION, *self.order_columns)
-        changed = newer_than_stored(store, "orders", versions, documents.select("order_id"))
+        changed = materialize(newer_than_stored(store, "orders", versions, documents.select("order_id")))
         both = F.create_map(F.lit(1), F.struct(*versions.columns), F.lit(-1), "previous")
         signed = changed.select(F.explode_outer(both).alias("sign", "state"))
         rows = self.contributions(signed.where(F.col("state").isNotNull()).select("sign", "state.*"))
@@ -54,14 +55,21 @@ class OrderTotals:
         amounts = [name for name in rows.columns if name not in ("sign", *self.key)]
         terms = rows.selectExpr(
             *self.key,
-            "sign",
+            "true AS is_changed",
             f"bigint(sign) AS {self.count}",
             *(f"coalesce(if(sign > 0, {name}, -{name}), 0) AS {name}" for name in amounts),
         )
+
+        def summed(parts: DataFrame) -> DataFrame:
+            sums = (F.sum(name).alias(name) for name in (self.count, *amounts))
+            return parts.groupBy(*self.key).agg(*sums, F.bool_or("is_changed").alias("is_changed"))
+
+        totals = summed(terms)
         if self.table in store:
-            terms = terms.unionByName(store.read(self.table), allowMissingColumns=True)
-        sums = (F.sum(name).alias(name) for name in (self.count, *amounts))
-        totals = terms.groupBy(*self.key).agg(*sums, F.count("sign").alias("news")).where("news > 0").drop("news")
+            news = materialize(totals)
+            stored = store.read(self.table, matching=news.select(self.key[0]))
+            totals = summed(news.unionByName(stored, allowMissingColumns=True))
+        totals = totals.where("is_changed").drop("is_changed")
         return {
             "orders": upsert(changed.drop("previous"), ["order_id"]),
             self.table: upsert(totals.withColumn(DELETED, F.col(self.count) == 0), self.key),
@@ -82,11 +90,12 @@ def append_order_lines(
         fresh = latest_per_key(batch, ["page_id"], ["fetched_at"])
         if "seen_pages" in store:
             fresh = merge_join(fresh, store.read("seen_pages", batch.select("page_id")), "page_id", "left_anti")
+        fresh = decode_once(fresh, ORDERS)
         lines = order_lines(fresh, by_sku, period).withColumn("order_month", month_label(F.col("created_at")))
         return {
             "order_lines": append(lines, partition_by=["order_month"]),
             "quarantine": append(rejected_pages(fresh, ORDERS)),
-            "seen_pages": append(fresh.select("page_id")),
+            "seen_pages": append(fresh.select("page_id"), found_by="page_id"),
         }
 
     return commit_batches(pages, store, changes_of, settings=(period.start, period.as_of.year))
