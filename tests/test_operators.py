@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import are_one_edit_apart, subsequences
 from tests.samples import day
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, most_rows_of_any_step
 from tillwise.operators import markov
 from tillwise.operators.chains import follow_chains
 from tillwise.operators.components import connected_components
@@ -148,6 +148,14 @@ def test_bulk_orders_are_counted_without_being_paired(spark):
     assert_same_rows(frequent_pairs(contents, 3), [(5, 7, 3)])
 
 
+def test_overlapping_bulk_orders_make_no_idle_candidates(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    # The rows, columns and diagonals of a square: every item is in three baskets, and no two share more than one.
+    baskets = "explode(array(id div 150, 150 + id % 150, 300 + (id div 150 + id) % 150)) AS basket"
+    pairs = frequent_pairs(spark.range(150**2).selectExpr(baskets, "150 AS basket_size", "id AS item"), 3)
+    assert pairs.collect() == [] and most_rows_of_any_step(pairs) <= 3 * 150**2
+
+
 def test_one_edit_pairs_match_comparing_all_pairs(spark):
     random = Random(4)
     texts = {"".join(letters) for size in range(5) for letters in product("aä😀", repeat=size)}
@@ -187,13 +195,25 @@ def test_frequent_subsequences_match_enumeration(spark):
     assert_same_rows(found, [(list(pattern), count, count / 50) for pattern, count in counts.items() if count >= 7])
 
 
-@pytest.mark.parametrize("max_dense_states", [markov.MAX_DENSE_STATES, 0], ids=["direct", "iterated"])
-def test_absorption_of_a_fair_walk(spark, max_dense_states):
+MOVES = "state string, next_state string, moves long, successes long"
+
+
+@pytest.mark.parametrize("block_states", [markov.BLOCK_STATES, 1])
+def test_absorption_of_a_fair_walk(spark, block_states):
     moves = [("1", None, 1, 0), ("1", "2", 1, 0), ("2", "1", 1, 0), ("2", "2", 10**9, 0), ("2", None, 1, 1)]
-    df = spark.createDataFrame(
-        [*moves, ("", None, 4, 0)], "state string, next_state string, moves long, successes long"
-    )
-    assert_same_rows(markov.absorption_probabilities(df, max_dense_states), [("", 0.0), ("1", 1 / 3), ("2", 2 / 3)])
+    df = spark.createDataFrame([*moves, ("", None, 4, 0)], MOVES)
+    assert_same_rows(markov.absorption_probabilities(df, block_states), [("", 0.0), ("1", 1 / 3), ("2", 2 / 3)])
+
+
+def test_absorption_with_many_states_and_a_long_loop_matches_a_dense_solution(spark):
+    random, states = np.random.default_rng(1), 1100
+    counts = (random.random((states, states)) < 0.004) * random.integers(1, 9, (states, states))
+    counts[7, 900] = counts[900, 7] = 5000
+    successes = random.integers(0, 2, states)
+    moves = [(str(a), str(b), int(counts[a, b])) for a, b in zip(*np.nonzero(counts))]
+    moves += [(str(state), None, 1, int(good)) for state, good in enumerate(successes)]
+    expected = np.linalg.solve(np.diag(counts.sum(axis=1) + 1) - counts, successes).tolist()
+    assert_same_rows(markov.absorption_probabilities(spark.createDataFrame(moves, MOVES)), zip(map(str, range(states)), expected))
 
 
 @pytest.mark.parametrize("slice_rows", [5, 10**9])

@@ -1,4 +1,6 @@
-"""Exact counts of the items that share several baskets, by prefix filtering (Chaudhuri et al., ICDE 2006)."""
+"""Exact counts of the items that share several baskets, without pairing everything in a basket."""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from tillwise.operators.top import top_per_group
 from tillwise.session import materialize
 
 TILE_ITEMS = 256
+MAX_LISTED_BASKETS = 256
 
 
 def frequent_pairs(contents: DataFrame, min_shared: int, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -15,23 +18,60 @@ def frequent_pairs(contents: DataFrame, min_shared: int, tile_items: int = TILE_
 
     ``contents`` has one row per ``basket`` and ``item``, with the ``basket_size``. It is read several times.
 
-    Pairing everything in a basket is quadratic in its size, so each item sits out its ``min_shared - 1`` largest
-    baskets. A qualifying pair still meets in the smallest basket it shares, while rare items and one-off bulk orders
-    produce no candidates at all. The baskets sat out are then probed for the candidates only, so counts are exact.
+    Each item takes the way that is less work for it (Deng, Tao and Li, SIGMOD 2018). A rare one lists its subsets of
+    ``min_shared`` baskets and so meets only true partners, however large those baskets are. A common one is paired
+    with the items in its baskets.
     """
     contents = contents.select("item", F.struct("basket_size", "basket").alias("basket"))
+    items = materialize(_item_profiles(contents, min_shared))
+    placed = lookup(contents, items, ["item"])
+    return _pairs_of_rare_items(placed.where("is_rare"), min_shared).union(
+        _pairs_with_common_items(placed, items, tile_items).where(F.col("shared") >= min_shared)
+    )
+
+
+def _item_profiles(contents: DataFrame, min_shared: int) -> DataFrame:
+    """The items with enough baskets: the largest ones, which they sit out, the next, and whether they count as rare."""
     largest = top_per_group(contents, ["item"], [F.col("basket").desc()], min_shared, "_rank")
     limits = largest.groupBy("item").agg(
         F.max(F.when(F.col("_rank") == min_shared, F.col("basket"))).alias("last_paired"),
         F.collect_list(F.when(F.col("_rank") < min_shared, F.col("basket"))).alias("sat_out"),
     )
-    limits = limits.where(F.col("last_paired").isNotNull())
-    limits = materialize(limits.select("item", F.struct("last_paired", "sat_out").alias("limit")))
+    baskets = F.count("*")
+    subsets = math.prod((baskets - taken) / (taken + 1) for taken in range(min_shared))
+    is_rare = (baskets <= MAX_LISTED_BASKETS) & (subsets <= F.sum("basket.basket_size"))
+    kinds = contents.groupBy("item").agg(is_rare.alias("is_rare"))
+    profiles = merge_join(limits.where(F.col("last_paired").isNotNull()), kinds, "item")
+    return profiles.select("item", "is_rare", F.struct("last_paired", "sat_out").alias("limit"))
+
 
-    paired = lookup(contents, limits, ["item"]).where(F.col("basket") <= F.col("limit.last_paired"))
-    candidates = _count_meetings(paired.select("basket", "item"), tile_items)
+def _pairs_of_rare_items(placed: DataFrame, min_shared: int) -> DataFrame:
+    """Items meet on each subset of baskets that they share, and are reported on the first."""
+    listed = placed.groupBy("item").agg(F.sort_array(F.collect_list("basket.basket")).alias("baskets"))
+    subsets = listed.withColumns({"subset": F.slice("baskets", 1, 0), "place": F.lit(-1)})
+    for _ in range(min_shared):
+        later = F.posexplode(F.slice("baskets", F.col("place") + 2, F.size("baskets"))).alias("skipped", "basket")
+        subsets = subsets.select("*", later).select(
+            *listed.columns,
+            F.array_append("subset", F.col("basket")).alias("subset"),
+            (F.col("place") + F.col("skipped") + 1).alias("place"),
+        )
+    a, b = (subsets.drop("place").toDF(f"item_{side}", f"baskets_{side}", "subset") for side in "ab")
+    shared = F.array_intersect("baskets_a", "baskets_b")
+    met = lookup(a, b.hint("merge"), ["subset"]).where(F.col("item_a") < F.col("item_b"))
+    first = met.where(F.slice(shared, 1, min_shared) == F.col("subset"))
+    return first.select("item_a", "item_b", F.size(shared).cast("long").alias("shared"))
+
+
+def _pairs_with_common_items(placed: DataFrame, items: DataFrame, tile_items: int) -> DataFrame:
+    """Prefix filtering (Chaudhuri et al., ICDE 2006): each item sits out its largest baskets, one fewer than needed.
+
+    A qualifying pair still meets in the smallest basket it shares. The baskets sat out are probed for candidates only.
+    """
+    paired = placed.where(F.col("basket") <= F.col("limit.last_paired"))
+    candidates = _count_meetings(paired, tile_items)
     for side in "ab":
-        candidates = lookup(candidates, limits.toDF(f"item_{side}", f"limit_{side}"), [f"item_{side}"])
+        candidates = lookup(candidates, items.drop("is_rare").toDF(f"item_{side}", f"limit_{side}"), [f"item_{side}"])
 
     # Whatever the pair shares beyond the earlier of its two limits was sat out by the item with that limit.
     a_stops_first = F.col("limit_a.last_paired") <= F.col("limit_b.last_paired")
@@ -41,19 +81,21 @@ def frequent_pairs(contents: DataFrame, min_shared: int, tile_items: int = TILE_
         "item_a", "item_b", "met", partner.alias("item"), F.explode_outer(sat_out).alias("basket")
     )
     return (
-        lookup(probes, contents.withColumn("found", F.lit(True)), ["basket", "item"], "left")
+        lookup(probes, placed.select("basket", "item", F.lit(True).alias("found")), ["basket", "item"], "left")
         .groupBy("item_a", "item_b")
         .agg((F.max("met") + F.count("found")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
     )
 
 
 def _count_meetings(paired: DataFrame, tile_items: int) -> DataFrame:
-    """Count the baskets in which two items meet. A large basket is dealt into tiles, and each task joins two."""
+    """Count the baskets in which a common item meets another. A large basket is dealt into tiles, two to a task."""
     tiles = F.ceil(F.col("basket.basket_size") / tile_items)
     own_tile = F.pmod(F.xxhash64("item"), tiles)
     any_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    left = paired.select("basket", F.col("item").alias("item_a"), own_tile.alias("tile_a"), any_tile.alias("tile_b"))
-    right = paired.select("basket", F.col("item").alias("item_b"), any_tile.alias("tile_a"), own_tile.alias("tile_b"))
-    meetings = merge_join(left, right, ["basket", "tile_a", "tile_b"]).where(F.col("item_a") < F.col("item_b"))
-    return meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
+    common = paired.where("NOT is_rare").select("basket", "item", own_tile.alias("tile_a"), any_tile.alias("tile_b"))
+    others = paired.select(
+        "basket", F.col("item").alias("other"), "is_rare", any_tile.alias("tile_a"), own_tile.alias("tile_b")
+    )
+    meetings = merge_join(common, others, ["basket", "tile_a", "tile_b"]).where("is_rare OR item < other")
+    pair = F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b")
+    return meetings.groupBy(*pair).agg(F.count("*").alias("met"))

@@ -1,68 +1,88 @@
 """Absorption probabilities of a Markov chain that is given as counted moves."""
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.lists import constant_list
-from tillwise.operators.joins import lookup
-from tillwise.session import collect_bounded, materialize
+from tillwise.operators.joins import lookup, merge_join
+from tillwise.operators.ordering import SlicedOrder
+from tillwise.session import discard, materialize, materialize_observing
 
-# Up to here the chain is one dense matrix of at most 8 MB, whatever the number of moves behind it.
-MAX_DENSE_STATES = 1000
-TOLERANCE = 1e-11
-STEPS_PER_PASS = 8
-MAX_PASSES = 2000
+# A tile of the transition matrix has at most so many rows and columns, which makes 2 MB.
+BLOCK_STATES = 512
+SUCCESS = -1
 
 
-def absorption_probabilities(moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def absorption_probabilities(moves: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """For each ``state``, the ``probability`` of ever ending in success.
 
     ``moves`` has one row per ``state`` and ``next_state`` with the number of ``moves``. A null next state ends the
     walk, and ``successes`` of those moves end it well. Every state must be able to reach an end.
 
-    A chain with few states is solved directly, a larger one by iterated joins.
+    Each pass eliminates one block of states: every move into it is replaced by the ways out of it. The answer is exact
+    after as many passes as there are blocks, however long a walk may linger. Only tiles with a move in them exist.
     """
-    # Staying put only delays the outcome. Leaving such moves out keeps a much repeated state from slowing the solver.
+    # Staying put only delays the outcome.
     leaving = moves.where(~F.col("next_state").eqNullSafe(F.col("state")))
-    states = leaving.select("state").distinct().count()
-    return _solve_directly(leaving, states) if states <= max_dense_states else _solve_by_iteration(leaving)
-
-
-def _solve_directly(moves: DataFrame, states: int) -> DataFrame:
-    rows = collect_bounded(moves.select("state", "next_state", "moves", "successes"), states**2)
-    index = {state: number for number, state in enumerate(sorted({row.state for row in rows}))}
-    system, successes = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for state, next_state, count, good in rows:
-        system[index[state], index[state]] += count
-        successes[index[state]] += good
-        if next_state is not None:
-            system[index[state], index[next_state]] -= count
-    solution = [{"state": state, "probability": odds} for state, odds in zip(index, np.linalg.solve(system, successes))]
-    schema = moves.select("state", F.lit(0.0).alias("probability")).schema
-    return moves.sparkSession.range(1, numPartitions=1).select(F.inline(constant_list(solution, schema)))
-
-
-def _solve_by_iteration(moves: DataFrame) -> DataFrame:
-    """Track the chance of success within n moves and that of still walking after them, which bounds the error."""
-    totals = moves.groupBy("state").agg(F.sum("moves").alias("total"))
-    shares = materialize(
-        lookup(moves, totals, ["state"]).selectExpr(
-            "state", "next_state", "moves / total AS share", "successes / total AS direct"
-        )
+    totals = materialize(leaving.groupBy("state").agg(F.sum("moves").alias("total")))
+    numbered = SlicedOrder.of(totals, [], ["state"]).row_number(totals, "number")
+    states, count = materialize_observing(numbered.withColumn("number", F.col("number") - 1), F.count("*"))
+    blocks = max(math.ceil(count / block_states), 1)
+    size = max(math.ceil(count / blocks), 1)
+    states = states.selectExpr("state", "total", f"number div {size} AS block", f"int(number % {size}) AS place")
+
+    tiles = materialize(_tiles(leaving, states, size))
+    for block in range(blocks):
+        earlier, tiles = tiles, materialize(_eliminate(tiles, block, size))
+        discard(earlier)
+    odds = tiles.select(F.col("source").alias("block"), F.posexplode(F.slice("tile", 1, size)).alias("place", "probability"))
+    return merge_join(states, odds, ["block", "place"]).select("state", "probability")
+
+
+def _tiles(moves: DataFrame, states: DataFrame, size: int) -> DataFrame:
+    """The moves' probabilities from a ``source`` block to a ``target`` block, one target state after the other.
+
+    Success is the first state of a block of its own, to which every block has a tile.
+    """
+    ends = lookup(moves, states.drop("total").toDF("next_state", "target", "target_place"), ["next_state"], "left")
+    cells = lookup(ends, states, ["state"]).selectExpr(
+        "block AS source",
+        f"""stack(2, target, target_place * {size} + place, moves / total,
+                     {SUCCESS}L, place, successes / total) AS (target, cell, share)""",
+    )
+
+    def filled(key: tuple, some: pa.Table) -> pa.Table:
+        tile = np.bincount(some["cell"], some["share"], size * size)
+        return pa.table({"source": key[:1], "target": key[1:], "tile": [tile]})
+
+    by_tile = cells.dropna(subset="target").groupBy("source", "target")
+    return by_tile.applyInArrow(filled, "source long, target long, tile array<double>")
+
+
+def _eliminate(tiles: DataFrame, block: int, size: int) -> DataFrame:
+    def on_matrices(operation, *names: str) -> Column:
+        def matrix(tile: pa.ListScalar) -> np.ndarray:
+            return tile.values.to_numpy().reshape(size, size).T if tile.is_valid else np.zeros((size, size))
+
+        @F.arrow_udf("array<double>")
+        def applied(*columns: pa.Array) -> pa.Array:
+            return pa.array([operation(*map(matrix, row)).T.ravel() for row in zip(*columns)], pa.list_(pa.float64()))
+
+        return applied(*names).alias("tile")
+
+    from_block, to_block = F.col("source") == block, F.col("target") == block
+    inside = tiles.where(from_block & to_block).select("source", F.col("tile").alias("inside"))
+    ways_out = merge_join(tiles.where(from_block & ~to_block), inside, "source", "left").select(
+        "source", "target", on_matrices(lambda out, stay: np.linalg.solve(np.eye(size) - stay, out), "tile", "inside")
     )
-    odds = totals.selectExpr("state", "0D AS probability", "1D AS undecided")
-    for _ in range(MAX_PASSES):
-        for _ in range(STEPS_PER_PASS):
-            odds = (
-                lookup(shares, odds.withColumnRenamed("state", "next_state"), ["next_state"], "left")
-                .groupBy("state")
-                .agg(
-                    F.expr("sum(direct + share * coalesce(probability, 0)) AS probability"),
-                    F.expr("sum(share * coalesce(undecided, 0)) AS undecided"),
-                )
-            )
-        odds = materialize(odds)
-        if odds.where(F.col("undecided") > TOLERANCE).isEmpty():
-            return odds.select("state", "probability")
-    raise RuntimeError(f"the chain has not settled after {MAX_PASSES * STEPS_PER_PASS} moves")
+    ways_in = tiles.where(~from_block & to_block).toDF("source", "through", "way_in")
+    # Only the numbers of the tiles are paired. Their contents are then fetched by keys that spread over all tasks.
+    detours = merge_join(ways_in.drop("way_in"), ways_out.select("source", "target").toDF("through", "target"), "through")
+    detours = lookup(detours.drop("through"), ways_in.drop("through").hint("merge"), ["source"])
+    detours = lookup(detours, ways_out.select("target", F.col("tile").alias("way_out")).hint("merge"), ["target"])
+    rerouted = merge_join(tiles.where(~from_block & ~to_block), detours, ["source", "target"], "full")
+    total = on_matrices(lambda direct, way_in, way_out: direct + way_in @ way_out, "tile", "way_in", "way_out")
+    return rerouted.select("source", "target", total).union(ways_out)
