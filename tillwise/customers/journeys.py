@@ -29,28 +29,20 @@ JOURNEY_COLUMNS = (
 
 def customer_journey(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """One row per customer with their details and their product sequence."""
+    details = trimmed.groupBy("email").agg(measures.last_purchase(), *measures.details(rules).values())
     sequences = product_sequence(trimmed, rules.sequence_separator)
-    return merge_join(customer_details(trimmed, rules), sequences, "email").select("email", *JOURNEY_COLUMNS)
+    return merge_join(details, sequences, "email").select("email", *JOURNEY_COLUMNS)
 
 
-def customer_details(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
-    """One row per customer: first and last purchase, target-group flag and first known personal details."""
-    return trimmed.groupBy("email").agg(
-        *measures.first_purchase(),
-        measures.last_purchase(),
-        measures.ever_bought(rules.target_groups),
-        *measures.first_known_attributes(),
-    )
-
-
-def product_sequence(trimmed: DataFrame, separator: str = DEFAULT_RULES.sequence_separator) -> DataFrame:
+def product_sequence(trimmed: DataFrame, separator: str = DEFAULT_RULES.sequence_separator, eager: bool = False) -> DataFrame:
     """Each customer's product types in time order as one text, however long. Repeats stay; null is an empty step.
 
-    A very large account is sorted and joined slice by slice in parallel. Only the finished pieces of text meet in one
-    task, as they must to become one value.
+    A very large account is sorted and joined stretch by stretch in parallel; with ``eager`` that is done at once, and
+    stored. The stretches meet in the result's last stage, which a join by email shares, so no whole text is shuffled.
     """
-    join = partial(F.array_join, delimiter=separator)
-    return purchase_order(trimmed).fold(trimmed, "product_sequence", _or_empty("product_type"), join)
+    order, join = purchase_order(trimmed), partial(F.array_join, delimiter=separator)
+    stretches = order.fold_stretches(trimmed, "product_sequence", _or_empty("product_type"), join)
+    return order.join_stretches(materialize(stretches) if eager else stretches, "product_sequence", join)
 
 
 def product_transitions(trimmed: DataFrame) -> DataFrame:

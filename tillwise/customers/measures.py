@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwise.config import CustomerRules
 from tillwise.customers.cleaning import PURCHASE_ORDER
 from tillwise.functions.numbers import money_total, ratio
 from tillwise.functions.text import flag_product_group
 
 PERSONAL_DETAILS = ("last_name", "first_name", "country", "payment_status")
+DETAILS = ("first_purchase_date", "first_product", "bought_target_group", *PERSONAL_DETAILS)
 
 
 def frequency() -> Column:
@@ -54,3 +56,8 @@ def first_known_attributes(columns: Sequence[str] = PERSONAL_DETAILS) -> list[Co
 def ever_bought(groups: Sequence[str]) -> Column:
     """1 if any purchase is from one of the product groups, else 0."""
     return F.bool_or(flag_product_group(F.col("product_group"), groups)).cast("int").alias("bought_target_group")
+
+
+def details(rules: CustomerRules) -> dict[str, Column]:
+    """The aggregate for each of the ``DETAILS``."""
+    return dict(zip(DETAILS, [*first_purchase(), ever_bought(rules.target_groups), *first_known_attributes()]))

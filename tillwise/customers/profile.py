@@ -1,12 +1,13 @@
 """The customer profile, and the reports that marketing reads from it."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, CustomerRules
-from tillwise.customers.journeys import JOURNEY_COLUMNS, customer_details, customer_journey
+from tillwise.customers import measures
+from tillwise.customers.journeys import JOURNEY_COLUMNS, product_sequence
 from tillwise.customers.rfm import assess_customers, snapshot_date
 from tillwise.functions.dates import days
 from tillwise.functions.numbers import money_total, ratio
@@ -22,13 +23,21 @@ PROFILE_COLUMNS = ("email", *SCORE_COLUMNS, *VALUE_COLUMNS, *JOURNEY_COLUMNS)
 
 
 def customer_profile(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
-    """One row per customer with RFM scores, segment, churn flag, lifetime value, journey and personal details."""
-    return _with_assessment(trimmed, rules, customer_journey).select(*PROFILE_COLUMNS)
+    """One row per customer with RFM scores, segment, churn flag, lifetime value, journey and personal details.
+
+    ``trimmed`` is read three times, so it should rest on stored, clean purchases. Scoring is a chain of small steps
+    that leave most cores idle, so the sequences are prepared meanwhile.
+    """
+    sides = [lambda: short_profile(trimmed, rules), lambda: product_sequence(trimmed, rules.sequence_separator, True)]
+    return attach_customer_details(*run_together([trimmed], sides)).select(*PROFILE_COLUMNS)
 
 
-def short_profile(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
-    """The profile without the product sequence, which is its most costly column."""
-    return _with_assessment(trimmed, rules, customer_details)
+def short_profile(
+    trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES, details: Sequence[str] = measures.DETAILS
+) -> DataFrame:
+    """The profile without the product sequence, and with only the given ``details``, from a single aggregate."""
+    aggregates = measures.details(rules)
+    return assess_customers(trimmed, rules, also=[aggregates[name] for name in details])
 
 
 def attach_customer_details(assessed: DataFrame, details: DataFrame) -> DataFrame:
@@ -140,11 +149,3 @@ def customer_cross_channel(assessed: DataFrame, orders: DataFrame, rules: Custom
             F.coalesce(still_buying, F.lit(False)).alias("still_buying"),
         )
     )
-
-
-def _with_assessment(
-    trimmed: DataFrame, rules: CustomerRules, describe: Callable[[DataFrame, CustomerRules], DataFrame]
-) -> DataFrame:
-    """Scoring is a chain of small steps that leave most cores idle, so the descriptive columns are made meanwhile."""
-    sides = [lambda: assess_customers(trimmed, rules), lambda: materialize(describe(trimmed, rules))]
-    return attach_customer_details(*run_together([trimmed], sides))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import DEFAULT_PERIOD, DEFAULT_RULES, CustomerRules, ReportingPeriod
 from tillwise.customers import cleaning, estimates, identity, journeys, profile, retention, rfm, spending
+from tillwise.session import materialize
 from tillwise.shop.orders import current_orders
 from tillwise.sources.store import TableStore, replace
 from tillwise.sources.tables import read_table
@@ -60,12 +61,13 @@ def churn_and_clv(spark: SparkSession, data_dir: str, rules: CustomerRules = DEF
 
 def customer_journey(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Each customer's first and last purchase, product sequence and first known details."""
-    return journeys.customer_journey(read_trimmed(spark, data_dir, rules), rules)
+    return journeys.customer_journey(cleaning.trim_outliers(materialize(read_clean(spark, data_dir)), rules), rules)
 
 
 def segment_summary(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Size, revenue, churn and lifetime value of each segment, overall and by country."""
-    return profile.segment_summary(profile.short_profile(read_trimmed(spark, data_dir, rules), rules))
+    details = ["country", "bought_target_group"]
+    return profile.segment_summary(profile.short_profile(read_trimmed(spark, data_dir, rules), rules, details))
 
 
 def segment_payment_status(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:

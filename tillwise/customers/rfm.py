@@ -22,7 +22,7 @@ from tillwise.functions.scoring import (
 )
 from tillwise.operators.ordering import SlicedOrder
 from tillwise.operators.quantiles import exact_quantiles
-from tillwise.session import materialize, run_together
+from tillwise.session import materialize_observing, run_together
 
 BINS = 4
 
@@ -39,17 +39,18 @@ class ScoreEdges:
     monetary: tuple[Decimal, ...]
 
 
-def customer_metrics(trimmed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def customer_metrics(trimmed: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
     """One row per customer with ``recency``, ``frequency``, ``monetary``, ``aov`` and ``last_purchase_date``.
 
-    The purchases are aggregated once and the result is stored, as snapshot, edges and ranks all read it.
+    The purchases are aggregated once, with any further aggregates in ``also``. The result is stored, as edges and
+    ranks read it, and a single customer base's snapshot is noted on the way.
     """
-    totals = materialize(
-        trimmed.groupBy(*by, "email").agg(
-            measures.last_purchase(), measures.frequency(), measures.monetary(), measures.average_order_value()
-        )
+    totals = trimmed.groupBy(*by, "email").agg(
+        measures.last_purchase(), measures.frequency(), measures.monetary(), measures.average_order_value(), *also
     )
-    return totals.withColumn("recency", recency(F.col("last_purchase_date"), snapshot_date(totals, by)))
+    totals, latest = materialize_observing(totals, F.max("last_purchase_date").cast("string"))
+    snapshot = snapshot_date(totals, by) if by else F.lit(latest).cast("timestamp_ntz") + days(1)
+    return totals.withColumn("recency", recency(F.col("last_purchase_date"), snapshot))
 
 
 def snapshot_date(customers: DataFrame, by: Sequence[str] = ()) -> Column:
@@ -123,9 +124,11 @@ def attach_value_metrics(metrics: DataFrame, rules: CustomerRules = DEFAULT_RULE
     )
 
 
-def assess_customers(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:
-    """One row per customer with metrics, scores, segment, churn flag and lifetime value."""
-    return attach_value_metrics(rfm_segments(rfm_scores(customer_metrics(trimmed, by), by), rules), rules)
+def assess_customers(
+    trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES, by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """One row per customer with metrics, scores, segment, churn flag, lifetime value and the aggregates in ``also``."""
+    return attach_value_metrics(rfm_segments(rfm_scores(customer_metrics(trimmed, by, also), by), rules), rules)
 
 
 def _edges(rows: list[Row]) -> ScoreEdges:

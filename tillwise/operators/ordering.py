@@ -117,16 +117,19 @@ class SlicedOrder:
         ``join`` turns a list of pieces into one piece and must be associative. It is applied to bounded stretches of
         rows in parallel, and then once more to their results.
         """
+        return self.join_stretches(self.fold_stretches(df, name, piece, join), name, join)
 
-        def joined(*position: str) -> Column:
-            return join(F.sort_array(F.collect_list(F.struct(*position, name)))[name]).alias(name)
-
+    def fold_stretches(self, df: DataFrame, name: str, piece: Column, join: Callable[[Column], Column]) -> DataFrame:
+        """The first half of ``fold``. Its rows are of bounded size, so they can be stored and shuffled."""
         rows = df.withColumn(SLICE, self.slice).select(
             *self.by, SLICE, F.row_number().over(self._in_slice()).alias("_row"), piece.alias(name)
         )
         stretch = F.expr(f"_row div {MAX_LIST_ROWS} AS _stretch")
-        stretches = rows.groupBy(*self.by, SLICE, stretch).agg(joined("_row"))
-        return stretches.groupBy(*self.by).agg(joined(SLICE, "_stretch"))
+        return rows.groupBy(*self.by, SLICE, stretch).agg(join(_listed(name, "_row")).alias(name))
+
+    def join_stretches(self, stretches: DataFrame, name: str, join: Callable[[Column], Column]) -> DataFrame:
+        """The second half of ``fold``."""
+        return stretches.groupBy(*self.by).agg(join(_listed(name, SLICE, "_stretch")).alias(name))
 
     def _in_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.by, SLICE).orderBy(*self.order)
@@ -166,6 +169,10 @@ class SlicedOrder:
         return joined.select(*df.columns, F.coalesce(name, "_beyond").alias(name))
 
 
+def _listed(name: str, *position: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*position, name)))[name]
+
+
 def _cuts_at_or_below(columns: Sequence[str], cuts: Column, count: int) -> Column:
     """Binary search for a row in a sorted array of ``count`` cuts."""
 
