@@ -162,3 +162,11 @@ def test_bestsellers_of_the_given_orders(spark, large_data):
 def test_bestsellers_among_more_skus_than_the_sketch_tracks(spark):
     sku = "string(bigint(exp(rand(1) * 14))) AS sku"
     assert_bestsellers_are_close(spark.range(400_000).selectExpr(sku, "timestamp_ntz'2025-01-05' AS created_at"))
+
+
+def test_a_total_too_large_to_hold_is_null_and_never_zero(spark, tmp_path):
+    placed = [order("o", 10, [line(f"A-{2**62}")] * 2)]
+    folder = write_tables(tmp_path, {"order_docs": placed, "product_docs": [product("p", [variant(f"A-{2**62}")])]})
+    assert queries.product_scorecard(spark, folder).select("net_revenue", "quantity_sold").collect() == [(20, None)]
+    assert queries.launch_ranking(spark, folder).first().units_30 is None
+    assert [row.units for row in queries.launch_curve(spark, folder).orderBy("launch_day").take(2)] == [None, 0]

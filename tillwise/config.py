@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,24 @@ class ReportingPeriod:
         return date(year, 3 * quarter + 1, 1)
 
 
+@dataclass(frozen=True)
+class DateRange:
+    """The UTC dates from ``first`` through ``last``."""
+
+    first: date
+    last: date
+
+    def __post_init__(self) -> None:
+        if self.last < self.first:
+            raise ValueError(f"{self.last} lies before {self.first}")
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read a range written as ``2025-01-01..2025-03-31``."""
+        first, _, last = text.partition("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
+
 DEFAULT_RULES = CustomerRules()
 DEFAULT_PERIOD = ReportingPeriod()
 

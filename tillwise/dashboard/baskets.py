@@ -30,6 +30,11 @@ def products_bought_together(
     )
 
 
+def sold_skus(orders: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The ``created_at`` and ``sku`` of each sold line."""
+    return sold_orders(orders, period).select("created_at", F.explode("line_items.sku").alias("sku"))
+
+
 def approx_bestsellers(lines: DataFrame, one_in: int = 1000) -> DataFrame:
     """Each month's SKUs that are on at least one line in ``one_in``, from a frequent-items sketch per month.
 

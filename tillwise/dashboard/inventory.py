@@ -1,15 +1,15 @@
 """Stock of new products. It is always taken from the catalog, since order lines would repeat it."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_PERIOD
 from tillwise.dashboard import measures
-from tillwise.functions.numbers import count_total, money_total
-from tillwise.operators.joins import merge_join
+from tillwise.functions.numbers import count_total, money_total, ratio, real_total
+from tillwise.operators.joins import lookup, merge_join
 
 
 def inventory_quantity(variants: DataFrame, by: Sequence[str] = ("product_type", "vendor")) -> DataFrame:
@@ -36,13 +36,55 @@ def stock_cover(
     )
     stock = F.when(F.col("inventory_quantity") < 0, 0).otherwise(F.col("inventory_quantity")).cast("double")
     supply = F.col("packs_total") + stock
-    return (
-        merge_join(variants.select(*key, "sku", "inventory_quantity"), sold, key, "left")
-        .fillna(0, ["packs_total", recent])
-        .withColumns(
-            {
-                "days_of_cover": F.when(F.col(recent) > 0, pace_days * stock / F.col(recent)),
-                "sell_through": F.when(supply > 0, F.col("packs_total") / supply),
-            }
-        )
+    stocked = variants.select(*key, "sku", "inventory_quantity")
+    return measures.zero_if_unsold(stocked, sold, key, ["packs_total", recent]).withColumns(
+        {
+            "days_of_cover": F.when(F.col(recent) > 0, pace_days * stock / F.col(recent)),
+            "sell_through": F.when(supply > 0, F.col("packs_total") / supply),
+        }
+    )
+
+
+def inventory_turnover(
+    sales: DataFrame, variants: DataFrame, readings: DataFrame, as_of: date = DEFAULT_PERIOD.as_of
+) -> DataFrame:
+    """Per variant, from its launch through ``as_of``: days in stock, mean stock, yearly turns and return on stock.
+
+    A day's stock is the last of the ``readings`` by its end. Days before the first are unknown, and their sales are
+    left out. Each day's closing reading is weighted by the days that it lasts, so no calendar is ever expanded.
+    """
+    key, identity = ["product_id", "variant_pos"], ["product_id", "variant_id"]
+    closing = readings.groupBy(*identity, F.to_date("fetched_at").alias("day")).agg(
+        F.greatest(F.max_by("inventory_quantity", "fetched_at"), F.lit(0)).alias("stock")
+    )
+    lasting = closing.withColumn("until", F.lead("day").over(Window.partitionBy(*identity).orderBy("day")))
+    first_day = F.greatest("day", F.to_date("published_at"))
+    days = F.when(F.col("day").isNotNull(), F.datediff(F.least("until", F.lit(as_of + timedelta(1))), first_day))
+    days = F.greatest(days, F.lit(0))
+    held = lookup(variants, lasting, identity, "left").groupBy(*key, "sku", "cost_amount").agg(
+        F.sum(days).cast("int").alias("known_days"),
+        count_total(F.when(F.col("stock") > 0, days)).cast("int").alias("in_stock_days"),
+        F.sum(days * F.col("stock").cast("double")).alias("pack_days"),
+    )
+
+    daily = sales.groupBy(*key, F.datediff(F.lit(as_of), "created_at").alias("days_ago")).agg(
+        F.sum(F.col("quantity").cast("decimal(20,0)")).alias("packs"), F.sum(F.col("net") - F.col("cost")).alias("margin")
+    )
+    is_known = F.col("days_ago").between(0, F.col("known_days") - 1)
+    figures = merge_join(held, daily, key, "left").groupBy(*held.columns).agg(
+        count_total(F.when(is_known, F.col("packs"))).try_cast("long").alias("packs_sold"),
+        real_total(F.when(is_known, F.col("margin"))).alias("gross_margin"),
+    )
+    mean_stock = ratio(F.col("pack_days"), F.col("known_days"))
+    tied_up = mean_stock * F.col("cost_amount")
+    return figures.select(
+        *key,
+        "sku",
+        "known_days",
+        "in_stock_days",
+        mean_stock.alias("mean_stock"),
+        "packs_sold",
+        "gross_margin",
+        (365 * ratio(F.col("packs_sold"), F.col("pack_days"))).alias("annual_turns"),
+        F.when(tied_up > 0, F.col("gross_margin") / tied_up).alias("return_on_stock"),
     )

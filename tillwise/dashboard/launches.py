@@ -45,22 +45,19 @@ def launch_overview(sales: DataFrame, variants: DataFrame, spans: Sequence[int]
     launches = variants.groupBy("product_id", "product_title", "published_at").agg(
         count_total("inventory_quantity").alias("inventory_quantity")
     )
-    return (
-        merge_join(launches, sold, "product_id", "left")
-        .fillna(0, ["net_revenue", "cogs", "gross_margin", "quantity_sold", *early])
-        .select(
-            "product_id",
-            "currency",
-            "product_title",
-            "published_at",
-            "net_revenue",
-            "cogs",
-            "gross_margin",
-            "gross_margin_pct",
-            "quantity_sold",
-            "inventory_quantity",
-            *early,
-        )
+    totals = ["net_revenue", "cogs", "gross_margin", "quantity_sold", *early]
+    return measures.zero_if_unsold(launches, sold, ["product_id"], totals).select(
+        "product_id",
+        "currency",
+        "product_title",
+        "published_at",
+        "net_revenue",
+        "cogs",
+        "gross_margin",
+        "gross_margin_pct",
+        "quantity_sold",
+        "inventory_quantity",
+        *early,
     )
 
 
@@ -83,7 +80,7 @@ def launch_curve(
             "product_id",
             "launch_day",
             F.date_add("published_at", "launch_day").alias("calendar_date"),
-            F.coalesce(F.try_element_at("by_day", "launch_day"), F.lit(0)).alias("units"),
+            F.expr("if(map_contains_key(by_day, launch_day), by_day[launch_day], 0) AS units"),
         )
     )
     so_far = Window.partitionBy("product_id").orderBy("launch_day").rowsBetween(Window.unboundedPreceding, 0)
@@ -103,7 +100,7 @@ def launch_ranking(
     due = launches.where(F.datediff(F.lit(as_of), "published_at") >= span - 1).select(
         "product_id", "product_type", period_start(F.col("published_at"), "quarter").alias("launch_quarter")
     )
-    results = materialize(merge_join(due, sold, "product_id", "left").fillna(0, [units]))
+    results = materialize(measures.zero_if_unsold(due, sold, ["product_id"], [units]))
 
     best_first = Window.partitionBy(*peers).orderBy(F.col(units).desc())
     group = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -11,7 +11,7 @@ from tillwise.operators.joins import merge_join
 
 
 def net_revenue(where: Column | None = None) -> Column:
-    """Revenue after discounts. Tax, shipping and refunds are not part of the order data."""
+    """Revenue after discounts. For tax, shipping and refunds see ``tillwise.finance``."""
     return real_total(_only("net", where)).alias("net_revenue")
 
 
@@ -69,8 +69,14 @@ def sales_figures(sales: DataFrame, by: Sequence[Column | str] = ()) -> DataFram
 
 def with_sales_figures(items: DataFrame, sales: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each product or variant with its measures per currency; an unsold one has one row with no currency and zeros."""
-    figures = merge_join(items, sales_figures(sales, key), key, "left")
-    return figures.fillna(0, ["net_revenue", "cogs", "lines_without_cost", "gross_margin", "quantity_sold"])
+    totals = ["net_revenue", "cogs", "lines_without_cost", "gross_margin", "quantity_sold"]
+    return zero_if_unsold(items, sales_figures(sales, key), key, totals)
+
+
+def zero_if_unsold(items: DataFrame, sold: DataFrame, key: Sequence[str], totals: Sequence[str]) -> DataFrame:
+    """Join figures to items. The ``totals`` of an item without sales are 0, while one too large to hold stays null."""
+    joined = merge_join(items, sold.withColumn("_is_sold", F.lit(True)), key, "left")
+    return joined.withColumns({name: F.when(F.col("_is_sold"), F.col(name)).otherwise(0) for name in totals}).drop("_is_sold")
 
 
 def _only(column: str, where: Column | None) -> Column:

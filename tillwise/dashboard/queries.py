@@ -1,19 +1,36 @@
 """The dashboard's reports, ready to run on a folder of input tables."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
+from tillwise.config import DEFAULT_PERIOD, DateRange, ReportingPeriod
 from tillwise.dashboard import baskets, inventory, launches, measures, orders, revenue, sales
+from tillwise.session import materialize
 from tillwise.shop.catalog import current_products, explode_variants
-from tillwise.shop.history import variant_history, variant_listings
+from tillwise.shop.history import stock_readings, variant_history, variant_listings
 from tillwise.shop.orders import current_orders
-from tillwise.sources.tables import read_table
+from tillwise.sources.schemas import ORDER_DOCS, record
+from tillwise.sources.tables import read_table, table_path
+
+PRICED_LINE = ("sku", "quantity", "unit_price")
 
 
-def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_order_feed(
+    spark: SparkSession, data_dir: str, line_fields: Sequence[str] = PRICED_LINE, table: str = "order_docs"
+) -> DataFrame:
+    """A data folder's order feed with only the ``line_fields``. Spark would carry the others through the shuffle."""
+    line = ORDER_DOCS["line_items"].dataType.elementType
+    lines = ArrayType(record(**{name: line[name].dataType for name in line_fields}))
+    schema = record(**{field.name: field.dataType for field in ORDER_DOCS} | {"line_items": lines})
+    return spark.read.schema(schema).parquet(table_path(data_dir, table))
+
+
+def read_orders(spark: SparkSession, data_dir: str, line_fields: Sequence[str] = PRICED_LINE) -> DataFrame:
     """The current orders in a data folder's order feed."""
-    return current_orders(read_table(spark, data_dir, "order_docs"))
+    return current_orders(read_order_feed(spark, data_dir, line_fields))
 
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +48,12 @@ def read_new_variants(spark: SparkSession, data_dir: str, period: ReportingPerio
     return sales.new_variants(read_products(spark, data_dir), period.as_of)
 
 
-def read_sales(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """The sold lines of this year's launches in a data folder."""
-    return sales.new_product_sales(
-        line_net_revenue(spark, data_dir, period), read_new_variants(spark, data_dir, period)
-    )
+def read_sales(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD, products: str | None = None
+) -> DataFrame:
+    """The sold lines of this year's launches in a data folder, or of those that meet the SQL condition ``products``."""
+    variants = read_new_variants(spark, data_dir, period)
+    return sales.new_product_sales(line_net_revenue(spark, data_dir, period), variants, products)
 
 
 def line_net_revenue(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -43,29 +61,39 @@ def line_net_revenue(spark: SparkSession, data_dir: str, period: ReportingPeriod
     return sales.line_net_revenue(read_orders(spark, data_dir), period)
 
 
-def dashboard_totals(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """The dashboard's headline cards per currency: net revenue, cost, margin and quantity of all new products."""
-    return measures.sales_figures(read_sales(spark, data_dir, period))
+def dashboard_totals(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD, products: str | None = None
+) -> DataFrame:
+    """The dashboard's headline cards per currency: net revenue, cost, margin and quantity of new products."""
+    return measures.sales_figures(read_sales(spark, data_dir, period, products))
 
 
-def net_revenue_daily(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+def net_revenue_daily(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD, products: str | None = None
+) -> DataFrame:
     """Daily net revenue of new products, with trailing sums and the running total."""
-    return revenue.net_revenue_daily(read_sales(spark, data_dir, period))
+    return revenue.net_revenue_daily(read_sales(spark, data_dir, period, products))
 
 
-def cost_of_goods_sold(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+def cost_of_goods_sold(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD, products: str | None = None
+) -> DataFrame:
     """Cost of goods sold per vendor and month, and the revenue whose cost is unknown."""
-    return revenue.cost_of_goods_sold(read_sales(spark, data_dir, period))
+    return revenue.cost_of_goods_sold(read_sales(spark, data_dir, period, products))
 
 
-def gross_margin_rollup(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+def gross_margin_rollup(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD, products: str | None = None
+) -> DataFrame:
     """Gross margin by product type, by vendor, by both and in total."""
-    return revenue.gross_margin_rollup(read_sales(spark, data_dir, period))
+    return revenue.gross_margin_rollup(read_sales(spark, data_dir, period, products))
 
 
-def quantity_sold(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+def quantity_sold(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD, products: str | None = None
+) -> DataFrame:
     """Weekly packs and single units sold per new product."""
-    return revenue.quantity_sold(read_sales(spark, data_dir, period))
+    return revenue.quantity_sold(read_sales(spark, data_dir, period, products))
 
 
 def implausible_pack_sizes(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -73,17 +101,39 @@ def implausible_pack_sizes(spark: SparkSession, data_dir: str, period: Reporting
     return revenue.implausible_pack_sizes(read_sales(spark, data_dir, period))
 
 
-def period_comparison(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """Each new product's monthly figures beside those of the month before."""
-    return revenue.period_comparison(read_sales(spark, data_dir, period))
+def period_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    period: ReportingPeriod = DEFAULT_PERIOD,
+    compare_by: str = "month",
+    products: str | None = None,
+) -> DataFrame:
+    """Each new product's figures per month, or other period, beside those of the one before."""
+    return revenue.period_comparison(read_sales(spark, data_dir, period, products), period=compare_by)
 
 
-def product_scorecard(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """All dashboard figures for each active new variant."""
-    is_active = F.col("product_status") == "ACTIVE"
-    return revenue.product_scorecard(
-        read_sales(spark, data_dir, period), read_new_variants(spark, data_dir, period), is_active
-    )
+def product_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    period: ReportingPeriod = DEFAULT_PERIOD,
+    products: str = "product_status = 'ACTIVE'",
+) -> DataFrame:
+    """All dashboard figures for each new variant that meets the SQL condition ``products``."""
+    variants = read_new_variants(spark, data_dir, period)
+    return revenue.product_scorecard(read_sales(spark, data_dir, period), variants, products)
+
+
+def margin_bridge(
+    spark: SparkSession,
+    data_dir: str,
+    period: ReportingPeriod = DEFAULT_PERIOD,
+    products: str = "product_type IS DISTINCT FROM 'Gift Box'",
+    base_days: DateRange = DateRange(date(2025, 1, 2), date(2025, 7, 2)),
+    days: DateRange = DateRange(date(2025, 7, 3), date(2025, 12, 31)),
+) -> DataFrame:
+    """How each new product's margin moved from ``base_days`` to ``days``: by range, volume, price and cost."""
+    history = variant_history(variant_listings(read_table(spark, data_dir, "product_docs")))
+    return revenue.margin_bridge(read_sales(spark, data_dir, period, products), history, base_days, days)
 
 
 def tag_performance(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -103,9 +153,11 @@ def margin_at_sale_time(spark: SparkSession, data_dir: str, period: ReportingPer
     return revenue.margin_at_sale_time(read_sales(spark, data_dir, period), history)
 
 
-def launch_performance(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+def launch_performance(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD, products: str | None = None
+) -> DataFrame:
     """Each new product's revenue, margin and quantity in its first 30, 60 and 90 days."""
-    return launches.launch_performance(read_sales(spark, data_dir, period))
+    return launches.launch_performance(read_sales(spark, data_dir, period, products))
 
 
 def launch_curve(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -124,7 +176,8 @@ def launch_ranking(spark: SparkSession, data_dir: str, period: ReportingPeriod =
 
 def launch_buyers(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """How many people bought each new product, bought it again, or came to the shop through it."""
-    current = read_orders(spark, data_dir)
+    needed = ["order_id", "created_at", "cancelled_at", "customer_email", "discounts", "line_items"]
+    current = materialize(read_orders(spark, data_dir).select(*needed))
     lines = sales.line_net_revenue(current, keep=["customer_email"], period=period)
     variants = read_new_variants(spark, data_dir, period)
     return launches.launch_buyers(sales.new_product_sales(lines, variants), current)
@@ -142,6 +195,13 @@ def stock_cover(spark: SparkSession, data_dir: str, period: ReportingPeriod = DE
     )
 
 
+def inventory_turnover(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Each new variant's availability, yearly turns and margin on the money tied up in its stock."""
+    readings = stock_readings(read_table(spark, data_dir, "product_docs"))
+    variants = read_new_variants(spark, data_dir, period)
+    return inventory.inventory_turnover(read_sales(spark, data_dir, period), variants, readings, period.as_of)
+
+
 def discount_code_performance(
     spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD
 ) -> DataFrame:
@@ -169,9 +229,9 @@ def unmatched_order_skus(spark: SparkSession, data_dir: str, period: ReportingPe
 
 def products_bought_together(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The SKUs that share at least three orders, with confidence and lift."""
-    return baskets.products_bought_together(read_orders(spark, data_dir), period)
+    return baskets.products_bought_together(read_orders(spark, data_dir, ["sku"]), period)
 
 
 def approx_bestsellers(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Each month's SKUs that are on at least one line in a thousand, with estimated line counts."""
-    return baskets.approx_bestsellers(line_net_revenue(spark, data_dir, period))
+    return baskets.approx_bestsellers(baskets.sold_skus(read_orders(spark, data_dir, ["sku"]), period))

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.config import DateRange
 from tillwise.dashboard import measures
 from tillwise.dashboard.sales import match_variants, variants_by_sku
 from tillwise.functions.dates import period_start
-from tillwise.functions.numbers import count_total, money_total, ratio, single_units
+from tillwise.functions.numbers import count_total, money_total, ratio, real_total, single_units
 from tillwise.functions.text import loose_key
 from tillwise.operators.joins import merge_join
 from tillwise.operators.periods import amount_in_effect
@@ -160,29 +161,62 @@ def new_product_share(lines: DataFrame, variants: DataFrame) -> DataFrame:
     )
 
 
-def margin_at_sale_time(sales: DataFrame, history: DataFrame) -> DataFrame:
-    """Each product's margin at today's unit cost and at the cost that applied when each order was placed.
+def with_cost_at_sale(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Sales lines with ``cost_at_sale``, at the unit cost that applied when the order was placed.
 
-    A line whose cost at the time is unknown, or in another currency, falls back to today's.
+    Where that is unknown, or in another currency, it is today's cost and ``is_fallback`` is true.
     """
     lines = amount_in_effect(
         sales.select(
-            "order_id", "line_pos", "created_at", "product_id", "variant_id", "currency", "quantity", "net", "cost"
+            "order_id", "line_pos", "created_at", "product_id", "variant_id", "sku", "currency", "quantity", "net", "cost"
         ),
-        history.withColumnRenamed("cost_currency", "currency"),
+        history.drop("sku").withColumnRenamed("cost_currency", "currency"),
         by=["product_id", "variant_id", "currency"],
         at="created_at",
         event_id=["order_id", "line_pos"],
         amount="cost_amount",
     )
     cost_then = F.col("quantity") * F.col("cost_amount")
-    cogs_at_sale = money_total(F.coalesce(cost_then, "cost"))
-    return lines.groupBy("product_id", "currency").agg(
+    return lines.withColumns({"cost_at_sale": F.coalesce(cost_then, "cost"), "is_fallback": cost_then.isNull()})
+
+
+def margin_at_sale_time(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Each product's margin at today's unit cost and at the cost that applied when each order was placed."""
+    cogs_at_sale = money_total("cost_at_sale")
+    return with_cost_at_sale(sales, history).groupBy("product_id", "currency").agg(
         F.count("*").alias("line_count"),
-        F.count_if(cost_then.isNull()).alias("fallback_lines"),
+        F.count_if("is_fallback").alias("fallback_lines"),
         measures.net_revenue(),
         measures.cogs().alias("cogs_current"),
         cogs_at_sale.alias("cogs_at_sale"),
         measures.gross_margin().alias("margin_current"),
         (measures.net_revenue() - cogs_at_sale).alias("margin_at_sale"),
     )
+
+
+def margin_bridge(sales: DataFrame, history: DataFrame, base: DateRange, current: DateRange) -> DataFrame:
+    """Each product's margin in two periods, which may overlap, and the steps from one to the other.
+
+    Each step changes one more cause: the SKUs on sale, their volumes, the prices paid and at last the unit costs.
+    """
+    periods = [F.to_date("created_at").between(days.first, days.last) for days in (base, current)]
+    sums = (
+        real_total(F.when(is_inside, F.col(name).cast("double"))).alias(f"{name}_{number}")
+        for number, is_inside in enumerate(periods)
+        for name in ("quantity", "net", "cost_at_sale")
+    )
+    lines = with_cost_at_sale(sales.where(periods[0] | periods[1]), history)
+    skus = lines.groupBy("product_id", "currency", "sku").agg(*sums)
+
+    before, after = (F.col(f"net_{number}") - F.col(f"cost_at_sale_{number}") for number in (0, 1))
+    growth = F.when((skus.quantity_0 > 0) & (skus.quantity_1 > 0), skus.quantity_1 / skus.quantity_0)
+    steps = {
+        "after_range": F.when(growth.isNotNull(), before),
+        "after_volume": before * growth,
+        "after_price": skus.net_1 - skus.cost_at_sale_0 * growth,
+    }
+    return skus.groupBy("product_id", "currency").agg(
+        F.sum(before).alias("base_margin"),
+        *(F.sum(F.coalesce(margin, after)).alias(name) for name, margin in steps.items()),
+        F.sum(after).alias("current_margin"),
+    )

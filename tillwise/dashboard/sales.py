@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
+from tillwise.functions.dates import instant
 from tillwise.functions.lists import list_length
 from tillwise.functions.numbers import MONEY_TOTAL, parse_number, ratio, single_units, to_int64, total_quantity
 from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.operators.nested import explode_children
 from tillwise.session import built_once
 from tillwise.shop.catalog import explode_variants, published_in_year
-from tillwise.shop.orders import orders_since
 
 LINE_COLUMNS = ("order_id", "line_pos", "created_at", "sku", "currency", "quantity", "units", "gross", "net")
 VARIANT_DETAILS = ("product_id", "variant_pos", "variant_id", "product_type", "vendor")
@@ -24,9 +24,29 @@ SALES_COLUMNS = (*LINE_COLUMNS[:4], *VARIANT_DETAILS, *LINE_COLUMNS[4:], "cost",
 NEGLIGIBLE_SHARE = 1e-14
 
 
+def is_sold(period: ReportingPeriod = DEFAULT_PERIOD) -> Column:
+    """Whether an order belongs to the period and has not been cancelled."""
+    return (F.col("created_at") >= instant(period.start)) & F.col("cancelled_at").isNull()
+
+
+def with_discount_totals(orders: DataFrame) -> DataFrame:
+    """Add the sums ``percent_off`` and ``amount_off`` of each order's discounts."""
+    return orders.withColumns(_discount_totals())
+
+
 def sold_orders(orders: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """The uncancelled orders of the period, with the sums ``percent_off`` and ``amount_off`` of their discounts."""
-    return orders_since(orders, period.start).where(F.col("cancelled_at").isNull()).withColumns(_discount_totals())
+    """The uncancelled orders of the period, with their discount totals."""
+    return with_discount_totals(orders.where(is_sold(period)))
+
+
+def paid_share(order_gross: Column) -> Column:
+    """The part of each line's gross that its order's discount totals leave; never negative."""
+    # Only the few orders with a fixed discount need the gross of all their lines.
+    positive_gross = F.greatest(order_gross.cast("double"), F.lit(0.0))
+    fixed_share = F.when(F.col("amount_off") != 0, ratio(F.col("amount_off"), positive_gross))
+    share = 1 - F.col("percent_off") / 100 - F.coalesce(fixed_share, F.lit(0.0))
+    # Being non-nullable keeps a later filter on net revenue from repeating all this as a pushed-down null test.
+    return F.coalesce(F.nullif(F.greatest(share, F.lit(NEGLIGIBLE_SHARE)), F.lit(NEGLIGIBLE_SHARE)), F.lit(0.0))
 
 
 def lines_gross(orders: DataFrame) -> Column:
@@ -52,18 +72,12 @@ def line_net_revenue(
     Net revenue is the line's gross less the order's percentage discounts and its share, by gross, of the fixed ones.
     Discounts never take a line below zero, and currencies are not converted.
     """
-    # Only the few orders with a fixed discount need the gross of all their lines.
-    gross = F.greatest(lines_gross(orders).cast("double"), F.lit(0.0))
-    fixed_share = F.when(F.col("amount_off") != 0, ratio(F.col("amount_off"), gross))
-    paid_share = 1 - F.col("percent_off") / 100 - F.coalesce(fixed_share, F.lit(0.0))
-    shared = sold_orders(orders, period).select("order_id", "created_at", *keep, "line_items", paid_share.alias("paid"))
-
-    # Being non-nullable keeps a later filter on net revenue from repeating all this as a pushed-down null test.
-    net = F.col("gross") * F.coalesce(F.when(F.col("paid") > NEGLIGIBLE_SHARE, F.col("paid")), F.lit(0.0))
+    paid = paid_share(lines_gross(orders)).alias("paid")
+    shared = sold_orders(orders, period).select("order_id", "created_at", *keep, "line_items", paid)
     return (
         explode_children(shared, "line_items", "line_pos", "line")
         .withColumns(_line_columns(_has_text_quantities(orders)))
-        .withColumn("net", net)
+        .withColumn("net", F.col("gross") * F.col("paid"))
         .select(*LINE_COLUMNS, *keep)
     )
 
@@ -79,20 +93,24 @@ def new_variants(products: DataFrame, as_of: date = DEFAULT_PERIOD.as_of) -> Dat
     return explode_variants(published_in_year(products, as_of).where(F.col("product_title").isNotNull()))
 
 
-def variants_by_sku(variants: DataFrame) -> DataFrame:
+def variants_by_sku(variants: DataFrame, where: str | None = None) -> DataFrame:
     """The ``unambiguous_variants``, stored and measured so that they are broadcast only if they are few."""
-    return broadcast_if_small(unambiguous_variants(variants))
+    return broadcast_if_small(unambiguous_variants(variants, where))
+
 
+def unambiguous_variants(variants: DataFrame, where: str | None = None) -> DataFrame:
+    """One row per SKU that names exactly one variant. A shared SKU would count its sales twice, so it names none.
 
-def unambiguous_variants(variants: DataFrame) -> DataFrame:
-    """One row per SKU that names exactly one variant. A shared SKU would count its sales twice, so it names none."""
+    ``where`` is a SQL condition on the variant. A variant that fails it still makes a shared SKU ambiguous.
+    """
     details = (*VARIANT_DETAILS, "published_at", "cost_amount", "cost_currency")
+    is_wanted = (F.count("*") == 1) & F.bool_or(F.expr(where or "true"))
     return (
         variants.where(F.col("sku").isNotNull())
         .groupBy("sku")
-        .agg(F.count("*").alias("listings"), *(F.any_value(name).alias(name) for name in details))
-        .where(F.col("listings") == 1)
-        .drop("listings")
+        .agg(is_wanted.alias("is_wanted"), *(F.any_value(name).alias(name) for name in details))
+        .where("is_wanted")
+        .drop("is_wanted")
     )
 
 
@@ -100,7 +118,7 @@ def ambiguous_variants(variants: DataFrame) -> DataFrame:
     """The variants whose sales are left out because they share their SKU, with the number of its ``listings``."""
     shared = variants.where(F.col("sku").isNotNull()).groupBy("sku").agg(F.count("*").alias("listings"))
     listed = variants.select("sku", "product_id", "product_title", "variant_pos", "variant_id")
-    return lookup(listed, shared.where(F.col("listings") > 1), ["sku"])
+    return lookup(listed, broadcast_if_small(shared.where(F.col("listings") > 1)), ["sku"])
 
 
 def match_variants(lines: DataFrame, by_sku: DataFrame, how: str = "inner") -> DataFrame:
@@ -116,9 +134,9 @@ def match_variants(lines: DataFrame, by_sku: DataFrame, how: str = "inner") -> D
     )
 
 
-def new_product_sales(lines: DataFrame, variants: DataFrame) -> DataFrame:
-    """The fact table: each sold line whose SKU belongs to exactly one of the new variants."""
-    return match_variants(lines, variants_by_sku(variants))
+def new_product_sales(lines: DataFrame, variants: DataFrame, where: str | None = None) -> DataFrame:
+    """The fact table: each sold line whose SKU belongs to exactly one of the new variants, if that meets ``where``."""
+    return match_variants(lines, variants_by_sku(variants, where))
 
 
 def _has_text_quantities(orders: DataFrame) -> bool:

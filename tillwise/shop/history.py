@@ -57,21 +57,23 @@ def variant_history(listings: DataFrame) -> DataFrame:
     )
 
 
-def stockout_spells(feed: DataFrame) -> DataFrame:
-    """One row per variant and unbroken run of fetches that showed no stock, with the fetch that ended it."""
-    stock, seen = F.col("inventory_quantity"), F.col("fetched_at")
+def stock_readings(feed: DataFrame) -> DataFrame:
+    """The known ``inventory_quantity`` of each identified variant at each fetch of its product."""
     levels = F.arrays_zip(
         F.col("variants.variant_id").alias("variant_id"),
         F.col("variants.inventory_quantity").alias("inventory_quantity"),
     )
     fetches = one_per_fetch(feed.select("product_id", "fetched_at", "doc_id", levels.alias("levels")))
     readings = fetches.select("product_id", "fetched_at", F.inline(first_per_id(F.col("levels"), "variant_id")))
+    return readings.where(F.col("inventory_quantity").isNotNull())
+
 
+def stockout_spells(feed: DataFrame) -> DataFrame:
+    """One row per variant and unbroken run of fetches that showed no stock, with the fetch that ended it."""
+    stock, seen = F.col("inventory_quantity"), F.col("fetched_at")
     # Counting the earlier readings with stock gives a spell, and the reading that ends it, one number.
     in_stock = (stock > 0).cast("int")
-    numbered = _fetch_order(feed).within("variant_id").running_totals(
-        readings.where(stock.isNotNull()), stocked=in_stock
-    )
+    numbered = _fetch_order(feed).within("variant_id").running_totals(stock_readings(feed), stocked=in_stock)
     spells = numbered.groupBy("product_id", "variant_id", (F.col("stocked") - in_stock).alias("spell")).agg(
         F.min(F.when(stock <= 0, seen)).alias("out_since"),
         F.min(F.when(stock > 0, seen)).alias("restocked_at"),

@@ -22,9 +22,10 @@ ORDER_TAG_SEPARATOR = ""
 def typed_orders(documents: DataFrame) -> DataFrame:
     """Read the times and money of order documents, inside their lists too. Unreadable values become null.
 
-    An order stays one row, so its total is never multiplied by its discounts or lines. Other columns pass through.
+    An order stays one row, so its total is never multiplied by its discounts or lines. Other columns pass through,
+    and line items may come with only some of their fields.
     """
-    created_at, others = _typed_columns()
+    created_at, others = _typed_columns(tuple(documents.schema["line_items"].dataType.elementType.names))
     return computed_once(documents, "created_at", created_at).withColumns(others).drop("total_price", "buyer")
 
 
@@ -68,13 +69,13 @@ def expand_order_header(orders: DataFrame) -> DataFrame:
 
 
 @built_once
-def _typed_columns() -> tuple[Column, dict[str, Column]]:
+def _typed_columns(line_fields: tuple[str, ...]) -> tuple[Column, dict[str, Column]]:
     def discount(raw: Column) -> Column:
         return raw.withField("amount", parse_money(raw["amount"]))
 
     def line(raw: Column) -> Column:
         return F.struct(
-            *(raw[name].alias(name) for name in ("sku", "title", "quantity")),
+            *(raw[name].alias(name) for name in line_fields if name != "unit_price"),
             parse_money(raw["unit_price"]["amount"]).alias("price"),
             raw["unit_price"]["currency_code"].alias("currency"),
         )
@@ -87,5 +88,5 @@ def _typed_columns() -> tuple[Column, dict[str, Column]]:
         "discount_count": list_length(F.col("discounts")),
         "line_count": list_length(F.col("line_items")),
         "discounts": F.transform("discounts", discount),
-        "line_items": F.transform("line_items", line),
+        "line_items": F.transform("line_items", line) if "unit_price" in line_fields else F.col("line_items"),
     }
