@@ -4,7 +4,6 @@ Customers buy at a rate drawn from Gamma(r, alpha), and after each repeat purcha
 drawn from Beta(a, b). The parameters are fitted by Newton's method, with one Spark aggregation per step.
 """
 
-import logging
 from collections.abc import Callable
 from itertools import combinations
 
@@ -14,8 +13,6 @@ from pyspark.sql import functions as F
 
 from tillwise.session import collect_bounded, materialize
 
-log = logging.getLogger(__name__)
-
 PARAMETERS = ("param_r", "param_alpha", "param_a", "param_b")
 HISTORY = ("repeat_days", "last_day", "age_days")
 
@@ -95,7 +92,7 @@ def _timing_likelihoods(histories: DataFrame, points: np.ndarray) -> np.ndarray:
 
 
 def _maximize(evaluate: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np.ndarray:
-    """Newton ascent with a limited stride, which shrinks whenever a step fails to improve."""
+    """Newton ascent with a limited stride, which shrinks whenever a step fails to improve. Raises unless it settles."""
     value, slope, curvature = _local_shape(evaluate, point)
     stride = MAX_STRIDE
     for _ in range(MAX_STEPS):
@@ -109,8 +106,7 @@ def _maximize(evaluate: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -
             point, (value, slope, curvature), stride = trial, shape, min(2 * stride, MAX_STRIDE)
         else:
             stride = np.abs(axes.T @ step).max() / 4
-    log.warning("the likelihood was still rising after %d steps; using the best parameters so far", MAX_STEPS)
-    return point
+    raise ArithmeticError(f"the likelihood is still rising after {MAX_STEPS} steps")
 
 
 def _local_shape(

@@ -1,5 +1,6 @@
 """Customer groups learned by k-means, to set beside the hand-made segments."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -7,21 +8,25 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.session import materialize, run_together
+from tillwise.session import collect_bounded, materialize, run_together
 
 FEATURES = ("z_recency", "z_frequency", "z_monetary")
 
-# Customers closer than this many standard deviations on every axis are trained on as one weighted point.
+# Customers closer than this many standard deviations on every axis count as one weighted point for the start.
 CELL_WIDTH = 0.1
 TRAINING_PARTITIONS = 2
 STARTS = 3
 
+MAX_PASSES = 300
+SETTLED_SHIFT = 0.005
+CENTRE_PLACES = 9
+
 
 def rfm_clusters(assessed: DataFrame, clusters: int = 7, seed: int = 42) -> DataFrame:
     """Each customer's standardised recency, log frequency and log monetary value, and the nearest cluster's id.
 
-    The centres are fitted on the weighted means of a fine grid, which has a few thousand occupied cells however many
-    customers there are. Every customer counts in the fit and is assigned by their own exact position.
+    Good starting centres are found on the weighted means of a fine grid, which has a few thousand occupied cells
+    however many customers there are. From those, k-means runs on every customer's exact position until it settles.
     """
     customers = materialize(
         assessed.select(
@@ -37,18 +42,36 @@ def rfm_clusters(assessed: DataFrame, clusters: int = 7, seed: int = 42) -> Data
     cells = materialize(
         customers.groupBy(cell).agg(F.array(*map(F.avg, FEATURES)).alias("mean"), F.count("*").alias("weight"))
     )
-    centres = [row.mean for row in cells.take(clusters + 1)] or [[0.0] * len(FEATURES)]
-    if len(centres) > clusters:
-        centres = _fit_centres(cells, clusters, seed)
-    return customers.withColumn("cluster_id", _nearest(sorted(centres)))
+    if cells.isEmpty():
+        return customers.withColumn("cluster_id", F.lit(0))
+    centres = _settled_centres(customers, _starting_centres(cells, clusters, seed), clusters)
+    return customers.withColumn("cluster_id", _nearest(centres)["id"])
+
+
+def _settled_centres(customers: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
+    """Lloyd's passes over all customers. While clusters are missing, the customer farthest from any centre founds one."""
+    for _ in range(MAX_PASSES):
+        placed = customers.withColumn("nearest", _nearest(centres))
+        groups = placed.groupBy("nearest.id").agg(
+            F.array(*(F.round(F.avg(name), CENTRE_PLACES) for name in FEATURES)).alias("mean"),
+            F.max(F.array("nearest.distance", *FEATURES)).alias("farthest"),
+        )
+        groups = sorted(collect_bounded(groups, clusters))
+        earlier, centres = centres, [group.mean for group in groups]
+        distance, *outlier = max(group.farthest for group in groups)
+        if len(centres) < clusters and distance > 10**-CENTRE_PLACES:
+            centres.append(outlier)
+        elif len(centres) == len(earlier) and max(map(math.dist, centres, earlier)) < SETTLED_SHIFT:
+            return sorted(centres)
+    raise ArithmeticError(f"the clusters have not settled after {MAX_PASSES} passes")
 
 
-def _fit_centres(cells: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+def _starting_centres(cells: DataFrame, clusters: int, seed: int) -> list[list[float]]:
     """The best of a few fits, since an unlucky start can spend a whole cluster on one shared account."""
     # A seeded start depends on the order of the points, so that is fixed.
     points = cells.repartition(TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell")
     points = points.withColumn("features", array_to_vector(F.col("mean")))
-    trainers = (KMeans(k=clusters, seed=seed + n, weightCol="weight", maxIter=100, tol=0.01) for n in range(STARTS))
+    trainers = (KMeans(k=clusters, seed=seed + n, weightCol="weight", maxIter=100, tol=SETTLED_SHIFT) for n in range(STARTS))
     models = run_together([cells], [partial(trainer.fit, points) for trainer in trainers])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
@@ -71,4 +94,4 @@ def _nearest(centres: list[list[float]]) -> Column:
     options = (
         F.struct(distance.alias("distance"), F.lit(number).alias("id")) for number, distance in enumerate(distances)
     )
-    return F.array_min(F.array(*options))["id"]
+    return F.array_min(F.array(*options))

@@ -1,12 +1,12 @@
-"""What prices and launches do to sales. Both are least-squares fits, computed from grouped moments."""
+"""What prices and launches do to sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_PERIOD, ReportingPeriod
-from tillwise.dashboard.measures import net_revenue
 from tillwise.dashboard.sales import new_variants, unambiguous_variants
-from tillwise.functions.dates import instant, period_start
+from tillwise.functions.dates import instant
+from tillwise.functions.numbers import ratio, real_total
 from tillwise.operators.joins import broadcast_if_small, lookup, merge_join
 from tillwise.session import materialize
 from tillwise.shop.catalog import explode_variants
@@ -15,7 +15,7 @@ MIN_PAID = 0.01
 MIN_PRICE_VARIATION = 1e-6
 
 SHELF = ("product_type", "currency")
-MIN_WEEKS = 8
+LAUNCH = ("product_id", *SHELF, "launched_on")
 
 
 def price_elasticity(sales: DataFrame) -> DataFrame:
@@ -41,64 +41,124 @@ def price_elasticity(sales: DataFrame) -> DataFrame:
 
 
 def launch_cannibalization(
-    lines: DataFrame, products: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD
+    lines: DataFrame, products: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD, window_days: int = 56
 ) -> DataFrame:
     """Split each launch's net revenue into what it took from older products of its type and what is additional.
 
-    Launches overlap too much to be judged one by one, so the rate is estimated per product type and currency: how far
-    the weekly revenue of the type's older products falls per unit that its launches earn, holding the older products
-    of all other types constant as a gauge of general demand. ``displacement_rate`` is that estimate, kept between 0
-    and 1, and should be read with its ``rate_std_error``. Where it cannot be estimated it is 0, without an error.
+    The type's older products are compared over ``window_days`` before and after the launch, and the older products of
+    all other types show how general demand changed meanwhile. ``lines`` should reach back before the period.
+
+    ``displacement_rate`` is their shortfall per unit of new revenue, kept between 0 and 1, and should be read with its
+    ``rate_std_error``. Launches that overlap cannot be told apart, and ``own_share`` is this one's part of the type's
+    new revenue. There is no estimate, and so null, without sales to compare with or if fading launches hide this one.
     """
-    weekly = materialize(
-        lookup(lines, _new_and_older_skus(products, period), ["sku"])
-        .groupBy(*SHELF, period_start(F.col("created_at"), "week").alias("week"), "product_id")
-        .agg(F.sum("net").alias("net"))
-    )
-    launches = weekly.where(F.col("product_id").isNotNull()).groupBy("product_id", *SHELF).agg(net_revenue())
-    rate = F.least(F.greatest("displacement", F.lit(0.0)), F.lit(1.0))
-    return lookup(launches, _displacement(weekly), SHELF, "left").select(
-        "product_id",
-        *SHELF,
-        "net_revenue",
-        rate.alias("displacement_rate"),
-        "rate_std_error",
-        (rate * F.col("net_revenue")).alias("cannibalized_revenue"),
-        ((1 - rate) * F.col("net_revenue")).alias("incremental_revenue"),
+    daily = _daily_revenue(lines.withColumn("is_shown", F.lit(True)), products, period)
+    older = daily.where(F.col("product_id").isNull())
+    market = older.groupBy("currency", "day").agg(F.sum("net").alias("market"), F.sum("squares").alias("market_squares"))
+    days = lookup(_shelf_days(daily, -window_days, window_days), market, ["currency", "day"], "left")
+
+    def others(total: str, own: str, when: Column) -> Column:
+        return F.bround(real_total(F.when(when, F.col(total) - F.zeroifnull(own))), 4)
+
+    is_after = F.col("day") >= F.col("launched_on")
+    return _displacement(
+        daily,
+        days,
+        is_treated=is_after,
+        scale=[others("market", "older", when) for when in (is_after, ~is_after)],
+        scale_squares=[others("market_squares", "older_squares", when) for when in (is_after, ~is_after)],
+        window_days=window_days,
     )
 
 
-def _new_and_older_skus(products: DataFrame, period: ReportingPeriod) -> DataFrame:
-    """Each SKU's product type, and its ``product_id`` if it is new. A SKU that a launch has taken over is new."""
+def launch_trial_effects(
+    lines: DataFrame,
+    products: DataFrame,
+    period: ReportingPeriod = DEFAULT_PERIOD,
+    window_days: int = 56,
+    holdout_tag: str = "holdout",
+    holdout_share: float = 0.5,
+) -> DataFrame:
+    """The columns of ``launch_cannibalization``, measured by experiment instead of over time.
+
+    A random ``holdout_share`` of visitors is never shown the launches, and their orders carry ``holdout_tag`` in the
+    ``tags`` of ``lines``. What they spend on a type's older products is what the others would have spent.
+    """
+    is_shown = ~F.coalesce(F.array_contains("tags", holdout_tag), F.lit(False))
+    daily = _daily_revenue(lines.withColumn("is_shown", is_shown), products, period)
+    shares = [F.lit(1 - holdout_share), F.lit(holdout_share)]
+    return _displacement(daily, _shelf_days(daily, 0, window_days), F.col("is_shown"), shares, [F.lit(0)] * 2, window_days)
+
+
+def _daily_revenue(lines: DataFrame, products: DataFrame, period: ReportingPeriod) -> DataFrame:
+    """Revenue and its sum of squares per day and launch. A shelf's older products count as one, with a null id."""
     new = new_variants(products, period.as_of)
     older = explode_variants(products.where(F.col("published_at") < instant(period.as_of.replace(month=1, day=1))))
+    # A SKU that a launch has taken over is new.
     older_skus = merge_join(unambiguous_variants(older), new.select("sku").distinct(), "sku", "left_anti")
-    new_skus = unambiguous_variants(new).select("sku", "product_type", "product_id")
-    return broadcast_if_small(new_skus.unionByName(older_skus.select("sku", "product_type"), allowMissingColumns=True))
-
-
-def _displacement(weekly: DataFrame) -> DataFrame:
-    """Regress each shelf's older revenue y on its new revenue x and the other shelves' older revenue z."""
-    is_new = F.col("product_id").isNotNull()
-    shelves = weekly.groupBy(*SHELF, "week").agg(net_revenue(is_new).alias("x"), net_revenue(~is_new).alias("y"))
-    shelves = shelves.groupBy(*SHELF).agg(F.expr("map_from_entries(collect_list(struct(week, struct(x, y)))) AS own"))
-    market = weekly.groupBy("currency", "week").agg(net_revenue(~is_new).alias("older"))
-    market = market.groupBy("currency").agg(F.collect_list(F.struct("week", "older")).alias("weeks"))
-    panel = (
-        lookup(shelves, market, ["currency"])
-        .select(*SHELF, "own", F.inline("weeks"))
-        .selectExpr(*SHELF, "older", "coalesce(own[week].x, 0) AS x", "coalesce(own[week].y, 0) AS y")
-        .withColumn("z", F.bround(F.col("older") - F.col("y"), 4))
+    launched_on = F.to_date("published_at").alias("launched_on")
+    new_skus = unambiguous_variants(new).select("sku", "product_type", "product_id", launched_on)
+    skus = new_skus.unionByName(older_skus.select("sku", "product_type"), allowMissingColumns=True)
+    return materialize(
+        lookup(lines, broadcast_if_small(skus), ["sku"])
+        .groupBy(*LAUNCH, "is_shown", F.to_date("created_at").alias("day"))
+        .agg(F.sum("net").alias("net"), F.sum(F.col("net") ** 2).alias("squares"))
     )
-    moments = panel.groupBy(*SHELF).agg(
-        F.count("*").alias("weeks"), *(F.covar_pop(a, b).alias(a + b) for a, b in ("xx", "xy", "yy", "xz", "yz", "zz"))
+
+
+def _shelf_days(daily: DataFrame, first: int, end: int) -> DataFrame:
+    """For each date on which a shelf had a launch, its ``older`` and ``new`` revenue on the days around it."""
+    is_older = F.col("product_id").isNull()
+    shelves = daily.groupBy(*SHELF, "day", "is_shown").agg(
+        F.sum(F.when(is_older, F.col("net"))).alias("older"),
+        F.sum(F.when(is_older, F.col("squares"))).alias("older_squares"),
+        F.sum(F.when(~is_older, F.col("net"))).alias("new"),
     )
-    # What remains of each covariance once z has explained what it can.
-    partial = moments.selectExpr(
-        *SHELF, "weeks", *(
-            f"{a}{b} - coalesce(try_divide({a}z * {b}z, zz), 0) AS {a}{b}" for a, b in ("xx", "xy", "yy")
-        )
+    around = F.explode(F.sequence(F.date_add("launched_on", first), F.date_add("launched_on", end - 1)))
+    windows = daily.where(~is_older).select(*SHELF, "launched_on").distinct().withColumn("day", around)
+    return lookup(windows, shelves, [*SHELF, "day"], "left")
+
+
+def _displacement(
+    daily: DataFrame,
+    days: DataFrame,
+    is_treated: Column,
+    scale: list[Column],
+    scale_squares: list[Column],
+    window_days: int,
+) -> DataFrame:
+    """Set each launch's treated ``days`` against the others, which the ratio of the two ``scale`` makes comparable.
+
+    Lines are taken to arrive at random, so the variance of a sum is the sum of its squares.
+    """
+
+    def treated(name: str) -> Column:
+        return real_total(F.when(is_treated, F.col(name)))
+
+    def untreated(name: str) -> Column:
+        return real_total(F.when(~is_treated, F.col(name)))
+
+    growth = F.when((scale[0] > 0) & (scale[1] > 0) & (untreated("older") > 0), scale[0] / scale[1])
+    growth_noise = sum(ratio(squares, total**2) for total, squares in zip(scale, scale_squares))
+    variance = treated("older_squares") + growth**2 * (untreated("older_squares") + untreated("older") ** 2 * growth_noise)
+    compared = days.groupBy(*SHELF, "launched_on").agg(
+        (growth * untreated("older") - treated("older")).alias("shortfall"),
+        (treated("new") - growth * untreated("new")).alias("gain"),
+        treated("new").alias("new"),
+        F.sqrt(variance).alias("noise"),
     )
-    return partial.where((F.col("weeks") >= MIN_WEEKS) & (F.col("xx") > MIN_PAID)).selectExpr(
-        *SHELF, "-xy / xx AS displacement", "sqrt(greatest(yy - xy * xy / xx, 0) / xx / (weeks - 3)) AS rate_std_error"
+    is_early = F.datediff("day", "launched_on").between(0, window_days - 1)
+    launches = daily.where(F.col("product_id").isNotNull()).groupBy(*LAUNCH).agg(
+        F.sum("net").alias("net_revenue"), real_total(F.when(is_early, F.col("net"))).alias("own")
+    )
+    is_estimable = (F.col("own") >= MIN_PAID) & (F.col("gain") >= F.col("own") / 2)
+    rate = F.when(is_estimable, F.least(F.greatest(F.col("shortfall") / F.col("gain"), F.lit(0.0)), F.lit(1.0)))
+    return lookup(launches, compared, [*SHELF, "launched_on"]).select(
+        *LAUNCH,
+        "net_revenue",
+        rate.alias("displacement_rate"),
+        F.when(is_estimable, F.col("noise") / F.col("gain")).alias("rate_std_error"),
+        ratio(F.col("own"), F.col("new")).alias("own_share"),
+        (rate * F.col("net_revenue")).alias("cannibalized_revenue"),
+        ((1 - rate) * F.col("net_revenue")).alias("incremental_revenue"),
     )

@@ -6,11 +6,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.dashboard.measures import in_first_days, packs_sold
+from tillwise.dashboard.measures import in_first_days, packs_sold, zero_if_unsold
 from tillwise.functions.dates import instant, within
 from tillwise.functions.numbers import MONEY_TOTAL, money_total
 from tillwise.models.regression import fit_count
-from tillwise.operators.joins import merge_join
 from tillwise.session import collect_bounded, materialize
 
 YEAR_DAYS = 52 * 7
@@ -73,7 +72,7 @@ def launch_demand_forecast(sales: DataFrame, launches: DataFrame, start: date, e
         packs_sold(in_first_days(FORECAST_END_DAY) & ~is_observed).alias("actual_packs"),
     )
     known = launches.where(F.col("published_at") < instant(end)).select("product_id", "published_at")
-    results = materialize(merge_join(known, sold, "product_id", "left").fillna(0))
+    results = materialize(zero_if_unsold(known, sold, ["product_id"], sold.columns[1:]))
     features = [F.log1p(F.greatest(name, F.lit(0))) for name in ("packs_30", "lines", "later_lines")]
     training = results.where(F.col("published_at") < instant(start))
     predicted = fit_count(training, features, F.greatest("actual_packs", F.lit(0)))

@@ -16,7 +16,7 @@ from tillwise.functions.dates import instant, whole_days_between
 from tillwise.functions.numbers import money_total, ratio
 from tillwise.functions.scoring import churn_flag
 from tillwise.models.regression import fit_count, fit_probability
-from tillwise.session import materialize
+from tillwise.session import materialize, run_together
 
 TRAINING_HORIZONS = 2
 YEAR_DAYS = 365
@@ -62,27 +62,46 @@ def churn_prediction(clean: DataFrame, cutoff: date, rules: CustomerRules = DEFA
     Beside it stand what really happened (``churned``) and what the fixed rule says (``rule_flag``).
     """
     training, current = _split(customer_histories(clean, cutoff, rules.churn_days), cutoff)
-    churned = (F.col("next_visits") == 0).cast("int")
     return current.select(
         "email",
-        churned.alias("churned"),
+        _churned().alias("churned"),
         churn_flag(whole_days_between(F.col("last_purchase"), instant(cutoff)), rules).alias("rule_flag"),
-        fit_probability(training, _features(), churned).alias("churn_probability"),
+        _churn_probability(training),
     )
 
 
 def clv_forecast(clean: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """Each customer's expected revenue in the horizon after ``cutoff``: expected visits times spend per visit."""
     training, current = _split(customer_histories(clean, cutoff, horizon_days), cutoff)
-    visits = F.least(fit_count(training, _features(), F.col("next_visits")), F.lit(horizon_days))
     return current.select(
         "email",
         "past_revenue",
         F.col("next_revenue").alias("actual_revenue"),
-        F.greatest(visits * _spend_per_visit(training, current), F.lit(0.0)).alias("predicted_revenue"),
+        _predicted_revenue(training, current, horizon_days),
     )
 
 
+def customer_outlook(clean: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
+    """Both predictions for each customer known before ``cutoff``, which may lie at the very end of the data."""
+    earlier = clean.where(F.col("purchased_at") < instant(cutoff))
+    training, current = _split(customer_histories(earlier, cutoff, horizon_days), cutoff)
+    fits = [lambda: _churn_probability(training), lambda: _predicted_revenue(training, current, horizon_days)]
+    return current.select(F.col("origin").alias("cutoff"), "email", *run_together([training], fits))
+
+
+def _churned() -> Column:
+    return (F.col("next_visits") == 0).cast("int")
+
+
+def _churn_probability(training: DataFrame) -> Column:
+    return fit_probability(training, _features(), _churned()).alias("churn_probability")
+
+
+def _predicted_revenue(training: DataFrame, current: DataFrame, horizon_days: int) -> Column:
+    visits = F.least(fit_count(training, _features(), F.col("next_visits")), F.lit(horizon_days))
+    return F.greatest(visits * _spend_per_visit(training, current), F.lit(0.0)).alias("predicted_revenue")
+
+
 def _spend_per_visit(training: DataFrame, current: DataFrame) -> Column:
     """What returning customers spent per visit, shifted by how the customer's own past visits compare with others'.
 

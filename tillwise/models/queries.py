@@ -1,39 +1,54 @@
 """The models, ready to run on a folder of input tables.
 
-Forecasts start with the last complete quarter, so that they stand beside what really happened.
+Without a ``cutoff``, forecasts start with the last complete quarter, so that they stand beside what really happened.
 """
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import DEFAULT_PERIOD, DEFAULT_RULES, CustomerRules, ReportingPeriod
 from tillwise.customers.queries import read_clean, read_trimmed
 from tillwise.customers.rfm import assess_customers
-from tillwise.dashboard.queries import line_net_revenue, read_launches, read_products, read_sales
+from tillwise.dashboard.queries import read_launches, read_order_feed, read_orders, read_products, read_sales
+from tillwise.dashboard.sales import line_net_revenue
 from tillwise.models import alive, clusters, effects, forecasts, offers, outlook
+from tillwise.shop.catalog import current_products
+from tillwise.shop.orders import current_orders
+from tillwise.sources.tables import read_table
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES, period: ReportingPeriod = DEFAULT_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    rules: CustomerRules = DEFAULT_RULES,
+    period: ReportingPeriod = DEFAULT_PERIOD,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """Each customer's learned probability of buying nothing in the 90 days from the cut-off."""
-    return outlook.churn_prediction(read_clean(spark, data_dir), period.quarter_start(1), rules)
+    return outlook.churn_prediction(read_clean(spark, data_dir), cutoff or period.quarter_start(1), rules)
 
 
-def clv_forecast(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+def clv_forecast(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD, cutoff: date | None = None
+) -> DataFrame:
     """Each customer's forecast revenue in the 90 days from the cut-off."""
-    return outlook.clv_forecast(read_clean(spark, data_dir), period.quarter_start(1))
+    return outlook.clv_forecast(read_clean(spark, data_dir), cutoff or period.quarter_start(1))
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+def revenue_forecast(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD, cutoff: date | None = None
+) -> DataFrame:
     """Four weeks of forecast daily CRM revenue for each product type."""
-    return forecasts.revenue_forecast(read_clean(spark, data_dir), period.quarter_start(1))
+    return forecasts.revenue_forecast(read_clean(spark, data_dir), cutoff or period.quarter_start(1))
 
 
 def next_product_recommendations(
-    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD, cutoff: date | None = None
 ) -> DataFrame:
     """The five products to offer each customer next."""
-    return offers.next_product_recommendations(read_clean(spark, data_dir), period.quarter_start(1))
+    return offers.next_product_recommendations(read_clean(spark, data_dir), cutoff or period.quarter_start(1))
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
@@ -59,6 +74,12 @@ def price_elasticity(spark: SparkSession, data_dir: str, period: ReportingPeriod
 
 def launch_cannibalization(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
     """How much of each new product's revenue is additional, and how much was taken from older products."""
-    return effects.launch_cannibalization(
-        line_net_revenue(spark, data_dir, period), read_products(spark, data_dir), period
-    )
+    all_lines = line_net_revenue(read_orders(spark, data_dir), replace(period, start=date.min))
+    return effects.launch_cannibalization(all_lines, read_products(spark, data_dir), period)
+
+
+def launch_trial_effects(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The same split for the shops that hide their launches from a random half of their visitors."""
+    orders = current_orders(read_order_feed(spark, data_dir, table="trial_order_docs"))
+    products = current_products(read_table(spark, data_dir, "trial_product_docs"))
+    return effects.launch_trial_effects(line_net_revenue(orders, period, keep=["tags"]), products, period)

@@ -7,9 +7,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A trace of ridge penalty keeps constant or duplicate features solvable.
+# A trace of ridge penalty keeps constant or duplicate features solvable. The prior's part fades as examples are added.
 RIDGE = 1e-4
-MIN_ROWS_PER_COEFFICIENT = 5
+PRIOR_RIDGE = 0.2
+# Two imagined, average examples with the outcomes 0 and 1 keep the fit finite when the real ones are all alike.
+IMAGINED_WEIGHT = 0.05
 MAX_SCORE = 30.0
 
 # Coefficients are cut to these places, so that the order in which partitions were added up does not show.
@@ -27,16 +29,15 @@ def fit_count(training: DataFrame, features: Sequence[Column], outcome: Column)
 
 
 def _linear_score(training: DataFrame, features: Sequence[Column], outcome: Column, family: str) -> Column:
-    """With too little history for a fit, every row gets the smoothed mean outcome."""
     examples = training.select(
-        array_to_vector(F.array(*features)).alias("features"), outcome.cast("double").alias("label")
+        F.array(*features).alias("features"), outcome.cast("double").alias("label"), F.lit(1.0).alias("weight")
     )
-    count, total = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    is_one_sided = total == 0 or (family == "binomial" and total == count)
-    if is_one_sided or count < MIN_ROWS_PER_COEFFICIENT * (len(features) + 1):
-        return F.log(F.lit((total + 0.5) / (count - total + 0.5 if family == "binomial" else count + 1)))
+    count, *means = training.agg(F.count("*"), *(F.zeroifnull(F.avg(feature)) for feature in features)).first()
+    imagined = training.sparkSession.range(2, numPartitions=1).select(F.lit(means), "id", F.lit(IMAGINED_WEIGHT))
+    examples = examples.union(imagined).withColumn("features", array_to_vector(F.col("features")))
 
-    model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(examples)
+    ridge = RIDGE + PRIOR_RIDGE / (count + 1)
+    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge, tol=1e-3).fit(examples)
     intercept, *weights = (round(float(value), COEFFICIENT_PLACES) for value in (model.intercept, *model.coefficients))
     score = sum((weight * feature for weight, feature in zip(weights, features)), F.lit(intercept))
     return F.greatest(F.least(score, F.lit(MAX_SCORE)), F.lit(-MAX_SCORE))
