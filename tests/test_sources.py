@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.samples import HEADER, export_lines, frame, order_node, page, purchase, response
 from tests.support import assert_same_rows
 from tillwise.customers.cleaning import clean_purchases
+from tillwise.customers.journeys import product_sequence
 from tillwise.shop.orders import landed_orders
 from tillwise.sources import exports, pages
 from tillwise.sources.replay import range_batches
@@ -80,6 +81,49 @@ def test_files_without_a_heading_are_reported(spark):
     assert_same_rows(exports.incomplete_headers(frame(spark, "purchase_csv", lines)), [("short", ["Land"])])
 
 
+def test_fields_belong_to_the_heading_above_them(spark):
+    headings = ["Notiz", *reversed(EXPORT_HEADINGS), "E-Mail"]
+    middle = ';"pa""id";;;;;;"a;b";'
+    texts = [";".join(f'"{name}"' for name in headings), f'x{middle};1,50;2.1.2026;" A ";other', f"{middle};1.5;2.1.2026;a;"]
+    lines = export_lines("full", [*texts, texts[1] + ";", texts[1] + '"', "", None])
+    lines += export_lines("short", ["Datum;E-Mail", "2.1.2026;B"]) + export_lines("headless", ['"', "a"])
+    lines = frame(spark, "purchase_csv", lines)
+    parsed = exports.parse_by_heading(lines, exports.file_headers(lines))
+    moment = datetime(2026, 1, 2)
+    expected = [
+        (2, "loaded", "a", moment, Decimal("1.5"), "a;b", 'pa"id'),
+        (3, "incomplete", "a", moment, None, "a;b", 'pa"id'),
+        (9, "missing_heading", "b", moment, None, None, None),
+        *((line_id, "malformed", *[None] * 5) for line_id in (4, 5, 6, 7, 11)),
+    ]
+    shown = ["line_id", "outcome", "email", "purchased_at", "amount", "product_name", "payment_status"]
+    assert_same_rows(parsed.select(*shown), expected)
+
+
+def test_in_the_usual_order_headings_and_positions_agree(spark, medium_data):
+    lines = read_table(spark, medium_data, "purchase_csv")
+    headers = exports.file_headers(lines).where(F.size("missing") == 0)
+    by_position = exports.parse_export_lines(lines.join(headers, "file_name", "left_semi"))
+    assert_same_rows(*map(exports.loaded_purchases, (exports.parse_by_heading(lines, headers), by_position)))
+
+
+def test_export_files_may_have_their_columns_in_any_order_and_beside_others(spark, tmp_path):
+    values = dict(zip(EXPORT_HEADINGS, ["a", "1.2.2026", "5", "o-1", "Tea", *"bcdefg"])) | {"Notiz": "x"}
+    for seed in range(3):
+        headings = Random(seed).sample(list(values), len(values))
+        header, record = ";".join(headings).replace("Land", "Country"), ";".join(map(values.get, headings))
+        (tmp_path / f"{seed}.csv").write_text("\n".join([header, record, "", header, record]), encoding="utf-8-sig")
+    raw = exports.scan_purchases(spark, str(tmp_path), "csv", columns={"Country": "country"})
+    assert_same_rows(raw.select(*exports.EXPORT_COLUMNS), [("a", "1.2.2026", 5, "o-1", "Tea", *"bcdefg")] * 6)
+
+
+def test_a_parquet_export_without_row_keys_counts_in_file_order(spark, tmp_path):
+    rows = frame(spark, "purchases", [purchase("a", 0, product_type=kind) for kind in "zyx"])
+    rows.drop("row_key", "exported_at").coalesce(1).write.parquet(str(tmp_path / "export"))
+    clean = clean_purchases(exports.scan_purchases(spark, str(tmp_path / "export")))
+    assert_same_rows(product_sequence(clean), [("a", "z > y > x")])
+
+
 def test_lines_are_numbered_across_file_splits(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
     for name, count in {"a": 400, "b": 3, "c": 5}.items():
@@ -114,7 +158,8 @@ def test_every_response_gets_an_outcome(spark):
     others = {
         "empty": [None, ""],
         "malformed": [
-            " ", "null", "7", f"[{good}]", good[:-1], good + "]", good + ",1", good * 2, good.replace('"', "'")
+            " ", "null", "7", f"[{good}]", good[:-1], good + "]", good + ",1", good * 2, good.replace('"', "'"),
+            json.dumps(good), good + "]}", good + ",{}", good.replace("true", "tru"), good.replace("null", "NaN"),
         ],
         "no_data": ["{}", '{"errors":"text"}', '{"data":{"orders":{"edges":"[]"}}}', response("Orders"), '{"data":7}'],
     }
@@ -123,6 +168,28 @@ def test_every_response_gets_an_outcome(spark):
     assert {row.response: tuple(row[5:]) for row in classified.collect()} == outcomes
 
 
+@pytest.mark.parametrize("wrong_kind", ["", '"tags": 5,'], ids=["alone", "beside a value of the wrong kind"])
+def test_no_complete_response_is_too_long_or_too_deep(spark, wrong_kind):
+    fields = [
+        "'\"x\": 1, \"x\": 2'",
+        "concat('\"x\": \"', repeat('a', 21000000), '\"')",
+        "concat('\"name\": \"', repeat('a', 21000000), '\"')",
+        "concat('\"x\": ', repeat('[', 5000), repeat(']', 5000))",
+        "concat('\"x\": ', repeat('7', 1200))",
+        "concat('\"', repeat('k', 60000), '\": 1')",
+    ]
+    start, end = '{"data": {"orders": {"edges": [{"node": {' + wrong_kind, ', "id": "o"}}, null]}}}'
+    landed = spark.range(3 * len(fields), numPartitions=2).selectExpr(
+        "id AS page_id",
+        "NULL AS fetched_at",
+        f"concat('{start}', elt(int(1 + id div 3), {', '.join(fields)}), "
+        f"elt(int(1 + id % 3), '{end}', '{end[:-1]}', '{end}}}')) AS response",
+    )
+    decoded = pages.decode_pages(landed, "orders").selectExpr("page_id", "outcome", "edges.node.id")
+    outcomes = [("ok", ["o", None]), ("malformed", None), ("malformed", None)] * len(fields)
+    assert_same_rows(decoded, [(number, *outcome) for number, outcome in enumerate(outcomes)])
+
+
 def test_a_value_of_the_wrong_kind_spoils_nothing_else(spark):
     odd = order_node("odd", 1, [("A", 1, "2.00")]) | {
         "tags": {"a": 1}, "customer": [], "totalPriceSet": 3, "extra": [[]]

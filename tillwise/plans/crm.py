@@ -1,6 +1,7 @@
 """The CRM jobs: cleaning and loading purchase exports, and building and refreshing the customer profile."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,20 @@ from tillwise.customers.cleaning import PURCHASE_COLUMNS, clean_purchases, rejec
 from tillwise.customers.profile import PROFILE_COLUMNS, customer_profile
 from tillwise.functions.dates import month_start
 from tillwise.functions.numbers import money_total
+from tillwise.models.outlook import customer_outlook
 from tillwise.operators.joins import lookup, merge_join
+from tillwise.operators.ordering import SlicedOrder
 from tillwise.session import materialize
-from tillwise.sources.exports import incomplete_headers, loaded_purchases, parse_export_lines, rejected_lines
+from tillwise.sources.exports import (
+    EXPORT_COLUMNS,
+    LOADED,
+    file_headers,
+    incomplete_headers,
+    loaded_purchases,
+    parse_by_heading,
+    parse_export_lines,
+    rejected_lines,
+)
 from tillwise.sources.store import DELETED, TableStore, append, replace, upsert
 
 log = logging.getLogger(__name__)
@@ -31,12 +43,25 @@ def write_customer_profile(
     strict: bool = False,
 ) -> None:
     """The whole CRM job: replace ``customer_profile``, as Parquet or CSV, and the ``quarantine`` of dropped rows."""
-    profile = customer_profile(trim_outliers(clean_purchases(raw, strict), rules), rules)
+    profile = customer_profile(trim_outliers(materialize(clean_purchases(raw, strict)), rules), rules)
     store.commit(
         {"customer_profile": replace(profile, file_format=file_format), "quarantine": replace(rejected_purchases(raw))}
     )
 
 
+def write_customer_outlook(store: TableStore, raw: DataFrame, cutoff: date | None = None) -> None:
+    """Save each customer's churn risk and expected revenue for the 90 days from a cut-off.
+
+    That is by default the day after the latest purchase. Each cut-off has a table of its own, such as
+    ``outlook_2026_01_01``, so a rerun replaces no other.
+    """
+    clean = clean_purchases(raw)
+    cutoff = cutoff or clean.agg(F.date_add(F.max("purchased_at"), 1)).first()[0]
+    if not cutoff:
+        raise ValueError("without any purchase, a cut-off must be given")
+    store.commit({f"outlook_{cutoff:%Y_%m_%d}": replace(customer_outlook(clean, cutoff))})
+
+
 def load_export_files(store: TableStore, lines: DataFrame) -> None:
     """Replace ``purchases`` with the good lines of export files.
 
@@ -54,22 +79,47 @@ def load_export_files(store: TableStore, lines: DataFrame) -> None:
     )
 
 
+def load_exports_by_heading(store: TableStore, lines: DataFrame) -> None:
+    """Replace ``purchases`` with the good lines of export files whose columns are found by heading.
+
+    The profile job accepts that table's folder as its input. Its ``row_key`` numbers the lines by file and position.
+    All other lines go to ``quarantine`` with their text and outcome, and ``missing_headings`` lists the faulty files.
+    """
+    headers = materialize(file_headers(lines))
+    parsed = parse_by_heading(lines, headers).withColumn("raw_text", F.when(F.col("outcome") != LOADED, F.col("raw_text")))
+    parsed, origin = materialize(parsed), ["file_name", "line_no", "line_id"]
+    loaded = parsed.where(F.col("outcome") == LOADED).select(*EXPORT_COLUMNS, *origin)
+    store.commit(
+        {
+            "purchases": replace(SlicedOrder.of(loaded, [], origin).row_number(loaded, "row_key")),
+            "quarantine": replace(parsed.where(F.col("outcome") != LOADED)),
+            "missing_headings": replace(headers.where(F.size("missing") > 0).select("file_name", "missing")),
+        }
+    )
+
+
 def add_nightly_exports(store: TableStore, raw: DataFrame) -> None:
     """Add the exports in ``raw`` that are not yet loaded to ``purchases``, which is split by purchase month.
 
-    ``raw`` must hold whole exports, told apart by ``exported_at``. Their rows, their ``quarantine`` and their entry in
-    ``loaded_exports`` are committed together, so no stop or repetition loses or doubles a row. Late rows only add
-    files to older months.
+    ``raw`` must hold whole exports. Files are told apart by path and content, the rows of a table by ``exported_at``.
+    An export's rows, its ``quarantine`` and its entry in ``loaded_exports`` are committed together, so no stop or
+    repetition loses or doubles a row. Late rows only add files to older months.
     """
+    export, keys_used = "exported_at", store.progress.get("keys_used", 0)
+    if "file_id" in raw.columns:
+        # Files bring no row keys, and their lines are numbered from 1 in every run.
+        export, raw = "file_id", raw.withColumn("row_key", F.col("row_key") + keys_used)
+        keys_used = raw.agg(F.max("row_key")).first()[0] or keys_used
     if "loaded_exports" in store:
-        raw = lookup(raw, store.read("loaded_exports").select("exported_at"), ["exported_at"], "left_anti")
+        raw = lookup(raw, store.read("loaded_exports").select(export), [export], "left_anti")
     clean = clean_purchases(raw, keep=["exported_at"]).withColumn("purchase_month", month_start(F.col("purchased_at")))
     store.commit(
         {
             "purchases": append(clean, partition_by=["purchase_month"]),
             "quarantine": append(rejected_purchases(raw)),
-            "loaded_exports": append(raw.groupBy("exported_at").agg(F.count("*").alias("row_count"))),
-        }
+            "loaded_exports": append(raw.groupBy(export).agg(F.count("*").alias("row_count"))),
+        },
+        keys_used=keys_used,
     )
 
 
@@ -91,13 +141,19 @@ def refresh_customer_profile(
 
     ``raw`` is the base export, from which the first profile is built if there is none. The outlier threshold and the
     score edges depend on everyone, so the profile is computed afresh; only the rows that differ are written, and
-    ``profile_changes`` says who was inserted, deleted, moved to another segment or kept.
+    ``profile_changes`` says who was inserted, deleted, moved to another segment or kept. Other rules than last time
+    also call for a new profile. Each stored row has a ``digest``, so that comparing needs none of the long sequences.
     """
-    base = clean_purchases(raw)
+
+    def profile_of(clean: DataFrame) -> DataFrame:
+        profile = customer_profile(trim_outliers(clean, rules), rules)
+        return profile.withColumn("digest", F.xxhash64(*PROFILE_COLUMNS, *map(F.isnull, PROFILE_COLUMNS)))
+
+    base = materialize(clean_purchases(raw))
     if "customer_profile" not in store:
-        store.commit({"customer_profile": upsert(customer_profile(trim_outliers(base, rules), rules), ["email"])})
+        store.commit({"customer_profile": upsert(profile_of(base), ["email"])}, rules=repr(rules))
     _add_export_files(store, lines)
-    if not store.progress.get("profile_is_stale"):
+    if not store.progress.get("profile_is_stale") and store.progress.get("rules") == repr(rules):
         log.info("no new export files; the profile under %s is up to date", store.root)
         return
 
@@ -105,21 +161,23 @@ def refresh_customer_profile(
     position = F.struct("file_name", "line_no")
     purchases = base.withColumns({"file_name": F.lit(""), "line_no": F.col("row_key")}).drop("row_key")
     purchases = purchases.unionByName(store.read("later_purchases")).withColumn("row_key", position)
-    fresh = customer_profile(trim_outliers(purchases.select(*PURCHASE_COLUMNS), rules), rules)
+    fresh = profile_of(purchases.select(*PURCHASE_COLUMNS))
     compared = materialize(_compare_profiles(store.read("customer_profile"), fresh))
     report = ("rfm_segment", "recency", "frequency", "monetary", "churn_flag", "clv")
     store.commit(
         {
-            "customer_profile": upsert(compared.where("differs").select(*PROFILE_COLUMNS, DELETED), ["email"]),
+            "customer_profile": upsert(compared.where("differs").select(*fresh.columns, DELETED), ["email"]),
             "profile_changes": replace(compared.select("email", "change_kind", "previous_segment", *report)),
         },
         profile_is_stale=False,
+        rules=repr(rules),
     )
 
 
 def _add_export_files(store: TableStore, lines: DataFrame) -> None:
+    file = [name for name in ("file_name", "file_id") if name in lines.columns]
     if "loaded_files" in store:
-        lines = lookup(lines, store.read("loaded_files").select("file_name"), ["file_name"], "left_anti")
+        lines = lookup(lines, store.read("loaded_files").select(*file), file, "left_anti")
         if lines.isEmpty():
             return
     parsed = parse_export_lines(lines)
@@ -127,20 +185,20 @@ def _add_export_files(store: TableStore, lines: DataFrame) -> None:
         {
             "later_purchases": append(loaded_purchases(parsed)),
             "quarantine": append(rejected_lines(parsed)),
-            "loaded_files": append(lines.groupBy("file_name").agg(F.count("*").alias("lines"))),
+            "loaded_files": append(lines.groupBy(*file).agg(F.count("*").alias("lines"))),
         },
         profile_is_stale=True,
     )
 
 
 def _compare_profiles(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    values = F.struct(*PROFILE_COLUMNS[1:])
+    values = F.struct("rfm_segment", "digest")
     was, now = F.col("stored.rfm_segment"), F.col("rfm_segment")
     kind = F.when(was.isNull(), "inserted").when(now.isNull(), "deleted").when(was != now, "moved").otherwise("kept")
     return merge_join(fresh, stored.select("email", values.alias("stored")), "email", "full").select(
-        *PROFILE_COLUMNS,
+        *fresh.columns,
         kind.alias("change_kind"),
         was.alias("previous_segment"),
         now.isNull().alias(DELETED),
-        (~values.eqNullSafe(F.col("stored"))).alias("differs"),
+        (~F.col("digest").eqNullSafe(F.col("stored.digest"))).alias("differs"),
     )

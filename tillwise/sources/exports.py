@@ -1,6 +1,6 @@
 """CRM purchase exports: Parquet tables and semicolon-separated files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,9 @@ from pyspark.sql.types import StructField, StructType
 from tillwise.functions.dates import parse_day_first
 from tillwise.functions.numbers import MONEY, parse_money
 from tillwise.functions.text import normalize_email
+from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.operators.nested import computed_once
+from tillwise.session import materialize
 from tillwise.sources import schemas
 from tillwise.sources.tables import (
     MissingColumnsError,
@@ -33,43 +35,50 @@ def scan_purchases(
 ) -> DataFrame:
     """Read a purchase export, still uncleaned, and fail if it lacks a column.
 
-    A Parquet export may use other names, given in ``columns`` as ``{their name: our name}``, and may hold its dates
-    as timestamps. For ``csv`` the path names export files; lines that are not well-formed come through with null
-    fields, and all keep their ``file_name``, ``line_no`` and ``raw_text`` for the quarantine.
+    Columns are found by name, in any order and beside any others; ``columns`` gives other names as ``{their name: our
+    name}``. A Parquet export may hold its dates as timestamps, and without a ``row_key`` its rows count in file order.
+    For ``csv`` the path names export files, each with its own header. Lines that are not well-formed come through with
+    null fields, and all keep their ``file_name``, ``file_id``, ``line_no`` and ``raw_text``.
     """
     if file_format == "csv":
-        return _scan_export_files(spark, path)
+        renamed = {ours: theirs for theirs, ours in (*schemas.EXPORT_HEADINGS.items(), *(columns or {}).items())}
+        return _scan_export_files(spark, path, [renamed[name] for name in EXPORT_COLUMNS])
     if file_format != "parquet":
         raise ValueError(f"purchases are read from parquet or csv, not {file_format}")
 
     found = spark.read.parquet(path).schema
     theirs = {name: name for name in schemas.PURCHASES.names} | {ours: name for name, ours in (columns or {}).items()}
-    require_columns(found.names, [theirs[name] for name in ("row_key", *EXPORT_COLUMNS)], path)
+    require_columns(found.names, [theirs[name] for name in EXPORT_COLUMNS], path)
     types = {field.name: field.dataType for field in schemas.PURCHASES}
-    types |= {name: found[theirs[name]].dataType for name in ("row_key", "purchased_at", "amount")}
-    declared = StructType([StructField(theirs[name], data_type) for name, data_type in types.items()])
-    purchases = project_columns(spark.read.schema(declared).parquet(path), {theirs[name]: name for name in types})
+    own_types = (name for name in ("row_key", "purchased_at", "amount") if theirs[name] in found.names)
+    types |= {name: found[theirs[name]].dataType for name in own_types}
+    stored = spark.read.schema(StructType([StructField(theirs[name], kind) for name, kind in types.items()])).parquet(path)
+    if theirs["row_key"] not in found.names:
+        stored = stored.withColumn(theirs["row_key"], F.struct("_metadata.file_path", "_metadata.row_index"))
+    purchases = project_columns(stored, {theirs[name]: name for name in types})
     return purchases.withColumn("amount", F.col("amount").try_cast(MONEY))
 
 
 def scan_export_lines(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """The raw lines of export files, from a Parquet table of lines or, for ``csv``, from the files themselves."""
-    if file_format == "csv":
-        return scan_text_lines(spark, path).select(*schemas.EXPORT_LINES.names)
-    if file_format != "parquet":
+    """The raw lines of export files, from a Parquet table of lines or, for ``csv``, from the files themselves.
+
+    Files are named by their whole path, and also have ``modified_at`` and a ``file_id``, a hash of path and content.
+    """
+    if file_format == "parquet":
+        return scan_parquet(spark, path, schemas.EXPORT_LINES)
+    if file_format != "csv":
         raise ValueError(f"export lines are read from parquet or csv, not {file_format}")
-    return scan_parquet(spark, path, schemas.EXPORT_LINES)
+    lines = scan_text_lines(spark, path).drop("file_name").withColumnRenamed("file_path", "file_name")
+    file_id = F.xxhash64("file_name", F.bit_xor(F.xxhash64("line_no", "raw_text"))).alias("file_id")
+    return lookup(lines, broadcast_if_small(lines.groupBy("file_name").agg(file_id)), ["file_name"])
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed purchase columns and an ``outcome``: loaded, header, blank, or the reason the line is bad."""
+    """Read lines of exactly the eleven usual fields in their usual order, whatever their header says.
+
+    Adds the typed purchase columns and an ``outcome``: loaded, header, blank, or the reason the line is bad.
+    """
     fields = F.col("fields")
-    typed = {
-        "email": normalize_email(_field("email")),
-        "purchased_at": parse_day_first(_field("purchased_at")),
-        "amount": parse_money(_field("amount"), ","),
-    }
-    purchase = F.struct(*(typed.get(name, _field(name)).alias(name) for name in EXPORT_COLUMNS))
     outcome = (
         F.when(_is_blank(), BLANK)
         .when(_is_header(), HEADER)
@@ -81,7 +90,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("purchase.amount").isNull(), "bad_amount")
         .otherwise(LOADED)
     )
-    parsed = computed_once(_split_fields(lines), "purchase", purchase)
+    parsed = computed_once(_split_fields(lines), "purchase", _typed_purchase())
     return parsed.select(*lines.columns, "purchase.*", outcome.alias("outcome"))
 
 
@@ -103,22 +112,78 @@ def incomplete_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_name", missing).where(F.size("missing_columns") > 0)
 
 
-def _scan_export_files(spark: SparkSession, path: str) -> DataFrame:
-    lines = scan_text_lines(spark, path)
-    faulty = incomplete_headers(lines).first()
+def file_headers(lines: DataFrame, headings: Sequence[str] = tuple(schemas.EXPORT_HEADINGS)) -> DataFrame:
+    """One row per file, from its first line: its ``header``, the ``places`` of the headings and those ``missing``."""
+    firsts = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line_id", "raw_text")).alias("first"))
+    header, wanted = F.col("header"), F.lit(list(headings))
+    return firsts.withColumn("header", _all_fields(F.col("first.raw_text"))).select(
+        "file_name",
+        F.col("first.line_id").alias("header_id"),
+        "header",
+        F.transform(wanted, lambda heading: F.array_position(header, heading).cast("int") - 1).alias("places"),
+        F.array_except(wanted, F.coalesce(header, F.array())).alias("missing"),
+    )
+
+
+def parse_by_heading(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Read each line after a file's first by that file's row of ``file_headers``.
+
+    Adds the typed purchase columns and an ``outcome``: ``malformed`` (wrongly quoted, or not as many fields as the
+    header), ``missing_heading``, ``incomplete`` (no usable email, date or amount) or ``loaded``.
+    """
+    outcome = (
+        F.when(F.col("fields").isNull(), "malformed")
+        .when(F.size("missing") > 0, "missing_heading")
+        .when(F.expr("isnull(purchase.email) OR isnull(purchase.purchased_at) OR isnull(purchase.amount)"), "incomplete")
+        .otherwise(LOADED)
+    )
+    parsed = computed_once(_fields_by_heading(lines, headers), "purchase", _typed_purchase())
+    return parsed.select(*lines.columns, outcome.alias("outcome"), "purchase.*")
+
+
+def _scan_export_files(spark: SparkSession, path: str, headings: Sequence[str]) -> DataFrame:
+    lines = scan_export_lines(spark, path, "csv")
+    headers = materialize(file_headers(lines, headings))
+    faulty = headers.where(F.size("missing") > 0).first()
     if faulty:
-        raise MissingColumnsError(f"{faulty.file_name} lacks the required columns {', '.join(faulty.missing_columns)}")
+        raise MissingColumnsError(f"{faulty.file_name} lacks the required columns {', '.join(faulty.missing)}")
     values = {name: _field(name) for name in EXPORT_COLUMNS} | {"amount": parse_money(_field("amount"), ",")}
-    return _split_fields(lines.where(~_is_blank() & ~_is_header())).select(
+    records = _fields_by_heading(lines.where(~_is_blank()), headers).where(~F.col("split").eqNullSafe(F.col("header")))
+    return records.select(
         F.col("line_id").alias("row_key"),
         *(value.alias(name) for name, value in values.items()),
         F.col("modified_at").alias("exported_at"),
         "file_name",
+        "file_id",
         "line_no",
         "raw_text",
     )
 
 
+def _fields_by_heading(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines below the headers, with all their fields as ``split`` and, if well-formed, ours as ``fields``."""
+    below = lookup(lines, broadcast_if_small(headers), ["file_name"]).where(F.col("line_id") != F.col("header_id"))
+    picked = (F.get("split", F.col("places")[number]).alias(name) for number, name in enumerate(EXPORT_COLUMNS))
+    fields = F.when(F.array_size("split") == F.array_size("header"), F.struct(*picked))
+    return computed_once(computed_once(below, "split", _all_fields(F.col("raw_text"))), "fields", fields)
+
+
+def _all_fields(text: Column) -> Column:
+    """The unquoted fields of a line, however many; null if it is null, empty or wrongly quoted."""
+    fields = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(f"({_FIELD});"), 1)
+    unquoted = F.transform(fields, lambda field: F.regexp_replace(field, r'\A"|"(")|"\z', "$1"))
+    return F.when((text != "") & text.rlike(rf"\A{_FIELD}(?:;{_FIELD})*+\z"), unquoted)
+
+
+def _typed_purchase() -> Column:
+    typed = {
+        "email": normalize_email(_field("email")),
+        "purchased_at": parse_day_first(_field("purchased_at")),
+        "amount": parse_money(_field("amount"), ","),
+    }
+    return F.struct(*(typed.get(name, _field(name)).alias(name) for name in EXPORT_COLUMNS))
+
+
 def _split_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, null unless the line is well-formed. The CSV parser alone would repair broken quoting."""
     text = F.col("raw_text")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.dates import in_utc
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.session import materialize
 from tillwise.sources import schemas
 from tillwise.sources.files import Folder
@@ -65,7 +65,7 @@ def project_columns(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files: ``line_id``, ``file_name``, ``line_no`` from 1, ``raw_text`` and ``modified_at``.
+    """The lines of text files: ``line_id``, ``line_no`` from 1, ``raw_text`` and the file's path, name and time.
 
     Large files are read in parallel splits. Lines are numbered within their split and shifted by the sizes of the
     splits before it, so the only rows that are sorted together are one per split.
@@ -86,8 +86,9 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.sum("lines").over(Window.orderBy("split")) - F.col("last")).alias("id_shift"),
         (F.sum("lines").over(in_file) - F.col("last")).alias("line_shift"),
     )
-    return lookup(lines, shifts, ["split"]).select(
+    return lookup(lines, broadcast_if_small(shifts), ["split"]).select(
         (F.col("position") + F.col("id_shift")).alias("line_id"),
+        "split.file_path",
         "file_name",
         (F.col("position") + F.col("line_shift")).alias("line_no"),
         "raw_text",
