@@ -11,9 +11,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwise.config import DEFAULT_PERIOD, DEFAULT_RULES, CustomerRules, ReportingPeriod
+from tillwise.config import DEFAULT_PERIOD, DEFAULT_RULES, CustomerRules, DateRange, ReportingPeriod
 from tillwise.customers.cleaning import UnreadableDateError
-from tillwise.plans import crm, feeds, pages
+from tillwise.plans import crm, feeds, finance, pages
+from tillwise.plans.queries import BOOKS
 from tillwise.reports import REPORTS
 from tillwise.session import build_session
 from tillwise.sources import schemas
@@ -40,8 +41,10 @@ JOBS = {
     "customer-profile": Job(crm.write_customer_profile, ["purchases"]),
     "clean-purchases": Job(crm.write_clean_purchases, ["purchases"]),
     "load-exports": Job(crm.load_export_files, ["purchase_csv"]),
+    "load-exports-by-heading": Job(crm.load_exports_by_heading, ["purchase_csv"]),
     "add-nightly-exports": Job(crm.add_nightly_exports, ["purchases"]),
     "refresh-profile": Job(crm.refresh_customer_profile, ["purchases", "purchase_csv"]),
+    "customer-outlook": Job(crm.write_customer_outlook, ["purchases"]),
     "validate-pages": Job(pages.write_page_validation, BOTH_PAGES),
     "product-catalog": Job(pages.write_product_catalog, ["product_pages"]),
     "price-list": Job(pages.write_price_list, ["product_pages"]),
@@ -53,6 +56,9 @@ JOBS = {
     "merge-products": Job(feeds.merge_products, ["product_docs"]),
     "merge-history": Job(feeds.merge_variant_history, ["product_docs"]),
     "sales-facts": Job(feeds.write_sales_facts, BOTH_FEEDS),
+    "refund-lines": Job(finance.write_refund_lines, ["refund_docs", "order_docs"]),
+    "profitability": Job(finance.write_profitability, [*BOOKS, "product_docs"]),
+    "close-months": Job(finance.close_months, BOOKS),
     "stream-customer-value": Job(customers.track_customer_value, streams=["purchases"]),
     "stream-churn-spells": Job(customers.track_churn_spells, streams=["purchases"]),
     "stream-order-lines": Job(orders.append_order_lines, ["product_pages"], streams=["order_pages"]),
@@ -70,11 +76,23 @@ TEXT_READERS = {
     "product_pages": (scan_pages, "jsonl"),
 }
 
+# Settings that have no common default. Unless one is given, each job or report that takes it uses its own.
+OPTIONS = {
+    "products": {"metavar": "CONDITION", "help": "SQL on the catalog's columns, e.g. \"product_type = 'Tea'\""},
+    "compare_by": {"choices": ["week", "month", "quarter", "year"]},
+    "cutoff": {"type": date.fromisoformat, "metavar": "DATE", "help": "the first day to forecast"},
+    "days": {"type": DateRange.parse, "metavar": "FIRST..LAST", "help": "the days to report on"},
+    "base_days": {"type": DateRange.parse, "metavar": "FIRST..LAST", "help": "the days to compare them with"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job or report, then print where its tables are."""
     parser = build_parser()
     args = parser.parse_args(argv)
+    if args.command == "report":
+        for name in _given_options(args).keys() - inspect.signature(REPORTS[args.name]).parameters.keys():
+            parser.error(f"{args.name} takes no {_flag(name)}")
     logging.basicConfig()
     logging.getLogger("tillwise").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
@@ -115,7 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", help="Store a ready-made report over a folder of input tables.")
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
     report.add_argument("--data-dir", required=True, metavar="PATH")
-    _add_settings(report, ["rules", "period", "file_format"])
+    _add_settings(report, ["rules", "period", "file_format", *OPTIONS])
     return parser
 
 
@@ -137,6 +155,9 @@ def _add_settings(command: argparse.ArgumentParser, settings: Collection[str]) -
         add("output_format", "parquet", choices=["parquet", "csv"])
     if "strict" in settings:
         command.add_argument("--strict", action="store_true", help="fail on an unreadable date")
+    for name, options in OPTIONS.items():
+        if name in settings:
+            command.add_argument(_flag(name), **options)
 
 
 def _run_job(job: Job, store: TableStore, args: argparse.Namespace) -> None:
@@ -169,7 +190,12 @@ def _settings_for(function: Callable, args: argparse.Namespace) -> dict[str, Any
         "file_format": lambda: args.output_format,
         "strict": lambda: args.strict,
     }
-    return {name: settings[name]() for name in inspect.signature(function).parameters if name in settings}
+    taken = inspect.signature(function).parameters
+    return {name: settings[name]() for name in taken if name in settings} | _given_options(args)
+
+
+def _given_options(args: argparse.Namespace) -> dict[str, Any]:
+    return {name: getattr(args, name) for name in OPTIONS if getattr(args, name, None) is not None}
 
 
 def _flag(name: str) -> str:

@@ -1,15 +1,21 @@
 """The batch jobs, run on a folder of input tables into a temporary store. Each returns what it stored."""
 
+from datetime import date, timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_PERIOD, DEFAULT_RULES, CustomerRules, ReportingPeriod
-from tillwise.plans import crm, feeds, pages
+from tillwise.plans import crm, feeds, finance, pages
 from tillwise.shop.queries import read_landed, read_pages
-from tillwise.sources.exports import scan_purchases
+from tillwise.sources.exports import EXPORT_COLUMNS, LOADED, scan_purchases
 from tillwise.sources.replay import range_batches
 from tillwise.sources.store import TableStore
 from tillwise.sources.tables import read_table, table_path
 
+BOOKS = ("order_docs", "refund_docs", "order_charges", "exchange_rates")
+
 
 def customer_profile(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """One saved profile per customer: RFM scores, segment, churn flag, lifetime value and journey."""
@@ -32,6 +38,25 @@ def purchase_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("purchases").drop("line_no")
 
 
+def purchase_export_by_heading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the export files, read by its file's headings, with whether it was loaded or why not."""
+    store = TableStore.temporary(spark)
+    crm.load_exports_by_heading(store, read_table(spark, data_dir, "purchase_csv"))
+    columns = ["line_id", "file_name", "line_no", "outcome", *EXPORT_COLUMNS]
+    loaded = store.read("purchases").withColumn("outcome", F.lit(LOADED))
+    return loaded.select(*columns).union(store.read("quarantine").select(*columns))
+
+
+def customer_outlook(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD, cutoff: date = date(2025, 8, 15)
+) -> DataFrame:
+    """Each customer's churn risk and expected revenue from the period's end, and from an earlier cut-off to check."""
+    store = TableStore.temporary(spark)
+    for day in {cutoff, period.as_of + timedelta(1)}:
+        crm.write_customer_outlook(store, read_table(spark, data_dir, "purchases"), day)
+    return reduce(DataFrame.union, map(store.read, store.tables()))
+
+
 def purchases_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each purchase month holds after the nightly exports have been loaded batch by batch."""
     store = TableStore.temporary(spark)
@@ -141,3 +166,27 @@ def new_product_sales(spark: SparkSession, data_dir: str, period: ReportingPerio
     orders, products = read_table(spark, data_dir, "order_docs"), read_table(spark, data_dir, "product_docs")
     feeds.write_sales_facts(store, orders, products, period)
     return store.read("new_product_sales").drop("order_month")
+
+
+def refund_lines(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The stored current refund items, each with the line it pays back or the reason why it has none."""
+    store = TableStore.temporary(spark)
+    refunds, orders = read_table(spark, data_dir, "refund_docs"), read_table(spark, data_dir, "order_docs")
+    finance.write_refund_lines(store, refunds, orders, period)
+    return store.read("refund_lines")
+
+
+def net_revenue_after_refunds(
+    spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD
+) -> DataFrame:
+    """Each new product's stored revenue and margin after refunds and tax, with foreign costs converted."""
+    store = TableStore.temporary(spark)
+    finance.write_profitability(store, *(read_table(spark, data_dir, table) for table in (*BOOKS, "product_docs")), period)
+    return store.read("profitability")
+
+
+def monthly_sales_close(spark: SparkSession, data_dir: str, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Each month's sales, shipping, refunds and tax, and its net sales in euros, from the stored ledger."""
+    store = TableStore.temporary(spark)
+    finance.close_months(store, *(read_table(spark, data_dir, table) for table in BOOKS), period)
+    return store.read("monthly_sales")

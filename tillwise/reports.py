@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.customers import queries as customers
 from tillwise.dashboard import queries as dashboard
+from tillwise.finance import queries as finance
 from tillwise.models import queries as models
 from tillwise.plans import queries as plans
 from tillwise.shop import queries as shop
@@ -14,7 +15,7 @@ from tillwise.streaming import queries as streaming
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (customers, shop, dashboard, models, plans, streaming)
+    for module in (customers, shop, dashboard, finance, models, plans, streaming)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith(("read_", "_"))
 }
