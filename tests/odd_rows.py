@@ -128,6 +128,18 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         )
         return samples.page(text, pick(cursors), random.randrange(14), fetched_at=day(370 + pick(range(3))))
 
+    def an_order_id() -> str | None:
+        return pick([None, "hot", *(f"o{random.randrange(320)}" for _ in range(4))])
+
+    def a_refund() -> dict:
+        def an_item() -> tuple | None:
+            item = pick([None, -1, 0, 0, 0, 1, 2**40]), pick([None, 0, 1, 2]), pick(PRICES), pick([None, "RETURN"])
+            return pick([None, *[item] * 9])
+
+        status = pick([None, "success", *["SUCCESS"] * 6])
+        made = samples.refund(random.randrange(250), an_order_id(), pick([5, 9]), several(an_item, 4), status)
+        return made | {"refunded_at": time(last=500)}
+
     purchases = [a_purchase() for _ in range(500)]
     exported = [samples.HEADER, None, "new@x.example;02.01.2026;5,50;;;;;;;;", 'c1@x.example;02.01.2026;"5";"x;;;;;;;']
     return {
@@ -137,4 +149,10 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "product_docs": with_copies([a_product() for _ in range(150)]),
         "order_pages": [a_page("orders", an_order_node) for _ in range(90)],
         "product_pages": [a_page("products", a_product_node) for _ in range(40)],
+        "refund_docs": with_copies([a_refund() for _ in range(400)]),
+        "order_charges": [samples.charge(an_order_id(), pick([None, 0, 5]), pick([None, -5, 0, 7, 19])) for _ in range(600)],
+        "exchange_rates": [
+            samples.quote(pick([*CURRENCIES, "CHF", "chf", ""]), random.randrange(60, 400, 7) / 2, pick([None, -1, 0, 2, 3]))
+            for _ in range(150)
+        ],
     }

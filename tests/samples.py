@@ -85,6 +85,20 @@ def product(product_id: str, variants: list | None, published: float = 10, fetch
     } | others
 
 
+def refund(refund_id: int, order_id: str | None, on: float, items: Iterable[tuple], status: str | None = "SUCCESS") -> dict:
+    """A refund whose items are given as (line position, quantity, amount, restock type)."""
+    identity = {"refund_id": refund_id, "order_id": order_id, "fetched_at": day(on)}
+    return identity | {"refunded_at": iso(on), "refund_status": status, "refund_items": items}
+
+
+def charge(order_id: str | None, shipping: int | None, tax_pct: int | None) -> dict:
+    return {"order_id": order_id, "shipping_amount": shipping, "tax_pct": tax_pct}
+
+
+def quote(currency: str | None, on: float, eur_rate: int | None) -> dict:
+    return {"currency": currency, "quoted_at": day(on), "eur_rate": eur_rate}
+
+
 def listing(nodes: Iterable) -> dict:
     return {"edges": [{"node": node} for node in nodes]}
 

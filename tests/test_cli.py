@@ -2,11 +2,13 @@
 
 import csv
 import inspect
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.samples import HEADER, order_node, product_node, response
+from tests.samples import HEADER, line, order, order_node, product, product_node, purchase, response, variant, write_tables
+from tests.support import assert_same_rows
 from tillwise.cli import JOBS, main
 from tillwise.customers.profile import PROFILE_COLUMNS
 from tillwise.sources.store import TableStore
@@ -82,3 +84,46 @@ def test_a_stream_catches_up_and_a_report_is_stored(spark, run, small_data, tmp_
     assert not run("stream-daily-orders", "--order-docs", tmp_path / "landing").read("daily_orders").isEmpty()
     curves = run("report", "launch_curve", "--data-dir", small_data, "--as-of", "2025-06-30").read("launch_curve")
     assert str(max(row.calendar_date for row in curves.collect())) == "2025-06-30"
+
+
+@pytest.fixture
+def shop(tmp_path):
+    """Tea A gets dearer to buy and to sell in April, tea B gives way to C, and there is an oil beside them."""
+    products = [
+        product("tea", [variant("A"), variant("B"), variant("C")]),
+        product("tea", [variant("A", cost="5"), variant("B"), variant("C")], fetched=90),
+        product("oil", [variant("O")], product_type="Oil"),
+    ]
+    orders = [order("1", 20, [line("A", 2), line("B"), line("O")]), order("2", 100, [line("A", 3, "12"), line("C", 2)])]
+    purchases = [purchase("a", on) for on in range(365)]
+    return write_tables(tmp_path / "data", {"order_docs": orders, "product_docs": products, "purchases": purchases})
+
+
+def test_reports_take_a_product_filter_and_a_comparison_period(run, shop):
+    scorecard = run("report", "product_scorecard", "--data-dir", shop, "--products", "product_type = 'Oil'")
+    assert_same_rows(scorecard.read("product_scorecard").select("sku", "net_revenue"), [("O", 10.0)])
+    compared = run("report", "period_comparison", "--data-dir", shop, "--compare-by", "quarter", "--products", "sku = 'A'")
+    quarters = compared.read("period_comparison").select("order_quarter", "revenue_index")
+    assert_same_rows(quarters, [(date(2025, 1, 1), None), (date(2025, 4, 1), 180.0)])
+
+
+def test_the_margin_bridge_takes_any_two_ranges(run, shop):
+    ranges = ["--base-days", "2025-01-21..2025-01-21", "--days", "2025-04-01..2025-04-11"]
+    store = run("report", "margin_bridge", "--data-dir", shop, "--products", "product_type = 'Tea'", *ranges)
+    assert_same_rows(store.read("margin_bridge"), [("tea", "EUR", 18.0, 24.0, 30.0, 36.0, 33.0)])
+
+
+def test_forecasts_start_at_any_cutoff(run, shop):
+    forecast = run("report", "revenue_forecast", "--data-dir", shop, "--cutoff", "2026-01-01").read("revenue_forecast")
+    assert min(forecast.select("forecast_date", "predicted_revenue").collect()) == (date(2026, 1, 1), pytest.approx(10))
+
+    job = ["customer-outlook", "--purchases", f"{shop}/purchases.parquet"]
+    earlier = run(*job, "--cutoff", "2025-11-11").folders("outlook_2025_11_11")
+    store = run(*job)
+    assert store.folders("outlook_2025_11_11") == earlier and store.read("outlook_2026_01_01").count() == 1
+
+
+def test_an_option_that_a_report_does_not_take_is_refused(run, shop, capsys):
+    with pytest.raises(SystemExit):
+        run("report", "rfm_scores", "--data-dir", shop, "--products", "true")
+    assert "rfm_scores takes no --products" in capsys.readouterr().err

@@ -1,6 +1,8 @@
 """The batch jobs: what they store, and that stops, repeats and late data do not change it."""
 
+import os
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -11,6 +13,8 @@ from tests.samples import (
     day,
     export_lines,
     frame,
+    line,
+    order,
     order_node,
     page,
     product,
@@ -24,11 +28,12 @@ from tests.support import assert_same_rows
 from tillwise.config import CustomerRules, ReportingPeriod
 from tillwise.customers.cleaning import PURCHASE_COLUMNS, clean_purchases, trim_outliers
 from tillwise.customers.profile import customer_profile
-from tillwise.plans import crm, feeds, pages, queries
+from tillwise.finance.ledger import unbalanced_months
+from tillwise.plans import crm, feeds, finance, pages, queries
 from tillwise.shop.catalog import current_products, explode_variants
 from tillwise.shop.history import variant_history, variant_listings
 from tillwise.shop.orders import current_orders
-from tillwise.sources.exports import loaded_purchases, parse_export_lines
+from tillwise.sources.exports import loaded_purchases, parse_export_lines, scan_export_lines, scan_purchases
 from tillwise.sources.store import TableStore
 from tillwise.sources.tables import read_table
 
@@ -66,6 +71,46 @@ def test_nightly_exports_load_once_despite_stops_and_overlaps(spark, store):
     assert store.read("purchases").count() + store.read("quarantine").count() == raw.count()
 
 
+def write_export(path: Path, email: str, modified: int = 1_700_000_000) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(f"{HEADER}\n{email};1.1.2026;1;;;;;;;;")
+    os.utime(path, (modified, modified))
+
+
+def test_nightly_files_are_known_by_path_and_content_and_not_by_time(spark, store, tmp_path):
+    for name, email, modified in [("b", "first", 5), ("a", "same time", 5), ("b", "first", 9), ("b", "overwritten", 9)]:
+        write_export(tmp_path / "in" / name, email, modified)
+        crm.add_nightly_exports(store, scan_purchases(spark, str(tmp_path / "in"), "csv"))
+    loaded = store.read("purchases").orderBy("row_key").collect()
+    assert [row.email for row in loaded] == ["first", "same time", "overwritten"]
+    assert len({row.row_key for row in loaded}) == 3
+
+
+def test_exports_loaded_by_heading_feed_the_profile_job(spark, store):
+    lines = export_lines("b", [HEADER, *(f"a;1.1.2026;1;;;{kind};;;;;" for kind in "zy"), "cut"])
+    lines += export_lines("a", [HEADER, "a;1.1.2026;1;;;x;;;;;"]) + export_lines("c", [HEADER.replace("Land", "land")])
+    crm.load_exports_by_heading(store, frame(spark, "purchase_csv", lines))
+    assert_same_rows(store.read("purchases").select("row_key", "product_type"), [(1, "x"), (2, "z"), (3, "y")])
+    assert_same_rows(store.read("quarantine").select("raw_text", "outcome"), [("cut", "malformed")])
+    assert_same_rows(store.read("missing_headings"), [("c", ["Land"])])
+    crm.write_customer_profile(store, scan_purchases(spark, *store.folders("purchases")))
+    assert store.read("customer_profile").first().product_sequence == "x > z > y"
+
+
+def test_a_refresh_notices_a_reused_file_name_and_other_rules(spark, store, tmp_path):
+    raw = frame(spark, "purchases", [purchase("old", 300, 1)])
+
+    def refresh(folder: str, churn_days: int) -> dict:
+        write_export(tmp_path / folder / "export.csv", folder)
+        lines = scan_export_lines(spark, str(tmp_path / folder), "csv")
+        crm.refresh_customer_profile(store, raw, lines, CustomerRules(churn_days=churn_days))
+        return dict(store.read("customer_profile").select("email", "churn_flag").collect())
+
+    refresh("d1", 90)
+    assert refresh("d2", 90) == {"old": 0, "d1": 0, "d2": 0}
+    assert refresh("d2", 30) == {"old": 1, "d1": 0, "d2": 0} and store.read("later_purchases").count() == 2
+
+
 def test_a_refresh_merges_inserts_updates_and_deletes(spark, store, tmp_path):
     rules = CustomerRules(outlier_quantile=0.5)
     raw = frame(spark, "purchases", [purchase("a", 1, 1, order_id="1"), purchase("b", 1, 5), purchase("c", 1, 9)])
@@ -180,6 +225,46 @@ def test_the_dashboard_resumes_without_redoing_finished_tables(spark, store, lan
     assert store.folders("new_variants") != finished and store.read("figures").count() == 2
 
 
+def test_the_dashboard_does_not_resume_from_other_pages(spark, store, landed):
+    with pytest.raises(Stop):
+        pages.refresh_dashboard(stopping(store, commits=2), *landed)
+    store = TableStore(spark, store.root)
+    products = frame(spark, "product_pages", [page(response("products", [product_node("r", ["B"])]))])
+    pages.refresh_dashboard(store, landed[0], products)
+    assert_same_rows(store.read("figures").select("product_id", "net_revenue"), [("r", 10.0)])
+
+
+def test_validation_and_its_quarantine_are_one_commit(store, landed):
+    pages.write_page_validation(store, *landed)
+    assert store.version == 1 and store.read("page_validation").count() == 4
+    assert_same_rows(store.read("quarantine").select("entity", "response", "outcome"), [("orders", "<html>", "malformed")])
+
+
+def test_sales_facts_are_split_by_month_and_shared_skus_set_aside(spark, store):
+    orders = [order("1", 20, [line("A"), line("B")]), order("2", 31, [line("A")])]
+    products = [product("p", [variant("A"), variant("B")]), product("q", [variant("B"), variant(None), variant(None)])]
+    feeds.write_sales_facts(store, frame(spark, "order_docs", orders), frame(spark, "product_docs", products))
+    months = sorted(path.name for path in Path(*store.folders("new_product_sales")).glob("*=*"))
+    assert months == ["order_month=2025-01", "order_month=2025-02"]
+    assert_same_rows(store.read("quarantine").select("sku", "product_id", "listings"), [("B", "p", 2), ("B", "q", 2)])
+
+
+def test_the_close_reports_its_gaps_and_a_rerun_leaves_nothing_stale(spark, store):
+    orders = frame(spark, "order_docs", [order("1", 20, [line("A")]), order("2", 31, [line("A"), line("A", currency="CHF")])])
+    others = [frame(spark, table, []) for table in queries.BOOKS[1:]]
+    with pytest.raises(Stop):
+        finance.close_months(stopping(store, commits=1), orders, *others)
+    store = TableStore(spark, store.root)
+    assert not store.progress["reconciled"]
+    finance.close_months(store, orders.where("order_id = '2'"), *others)
+
+    assert store.progress["reconciled"] and store.read("ledger").count() == 2
+    assert [path.name for path in Path(*store.folders("ledger")).glob("*=*")] == ["booking_month=2025-02-01"]
+    assert_same_rows(store.read("unconverted_entries").select("order_id", "line_pos"), [("2", 1)])
+    assert_same_rows(store.read("orders_without_charges").select("order_id"), [("2",)])
+    assert unbalanced_months(store.read("ledger").where("line_pos = 0"), store.read("monthly_sales")).count() == 1
+
+
 def test_publishing_again_leaves_no_stale_month(store, landed):
     pages.write_model_tables(store, *landed)
     pages.write_model_tables(store, *landed, ReportingPeriod(start=date(2025, 2, 1)))

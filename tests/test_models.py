@@ -1,24 +1,30 @@
 """The models: accuracy on held-out months, no peeking beyond the cut-off, and recovery of known effects."""
 
+from collections import Counter, defaultdict
 from datetime import date
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests import accuracy
 from tests.odd_rows import odd_tables
-from tests.samples import frame, line, order, product, purchase, variant
+from tests.samples import frame, line, order, product, purchase, variant, write_tables
 from tests.support import assert_same_rows
+from tillwise.config import ReportingPeriod
 from tillwise.customers.cleaning import clean_purchases
 from tillwise.customers.queries import read_clean
 from tillwise.customers.rfm import assess_customers
 from tillwise.dashboard.queries import read_products, read_sales
 from tillwise.dashboard.sales import line_net_revenue, new_products
 from tillwise.models import alive, clusters, effects, forecasts, offers, outlook, queries
+from tillwise.models.regression import fit_count
+from tillwise.plans import queries as queries_of_jobs
 from tillwise.shop.catalog import current_products
 from tillwise.shop.orders import current_orders
+from tillwise.sources.tables import read_table
 
 CUTOFF = date(2025, 10, 1)
 
@@ -40,13 +46,65 @@ def test_churn_model_beats_the_fixed_rule(spark, large_data):
     assert abs(scored.churn_probability.mean() - scored.churned.mean()) < 0.04
 
 
-def test_value_forecast_finds_the_best_customers(spark, large_data):
-    forecast = queries.clv_forecast(spark, large_data).toPandas()
+@pytest.mark.parametrize("cutoff", [CUTOFF, date(2025, 5, 20)])
+def test_value_forecast_finds_the_best_customers(spark, large_data, cutoff):
+    forecast = queries.clv_forecast(spark, large_data, cutoff=cutoff).toPandas()
     people = forecast[forecast.past_revenue < forecast.past_revenue.max()]
     assert accuracy.share_in_top_fifth(people) > 0.65
     assert 0.7 < people.predicted_revenue.sum() / float(people.actual_revenue.sum()) < 1.3
 
 
+def outcomes(purchases: pd.DataFrame, cutoff: date) -> pd.DataFrame:
+    """What the customers known at a cut-off did before and in the 90 days after it."""
+    days = (purchases.purchased_at - pd.Timestamp(cutoff)) / pd.Timedelta(days=1)
+    past, later = purchases[days < 0].groupby("email"), purchases[(days >= 0) & (days < 90)].groupby("email")
+    known = pd.DataFrame({"rule_flag": days[days < 0].groupby(purchases.email).max() <= -91})
+    known["churned"] = ~known.index.isin(later.size().index)
+    known["past_revenue"] = past.amount.sum()
+    known["actual_revenue"] = later.amount.sum().reindex(known.index, fill_value=0)
+    return known.reset_index()
+
+
+def test_the_outlook_holds_at_its_check_and_looks_beyond_the_data(spark, large_data):
+    outlooks = queries_of_jobs.customer_outlook(spark, large_data).toPandas()
+    truth = outcomes(read_clean(spark, large_data).select("email", "purchased_at", "amount").toPandas(), date(2025, 8, 15))
+    shared_account = truth.email[truth.past_revenue.astype(float).idxmax()]
+    (_, check), (cutoff, forecast) = outlooks[outlooks.email != shared_account].groupby("cutoff")
+    check = check.merge(truth, on="email")
+    areas = [accuracy.area_under_curve(check.churned, check[name]) for name in ("churn_probability", "rule_flag")]
+    actual = float(check.actual_revenue.sum())
+    assert len(check) == len(truth) - 1 and areas[0] > areas[1] + 0.08 and accuracy.share_in_top_fifth(check) > 0.65
+    assert all(abs(rows.churn_probability.mean() - check.churned.mean()) < 0.06 for rows in (check, forecast))
+    assert 0.7 < check.predicted_revenue.sum() / actual < 1.3 and 0.8 < forecast.predicted_revenue.sum() / actual < 2
+    assert cutoff == date(2026, 1, 1)
+
+
+def test_the_facts_beside_each_prediction_are_right(spark, small_data):
+    clean = read_clean(spark, small_data)
+    purchases = clean.toPandas()
+    truth = outcomes(purchases, CUTOFF)
+    for model, *facts in [(outlook.churn_prediction, "churned", "rule_flag"), (outlook.clv_forecast, *truth.columns[3:])]:
+        assert_same_rows(model(clean, CUTOFF).select("email", *facts), truth[["email", *facts]].values)
+
+    revenue, visits = Counter(), defaultdict(set)
+    for row in clean.collect():
+        revenue[row.product_type, (row.purchased_at.date() - CUTOFF).days] += row.amount
+        visits[row.email].add(row.purchased_at.date())
+    for kind, forecast_date, actual, naive, _ in forecasts.revenue_forecast(clean, CUTOFF).collect():
+        ahead = (forecast_date - CUTOFF).days
+        assert (actual, naive) == (revenue[kind, ahead], revenue[kind, ahead % 7 - 7])
+    histories = [(email, len(days) - 1, (max(days) - min(days)).days) for email, days in visits.items()]
+    assert_same_rows(alive.customer_alive_probability(clean).select("email", "repeat_days", "last_day"), histories)
+
+
+def test_the_packs_beside_a_demand_forecast_are_right(spark, tmp_path):
+    sold = {-1: 1, 0: 2, 29: 4, 30: 8, 89: 16, 90: 32}
+    orders = [order(str(after), 181 + after, [line("A-6", packs)]) for after, packs in sold.items()]
+    products = [product("p", [variant("A-6")], 181), *(product(str(on), [variant(str(on))], on) for on in (180, 272, 273))]
+    forecast = queries.launch_demand_forecast(spark, write_tables(tmp_path, {"order_docs": orders, "product_docs": products}))
+    assert_same_rows(forecast.drop("predicted_packs"), [("p", 6, 24), ("272", 0, 0)])
+
+
 def test_revenue_forecast_beats_repeating_last_week(spark, large_data):
     days = queries.revenue_forecast(spark, large_data).toPandas()
     learned, naive = (
@@ -153,27 +211,57 @@ def test_models_cope_with_identical_customers(spark, days):
     assert fitted.alive_probability > 0.9 and all(0 < fitted[name] < float("inf") for name in alive.PARAMETERS)
 
 
-def test_a_known_displacement_is_recovered(spark):
-    random = Random(1)
-    catalog = [
-        product(f"{age} {kind}", [variant(f"{age} {kind}")], published, product_type=kind)
-        for kind in ("tea", "oil", None)
-        for age, published in (("old", -400), ("new", 100))
-    ]
+def test_an_unsettled_fit_is_an_error(spark, small_data, monkeypatch):
+    monkeypatch.setattr(alive, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="still rising"):
+        alive.customer_alive_probability(read_clean(spark, small_data))
+
+
+def test_customers_that_lie_close_together_still_fill_all_clusters(spark):
+    rows = [(str(n), "Others", 1000 + n, 1, 1) for n in range(12)] + [("far", "Others", 10**6, 1, 1)]
+    assessed = spark.createDataFrame(rows, "email string, rfm_segment string, recency long, frequency long, monetary long")
+    assert {row.cluster_id for row in clusters.rfm_clusters(assessed).collect()} == set(range(7))
+
+
+def test_one_more_example_hardly_changes_a_small_fit(spark):
+    launches = spark.range(20, numPartitions=1).selectExpr("id", "int(pow(1.4, id * 7 % 20)) AS packs")
+    asked = spark.createDataFrame([(1,), (500,)], "packs int")
+    features = [F.log1p("packs")] * 3
+    fits = [fit_count(launches.where(f"id < {count}"), features, F.col("packs")) for count in (5, 19, 20)]
+    small, large = asked.select(*fits).collect()
+    assert max(small) < 10 and large == pytest.approx([500] * 3, rel=0.25) and large[1] == pytest.approx(large[2], rel=0.02)
+
+
+def test_two_launches_of_one_type_are_told_apart_under_noisy_demand(spark):
+    random = np.random.default_rng(1)
+    launches = {"early": (5, 0.2), "later": (200, 0.8)}
+    catalog = [product(name, [variant(name)], published) for name, (published, _) in launches.items()]
+    catalog += [product(kind, [variant(kind)], -400, product_type=kind) for kind in ("Tea", "Oil")]
+    catalog.append(product("first of its type", [variant("soap")], 100, product_type="Soap"))
     placed = []
-    for week in range(50):
-        demand = random.randint(500, 1500)
-        tea, oil = (random.randint(50, 300) * (week > 15) for _ in range(2))
-        packs = {
-            "old tea": demand - int(0.4 * tea),
-            "new tea": tea,
-            "old oil": demand,
-            "new oil": oil,
-            "old None": 30 * demand,
-        }
-        placed.append(order(str(week), 7 * week + 6, [line(sku, count) for sku, count in packs.items()]))
-    lines = line_net_revenue(current_orders(frame(spark, "order_docs", placed)))
+    for on in range(-60, 360):
+        season = 1.5 + np.sin(on / 40)
+        packs = {"Tea": random.poisson(60 * season), "Oil": random.poisson(150 * season), "soap": int(on >= 100)}
+        for name, (published, rate) in launches.items():
+            packs[name] = random.poisson(40 * season * (0 <= on - published < 70))
+            packs["Tea"] -= random.binomial(packs[name], rate)
+        placed.append(order(str(on), on, [line(sku) for sku, count in packs.items() for _ in range(count)]))
+    lines = line_net_revenue(current_orders(frame(spark, "order_docs", placed)), ReportingPeriod(date.min))
     split = effects.launch_cannibalization(lines, current_products(frame(spark, "product_docs", catalog))).collect()
-    rates = {row.product_id: row.displacement_rate for row in split}
-    assert rates == {"new tea": pytest.approx(0.4, abs=0.02), "new oil": pytest.approx(0, abs=0.02)}
-    assert all(row.cannibalized_revenue + row.incremental_revenue == pytest.approx(row.net_revenue) for row in split)
+    for row in split:
+        if row.product_id in launches:
+            assert abs(row.displacement_rate - launches[row.product_id][1]) < 3 * row.rate_std_error < 0.2
+            assert row.cannibalized_revenue + row.incremental_revenue == pytest.approx(row.net_revenue)
+        else:
+            assert row.displacement_rate is row.rate_std_error is row.incremental_revenue is None
+    assert len(split) == 3
+
+
+def test_displacement_over_time_agrees_with_the_experiment(spark, large_data):
+    orders = current_orders(read_table(spark, large_data, "trial_order_docs"))
+    products = current_products(read_table(spark, large_data, "trial_product_docs"))
+    shown = orders.where("array_contains(tags, 'holdout') IS NOT TRUE")
+    estimated = effects.launch_cannibalization(line_net_revenue(shown, ReportingPeriod(date.min)), products).toPandas()
+    both = estimated.merge(queries.launch_trial_effects(spark, large_data).toPandas(), on="product_id").dropna()
+    gaps = both.displacement_rate_x - both.displacement_rate_y
+    assert len(both) > 80 and both.displacement_rate_x.corr(both.displacement_rate_y) > 0.6 and abs(gaps.mean()) < 0.06

@@ -6,10 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support import most_rows_of_any_step
+from tillwise.customers.profile import customer_profile
+from tillwise.customers.queries import read_clean
 from tillwise.dashboard.sales import new_product_sales
 from tillwise.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, lookup
+from tillwise.plans import crm, pages
 from tillwise.reports import REPORTS
+from tillwise.session import MAX_LISTED_KEYS
 from tillwise.sources.store import upsert
+from tillwise.sources.tables import read_table
 
 
 def executed_plan(df: DataFrame) -> str:
@@ -42,8 +48,62 @@ def test_a_batch_of_recent_ids_does_not_read_the_history(spark, settings, store)
     assert scan.metrics().apply("numOutputRows").value() == 1000
 
 
-def test_each_response_is_parsed_once(spark, small_data):
-    assert executed_plan(REPORTS["order_lines_unfiltered"](spark, small_data)).count("parseJson") == 1
+def test_a_small_batch_of_scattered_keys_reads_a_small_share_of_the_table(spark, settings, store):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    customers = spark.range(300_000, numPartitions=2).select(F.md5(F.col("id").cast("string")).alias("email"), "id")
+    store.commit({"customers": upsert(customers, ["email"])})
+    found = store.read("customers", matching=customers.where("id % 10000 = 0").select("email"))
+    assert len(found.collect()) == 30 and most_rows_of_any_step(found) < 0.11 * 300_000
+    for keys in (MAX_LISTED_KEYS, MAX_LISTED_KEYS + 1):
+        assert store.read("customers", matching=customers.where(f"id < {keys}").select("email")).count() == keys
+
+
+@pytest.fixture
+def counted(spark, small_data):
+    """Open an input table, and get a function that tells how many times over its rows have been read."""
+
+    def open_table(table: str):
+        rows, seen = read_table(spark, small_data, table), spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), lambda: seen.value / rows.count()
+
+    return open_table
+
+
+@pytest.mark.parametrize("job", [pages.write_order_lines, pages.write_model_tables, pages.refresh_dashboard])
+def test_page_jobs_scan_each_table_once(store, counted, job):
+    (orders, order_scans), (products, product_scans) = counted("order_pages"), counted("product_pages")
+    job(store, orders, products)
+    assert order_scans() == product_scans() == 1
+
+
+def test_each_response_is_parsed_in_one_step(spark, small_data):
+    steps = executed_plan(REPORTS["order_lines_unfiltered"](spark, small_data)).splitlines()
+    assert sum("from_json" in step for step in steps) == 1
+
+
+def test_the_profile_job_scans_the_export_twice(store, counted):
+    raw, scans = counted("purchases")
+    crm.write_customer_profile(store, raw)
+    assert scans() == 2
+
+
+def test_no_finished_sequence_is_shuffled(spark, small_data):
+    plan = executed_plan(customer_profile(read_clean(spark, small_data)))
+    *_, shuffle_of_stretches = re.finditer("Exchange", plan)
+    assert plan.count("Exchange") == 3 and plan.index("[collect_list") < shuffle_of_stretches.start()
+
+
+@pytest.mark.parametrize(("name", "unread"), [("approx_bestsellers", "quantity|title"), ("line_net_revenue", "title")])
+def test_unused_fields_of_line_items_are_not_read(spark, settings, small_data, name, unread):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    (read,) = re.findall("ReadSchema: .*", executed_plan(REPORTS[name](spark, small_data)))
+    assert "sku" in read and not re.search(unread, read)
 
 
 @pytest.mark.parametrize("name", ["line_net_revenue", "winback_list"])
