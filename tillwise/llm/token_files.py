@@ -19,6 +19,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,35 +27,40 @@ from tillwise.llm.arrays import binary_column, bounds_of, column_bytes, stretche
 from tillwise.llm.huffman import HuffmanCode, block_counts, block_sizes
 from tillwise.llm.tasks import Columns, map_batches, new_file, open_file, unique_name
 from tillwise.llm.tokenizing import pack_ids, unpack_ids
-from tillwise.session import materialize
+from tillwise.session import discard, materialize
 from tillwise.sources.files import Folder
 
 FOOTER = struct.Struct("<QQQ8s")
 FORMAT_NAME = b"TWHUFF01"
 MANIFEST_SCHEMA = "shard int, file string, first_doc_id long, last_doc_id long, documents long, tokens long"
 TOKENS_AT_ONCE = 2**20
+NO_ID = -(2**63)
 # Ids wait on shared storage until their code is known. Half their bytes are zero, which only an entropy coder removes.
 STAGING = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": str(2**23)}
 
 
 def write_token_files(tokens: DataFrame, path: str, max_code_bits: int = 20, shard_tokens: int = 2**27) -> None:
-    """Write the rows of ``tokenize`` to a new folder, in shards of about ``shard_tokens``, or one per core if smaller.
+    """Write the rows of ``tokenize`` to a new folder, in shards of about ``shard_tokens`` at most.
 
     No code is longer than ``max_code_bits``, which bounds the decoding table. Null ids come first. Rows that share an
-    id are all written, in the order of their coded bytes.
+    id are all written, over several shards if they are very many. An empty table gives an empty manifest.
     """
     spark = tokens.sparkSession
     folder = Folder(spark, path).full_path()
     tokens = materialize(tokens.select("doc_id", "n_tokens", "ids"), **STAGING)
     counts = _id_counts(tokens)
     code = spark.sparkContext.broadcast(HuffmanCode.for_counts(counts, max_code_bits))
-    shards = max(-(-int(counts.sum()) // shard_tokens), spark.sparkContext.defaultParallelism)
+    shards = max(-(-int(counts.sum()) // shard_tokens), int(spark.conf.get("spark.sql.shuffle.partitions")))
     cuts = spark.sparkContext.broadcast(_id_cuts(tokens, shards))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # A repeated task reads the same stored rows and makes the same draws.
+        draws = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
             for rows in stretches(batch["n_tokens"].to_numpy(), TOKENS_AT_ONCE // 16):
-                yield _encode(batch[rows], code.value, cuts.value)
+                ids = batch["doc_id"][rows]
+                first, end = (np.searchsorted(cuts.value, ids.fill_null(NO_ID), side) for side in ("left", "right"))
+                yield draws.integers(first, np.maximum(end, first + 1)), ids, *_encode(batch[rows], code.value)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, pieces in groupby(batches, lambda batch: batch["shard"][0].as_py()):
@@ -64,6 +70,7 @@ def write_token_files(tokens: DataFrame, path: str, max_code_bits: int = 20, sha
     coded = map_batches(tokens, encode, "shard int, doc_id long, n_tokens long, checkpoints array<long>, bits binary")
     in_order = coded.repartitionById(shards, F.col("shard")).sortWithinPartitions("doc_id", "bits", "n_tokens")
     map_batches(in_order, write, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
+    discard(tokens)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -106,20 +113,15 @@ def _id_counts(tokens: DataFrame) -> np.ndarray:
 def _id_cuts(tokens: DataFrame, shards: int) -> np.ndarray:
     """The last ``doc_id`` of every shard but the last. Cuts only balance the shards, so they may be approximate."""
     shares = F.expr(f"from_json('{[number / shards for number in range(1, shards + 1)]}', 'array<double>')")
-    cuts = tokens.agg(F.percentile_approx("doc_id", shares, max(10_000, 2 * shards))).first()[0] or []
-    return np.array(cuts[:-1], np.int64)
+    cuts = tokens.agg(F.percentile_approx(F.coalesce("doc_id", F.lit(NO_ID)), shares, max(10_000, 2 * shards))).first()
+    return np.array(cuts[0] or [], np.int64)[:-1]
 
 
-def _encode(batch: pa.RecordBatch, code: HuffmanCode, cuts: np.ndarray) -> Columns:
+def _encode(batch: pa.RecordBatch, code: HuffmanCode) -> Columns:
     counts = batch["n_tokens"].to_numpy()
     packed, byte_bounds, checkpoints = code.encode(unpack_ids(batch["ids"]), counts)
-    return (
-        np.searchsorted(cuts, batch["doc_id"].fill_null(-(2**63))),
-        batch["doc_id"],
-        counts,
-        pa.ListArray.from_arrays(bounds_of(block_counts(counts)), checkpoints),
-        binary_column(packed, byte_bounds),
-    )
+    per_document = pa.ListArray.from_arrays(bounds_of(block_counts(counts)), checkpoints)
+    return counts, per_document, binary_column(packed, byte_bounds)
 
 
 def _write_shard(uri: str, batches: Iterable[pa.RecordBatch], code: HuffmanCode) -> tuple:
