@@ -101,7 +101,7 @@ def test_each_language_gets_the_threshold_that_its_labels_call_for(spark):
     rows = [("de", 0.3, 1), ("de", 0.1, 0), (None, 0.7, 0), (None, 1.0, 1), ("en", 0.0, 0), ("en", 0.9, 1)] * 9
     rows = [(number, *row) for number, row in enumerate([*rows, ("fr", 0.1, 1)])]
     scored = spark.createDataFrame(rows, "doc_id long, lang string, score double, label int")
-    thresholds = toxicity.language_thresholds(scored.drop("label"), scored)
+    thresholds = toxicity.language_thresholds(scored)
     assert_same_rows(thresholds, [("de", 0.3), (None, 0.71), ("en", 0.5), ("fr", 0.5)])
 
 

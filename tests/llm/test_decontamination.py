@@ -44,7 +44,7 @@ def test_no_verbatim_quote_is_missed_at_any_length_or_offset():
     quotes = [(item, offset) for item in range(len(items)) for offset in range(17)]
     quotes += [(item, WORDS_AT_ONCE - 30) for item in (40, len(items) - 1)]
     texts = [f"{prose(random, offset)} «{items[item].upper()}», {prose(random, offset % 3)}" for item, offset in quotes]
-    assert sorted(index_of(items).quotes(pa.array(texts))) == [(row, *quote, 1.0) for row, quote in enumerate(quotes)]
+    assert index_of(items).quotes(pa.array(texts)) == [[(*quote, 1.0)] for quote in quotes]
 
 
 def test_edited_quotes_are_mostly_found_and_nothing_below_the_threshold_is():
@@ -52,7 +52,7 @@ def test_edited_quotes_are_mostly_found_and_nothing_below_the_threshold_is():
     items = [prose(random, random.randrange(15, 120)) for _ in range(300)]
     texts = [f"{prose(random, 9)} {edited(random, item, random.choice([1, 1, 2, 5]))} {prose(random, 9)}" for item in items]
     similarities = list(map(best_similarity, items, texts))
-    found = index_of(items).quotes(pa.array(texts))
+    found = [(row, *quote) for row, quotes in enumerate(index_of(items).quotes(pa.array(texts))) for quote in quotes]
     assert all(row == item and 0.8 <= similarity <= similarities[row] for row, item, _, similarity in found)
     assert len(found) >= 0.97 * sum(similarity >= 0.8 for similarity in similarities) > 80
 
@@ -65,11 +65,12 @@ def test_odd_rows_and_a_benchmark_that_takes_several_passes(spark):
     clean = [*enumerate([*ODD_TEXTS, "ka lo mi ne", " ".join(a.split()[:15])])]
     docs = with_clashing_columns(documents(spark, [*clean, (20, f"{a} " * 500), (21, b), (21, b), (None, b)]))
 
-    quotes = decontamination.find_quotes(docs, benchmark, bytes_per_pass=300).select("doc_id", "item_id")
+    rules = MatchRules(bytes_per_pass=300)
+    quotes = decontamination.find_quotes(docs, benchmark, rules).select("doc_id", "item_id")
     assert_same_rows(quotes, [(20, 1), (20, 2), (21, None), (21, None), (None, None)])
     expected = [(doc_id, False, 0, 0.0) for doc_id, _ in clean]
     expected += [(20, True, 2, 1.0), (21, True, 1, 1.0), (21, True, 1, 1.0), (None, True, 1, 1.0)]
     assert_same_rows(decontamination.contamination(docs, benchmark), expected)
-    kept = decontamination.drop_contaminated(docs, benchmark)
+    kept = decontamination.drop_contaminated(docs, benchmark, rules)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), clean)

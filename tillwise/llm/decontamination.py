@@ -15,17 +15,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import bounds_of, ragged_range, stretches
-from tillwise.llm.documents import whole_text, without_ids
-from tillwise.llm.tasks import Columns, map_batches
-from tillwise.llm.words import LETTERS, Words, folded, run_hashes, text_batches
+from tillwise.llm.documents import from_text, whole_text
+from tillwise.llm.words import LETTERS, Words, folded, run_hashes
 from tillwise.operators.joins import lookup
 from tillwise.session import materialize
 
-HIT_SCHEMA = "doc_id long, item_id long, first_word long, similarity double"
+QUOTE = "struct<item_id: long, first_word: long, similarity: double>"
 
 BLOCKS = 4
 BLOCK_VALUES = np.arange(2**16, dtype=np.uint16)
@@ -41,39 +40,25 @@ class MatchRules:
     """A passage as long as an item quotes it if their shingles reach the weighted Jaccard ``min_similarity``.
 
     A shingle weighs its length in bytes, as often as it occurs. A smaller ``radius`` searches faster and finds fewer
-    of the edited quotes.
+    of the edited quotes. A task holds the index of about ``bytes_per_pass`` of items, some 60 times as large; a larger
+    benchmark takes several passes over the documents.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 11
+    bytes_per_pass: int = 2**20
 
 
-def find_quotes(
-    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules(), bytes_per_pass: int = 2**20
-) -> DataFrame:
-    """For each row of ``docs`` and each ``benchmark`` item that it quotes, the best passage (``HIT_SCHEMA``).
+def find_quotes(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+    """For each row of ``docs`` and each ``benchmark`` item that it quotes, ``doc_id`` and the best ``QUOTE``.
 
     Words are runs of letters and digits in any case. Null texts are empty, and an item with fewer words than a shingle
-    (or two) is too short to tell a quote from chance and matches nothing. Repeated items count once. Executors hold the
-    index of about ``bytes_per_pass`` of items at a time; a larger benchmark takes several passes over the documents.
+    (or two) is too short to tell a quote from chance and matches nothing. Repeated items count once.
     """
-    items = benchmark.select("item_id", whole_text()).distinct()
-    passes = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // bytes_per_pass
-    texts, found = docs.select("doc_id", whole_text()), []
-    for number in range(passes):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(some, rules))
-
-        def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[Columns]:
-            for batch in text_batches(batches):
-                if hits := index.value.quotes(batch["text"]):
-                    rows, *details = zip(*hits)
-                    yield batch["doc_id"].take(list(rows)), *details
-
-        found.append(materialize(map_batches(texts, search, HIT_SCHEMA)))
-        index.unpersist()
-    return reduce(DataFrame.union, found)
+    passes = _searches(benchmark, rules)
+    quotes = (docs.select("doc_id", F.inline_outer(search)).dropna(subset="similarity") for search in passes)
+    return reduce(DataFrame.union, quotes)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -88,8 +73,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = Mat
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """``docs`` without those that quote a benchmark item. Rows that share an id go if one of them does."""
-    return without_ids(docs, find_quotes(docs, benchmark, rules))
+    """``docs`` without the rows that quote a benchmark item. They are filtered as they are read, unshuffled."""
+    for number, search in enumerate(_searches(benchmark, rules)):
+        docs = (materialize(docs) if number else docs).where(F.size(search) == 0)
+    return docs
+
+
+def _searches(benchmark: DataFrame, rules: MatchRules) -> Iterator[Column]:
+    """For each pass's share of the items, the column that lists a text's quotes of them."""
+    items = benchmark.select("item_id", whole_text()).distinct()
+    passes = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // rules.bytes_per_pass
+    for number in range(passes):
+        some = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).toArrow()
+        yield from_text(benchmark.sparkSession, ItemIndex(some, rules).quotes, f"array<{QUOTE}>")
 
 
 class HammingIndex:
@@ -172,11 +168,11 @@ class ItemIndex:
             fingerprints, owners, offsets = map(np.concatenate, zip(*found))
             self._by_stride.setdefault(stride, {})[width] = HammingIndex(fingerprints, rules.radius), owners, offsets
 
-    def quotes(self, texts: pa.Array) -> list[tuple]:
-        """The best passage for each text and quoted item: the text's number, item id, first word and similarity."""
-        passages, best = Passages(texts), {}
+    def quotes(self, texts: pa.Array) -> list[list[tuple]]:
+        """For each text, the id of each item that it quotes, with the best passage's first word and similarity."""
+        passages, best = Passages(texts), [{} for _ in range(len(texts))]
         for row, item, first in sorted(set(self._candidates(passages))):
-            so_far = best.get((row, item), (0, 0.0))[1]
+            so_far = best[row].get(item, (0, 0.0))[1]
             if so_far == 1:
                 continue
             wanted, length = self._shingles[item], min(self._lengths[item], passages.counts[row])
@@ -184,8 +180,8 @@ class ItemIndex:
             common = sum(min(wanted[shingle], found[shingle]) for shingle in wanted.keys() & found.keys())
             similarity = common / (sum(wanted.values()) + sum(found.values()) - common)
             if similarity >= self._rules.min_similarity and similarity > so_far:
-                best[row, item] = first, similarity
-        return [(row, self._ids[item], *passage) for (row, item), passage in best.items()]
+                best[row][item] = first, similarity
+        return [[(self._ids[item], *passage) for item, passage in own.items()] for own in best]
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
         """Text, item and the word at which the item would begin, for each window near one of the item's."""

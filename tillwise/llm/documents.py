@@ -1,10 +1,16 @@
 """What the operators share when they read, sample and filter a table of documents."""
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from tillwise.llm.tasks import ship_library
+from tillwise.llm.words import text_stretches
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.operators.top import top_per_group
 from tillwise.session import materialize
@@ -15,6 +21,19 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit("")).alias("text")
 
 
+def from_text(spark: SparkSession, function: Callable[[pa.Array], Sequence], result_type: str) -> Column:
+    """A column that ``function`` computes from many whole texts at once. It is broadcast with the model it holds."""
+    ship_library(spark)
+    shared, arrow_type = spark.sparkContext.broadcast(function), to_arrow_type(DataType.fromDDL(result_type))
+
+    @F.arrow_udf(result_type)
+    def computed(texts: pa.Array) -> pa.Array:
+        results = [pa.array(shared.value(texts[rows]), arrow_type) for rows in text_stretches(texts)]
+        return pa.chunked_array(results, arrow_type).combine_chunks()
+
+    return computed(whole_text())
+
+
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``. Null is an id like any other."""
     return _filtered(docs, ids, "left_semi")
@@ -31,9 +50,9 @@ def labels_by_id(labels: DataFrame) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of the documents that have a label."""
-    return docs.select("doc_id", whole_text()).join(broadcast_if_small(labels_by_id(labels)), "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame, *further: str) -> DataFrame:
+    """``doc_id``, ``text``, any ``further`` columns and the ``label`` of the documents that have one."""
+    return docs.select("doc_id", whole_text(), *further).join(broadcast_if_small(labels_by_id(labels)), "doc_id")
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.lists import let
 from tillwise.llm.boosting import BoostedTrees, fit_boosted_trees
 from tillwise.llm.pii_candidates import KINDS, candidate_spans, is_certain, text_hash, with_features
 from tillwise.operators.joins import lookup
@@ -87,7 +88,7 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
         return F.concat(F.array_join(F.transform("spans", up_to_end_of), ""), rest)
 
     # Slicing a list of characters takes no longer at the end of a long text than at its start, unlike substring.
-    text = F.when(F.col("spans").isNotNull(), F.transform(F.array(F.split("doc.text", "")), rewritten)[0])
+    text = F.when(F.col("spans").isNotNull(), let(F.split("doc.text", ""), rewritten))
     return found.select(F.col("doc").withField("text", F.coalesce(text, "doc.text")).alias("doc")).select("doc.*")
 
 

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.lists import let
+
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "secret")
 CONTEXT_CHARS = 32
 
@@ -67,8 +69,8 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
 
     def matches(generator: Generator) -> Column:
         values, gaps = F.regexp_extract_all("text", F.lit(generator.pattern), 0), F.split("text", generator.pattern)
-        found = F.transform(F.array(values), lambda some: F.when(F.size(some) > 0, F.zip_with(gaps, some, _piece)))
-        return F.when(F.col("hints")[hints.index(generator.hint)], found[0])
+        found = let(values, lambda some: F.when(F.size(some) > 0, F.zip_with(gaps, some, _piece)))
+        return F.when(F.col("hints")[hints.index(generator.hint)], found)
 
     def rows_of(lists: DataFrame, column: str, *names: str) -> DataFrame:
         return lists.select(*lists.drop(column).columns, F.posexplode_outer(column).alias(*names))

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.documents import labelled_texts, training_sample, whole_text
+from tillwise.llm.documents import from_text, labelled_texts, training_sample
 from tillwise.llm.odds import log_count_ratios, sigmoid
 from tillwise.llm.tasks import Columns, map_batches
-from tillwise.llm.words import LETTERS_OR_MARKS, Words, mixed, run_hashes, text_batches
+from tillwise.llm.words import LETTERS_OR_MARKS, Words, mixed, run_hashes, text_batches, text_stretches
 
 FEATURE_BITS = 20
 FEATURES = 2**FEATURE_BITS
@@ -64,13 +64,7 @@ def fit_quality_model(
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for each row. Only the text counts, all of it; null is empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in text_batches(batches):
-            yield batch["doc_id"], shared.value.scores(batch["text"])
-
-    return map_batches(docs.select("doc_id", whole_text()), score, "doc_id long, score double")
+    return docs.select("doc_id", from_text(docs.sparkSession, model.scores, "double").alias("score"))
 
 
 def ngram_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +97,8 @@ def ngram_indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train_support_vectors(texts: pa.Array, labels: np.ndarray, counts: np.ndarray, cost: float) -> QualityModel:
     """Fit and calibrate on texts that ``counts``, the number of texts per class and feature, includes."""
     examples = []
-    for batch in text_batches([pa.record_batch({"text": texts})]):
-        rows, features = ngram_indicators(batch["text"])
+    for some in text_stretches(texts):
+        rows, features = ngram_indicators(texts[some])
         examples += np.split(features, np.flatnonzero(np.diff(rows)) + 1)
 
     def fitted(known: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, np.ndarray]:

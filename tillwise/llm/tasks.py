@@ -27,7 +27,7 @@ _applications_with_library: WeakSet[SparkContext] = WeakSet()
 
 def map_batches(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a step that yields plain sequences of columns, in the order of ``schema``."""
-    _ship_library(df.sparkSession)
+    ship_library(df.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -59,13 +59,7 @@ def new_file(uri: str) -> Iterator[pa.NativeFile]:
     system.move(f"{path}.open", path)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
-def _ship_library(spark: SparkSession) -> None:
+def ship_library(spark: SparkSession) -> None:
     """Make Tillwise importable on executors that do not have it installed."""
     if spark.sparkContext in _applications_with_library:
         return
@@ -80,3 +74,9 @@ def _ship_library(spark: SparkSession) -> None:
             stream.write(packed.getvalue())
         spark.sparkContext.addPyFile(uri)
     _applications_with_library.add(spark.sparkContext)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

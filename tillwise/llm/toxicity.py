@@ -5,21 +5,18 @@ feeds a logistic output. One insult therefore weighs as much in a long text as i
 in NumPy on a bounded sample; scores and thresholds are computed by Spark from all rows.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import bounds_of, stretches
-from tillwise.llm.documents import labels_by_id, training_sample, whole_text, without_ids
+from tillwise.llm.arrays import bounds_of
+from tillwise.llm.documents import from_text, labelled_texts, labels_by_id, training_sample
 from tillwise.llm.odds import log_count_ratios, sigmoid
-from tillwise.llm.tasks import Columns, map_batches
-from tillwise.llm.words import LETTERS, TEXT_BYTES_AT_ONCE, Words, folded, mixed, text_batches
+from tillwise.llm.words import LETTERS, Words, folded, mixed, text_stretches
 from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.session import materialize
 
@@ -80,25 +77,17 @@ def fit_toxicity_model(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``lang`` and a ``score`` from 0 to 1 for each row. Only the text counts, all of it; null is empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.select("doc_id", "lang", _score(docs, model))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in text_batches(batches):
-            yield batch["doc_id"], batch["lang"], shared.value.scores(batch["text"])
 
-    return map_batches(docs.select("doc_id", "lang", whole_text()), score, "doc_id long, lang string, score double")
-
-
-def language_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each ``lang`` with labelled rows, the ``threshold`` that misjudges the fewest of them. Null is a language.
+def language_thresholds(scored: DataFrame) -> DataFrame:
+    """For each ``lang``, the ``threshold`` on ``score`` that gets the fewest of ``label`` wrong. Null is a language.
 
     Moving away from 0.5 has a price, so a language with few labels stays near it.
     """
     step = F.least(F.floor(F.col("score") * THRESHOLD_STEPS) + 1, F.lit(THRESHOLD_STEPS)).alias("step")
     # Raising the threshold to a row's step lets it pass: an error more if it is toxic, and one less if it is not.
-    changes = lookup(scores, labels_by_id(labels), ["doc_id"]).groupBy("lang", step).agg(
-        F.sum(2 * F.col("label") - 1).alias("change")
-    )
+    changes = scored.groupBy("lang", step).agg(F.sum(2 * F.col("label") - 1).alias("change"))
     grid = changes.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("step", "change"))).alias("changes"))
     grid = grid.withColumn("step", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(THRESHOLD_STEPS - 1))))
     threshold = F.col("step") / THRESHOLD_STEPS
@@ -113,13 +102,17 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, model: ToxicityModel | No
     Without ``model``, one is fitted to the labels. A language without labels has the threshold 0.5.
     """
     scores = materialize(score_toxicity(docs, model or fit_toxicity_model(docs, labels)))
-    judged = lookup(scores, broadcast_if_small(language_thresholds(scores, labels)), ["lang"], "left")
+    thresholds = language_thresholds(lookup(scores, labels_by_id(labels), ["doc_id"]))
+    judged = lookup(scores, broadcast_if_small(thresholds), ["lang"], "left")
     return judged.fillna({"threshold": 0.5}).withColumn("rejected", F.col("score") >= F.col("threshold"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
-    """``docs`` without those that ``judge_toxicity`` rejects. Rows that share an id go if one of them does."""
-    return without_ids(docs, judge_toxicity(docs, labels, model).where("rejected"))
+    """``docs`` without the rows that ``judge_toxicity`` rejects. They are filtered as they are read, unshuffled."""
+    score = _score(docs, model or fit_toxicity_model(docs, labels))
+    limits = broadcast_if_small(language_thresholds(labelled_texts(docs, labels, "lang").select("lang", "label", score)))
+    rows = docs.join(limits, docs["lang"].eqNullSafe(limits["lang"]), "left")
+    return rows.where(score < F.coalesce(limits["threshold"], F.lit(0.5))).select(docs["*"])
 
 
 def train_network(texts: pa.Array, labels: np.ndarray, steps: int) -> ToxicityModel:
@@ -158,6 +151,26 @@ def train_network(texts: pa.Array, labels: np.ndarray, steps: int) -> ToxicityMo
     return model
 
 
+def loss_gradients(model: ToxicityModel, texts: pa.Array, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+    """The mean loss's gradients for the dense parameters; the buckets of the pooled words, and their gradients."""
+    buckets, bounds = _word_buckets(texts)
+    windows = model.windows(buckets)
+    responses = model.filters @ windows.T
+    peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in zip(bounds, bounds[1:])])
+    pooled = np.maximum(np.take_along_axis(responses.T, peaks, axis=0) + model.filter_biases, 0)
+
+    by_output = ((sigmoid(pooled @ model.weights + model.bias) - labels) / len(labels)).astype(np.float32)
+    by_response = by_output[:, None] * model.weights * (pooled > 0)
+    by_filter = np.einsum("tf,tfw->fw", by_response, windows[peaks])
+    by_word = (by_response[:, :, None] * model.filters).reshape(-1, DIMENSIONS)
+    dense = [by_filter, by_response.sum(axis=0), by_output @ pooled, by_output.sum(keepdims=True)]
+    return dense, buckets[(peaks[:, :, None] + np.arange(REACH)).ravel()], by_word
+
+
+def _score(docs: DataFrame, model: ToxicityModel) -> Column:
+    return from_text(docs.sparkSession, model.scores, "double").alias("score")
+
+
 def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The embedding rows of each word, with padding around each text, and the first window of each text.
 
@@ -172,24 +185,8 @@ def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _starting_evidence(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     counts = np.zeros((2, 2**BUCKET_BITS), np.int32)
-    for rows in stretches(pc.binary_length(texts).to_numpy() + 1, TEXT_BYTES_AT_ONCE):
+    for rows in text_stretches(texts):
         buckets, bounds = _word_buckets(texts[rows])
         for label, start, end in zip(labels[rows], bounds, bounds[1:]):
             counts[label][buckets[start:end].ravel()] += 1
     return log_count_ratios(*counts) / buckets.shape[1]
-
-
-def loss_gradients(model: ToxicityModel, texts: pa.Array, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
-    """The mean loss's gradients for the dense parameters; the buckets of the pooled words, and their gradients."""
-    buckets, bounds = _word_buckets(texts)
-    windows = model.windows(buckets)
-    responses = model.filters @ windows.T
-    peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in zip(bounds, bounds[1:])])
-    pooled = np.maximum(np.take_along_axis(responses.T, peaks, axis=0) + model.filter_biases, 0)
-
-    by_output = ((sigmoid(pooled @ model.weights + model.bias) - labels) / len(labels)).astype(np.float32)
-    by_response = by_output[:, None] * model.weights * (pooled > 0)
-    by_filter = np.einsum("tf,tfw->fw", by_response, windows[peaks])
-    by_word = (by_response[:, :, None] * model.filters).reshape(-1, DIMENSIONS)
-    dense = [by_filter, by_response.sum(axis=0), by_output @ pooled, by_output.sum(keepdims=True)]
-    return dense, buckets[(peaks[:, :, None] + np.arange(REACH)).ravel()], by_word

@@ -23,10 +23,15 @@ GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
+def text_stretches(texts: pa.Array, text_bytes: int = TEXT_BYTES_AT_ONCE) -> Iterator[slice]:
+    """Runs of whole, non-null texts of about ``text_bytes`` each, which bounds the arrays made from their words."""
+    return stretches(pc.binary_length(texts).to_numpy() + 16, text_bytes)
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], text_bytes: int = TEXT_BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, to about ``text_bytes`` of their non-null ``text`` each."""
+    """Cut batches into the ``text_stretches`` of their ``text``."""
     for batch in batches:
-        for rows in stretches(pc.binary_length(batch["text"]).to_numpy() + 1, text_bytes):
+        for rows in text_stretches(batch["text"], text_bytes):
             yield batch[rows]
 
 
