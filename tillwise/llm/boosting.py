@@ -15,6 +15,8 @@ from tillwise.session import collect_bounded
 
 RIDGE = 1.0
 MIN_GAIN = 0.5
+# Where the model is sure and wrong, the loss is nearly straight and a full Newton step would overshoot by far.
+MAX_STEP = 3.0
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    examples: DataFrame, rounds: int = 30, depth: int = 5, rate: float = 0.4, max_patterns: int = 100_000
+    examples: DataFrame, rounds: int = 40, depth: int = 6, rate: float = 0.5, max_patterns: int = 100_000
 ) -> BoostedTrees:
     """Fit to a 0/1 ``label``; all other columns are features. More than ``max_patterns`` distinct rows raise."""
     names = examples.drop("label").columns
@@ -52,7 +54,8 @@ def fit_boosted_trees(
         cuts = [_best_cut(values[rows], slopes[rows], curvatures[rows]) for values in features if levels and len(rows)]
         gain, limit = max(cuts, default=(0, 0))
         if gain < MIN_GAIN:
-            leaf = float(rate * slopes[rows].sum() / (curvatures[rows].sum() + RIDGE))
+            step = slopes[rows].sum() / (curvatures[rows].sum() + RIDGE)
+            leaf = rate * float(np.clip(step, -MAX_STEP, MAX_STEP))
             log_odds[rows] += leaf
             return leaf
         chosen = cuts.index((gain, limit))

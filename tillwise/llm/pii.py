@@ -109,4 +109,5 @@ def _selected_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     widest_first = selected.withColumn("covered", covered(F.desc("by_rule"), F.desc("end"), F.desc("score"), rank))
     kept = widest_first.where("by_rule OR `end` > covered").withColumn("covered", covered(rank, F.col("end")))
     span = F.struct("start", "end", "kind", "score", "by_rule", "covered").alias("span")
-    return kept.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", rank, span)))["span"].alias("spans"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", rank, span)))
+    return kept.groupBy(*TEXT_KEY).agg(in_order["span"].alias("spans"))

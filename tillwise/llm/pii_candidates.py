@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.lists import let
+from tillwise.operators.nested import computed_once
 
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "secret")
 CONTEXT_CHARS = 32
@@ -19,7 +20,7 @@ CONTEXT_CHARS = 32
 class Generator:
     """Proposes the leftmost, non-overlapping matches of ``pattern``, in texts that hold the much cheaper ``hint``.
 
-    A match of a ``certain`` generator that passes its kind's check is personal data whatever the model says.
+    A match of a ``certain`` generator is personal data exactly if it passes its kind's check.
     """
 
     kind: str
@@ -30,6 +31,7 @@ class Generator:
 
 _NAME, _LABEL = r"[A-Za-z0-9._%+-]", r"[A-Za-z0-9-]"
 _AT, _DOT = r"(?: ?[\[(](?:at|AT)[\])] ?| (?:at|AT|@) )", r"(?: ?[\[(](?:dot|DOT)[\])] ?| (?:dot|DOT) |\.)"
+_CARD = r"(?:[0-9]{13,19}|[0-9]{4}([ ._-])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4} [0-9]{6} [0-9]{5})"
 _ALONE = r"(?<![\p{{L}}0-9]){}(?![\p{{L}}0-9])".format
 _DIGIT, _ADDRESS = "[0-9]", r"@|\.[A-Za-z0-9-]|[ \[(](?:dot|DOT)[ \])]"
 
@@ -40,7 +42,8 @@ GENERATORS = (
     Generator("phone", _DIGIT, r"\+[0-9][ ().0-9-]+[0-9]", certain=True),
     Generator("email", _ADDRESS, rf"(?<!{_NAME}){_NAME}++{_AT}{_LABEL}++(?:{_DOT}{_LABEL}++)++"),
     Generator("ip", _DIGIT, _ALONE(r"(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}")),
-    Generator("card", _DIGIT, _ALONE(r"(?:[0-9]{13,19}|[0-9]{4}(?:[ ._-][0-9]{4}){3}|[0-9]{4} [0-9]{6} [0-9]{5})")),
+    Generator("card", _DIGIT, _ALONE(_CARD)),
+    Generator("card", _DIGIT, _ALONE(rf"(?<=[0-9] ){_CARD}(?![ ._-][0-9]{{4}})")),
     Generator("phone", _DIGIT, _ALONE(r"(?:\+[0-9]{1,3} ?)?(?:\([0-9]{2,5}\) ?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}")),
     Generator("phone", _DIGIT, _ALONE(r"\+?[0-9](?:[ /.-]?[0-9]){6,14}+")),
     Generator("iban", _DIGIT, _ALONE(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?")),
@@ -100,12 +103,11 @@ def text_hash(text: Column | str = "text") -> Column:
 
 def is_certain() -> Column:
     """Whether a row of ``with_features`` is personal data by rule."""
-    certain = [number for number, generator in enumerate(GENERATORS) if generator.certain]
-    return F.col("generator").isin(certain) & (F.col("features.passes_check") == 1)
+    return F.col("generator").isin([number for number, generator in enumerate(GENERATORS) if generator.certain])
 
 
 def with_features(candidates: DataFrame) -> DataFrame:
-    """Add a struct of small whole numbers, ``features``, to the rows of ``candidate_spans``."""
+    """Add ``features``, a struct of small whole numbers, to the rows of ``candidate_spans`` that are not ruled out."""
     value, before, after = F.col("value"), F.col("before"), F.col("after")
 
     def count(pattern: str, most: int) -> Column:
@@ -114,11 +116,12 @@ def with_features(candidates: DataFrame) -> DataFrame:
     features = {
         **{f"is_{kind}": F.col("kind") == kind for kind in KINDS},
         "pattern": F.col("generator"),
-        "passes_check": _passes_check(),
+        "passes_check": F.col("passes_check"),
         "digits": count("[0-9]", 20),
         "small_letters": count("[a-z]", 3),
         "capitals": count("[A-Z]", 3),
         "separators": count("[ ./:_-]", 8),
+        "has_at_sign": value.contains("@"),
         "has_brackets": value.rlike(r"[(\[]"),
         "has_dialling_prefix": value.rlike("^[+0]"),
         "has_spelt_dot": value.rlike(r"(?i)\bdot\b"),
@@ -133,7 +136,9 @@ def with_features(candidates: DataFrame) -> DataFrame:
         "is_assigned": before.rlike("[=:] ?[\"']?$"),
         **{name: before.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})") for name, words in CUES.items()},
     }
-    return candidates.withColumn("features", F.struct(*(value.cast("int").alias(name) for name, value in features.items())))
+    numbers = (feature.cast("int").alias(name) for name, feature in features.items())
+    checked = computed_once(candidates, "passes_check", _passes_check())
+    return checked.where(F.col("passes_check") | ~is_certain()).withColumn("features", F.struct(*numbers))
 
 
 def luhn_remainder(digits: Column) -> Column:

@@ -14,7 +14,8 @@ from tillwise.llm.documents import whole_text
 from tillwise.llm.pii_candidates import iban_remainder, luhn_remainder
 from tillwise.session import materialize
 
-# In a template, each of these signs stands for a random character, ~ for a Luhn digit and ?? for IBAN check digits.
+# In a template, each of these signs stands for a random character. ~ is the right Luhn digit, | a wrong one, and ?? are
+# the check digits of an IBAN.
 ALPHABETS = {
     "#": string.digits,
     "!": "23456789",
@@ -28,7 +29,13 @@ ALPHABETS = {
 FORMS = (
     (
         "email",
-        ["&&&&.&&&&&@&&&&&.com", "&&&& at &&&&& dot org", "&&&&[at]&&&&[dot]de", "&&&## (at) &&&&.fr", "&&&& @ &&&&.es"],
+        [
+            "&&&&.&&&&&@&&&&&.com",
+            "&&&& at &&&&& dot org",
+            "&&&&[at]&&&&[dot]de",
+            "&&&## (at) &&&&.fr",
+            "&&&& @ &&&&.es",
+        ],
         ["", "mail: ", "Contact "],
     ),
     ("email", ["&&&&&& at &&&&&.com"], ["email ", "Kontakt: "]),
@@ -48,11 +55,15 @@ FORMS = (
     ("iban", ["DE??" + "#" * 18, "ES??" + " ####" * 5, "FR??" + " ####" * 5 + " ###"], ["", "IBAN ", "Konto: "]),
     ("national_id", ["!##-##-####"], ["", "SSN "]),
     ("national_id", ["!## ## ####"], ["SSN: ", "social security number "]),
-    ("secret", ["%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 43 + "="], ['token = "', "API_KEY=", "Bearer ", "secret: "]),
+    (
+        "secret",
+        ["%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 43 + "="],
+        ['token = "', "API_KEY=", "Bearer ", "secret: "],
+    ),
     ("secret", ["AKIA" + "^" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 40], ["", "key ", 'id = "']),
     (
         None,
-        ["!######", "!########", "!#########", "!############", "#" * 16, "#" * 16, "#" * 22, "#### #### #### ####",
+        ["!######", "!########", "!#########", "!###########|", "#" * 15 + "|", "#" * 22, "#### #### #### ###|",
          "20##-0!-1#", "20##-0!-1# 1#:3#:0#", "0!.0!.19##", "1#/0!/20##", "19##-20##", "! ### ###", "!##.###.###",
          "#.########", "978-#-###-#####-#", "!.#.9##.####", "!# !# !# !# !#", "AB##" + "^" * 16],
         ["", "", "order ", "Total: ", "Rechnung ", "#### "],
@@ -66,6 +77,7 @@ FORMS = (
     ),
     (None, ["&&&&&& at &&&&&.com", "&&&& at #.##", "1#:3#:0#", "!## ## ####"], ["", "time "]),
 )
+CLOSINGS = [" ", " ", ". ", ", ", " 7 "]
 
 
 def planted_examples(docs: DataFrame, examples: int = 16_000, seed: int = 0) -> DataFrame:
@@ -92,13 +104,14 @@ def planted_examples(docs: DataFrame, examples: int = 16_000, seed: int = 0) ->
     forms = [{"kind": kind, "template": template, "cues": cues} for kind, some, cues in FORMS for template in some]
     forms = constant_list(forms, StructType.fromDDL("kind string, template string, cues array<string>"))
     rows = rows.withColumn("form", draw(forms, F.lit("form")))
+    cue, closing = filled(draw(F.col("form.cues"), F.lit("cue"))), draw(F.lit(CLOSINGS), F.lit("closing"))
     rows = materialize(
         rows.select(
             F.col("id").alias("doc_id"),
             "form.kind",
-            F.concat(F.left("prose", F.lit(60)), F.lit(" "), filled(draw(F.col("form.cues"), F.lit("cue")))).alias("head"),
+            F.concat(F.left("prose", F.lit(60)), F.lit(" "), cue).alias("head"),
             filled(F.col("form.template")).alias("value"),
-            F.concat(draw(F.lit([" ", " ", ". ", ", ", " 7 "]), F.lit("end")), F.substring("prose", 61, 60)).alias("tail"),
+            F.concat(closing, F.substring("prose", 61, 60)).alias("tail"),
         )
     )
     start = F.length("head").cast("long")
@@ -111,10 +124,11 @@ def planted_examples(docs: DataFrame, examples: int = 16_000, seed: int = 0) ->
 
 
 def _with_check_digits(value: Column) -> Column:
-    luhn = (10 - luhn_remainder(F.translate(value, "~ .-", "0"))) % 10
+    luhn = (10 - luhn_remainder(F.translate(value, "~| .-", "00"))) % 10
     iban = F.lpad((98 - iban_remainder(F.translate(value, "?", "0"))).cast("string"), 2, "0")
     return (
         F.when(value.contains("~"), F.replace(value, F.lit("~"), luhn.cast("string")))
+        .when(value.contains("|"), F.replace(value, F.lit("|"), ((luhn + 1) % 10).cast("string")))
         .when(value.contains("??"), F.replace(value, F.lit("??"), iban))
         .otherwise(value)
     )
