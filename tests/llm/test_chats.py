@@ -33,7 +33,8 @@ def test_odd_turns_and_the_spans_to_learn(spark):
 
 def test_tied_turns_have_one_order(spark):
     rows = [(1, 0, "user", "a"), (1, 0, "user", "b"), (2, 5, "user", "b"), (2, 5, "user", "a")]
-    assert [chat[:3] for chat in format_chats(spark.createDataFrame(rows, TABLES["conversations"])).collect()] == [(1, 2, 2)]
+    (chat,) = format_chats(spark.createDataFrame(rows, TABLES["conversations"])).collect()
+    assert chat[:3] == (1, 2, 2)
 
 
 def test_a_conversation_too_long_for_one_task_stays_whole(spark):

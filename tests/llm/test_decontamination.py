@@ -50,7 +50,9 @@ def test_no_verbatim_quote_is_missed_at_any_length_or_offset():
 def test_edited_quotes_are_mostly_found_and_nothing_below_the_threshold_is():
     random = Random(3)
     items = [prose(random, random.randrange(15, 120)) for _ in range(300)]
-    texts = [f"{prose(random, 9)} {edited(random, item, random.choice([1, 1, 2, 5]))} {prose(random, 9)}" for item in items]
+    texts = [
+        f"{prose(random, 9)} {edited(random, item, random.choice([1, 1, 2, 5]))} {prose(random, 9)}" for item in items
+    ]
     similarities = list(map(best_similarity, items, texts))
     found = [(row, *quote) for row, quotes in enumerate(index_of(items).quotes(pa.array(texts))) for quote in quotes]
     assert all(row == item and 0.8 <= similarity <= similarities[row] for row, item, _, similarity in found)

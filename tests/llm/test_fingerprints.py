@@ -45,7 +45,11 @@ def test_every_fingerprint_within_the_radius_is_found_once(spark, monkeypatch, r
     monkeypatch.setattr(fingerprints, "LIST_FINGERPRINTS", 16)
     random = Random(3)
     centres = [0, 0, 0, 2**64 - 1, *(random.getrandbits(64) for _ in range(3))]
-    values = [random.choice(centres) ^ sum(2**bit for bit in random.sample(range(64), random.randrange(5))) for _ in range(500)]
+    values = [
+        random.choice(centres) ^ sum(
+            2**bit for bit in random.sample(range(64), random.randrange(5))
+        ) for _ in range(500)
+    ]
     rows = [*enumerate(map(signed, values)), (900, None), (901, None)]
     near = [[other for other, b in enumerate(values) if (a ^ b).bit_count() <= radius] for a in values] + [[900], [901]]
     found = fingerprints.near_documents(spark.createDataFrame(rows, "doc_id long, fingerprint long"), radius, blocks)

@@ -35,13 +35,16 @@ def test_targets_equal_resharing_until_none_is_above_its_cap(spark, share):
     rows = [(source, sizes[source], weights[source]) for source in sizes] + [("unweighted", 100, None)]
     sources = spark.createDataFrame(rows, "source string, source_size long, weight double")
     expected = reshared(sizes, weights, share * (sum(sizes.values()) + 100), 2) | {"unweighted": 0}
-    assert dict(mixing.source_targets(sources, share, 2).select("source", "target").collect()) == pytest.approx(expected)
+    targets = mixing.source_targets(sources, share, 2).select("source", "target")
+    assert dict(targets.collect()) == pytest.approx(expected)
 
 
 def test_rounding_keeps_totals_and_probabilities_through_a_deep_tree(spark, monkeypatch):
     monkeypatch.setattr(mixing, "FAN_IN", 16)
     random = Random(2)
-    rows = [(n, "w " * random.choice([0, 1, 7, 60]), "en", random.choice(["hot"] * 6 + ["b", None])) for n in range(8000)]
+    rows = [
+        (n, "w " * random.choice([0, 1, 7, 60]), "en", random.choice(["hot"] * 6 + ["b", None])) for n in range(8000)
+    ]
     docs = documents(spark, rows)
     weights = spark.createDataFrame([("hot", 6.5), ("b", 0.3), (None, 1.2)], "source string, weight double")
     plan = mixing.plan_mix(docs, weights, total_share=1.2).collect()

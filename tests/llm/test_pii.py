@@ -59,9 +59,12 @@ def test_spans_by_rule_equal_plain_regular_expressions(spark, model):
 
 def test_the_model_is_right_on_examples_that_it_has_not_seen(contexts, model):
     examples = planted_examples(contexts, 2000, seed=7)
-    found = pii.find_personal_data(examples, model).join(examples.withColumnRenamed("spans", "marked"), "doc_id").collect()
+    marked = examples.withColumnRenamed("spans", "marked")
+    found = pii.find_personal_data(examples, model).join(marked, "doc_id").collect()
     caught = [
-        any(span.start <= mark.start and mark.end <= span.end for span in row.spans) for row in found for mark in row.marked
+        any(span.start <= mark.start and mark.end <= span.end for span in row.spans)
+        for row in found
+        for mark in row.marked
     ]
     spared = [not row.spans for row in found if not row.marked]
     assert sum(caught) > 0.97 * len(caught) and sum(spared) > 0.95 * len(spared)

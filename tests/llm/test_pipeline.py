@@ -70,7 +70,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_data):
     }
     clean = [(-5, original), (None, prose(random, 9)), *enumerate(ODD_TEXTS[:-1], -20)]
     rows = [(*row, "en", "planted") for row in sum(planted.values(), clean)]
-    docs = with_clashing_columns(queries.read_corpus_table(spark, medium_data, "documents").union(documents(spark, rows)))
+    docs = with_clashing_columns(
+        queries.read_corpus_table(spark, medium_data, "documents").union(documents(spark, rows))
+    )
 
     kept = {"input": docs.select("doc_id").collect()}
     for name, stage in corpus_pipeline.STAGES:
@@ -82,7 +84,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_data):
         gone = {row.doc_id for row in set(kept[before]) - set(kept[name])}
         assert {doc_id for doc_id in gone if doc_id < 0} == {doc_id for doc_id, _ in planted[name]}
         assert len(gone) < 0.2 * len(kept[before])
-    assert set(kept["source_mix"]) <= set(kept["decontamination"]) and len(kept["source_mix"]) > len(kept["decontamination"])
+    assert set(kept["source_mix"]) <= set(kept["decontamination"])
+    assert len(kept["source_mix"]) > len(kept["decontamination"])
     assert_same_rows(kept["token_files"], kept["source_mix"])
     written = docs.orderBy("doc_id", "start").collect()
     assert [row.start for row in written] == list(accumulate((row.n_tokens for row in written[:-1]), initial=0))

@@ -40,7 +40,8 @@ def test_every_block_decodes_on_its_own(symbols, max_bits):
     packed, bounds, within = code.encode(original, counts)
     checkpoints, sizes = 8 * np.repeat(bounds[:-1], block_counts(counts)) + within, block_sizes(counts)
     apart = [code.decode(packed.tobytes(), checkpoints[[block]], sizes[[block]]) for block in range(len(sizes))]
-    assert np.concatenate(apart).tolist() == code.decode(packed.tobytes(), checkpoints, sizes).tolist() == original.tolist()
+    assert np.concatenate(apart).tolist() == original.tolist()
+    assert code.decode(packed.tobytes(), checkpoints, sizes).tolist() == original.tolist()
 
 
 def test_remembering_and_forgetting_words_changes_no_id():
@@ -57,7 +58,7 @@ def test_files_give_back_every_document_in_order(spark, tmp_path, name, by_word)
     rows = [*enumerate(ODD_TEXTS, -4), *((7 * n, prose(random, random.randrange(400))) for n in range(1, 200))]
     rows = [(None, "no id"), *rows, (2**40, "twice"), (2**40, "twice")]
     docs = with_clashing_columns(documents(spark, random.sample(rows, len(rows))))
-    token_files.write_token_files(tokenize(docs, vocabulary), str(tmp_path), max_code_bits=12, shard_tokens=50_000)
+    token_files.write_token_files(tokenize(docs, vocabulary), str(tmp_path), max_code_bits=12, shard_tokens=20_000)
     (tmp_path / "shards" / "shard-000000-of-a-failed-task.tokens").write_bytes(b"cut off")
 
     tokenizer = Tokenizer.from_str(vocabulary.definition)

@@ -1,4 +1,4 @@
-"""Web archives: exact round trips, the file format and the reads. The pages and the damage are made up for the tests."""
+"""Web archives: round trips, the file format and the reads. The pages and the damage are made up for the tests."""
 
 import base64
 import gzip
@@ -85,5 +85,7 @@ def test_near_ranges_are_read_together_within_bounds():
         return list(map(len, warc.coalesce_ranges(listed)))
 
     far = 2 * warc.MAX_GAP_BYTES
-    assert group_sizes(("a", 0, 9, 9), ("a", 9, 9, 9), ("a", 500, 9, 9), ("a", far, 9, 9), ("b", far, 9, 9)) == [3, 1, 1]
+    assert group_sizes(
+        ("a", 0, 9, 9), ("a", 9, 9, 9), ("a", 500, 9, 9), ("a", far, 9, 9), ("b", far, 9, 9)
+    ) == [3, 1, 1]
     assert group_sizes(*(("a", 9 * number, 9, warc.MAX_READ_BYTES // 2) for number in range(5))) == [2, 2, 1]

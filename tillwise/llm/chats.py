@@ -76,13 +76,15 @@ def _maximal_conversations(outline: DataFrame, order: SlicedOrder) -> DataFrame:
 
 def _rendered(turns: DataFrame, order: SlicedOrder, template: ChatTemplate) -> DataFrame:
     learned = F.concat("text", F.lit(template.after_text))
-    piece = F.concat(F.lit(template.before_role), "role", F.lit(template.before_text), learned, F.lit(template.after_turn))
+    opening = F.concat(F.lit(template.before_role), "role", F.lit(template.before_text))
+    piece = F.concat(opening, learned, F.lit(template.after_turn))
     end = F.col("so_far") - len(template.after_turn)
     span = F.struct((end - F.length(learned)).alias("start"), end.alias("end"))
     spans = F.array_compact(F.array(F.when(F.col("role") == template.learned_role, span)))
 
     def joined(pieces: Column) -> Column:
-        return F.struct(F.array_join(pieces["text"], "").alias("text"), F.flatten(pieces["loss_spans"]).alias("loss_spans"))
+        text = F.array_join(pieces["text"], "").alias("text")
+        return F.struct(text, F.flatten(pieces["loss_spans"]).alias("loss_spans"))
 
     measured = order.running_totals(turns, so_far=F.length(piece))
     chats = order.fold(measured, "chat", F.struct(piece.alias("text"), spans.alias("loss_spans")), joined)

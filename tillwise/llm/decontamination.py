@@ -112,7 +112,8 @@ class HammingIndex:
             starts = bounds.take(values)
             counts = bounds.take(values + 1) - starts
             for some in stretches(counts, CANDIDATES_AT_ONCE):
-                query, stored = np.repeat(asking[some], counts[some]), filed.take(ragged_range(starts[some], counts[some]))
+                query = np.repeat(asking[some], counts[some])
+                stored = filed.take(ragged_range(starts[some], counts[some]))
                 near = np.bitwise_count(queries.take(query) ^ self._fingerprints.take(stored)) <= self._radius
                 yield query[near], stored[near]
 

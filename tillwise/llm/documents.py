@@ -45,7 +45,7 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def labels_by_id(labels: DataFrame) -> DataFrame:
-    """One ``label`` per ``doc_id``. Null ids and labels other than 0 or 1 are left out; of conflicting ones, 1 holds."""
+    """One ``label`` per ``doc_id``. Null ids and labels other than 0 or 1 are left out; in a conflict, 1 holds."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     return usable.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
 

@@ -96,7 +96,7 @@ class HuffmanCode:
 
     @cached_property
     def _table(self) -> np.ndarray:
-        """For every value of the next bits, the symbol that they begin with and, in the lowest five bits, its length."""
+        """For every value of the next bits, the symbol they begin with and, in the lowest five bits, its length."""
         return np.repeat((self._in_order << 5 | self.lengths[self._in_order]).astype(np.int32), 1 << self._spare_bits)
 
 

@@ -185,7 +185,7 @@ def _candidate_bundles(signatures: DataFrame, boundary: int | None) -> DataFrame
 
 
 def _verified_links(candidates: DataFrame, signatures: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """For each pair of bundles, its linked sets with their number of ``partners`` there and a ``root`` that they reach."""
+    """For each pair of bundles, its linked sets, their number of ``partners`` there and a ``root`` they reach."""
     bundles = sets.join(signatures.select("set_id", "bundle"), "set_id").groupBy("bundle")
     bundles = bundles.agg(F.collect_list(F.struct("set_id", "copies", "shingles")).alias("sets"))
     pairs = lookup(candidates, bundles.toDF("a", "left"), ["a"])

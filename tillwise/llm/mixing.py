@@ -37,7 +37,8 @@ def source_targets(sources: DataFrame, total_share: float, max_copies: int) -> D
     cap = F.col("source_size") * max_copies
     weighted = sources.where("weight > 0").withColumns({"full_at": cap / F.col("weight"), "tie": F.xxhash64("source")})
     size, weight = sources.agg(F.sum("source_size"), F.sum(F.greatest("weight", F.lit(0)))).first()
-    filling = SlicedOrder.of(weighted, [], ["full_at", "tie"]).running_totals(weighted, caps=cap, weights=F.col("weight"))
+    as_they_fill = SlicedOrder.of(weighted, [], ["full_at", "tie"])
+    filling = as_they_fill.running_totals(weighted, caps=cap, weights=F.col("weight"))
     # If exactly the sources before this one are full, each unit of weight gets so many words. The highest figure holds.
     words_left = total_share * (size or 0) - (F.col("caps") - cap)
     weight_left = (weight or 0) - (F.col("weights") - F.col("weight"))
@@ -59,7 +60,8 @@ def plan_mix(
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     weighted = lookup(sources, weights.groupBy("source").agg(F.max("weight").alias("weight")), ["source"], "left")
     targets = broadcast_if_small(source_targets(materialize(weighted), total_share, max_copies))
-    expected = lookup(sized, targets, ["source"]).withColumn("rate", F.zeroifnull(F.try_divide("target", "source_size")))
+    rate = F.zeroifnull(F.try_divide("target", "source_size"))
+    expected = lookup(sized, targets, ["source"]).withColumn("rate", rate)
 
     key = F.xxhash64(F.lit(seed), "source", "doc_id")
     fraction, size = F.col("rate") % 1, F.col("size").cast("double")

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise.llm.documents import from_text, labelled_texts, training_sample
 from tillwise.llm.odds import log_count_ratios, sigmoid

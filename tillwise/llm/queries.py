@@ -28,7 +28,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
 
 def read_training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """``doc_id`` and ``label`` of the rows that are not held out."""
-    return read_corpus_table(spark, data_dir, "labels").where(~_held_out(label)).select("doc_id", F.col(label).alias("label"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~_held_out(label)).select("doc_id", F.col(label).alias("label"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ class ToxicityModel:
         strongest = np.full((len(texts), len(self.filters)), -np.inf, np.float32)
         for start in range(0, bounds[-1], WINDOWS_AT_ONCE):
             responses = self.filters @ self.windows(buckets[start : start + WINDOWS_AT_ONCE + REACH - 1]).T
-            rows = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, start + responses.shape[1]))
+            rows = slice(bounds.searchsorted(start, "right") - 1, bounds.searchsorted(start + responses.shape[1]))
             peaks = np.maximum.reduceat(responses, np.maximum(bounds[rows] - start, 0), axis=1)
             strongest[rows] = np.maximum(strongest[rows], peaks.T)
         return sigmoid(np.maximum(strongest + self.filter_biases, 0).astype(float) @ self.weights + self.bias)
@@ -110,7 +110,8 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, model: ToxicityModel | No
 def drop_toxic(docs: DataFrame, labels: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
     """``docs`` without the rows that ``judge_toxicity`` rejects. They are filtered as they are read, unshuffled."""
     score = _score(docs, model or fit_toxicity_model(docs, labels))
-    limits = broadcast_if_small(language_thresholds(labelled_texts(docs, labels, "lang").select("lang", "label", score)))
+    labelled = labelled_texts(docs, labels, "lang")
+    limits = broadcast_if_small(language_thresholds(labelled.select("lang", "label", score)))
     rows = docs.join(limits, docs["lang"].eqNullSafe(limits["lang"]), "left")
     return rows.where(score < F.coalesce(limits["threshold"], F.lit(0.5))).select(docs["*"])
 

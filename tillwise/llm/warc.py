@@ -142,9 +142,8 @@ def _fill_archive(folder: str, pages: Iterator[dict], date: str) -> Iterator[Col
                 entries = []
             kind, digest = "response" if page["refers_to"] is None else "revisit", _base32(page["sha1"])
             length = archive.write(zlib.compress(_record(page, kind, digest, date), GZIP_LEVEL, GZIP_FRAME))
-            entries.append(
-                (page["page_id"], page["url"], kind, page["refers_to"], digest, len(page["payload"]), name, offset, length)
-            )
+            described = page["page_id"], page["url"], kind, page["refers_to"], digest, len(page["payload"])
+            entries.append((*described, name, offset, length))
             offset += length
             if offset >= MAX_FILE_BYTES:
                 break

@@ -37,7 +37,8 @@ def text_batches(batches: Iterable[pa.RecordBatch], text_bytes: int = TEXT_BYTES
 
 def folded(texts: pa.Array) -> pa.Array:
     """Texts in lower case, with the sharp s spelt as in capitals and with spaces for punctuation outside ASCII."""
-    return pc.replace_substring_regex(pc.replace_substring_regex(pc.utf8_lower(texts), "ß", "ss"), WIDE_PUNCTUATION, " ")
+    lower = pc.replace_substring_regex(pc.utf8_lower(texts), "ß", "ss")
+    return pc.replace_substring_regex(lower, WIDE_PUNCTUATION, " ")
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
