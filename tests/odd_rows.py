@@ -150,9 +150,13 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "order_pages": [a_page("orders", an_order_node) for _ in range(90)],
         "product_pages": [a_page("products", a_product_node) for _ in range(40)],
         "refund_docs": with_copies([a_refund() for _ in range(400)]),
-        "order_charges": [samples.charge(an_order_id(), pick([None, 0, 5]), pick([None, -5, 0, 7, 19])) for _ in range(600)],
+        "order_charges": [
+            samples.charge(an_order_id(), pick([None, 0, 5]), pick([None, -5, 0, 7, 19])) for _ in range(600)
+        ],
         "exchange_rates": [
-            samples.quote(pick([*CURRENCIES, "CHF", "chf", ""]), random.randrange(60, 400, 7) / 2, pick([None, -1, 0, 2, 3]))
+            samples.quote(
+                pick([*CURRENCIES, "CHF", "chf", ""]), random.randrange(60, 400, 7) / 2, pick([None, -1, 0, 2, 3])
+            )
             for _ in range(150)
         ],
     }

@@ -85,7 +85,9 @@ def product(product_id: str, variants: list | None, published: float = 10, fetch
     } | others
 
 
-def refund(refund_id: int, order_id: str | None, on: float, items: Iterable[tuple], status: str | None = "SUCCESS") -> dict:
+def refund(
+    refund_id: int, order_id: str | None, on: float, items: Iterable[tuple], status: str | None = "SUCCESS"
+) -> dict:
     """A refund whose items are given as (line position, quantity, amount, restock type)."""
     identity = {"refund_id": refund_id, "order_id": order_id, "fetched_at": day(on)}
     return identity | {"refunded_at": iso(on), "refund_status": status, "refund_items": items}

@@ -7,7 +7,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.samples import HEADER, line, order, order_node, product, product_node, purchase, response, variant, write_tables
+from tests.samples import (
+    HEADER,
+    line,
+    order,
+    order_node,
+    product,
+    product_node,
+    purchase,
+    response,
+    variant,
+    write_tables,
+)
 from tests.support import assert_same_rows
 from tillwise.cli import JOBS, main
 from tillwise.customers.profile import PROFILE_COLUMNS
@@ -102,7 +113,9 @@ def shop(tmp_path):
 def test_reports_take_a_product_filter_and_a_comparison_period(run, shop):
     scorecard = run("report", "product_scorecard", "--data-dir", shop, "--products", "product_type = 'Oil'")
     assert_same_rows(scorecard.read("product_scorecard").select("sku", "net_revenue"), [("O", 10.0)])
-    compared = run("report", "period_comparison", "--data-dir", shop, "--compare-by", "quarter", "--products", "sku = 'A'")
+    compared = run(
+        "report", "period_comparison", "--data-dir", shop, "--compare-by", "quarter", "--products", "sku = 'A'"
+    )
     quarters = compared.read("period_comparison").select("order_quarter", "revenue_index")
     assert_same_rows(quarters, [(date(2025, 1, 1), None), (date(2025, 4, 1), 180.0)])
 

@@ -237,7 +237,9 @@ def test_the_dashboard_does_not_resume_from_other_pages(spark, store, landed):
 def test_validation_and_its_quarantine_are_one_commit(store, landed):
     pages.write_page_validation(store, *landed)
     assert store.version == 1 and store.read("page_validation").count() == 4
-    assert_same_rows(store.read("quarantine").select("entity", "response", "outcome"), [("orders", "<html>", "malformed")])
+    assert_same_rows(
+        store.read("quarantine").select("entity", "response", "outcome"), [("orders", "<html>", "malformed")]
+    )
 
 
 def test_sales_facts_are_split_by_month_and_shared_skus_set_aside(spark, store):
@@ -250,7 +252,9 @@ def test_sales_facts_are_split_by_month_and_shared_skus_set_aside(spark, store):
 
 
 def test_the_close_reports_its_gaps_and_a_rerun_leaves_nothing_stale(spark, store):
-    orders = frame(spark, "order_docs", [order("1", 20, [line("A")]), order("2", 31, [line("A"), line("A", currency="CHF")])])
+    orders = frame(
+        spark, "order_docs", [order("1", 20, [line("A")]), order("2", 31, [line("A"), line("A", currency="CHF")])]
+    )
     others = [frame(spark, table, []) for table in queries.BOOKS[1:]]
     with pytest.raises(Stop):
         finance.close_months(stopping(store, commits=1), orders, *others)

@@ -67,7 +67,9 @@ def outcomes(purchases: pd.DataFrame, cutoff: date) -> pd.DataFrame:
 
 def test_the_outlook_holds_at_its_check_and_looks_beyond_the_data(spark, large_data):
     outlooks = queries_of_jobs.customer_outlook(spark, large_data).toPandas()
-    truth = outcomes(read_clean(spark, large_data).select("email", "purchased_at", "amount").toPandas(), date(2025, 8, 15))
+    truth = outcomes(
+        read_clean(spark, large_data).select("email", "purchased_at", "amount").toPandas(), date(2025, 8, 15)
+    )
     shared_account = truth.email[truth.past_revenue.astype(float).idxmax()]
     (_, check), (cutoff, forecast) = outlooks[outlooks.email != shared_account].groupby("cutoff")
     check = check.merge(truth, on="email")
@@ -83,7 +85,9 @@ def test_the_facts_beside_each_prediction_are_right(spark, small_data):
     clean = read_clean(spark, small_data)
     purchases = clean.toPandas()
     truth = outcomes(purchases, CUTOFF)
-    for model, *facts in [(outlook.churn_prediction, "churned", "rule_flag"), (outlook.clv_forecast, *truth.columns[3:])]:
+    for model, *facts in [
+        (outlook.churn_prediction, "churned", "rule_flag"), (outlook.clv_forecast, *truth.columns[3:])
+    ]:
         assert_same_rows(model(clean, CUTOFF).select("email", *facts), truth[["email", *facts]].values)
 
     revenue, visits = Counter(), defaultdict(set)
@@ -100,8 +104,12 @@ def test_the_facts_beside_each_prediction_are_right(spark, small_data):
 def test_the_packs_beside_a_demand_forecast_are_right(spark, tmp_path):
     sold = {-1: 1, 0: 2, 29: 4, 30: 8, 89: 16, 90: 32}
     orders = [order(str(after), 181 + after, [line("A-6", packs)]) for after, packs in sold.items()]
-    products = [product("p", [variant("A-6")], 181), *(product(str(on), [variant(str(on))], on) for on in (180, 272, 273))]
-    forecast = queries.launch_demand_forecast(spark, write_tables(tmp_path, {"order_docs": orders, "product_docs": products}))
+    products = [
+        product("p", [variant("A-6")], 181), *(product(str(on), [variant(str(on))], on) for on in (180, 272, 273))
+    ]
+    forecast = queries.launch_demand_forecast(
+        spark, write_tables(tmp_path, {"order_docs": orders, "product_docs": products})
+    )
     assert_same_rows(forecast.drop("predicted_packs"), [("p", 6, 24), ("272", 0, 0)])
 
 
@@ -219,7 +227,9 @@ def test_an_unsettled_fit_is_an_error(spark, small_data, monkeypatch):
 
 def test_customers_that_lie_close_together_still_fill_all_clusters(spark):
     rows = [(str(n), "Others", 1000 + n, 1, 1) for n in range(12)] + [("far", "Others", 10**6, 1, 1)]
-    assessed = spark.createDataFrame(rows, "email string, rfm_segment string, recency long, frequency long, monetary long")
+    assessed = spark.createDataFrame(
+        rows, "email string, rfm_segment string, recency long, frequency long, monetary long"
+    )
     assert {row.cluster_id for row in clusters.rfm_clusters(assessed).collect()} == set(range(7))
 
 
@@ -229,7 +239,8 @@ def test_one_more_example_hardly_changes_a_small_fit(spark):
     features = [F.log1p("packs")] * 3
     fits = [fit_count(launches.where(f"id < {count}"), features, F.col("packs")) for count in (5, 19, 20)]
     small, large = asked.select(*fits).collect()
-    assert max(small) < 10 and large == pytest.approx([500] * 3, rel=0.25) and large[1] == pytest.approx(large[2], rel=0.02)
+    assert max(small) < 10 and large == pytest.approx([500] * 3, rel=0.25)
+    assert large[1] == pytest.approx(large[2], rel=0.02)
 
 
 def test_two_launches_of_one_type_are_told_apart_under_noisy_demand(spark):

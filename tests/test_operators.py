@@ -213,7 +213,9 @@ def test_absorption_with_many_states_and_a_long_loop_matches_a_dense_solution(sp
     moves = [(str(a), str(b), int(counts[a, b])) for a, b in zip(*np.nonzero(counts))]
     moves += [(str(state), None, 1, int(good)) for state, good in enumerate(successes)]
     expected = np.linalg.solve(np.diag(counts.sum(axis=1) + 1) - counts, successes).tolist()
-    assert_same_rows(markov.absorption_probabilities(spark.createDataFrame(moves, MOVES)), zip(map(str, range(states)), expected))
+    assert_same_rows(
+        markov.absorption_probabilities(spark.createDataFrame(moves, MOVES)), zip(map(str, range(states)), expected)
+    )
 
 
 @pytest.mark.parametrize("slice_rows", [5, 10**9])

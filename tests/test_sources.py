@@ -84,7 +84,9 @@ def test_files_without_a_heading_are_reported(spark):
 def test_fields_belong_to_the_heading_above_them(spark):
     headings = ["Notiz", *reversed(EXPORT_HEADINGS), "E-Mail"]
     middle = ';"pa""id";;;;;;"a;b";'
-    texts = [";".join(f'"{name}"' for name in headings), f'x{middle};1,50;2.1.2026;" A ";other', f"{middle};1.5;2.1.2026;a;"]
+    texts = [
+        ";".join(f'"{name}"' for name in headings), f'x{middle};1,50;2.1.2026;" A ";other', f"{middle};1.5;2.1.2026;a;"
+    ]
     lines = export_lines("full", [*texts, texts[1] + ";", texts[1] + '"', "", None])
     lines += export_lines("short", ["Datum;E-Mail", "2.1.2026;B"]) + export_lines("headless", ['"', "a"])
     lines = frame(spark, "purchase_csv", lines)

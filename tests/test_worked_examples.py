@@ -29,7 +29,9 @@ SHOP = {
     "product_docs": [
         product("tea", [variant("T-2025", 0, None)], fetched=9, **TEA),
         product("tea", [variant("T-6", 30), variant("T-2025", -2, None)], fetched=9.5, **TEA),
-        product("oil", [variant("O", 10, "1"), variant("SHARED", None)], 335, product_type=None, product_status="DRAFT"),
+        product(
+            "oil", [variant("O", 10, "1"), variant("SHARED", None)], 335, product_type=None, product_status="DRAFT"
+        ),
         product("late", [variant("SHARED", 11), variant("L", 10)], 336, fetched=355, vendor="V"),
         product("flop", [variant("F", 0)], 20, vendor="V"),
         product("old", [variant("OLD")], -5),
@@ -113,7 +115,10 @@ SHOP_FIGURES = {
     "launch_curve": [
         (name, number, on(published + number), sold.get(number, 0), sum(sold[n] for n in sold if n <= number))
         for name, published, days, sold in [
-            ("tea", 10, 90, {0: 24, 6: 2025, 30: 6}), ("oil", 335, 30, {0: 2}), ("late", 336, 29, {}), ("flop", 20, 90, {})
+            ("tea", 10, 90, {0: 24, 6: 2025, 30: 6}),
+            ("oil", 335, 30, {0: 2}),
+            ("late", 336, 29, {}),
+            ("flop", 20, 90, {}),
         ]
         for number in range(days)
     ],
@@ -157,7 +162,9 @@ SHOP_FIGURES = {
         *((on(number), "EUR", 1, 0, 10, 0) for number in (9, 40, 100, 334, 335)),
     ],
     "stream_stock_alerts": [
-        ("tea", 1, "T-2025", -2, "out", day(9.5)), ("late", 1, "L", 10, "low", day(355)), ("flop", 0, "F", 0, "out", day(0))
+        ("tea", 1, "T-2025", -2, "out", day(9.5)),
+        ("late", 1, "L", 10, "low", day(355)),
+        ("flop", 0, "F", 0, "out", day(0)),
     ],
     "stream_oversell_alerts": [("3", day(16), "T-2025", day(9.5))],
     "refund_lines": [
@@ -234,7 +241,10 @@ CRM_FIGURES = {
         (on(396), "bad_date", 1, 10, 0, 0),
     ],
     "revenue_concentration": [
-        ("ann@x", 80, 1, 80, 0.8, "A"), ("bob@x", 15, 2, 95, 0.95, "B"), ("cy", 5, 3, 100, 1, "C"), ("dee@x", 0, 4, 100, 1, "C")
+        ("ann@x", 80, 1, 80, 0.8, "A"),
+        ("bob@x", 15, 2, 95, 0.95, "B"),
+        ("cy", 5, 3, 100, 1, "C"),
+        ("dee@x", 0, 4, 100, 1, "C"),
     ],
     "segment_summary": [
         ("all", None, LOYAL, 1, 0.25, 80, 0, 1, 90, 90),
@@ -246,7 +256,10 @@ CRM_FIGURES = {
         ("country", None, ATTENTION, 1, 1, 5, 1, 1, 2.5, 2.5),
     ],
     "segment_payment_status": [
-        (LOYAL, None, 1, 4, 80, 1), (OTHERS, "open", 1, 1, 15, 1), (OTHERS, None, 1, 2, 0, 0), (ATTENTION, None, 1, 1, 5, 1)
+        (LOYAL, None, 1, 4, 80, 1),
+        (OTHERS, "open", 1, 1, 15, 1),
+        (OTHERS, None, 1, 2, 0, 0),
+        (ATTENTION, None, 1, 1, 5, 1),
     ],
     "winback_list": [("DE", 1, "bob@x", None, None, OTHERS, 151, 15, 7.5, 0)],
     "customer_cross_channel": [

@@ -34,7 +34,9 @@ def customer_journey(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -
     return merge_join(details, sequences, "email").select("email", *JOURNEY_COLUMNS)
 
 
-def product_sequence(trimmed: DataFrame, separator: str = DEFAULT_RULES.sequence_separator, eager: bool = False) -> DataFrame:
+def product_sequence(
+    trimmed: DataFrame, separator: str = DEFAULT_RULES.sequence_separator, eager: bool = False
+) -> DataFrame:
     """Each customer's product types in time order as one text, however long. Repeats stay; null is an empty step.
 
     A very large account is sorted and joined stretch by stretch in parallel; with ``eager`` that is done at once, and

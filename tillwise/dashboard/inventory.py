@@ -68,7 +68,8 @@ def inventory_turnover(
     )
 
     daily = sales.groupBy(*key, F.datediff(F.lit(as_of), "created_at").alias("days_ago")).agg(
-        F.sum(F.col("quantity").cast("decimal(20,0)")).alias("packs"), F.sum(F.col("net") - F.col("cost")).alias("margin")
+        F.sum(F.col("quantity").cast("decimal(20,0)")).alias("packs"),
+        F.sum(F.col("net") - F.col("cost")).alias("margin"),
     )
     is_known = F.col("days_ago").between(0, F.col("known_days") - 1)
     figures = merge_join(held, daily, key, "left").groupBy(*held.columns).agg(

@@ -76,7 +76,8 @@ def with_sales_figures(items: DataFrame, sales: DataFrame, key: Sequence[str]) -
 def zero_if_unsold(items: DataFrame, sold: DataFrame, key: Sequence[str], totals: Sequence[str]) -> DataFrame:
     """Join figures to items. The ``totals`` of an item without sales are 0, while one too large to hold stays null."""
     joined = merge_join(items, sold.withColumn("_is_sold", F.lit(True)), key, "left")
-    return joined.withColumns({name: F.when(F.col("_is_sold"), F.col(name)).otherwise(0) for name in totals}).drop("_is_sold")
+    filled = {name: F.when(F.col("_is_sold"), F.col(name)).otherwise(0) for name in totals}
+    return joined.withColumns(filled).drop("_is_sold")
 
 
 def _only(column: str, where: Column | None) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import DateRange
 from tillwise.dashboard import measures
-from tillwise.dashboard.sales import match_variants, variants_by_sku
+from tillwise.dashboard.sales import LINE_COLUMNS, match_variants, variants_by_sku
 from tillwise.functions.dates import period_start
 from tillwise.functions.numbers import count_total, money_total, ratio, real_total, single_units
 from tillwise.functions.text import loose_key
@@ -167,9 +167,7 @@ def with_cost_at_sale(sales: DataFrame, history: DataFrame) -> DataFrame:
     Where that is unknown, or in another currency, it is today's cost and ``is_fallback`` is true.
     """
     lines = amount_in_effect(
-        sales.select(
-            "order_id", "line_pos", "created_at", "product_id", "variant_id", "sku", "currency", "quantity", "net", "cost"
-        ),
+        sales.select(*LINE_COLUMNS, "product_id", "variant_id", "cost").drop("units", "gross"),
         history.drop("sku").withColumnRenamed("cost_currency", "currency"),
         by=["product_id", "variant_id", "currency"],
         at="created_at",

@@ -42,7 +42,8 @@ def net_revenue_after_refunds(lines: DataFrame, by_sku: DataFrame, refunds: Data
             F.count(cost).alias("costed_lines"),
         )
     )
-    rated = with_rate(with_rate(days, closes, "currency", "day", "sale_rate"), closes, "cost_currency", "day", "cost_rate")
+    rated = with_rate(days, closes, "currency", "day", "sale_rate")
+    rated = with_rate(rated, closes, "cost_currency", "day", "cost_rate")
     factor = F.when(F.col("cost_currency") == F.col("currency"), 1.0).otherwise(ratio(rated.cost_rate, rated.sale_rate))
     kept = F.sum("net_revenue") - money_total("refunds") - F.sum("tax")
     cogs = real_total(F.col("cost") * factor)

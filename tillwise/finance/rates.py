@@ -12,7 +12,7 @@ EURO = "EUR"
 
 
 def closing_quotes(quotes: DataFrame) -> DataFrame:
-    """The last valid ``quote`` of each ``currency`` and ``rate_date``. A valid one has a currency and a positive rate."""
+    """The last ``quote`` with a positive rate for each named ``currency`` and ``rate_date``."""
     valid = quotes.where((F.col("currency") != "") & (F.col("currency") != EURO) & (F.col("eur_rate") > 0))
     days = valid.groupBy("currency", F.to_date("quoted_at").alias("rate_date"))
     return days.agg(F.max(F.struct("quoted_at", "quote_id", "eur_rate")).alias("quote"))

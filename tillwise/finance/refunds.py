@@ -10,7 +10,6 @@ from tillwise.functions.numbers import parse_money
 from tillwise.operators.joins import lookup
 from tillwise.operators.nested import explode_children
 from tillwise.operators.top import latest_per_key
-from tillwise.session import materialize
 from tillwise.sources.schemas import FEED_VERSION
 
 MATCHED = "matched"
@@ -35,9 +34,9 @@ def current_refund_items(feed: DataFrame) -> DataFrame:
 
 
 def match_refunds(feed: DataFrame, orders: DataFrame, period: ReportingPeriod = DEFAULT_PERIOD) -> DataFrame:
-    """The current refund items with an ``outcome`` and, if matched, their line's ``sku``, ``currency`` and ``quantity``.
+    """The current refund items with an ``outcome`` and any matched line's ``sku``, ``currency`` and ``quantity``.
 
-    The others are ``unpaid``, ``unreadable``, of an ``unknown_order``, or of a line that was ``not_sold`` in the period.
+    The others are ``unpaid``, ``unreadable``, of an ``unknown_order``, or of a line ``not_sold`` in the period.
     """
     items = current_refund_items(feed)
     lines = F.arrays_zip(*(F.col("line_items")[name].alias(name) for name in ("sku", "currency", "quantity")))

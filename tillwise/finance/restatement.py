@@ -60,7 +60,8 @@ def revenue_restatement(feed: DataFrame, period: ReportingPeriod = DEFAULT_PERIO
 
 def _exact_cents() -> Column:
     """An order's net revenue in cents as a decimal, which has no rounding error; null if it is absurdly large."""
-    gross, percent_paid = F.col("gross").try_cast("decimal(22,4)"), (100 - F.col("percent_off")).try_cast("decimal(13,8)")
+    gross = F.col("gross").try_cast("decimal(22,4)")
+    percent_paid = (100 - F.col("percent_off")).try_cast("decimal(13,8)")
     less_fixed = gross * percent_paid - 100 * F.col("amount_off").try_cast("decimal(22,4)")
     of_positive_gross = F.when(less_fixed < 0, 0).otherwise(less_fixed)
     return F.when(gross > 0, of_positive_gross).when(percent_paid < 0, 0).otherwise(gross * percent_paid)

@@ -49,7 +49,7 @@ def rfm_clusters(assessed: DataFrame, clusters: int = 7, seed: int = 42) -> Data
 
 
 def _settled_centres(customers: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
-    """Lloyd's passes over all customers. While clusters are missing, the customer farthest from any centre founds one."""
+    """Lloyd's passes over all customers. While clusters are missing, the remotest customer founds one."""
     for _ in range(MAX_PASSES):
         placed = customers.withColumn("nearest", _nearest(centres))
         groups = placed.groupBy("nearest.id").agg(
@@ -71,7 +71,8 @@ def _starting_centres(cells: DataFrame, clusters: int, seed: int) -> list[list[f
     # A seeded start depends on the order of the points, so that is fixed.
     points = cells.repartition(TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell")
     points = points.withColumn("features", array_to_vector(F.col("mean")))
-    trainers = (KMeans(k=clusters, seed=seed + n, weightCol="weight", maxIter=100, tol=SETTLED_SHIFT) for n in range(STARTS))
+    settings = {"k": clusters, "weightCol": "weight", "maxIter": 100, "tol": SETTLED_SHIFT}
+    trainers = (KMeans(seed=seed + start, **settings) for start in range(STARTS))
     models = run_together([cells], [partial(trainer.fit, points) for trainer in trainers])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]

@@ -54,7 +54,9 @@ def launch_cannibalization(
     """
     daily = _daily_revenue(lines.withColumn("is_shown", F.lit(True)), products, period)
     older = daily.where(F.col("product_id").isNull())
-    market = older.groupBy("currency", "day").agg(F.sum("net").alias("market"), F.sum("squares").alias("market_squares"))
+    market = older.groupBy("currency", "day").agg(
+        F.sum("net").alias("market"), F.sum("squares").alias("market_squares")
+    )
     days = lookup(_shelf_days(daily, -window_days, window_days), market, ["currency", "day"], "left")
 
     def others(total: str, own: str, when: Column) -> Column:
@@ -87,7 +89,8 @@ def launch_trial_effects(
     is_shown = ~F.coalesce(F.array_contains("tags", holdout_tag), F.lit(False))
     daily = _daily_revenue(lines.withColumn("is_shown", is_shown), products, period)
     shares = [F.lit(1 - holdout_share), F.lit(holdout_share)]
-    return _displacement(daily, _shelf_days(daily, 0, window_days), F.col("is_shown"), shares, [F.lit(0)] * 2, window_days)
+    days = _shelf_days(daily, 0, window_days)
+    return _displacement(daily, days, F.col("is_shown"), shares, [F.lit(0)] * 2, window_days)
 
 
 def _daily_revenue(lines: DataFrame, products: DataFrame, period: ReportingPeriod) -> DataFrame:
@@ -140,7 +143,8 @@ def _displacement(
 
     growth = F.when((scale[0] > 0) & (scale[1] > 0) & (untreated("older") > 0), scale[0] / scale[1])
     growth_noise = sum(ratio(squares, total**2) for total, squares in zip(scale, scale_squares))
-    variance = treated("older_squares") + growth**2 * (untreated("older_squares") + untreated("older") ** 2 * growth_noise)
+    baseline_variance = untreated("older_squares") + untreated("older") ** 2 * growth_noise
+    variance = treated("older_squares") + growth**2 * baseline_variance
     compared = days.groupBy(*SHELF, "launched_on").agg(
         (growth * untreated("older") - treated("older")).alias("shortfall"),
         (treated("new") - growth * untreated("new")).alias("gain"),

@@ -41,7 +41,8 @@ def pruned_semi_join(stored: DataFrame, keys: DataFrame) -> DataFrame:
     key, keys = F.col(column.name), keys.distinct()
     listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
     if len(listed) <= MAX_LISTED_KEYS:
-        return stored.where(key.isin([value for value in listed if value is not None]) | key.isNull() & (None in listed))
+        is_listed = key.isin([value for value in listed if value is not None])
+        return stored.where(is_listed | key.isNull() if None in listed else is_listed)
     least, greatest = keys.agg(F.min(key), F.max(key)).first()
     return lookup(stored.where(key.between(least, greatest) | key.isNull()), keys, keys.columns, "left_semi")
 

@@ -38,7 +38,7 @@ def absorption_probabilities(moves: DataFrame, block_states: int = BLOCK_STATES)
     for block in range(blocks):
         earlier, tiles = tiles, materialize(_eliminate(tiles, block, size))
         discard(earlier)
-    odds = tiles.select(F.col("source").alias("block"), F.posexplode(F.slice("tile", 1, size)).alias("place", "probability"))
+    odds = tiles.select("source", F.posexplode(F.slice("tile", 1, size))).toDF("block", "place", "probability")
     return merge_join(states, odds, ["block", "place"]).select("state", "probability")
 
 
@@ -80,7 +80,7 @@ def _eliminate(tiles: DataFrame, block: int, size: int) -> DataFrame:
     )
     ways_in = tiles.where(~from_block & to_block).toDF("source", "through", "way_in")
     # Only the numbers of the tiles are paired. Their contents are then fetched by keys that spread over all tasks.
-    detours = merge_join(ways_in.drop("way_in"), ways_out.select("source", "target").toDF("through", "target"), "through")
+    detours = merge_join(ways_in.drop("way_in"), ways_out.drop("tile").toDF("through", "target"), "through")
     detours = lookup(detours.drop("through"), ways_in.drop("through").hint("merge"), ["source"])
     detours = lookup(detours, ways_out.select("target", F.col("tile").alias("way_out")).hint("merge"), ["target"])
     rerouted = merge_join(tiles.where(~from_block & ~to_block), detours, ["source", "target"], "full")

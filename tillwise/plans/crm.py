@@ -86,13 +86,13 @@ def load_exports_by_heading(store: TableStore, lines: DataFrame) -> None:
     All other lines go to ``quarantine`` with their text and outcome, and ``missing_headings`` lists the faulty files.
     """
     headers = materialize(file_headers(lines))
-    parsed = parse_by_heading(lines, headers).withColumn("raw_text", F.when(F.col("outcome") != LOADED, F.col("raw_text")))
-    parsed, origin = materialize(parsed), ["file_name", "line_no", "line_id"]
-    loaded = parsed.where(F.col("outcome") == LOADED).select(*EXPORT_COLUMNS, *origin)
+    is_loaded, origin = F.col("outcome") == LOADED, ["file_name", "line_no", "line_id"]
+    parsed = materialize(parse_by_heading(lines, headers).withColumn("raw_text", F.when(~is_loaded, F.col("raw_text"))))
+    loaded = parsed.where(is_loaded).select(*EXPORT_COLUMNS, *origin)
     store.commit(
         {
             "purchases": replace(SlicedOrder.of(loaded, [], origin).row_number(loaded, "row_key")),
-            "quarantine": replace(parsed.where(F.col("outcome") != LOADED)),
+            "quarantine": replace(parsed.where(~is_loaded)),
             "missing_headings": replace(headers.where(F.size("missing") > 0).select("file_name", "missing")),
         }
     )

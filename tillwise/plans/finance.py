@@ -63,7 +63,8 @@ def close_months(
     figures is the store's progress marked ``reconciled``.
     """
     orders, refunds, closes = _books(order_feed, refund_feed, charges, quotes, period)
-    entries = with_rate(materialize(ledger.ledger_entries(orders, refunds, period)), closes, "currency", "booked_on", "eur_rate")
+    entries = materialize(ledger.ledger_entries(orders, refunds, period))
+    entries = with_rate(entries, closes, "currency", "booked_on", "eur_rate")
     uncharged = ledger.booked_orders(orders, period).where(F.col("charge_id").isNull())
     changes = {
         "ledger": replace(entries, partition_by=["booking_month"]),

@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 def write_page_validation(store: TableStore, order_pages: DataFrame, product_pages: DataFrame) -> None:
     """Replace ``page_validation`` with every response's outcome, and ``quarantine`` with those that are not ok."""
     validated = materialize(page_validation(order_pages, product_pages))
-    store.commit({"page_validation": replace(validated), "quarantine": replace(validated.where(F.col("outcome") != OK))})
+    rejected = validated.where(F.col("outcome") != OK)
+    store.commit({"page_validation": replace(validated), "quarantine": replace(rejected)})
 
 
 def write_product_catalog(store: TableStore, pages: DataFrame, as_of: date = DEFAULT_PERIOD.as_of) -> None:
@@ -130,7 +131,7 @@ def refresh_dashboard(
         }
 
     steps = [products, orders, figures]
-    finished = store.progress.get("finished_steps", 0) % len(steps) if store.progress.get("settings") == repr(period) else 0
+    finished = store.progress["finished_steps"] % len(steps) if store.progress.get("settings") == repr(period) else 0
     for number, table in enumerate(landed):
         if number < finished and _checksum(store.read(table)) != _checksum(landed[table]):
             finished = number

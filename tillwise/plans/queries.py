@@ -181,7 +181,8 @@ def net_revenue_after_refunds(
 ) -> DataFrame:
     """Each new product's stored revenue and margin after refunds and tax, with foreign costs converted."""
     store = TableStore.temporary(spark)
-    finance.write_profitability(store, *(read_table(spark, data_dir, table) for table in (*BOOKS, "product_docs")), period)
+    inputs = (read_table(spark, data_dir, table) for table in (*BOOKS, "product_docs"))
+    finance.write_profitability(store, *inputs, period)
     return store.read("profitability")
 
 

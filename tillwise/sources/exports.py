@@ -52,7 +52,8 @@ def scan_purchases(
     types = {field.name: field.dataType for field in schemas.PURCHASES}
     own_types = (name for name in ("row_key", "purchased_at", "amount") if theirs[name] in found.names)
     types |= {name: found[theirs[name]].dataType for name in own_types}
-    stored = spark.read.schema(StructType([StructField(theirs[name], kind) for name, kind in types.items()])).parquet(path)
+    declared = StructType([StructField(theirs[name], data_type) for name, data_type in types.items()])
+    stored = spark.read.schema(declared).parquet(path)
     if theirs["row_key"] not in found.names:
         stored = stored.withColumn(theirs["row_key"], F.struct("_metadata.file_path", "_metadata.row_index"))
     purchases = project_columns(stored, {theirs[name]: name for name in types})
@@ -131,10 +132,11 @@ def parse_by_heading(lines: DataFrame, headers: DataFrame) -> DataFrame:
     Adds the typed purchase columns and an ``outcome``: ``malformed`` (wrongly quoted, or not as many fields as the
     header), ``missing_heading``, ``incomplete`` (no usable email, date or amount) or ``loaded``.
     """
+    email, purchased_at, amount = (F.col("purchase")[name] for name in ("email", "purchased_at", "amount"))
     outcome = (
         F.when(F.col("fields").isNull(), "malformed")
         .when(F.size("missing") > 0, "missing_heading")
-        .when(F.expr("isnull(purchase.email) OR isnull(purchase.purchased_at) OR isnull(purchase.amount)"), "incomplete")
+        .when(email.isNull() | purchased_at.isNull() | amount.isNull(), "incomplete")
         .otherwise(LOADED)
     )
     parsed = computed_once(_fields_by_heading(lines, headers), "purchase", _typed_purchase())
