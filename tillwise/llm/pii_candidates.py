@@ -131,7 +131,7 @@ def with_features(candidates: DataFrame) -> DataFrame:
         "is_like_date": value.rlike(r"^(?:[0-9]{4}[./-][01][0-9][./-][0-3][0-9]|(?:[0-3][0-9][./-]){2}[0-9]{4})\b"),
         "is_like_amount": value.rlike(r"^[0-9]{1,3}(?:[ .][0-9]{3})++$|^[0-9]++\.[0-9]++$"),
         "is_like_address": value.rlike(r"(?:[0-9]{1,3}\.){3}[0-9]"),
-        "follows_number": before.rlike("[0-9][ ./:-]?$"),
+        "follows_number": before.rlike("[0-9][)]?[ ./:-]?$"),
         "precedes_number": after.rlike("^[ ./:-]?[0-9]"),
         "is_assigned": before.rlike("[=:] ?[\"']?$"),
         **{name: before.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})") for name, words in CUES.items()},
