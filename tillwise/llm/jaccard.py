@@ -26,7 +26,7 @@ from tillwise.llm.words import BETWEEN_SPACES, Words, run_hashes, text_batches
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import lookup
 from tillwise.operators.top import latest_per_key
-from tillwise.session import collect_bounded, materialize
+from tillwise.session import collect_bounded, discard, materialize
 
 # A bundle has about so many sets or shingles at most, unless a single set is larger.
 BUNDLE_SETS = 512
@@ -62,6 +62,8 @@ def jaccard_components(
     partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
     linked = suspects.select("set_id", "doc_id").join(partners, "set_id")
     linked = materialize(linked.join(labels.toDF("set_id", "label"), "set_id"))
+    for step in (suspects, signatures, links):
+        discard(step)
     smallest = linked.groupBy("label").agg(F.min("doc_id").alias("smallest"))
     outcomes = sets.join(lookup(linked.drop("doc_id"), smallest, ["label"]), "set_id", "left").select(
         "set_id",
