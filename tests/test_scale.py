@@ -42,8 +42,8 @@ def test_a_batch_of_recent_ids_does_not_read_the_history(spark, settings, store)
     settings({"spark.sql.adaptive.enabled": "false"})
     for first in (0, 1000, 2000):
         store.commit({"orders": upsert(spark.range(first, first + 1000, numPartitions=1), ["id"])})
-    found = store.read("orders", matching=spark.range(2500, 2510))
-    assert len(found.collect()) == 10
+    found = store.read("orders", matching=spark.range(2300, 2700))
+    assert len(found.collect()) == 400
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 1000
 

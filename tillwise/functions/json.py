@@ -15,8 +15,9 @@ OPTIONS = {
 }
 
 # The parser's limit on the length of a key cannot be lifted. Every string matches, and only long keys lose their end.
-_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
-STRING = rf'("{_CHARACTER}{{0,99}}+)(?:{_CHARACTER}*+(?="\s*+:))?({_CHARACTER}*+"?)'
+_PLAIN, _ESCAPED = r'[^"\\\x00-\x1f]', r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_REST = f"(?:{_PLAIN}++|{_ESCAPED})*+"
+STRING = rf'("(?:{_PLAIN}|{_ESCAPED}){{0,99}}+)(?:{_REST}(?="\s*+:))?({_REST}"?)'
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
