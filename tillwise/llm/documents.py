@@ -15,6 +15,8 @@ from tillwise.operators.joins import broadcast_if_small
 from tillwise.operators.top import top_per_group
 from tillwise.session import materialize
 
+MAX_SAMPLE_TEXT_BYTES = 2**20
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column as ``text``, with null as the empty text and broken UTF-8 mended."""
@@ -58,10 +60,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, *further: str) -> DataFra
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
     """Fetch whole labelled texts and their labels, in the order of a hash of the id, until either bound is reached.
 
-    Each id gives one text, and the sample does not depend on how the tables are partitioned.
+    Each id gives one text, of a megabyte at most. The sample does not depend on how the tables are partitioned.
     """
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    fitting = docs.select("doc_id", whole_text()).where(F.octet_length("text") <= max_bytes)
+    fitting = docs.select("doc_id", whole_text()).where(F.octet_length("text") <= MAX_SAMPLE_TEXT_BYTES)
     drawn = labels_by_id(labels).join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*order).limit(max_rows)
     rows = materialize(top_per_group(fitting.join(F.broadcast(drawn), "doc_id"), ["doc_id"], ["text"], 1, "copy"))
     sizes = rows.select("doc_id", F.octet_length("text").alias("bytes")).orderBy(*order).limit(max_rows)

@@ -140,6 +140,7 @@ def train_network(texts: pa.Array, labels: np.ndarray, steps: int) -> ToxicityMo
     moments = [np.zeros((2, *parameter.shape)) for parameter in dense]
     for step in range(1, steps + 1):
         rows = random.integers(len(labels), size=BATCH_ROWS)
+        rows = rows[next(text_stretches(texts.take(rows)))]
         gradients, buckets, by_word = loss_gradients(model, texts.take(rows), labels[rows])
         gradients[0] *= in_width
         pace = min(1, 2 * (1 - step / steps))
