@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import lookup
-from tillwise.session import materialize, run_together
+from tillwise.session import discard, materialize, run_together
 
 BLOCK_BITS = 16
 
@@ -27,13 +27,16 @@ def follow_chains(links: DataFrame, chain: Sequence[str]) -> DataFrame:
     jumps = runs.where(F.col("successor").isNotNull()).select(*chain, "node", F.col("successor").alias("target"))
 
     # At the top of the loop, `reached` holds the runs less than `stride` steps from the start, and a jump is that long.
-    stride = 1
+    stride, stored = 1, []
     while True:
         further = lookup(reached, jumps, [*chain, "node"]).select(*chain, "target", F.col("depth") + stride)
         reached = reached.union(further).groupBy(*chain, "node").agg(F.min("depth").alias("depth"))
         onward = jumps.toDF(*chain, "target", "_beyond")
         jumps = lookup(jumps, onward, [*chain, "target"]).select(*chain, "node", F.col("_beyond").alias("target"))
-        reached, jumps = run_together([runs], [partial(materialize, df) for df in (reached, jumps)])
+        earlier, stored = stored, run_together([runs], [partial(materialize, df) for df in (reached, jumps)])
+        for table in earlier:
+            discard(table)
+        reached, jumps = stored
         stride *= 2
         if reached.where(F.col("depth") == stride - 1).isEmpty():
             break
