@@ -210,7 +210,7 @@ def test_absorption_with_many_states_and_a_long_loop_matches_a_dense_solution(sp
     counts = (random.random((states, states)) < 0.004) * random.integers(1, 9, (states, states))
     counts[7, 900] = counts[900, 7] = 5000
     successes = random.integers(0, 2, states)
-    moves = [(str(a), str(b), int(counts[a, b])) for a, b in zip(*np.nonzero(counts))]
+    moves = [(str(a), str(b), int(counts[a, b]), 0) for a, b in zip(*np.nonzero(counts))]
     moves += [(str(state), None, 1, int(good)) for state, good in enumerate(successes)]
     expected = np.linalg.solve(np.diag(counts.sum(axis=1) + 1) - counts, successes).tolist()
     assert_same_rows(

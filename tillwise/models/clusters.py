@@ -58,8 +58,8 @@ def _settled_centres(customers: DataFrame, centres: list[list[float]], clusters:
         )
         groups = sorted(collect_bounded(groups, clusters))
         earlier, centres = centres, [group.mean for group in groups]
-        distance, *outlier = max(group.farthest for group in groups)
-        if len(centres) < clusters and distance > 10**-CENTRE_PLACES:
+        squared_distance, *outlier = max(group.farthest for group in groups)
+        if len(centres) < clusters and math.sqrt(squared_distance) > 10**-CENTRE_PLACES:
             centres.append(outlier)
         elif len(centres) == len(earlier) and max(map(math.dist, centres, earlier)) < SETTLED_SHIFT:
             return sorted(centres)
@@ -68,10 +68,13 @@ def _settled_centres(customers: DataFrame, centres: list[list[float]], clusters:
 
 def _starting_centres(cells: DataFrame, clusters: int, seed: int) -> list[list[float]]:
     """The best of a few fits, since an unlucky start can spend a whole cluster on one shared account."""
+    means = sorted(row.mean for row in cells.take(clusters + 1))
+    if len(means) <= clusters:
+        return means
     # A seeded start depends on the order of the points, so that is fixed.
     points = cells.repartition(TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell")
     points = points.withColumn("features", array_to_vector(F.col("mean")))
-    settings = {"k": clusters, "weightCol": "weight", "maxIter": 100, "tol": SETTLED_SHIFT}
+    settings = {"k": clusters, "weightCol": "weight", "initSteps": 5, "maxIter": 100, "tol": SETTLED_SHIFT}
     trainers = (KMeans(seed=seed + start, **settings) for start in range(STARTS))
     models = run_together([cells], [partial(trainer.fit, points) for trainer in trainers])
     best = min(models, key=lambda model: model.summary.trainingCost)
