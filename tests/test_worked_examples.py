@@ -295,6 +295,13 @@ CRM_FIGURES = {
     "product_transitions": [
         ("tea", "", 1, 1, 0.5, 0), ("", "oil", 1, 1, 1, 90), ("oil", "oil", 1, 1, 1, 91), ("tea", "tea", 1, 1, 0.5, 0)
     ],
+    "second_purchase_curve": [(2025, 90, 4, 1, 0.25)],
+    "stream_customer_value": [
+        ("ann@x", day(0), day(181), 4, 3, 80, 20),
+        ("bob@x", day(31), day(200), 2, 2, 1015, 507.5),
+        ("cy", day(89), day(89), 1, 1, 5, 5),
+        ("dee@x", day(90), day(90), 2, 1, 0, 0),
+    ],
     "target_group_conversion": [("P", 3, 1, 1 / 3, 0, 2, 90), ("Q", 1, 1, 1, 1, 0, 0)],
 }
 

@@ -15,7 +15,9 @@ from tillwise.operators.joins import merge_join
 from tillwise.operators.nested import computed_once
 from tillwise.operators.ordering import SlicedOrder
 from tillwise.operators.quantiles import exact_quantiles
+from tillwise.session import materialize
 from tillwise.sources.exports import EXPORT_COLUMNS
+from tillwise.sources.tables import spread
 
 PURCHASE_COLUMNS = ("row_key", *EXPORT_COLUMNS)
 
@@ -40,6 +42,11 @@ def clean_purchases(raw: DataFrame, strict: bool = False, keep: Sequence[str] =
     return drop_incomplete(typed).withColumn("email", normalize_email(F.col("email"))).select(*PURCHASE_COLUMNS, *keep)
 
 
+def clean_once(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """``clean_purchases``, stored for a job that reads them several times and would otherwise parse them as often."""
+    return materialize(clean_purchases(spread(raw, "row_key"), strict))
+
+
 def drop_incomplete(purchases: DataFrame) -> DataFrame:
     """Drop rows without an email, a date or an amount. An empty email is not missing."""
     return purchases.where("email IS NOT NULL AND purchased_at IS NOT NULL AND amount IS NOT NULL")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.config import DEFAULT_PERIOD, DEFAULT_RULES, CustomerRules, ReportingPeriod
 from tillwise.customers import cleaning, estimates, identity, journeys, profile, retention, rfm, spending
-from tillwise.session import materialize
 from tillwise.shop.orders import current_orders
 from tillwise.sources.store import TableStore, replace
 from tillwise.sources.tables import read_table
@@ -61,7 +60,8 @@ def churn_and_clv(spark: SparkSession, data_dir: str, rules: CustomerRules = DEF
 
 def customer_journey(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """Each customer's first and last purchase, product sequence and first known details."""
-    return journeys.customer_journey(cleaning.trim_outliers(materialize(read_clean(spark, data_dir)), rules), rules)
+    clean = cleaning.clean_once(read_table(spark, data_dir, "purchases"))
+    return journeys.customer_journey(cleaning.trim_outliers(clean, rules), rules)
 
 
 def segment_summary(spark: SparkSession, data_dir: str, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:

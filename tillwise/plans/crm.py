@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, CustomerRules
-from tillwise.customers.cleaning import PURCHASE_COLUMNS, clean_purchases, rejected_purchases, trim_outliers
+from tillwise.customers.cleaning import PURCHASE_COLUMNS, clean_once, clean_purchases, rejected_purchases, trim_outliers
 from tillwise.customers.profile import PROFILE_COLUMNS, customer_profile
 from tillwise.functions.dates import month_start
 from tillwise.functions.numbers import money_total
@@ -43,7 +43,7 @@ def write_customer_profile(
     strict: bool = False,
 ) -> None:
     """The whole CRM job: replace ``customer_profile``, as Parquet or CSV, and the ``quarantine`` of dropped rows."""
-    profile = customer_profile(trim_outliers(materialize(clean_purchases(raw, strict)), rules), rules)
+    profile = customer_profile(trim_outliers(clean_once(raw, strict), rules), rules)
     store.commit(
         {"customer_profile": replace(profile, file_format=file_format), "quarantine": replace(rejected_purchases(raw))}
     )
@@ -149,7 +149,7 @@ def refresh_customer_profile(
         profile = customer_profile(trim_outliers(clean, rules), rules)
         return profile.withColumn("digest", F.xxhash64(*PROFILE_COLUMNS, *map(F.isnull, PROFILE_COLUMNS)))
 
-    base = materialize(clean_purchases(raw))
+    base = clean_once(raw)
     if "customer_profile" not in store:
         store.commit({"customer_profile": upsert(profile_of(base), ["email"])}, rules=repr(rules))
     _add_export_files(store, lines)
