@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.session import materialize
 
 BITS = 64
@@ -79,7 +79,7 @@ def near_fingerprints(classes: DataFrame, radius: int = 3, blocks: int = 6) -> D
     entries = rows.select("*", F.posexplode(F.lit(masks).cast("array<long>")).alias("table", "mask"))
     entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask"))).drop("mask")
     bucket = ["table", "key"]
-    crowded = lookup(entries, entries.groupBy(*bucket).count().where("count > 1"), bucket)
+    crowded = lookup(entries, broadcast_if_small(entries.groupBy(*bucket).count().where("count > 1")), bucket)
     crowded = materialize(crowded.withColumn("lists", F.ceil(F.col("count") / LIST_FINGERPRINTS)))
     lists = crowded.groupBy(*bucket, F.pmod(F.xxhash64("fingerprint"), "lists").alias("list"))
     lists = lists.agg(F.collect_list("row").alias("others"))
