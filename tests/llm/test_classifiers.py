@@ -81,7 +81,7 @@ def test_one_insult_is_found_anywhere_in_a_long_text(insult_model, words_before)
 def test_gradients_match_finite_differences():
     texts, labels = pa.array(["ka lo grblx mi", "", "ne su ta", "grblx"]), np.array([1, 0, 0, 1])
     model = toxicity.train_network(texts, labels, steps=6)
-    dense, buckets, by_word = toxicity.loss_gradients(model, texts, labels)
+    dense, buckets, by_word = toxicity.loss_gradients(model, *toxicity.word_buckets(texts), labels)
     by_embedding = np.zeros_like(model.embeddings)
     np.add.at(by_embedding, buckets, by_word[:, None])
     by_embedding[0] = 0

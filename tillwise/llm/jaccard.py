@@ -85,8 +85,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     """
     components = jaccard_components(docs, shingle_words, min_percent)
     leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    verdicts = components.groupBy("doc_id").agg(leads.alias("stays"), F.count("*").alias("rows"))
-    exceptions = materialize(verdicts.where("NOT stays OR rows > 1"))
+    per_id = components.groupBy("doc_id").agg(leads.alias("stays"), F.count("*").alias("rows"))
+    exceptions = materialize(per_id.where("NOT stays OR rows > 1"))
     kept, repeated = without_ids(docs, exceptions), exceptions.where("stays")
     return kept if repeated.isEmpty() else kept.union(with_ids(docs, repeated).dropDuplicates(["doc_id", "text"]))
 

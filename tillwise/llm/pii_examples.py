@@ -68,6 +68,7 @@ FORMS = (
          "#.########", "978-#-###-#####-#", "!.#.9##.####", "!# !# !# !# !#", "AB##" + "^" * 16],
         ["", "", "order ", "Total: ", "Rechnung ", "#### "],
     ),
+    (None, ["+!######", "+! ### ####", "!##.9##.##.###"], ["", "Total: "]),
     (None, ["!##-###-####", "!##-##-####", "0!# ########"], ["order ", "SKU: ", "serial number ", "facture "]),
     (
         None,

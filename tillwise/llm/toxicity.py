@@ -31,6 +31,8 @@ WINDOWS_AT_ONCE = 2**14
 BATCH_ROWS = 32
 ADAM_RATE = 0.01
 EMBEDDING_RATE = 0.5
+# Hiding some words keeps the network from resting on the one that gives each text away best.
+WORD_DROPOUT = 0.25
 
 THRESHOLD_STEPS = 100
 # A threshold moves away from one half by a tenth only if that saves more than one error.
@@ -49,7 +51,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        buckets, bounds = _word_buckets(texts)
+        buckets, bounds = word_buckets(texts)
         strongest = np.full((len(texts), len(self.filters)), -np.inf, np.float32)
         for start in range(0, bounds[-1], WINDOWS_AT_ONCE):
             responses = self.filters @ self.windows(buckets[start : start + WINDOWS_AT_ONCE + REACH - 1]).T
@@ -141,7 +143,9 @@ def train_network(texts: pa.Array, labels: np.ndarray, steps: int) -> ToxicityMo
     for step in range(1, steps + 1):
         rows = random.integers(len(labels), size=BATCH_ROWS)
         rows = rows[next(text_stretches(texts.take(rows)))]
-        gradients, buckets, by_word = loss_gradients(model, texts.take(rows), labels[rows])
+        words, bounds = word_buckets(texts.take(rows))
+        words[random.random(len(words)) < WORD_DROPOUT] = 0
+        gradients, buckets, by_word = loss_gradients(model, words, bounds, labels[rows])
         gradients[0] *= in_width
         pace = min(1, 2 * (1 - step / steps))
         for parameter, gradient, (mean, square) in zip(dense, gradients, moments):
@@ -153,9 +157,22 @@ def train_network(texts: pa.Array, labels: np.ndarray, steps: int) -> ToxicityMo
     return model
 
 
-def loss_gradients(model: ToxicityModel, texts: pa.Array, labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The embedding rows of each word, with padding around each text, and the first window of each text.
+
+    A word has three rows, so that sharing one with an insult does little harm, and a fourth for its stem.
+    """
+    words = Words.of(folded(texts), LETTERS)
+    whole, stem = words.hashes(), mixed(words.hashes(STEM_BYTES))
+    buckets = np.stack([whole, whole >> BUCKET_BITS, whole >> 2 * BUCKET_BITS, stem], axis=1, dtype=np.uint32)
+    room = words.counts + REACH - 1
+    return np.pad(words.laid_out(buckets & 2**BUCKET_BITS - 1, room), [(REACH - 1, 0), (0, 0)]), bounds_of(room)
+
+
+def loss_gradients(
+    model: ToxicityModel, buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray
+) -> tuple[list, np.ndarray, np.ndarray]:
     """The mean loss's gradients for the dense parameters; the buckets of the pooled words, and their gradients."""
-    buckets, bounds = _word_buckets(texts)
     windows = model.windows(buckets)
     responses = model.filters @ windows.T
     peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in zip(bounds, bounds[1:])])
@@ -173,22 +190,11 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return from_text(docs.sparkSession, model.scores, "double").alias("score")
 
 
-def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The embedding rows of each word, with padding around each text, and the first window of each text.
-
-    A word has three rows, so that sharing one with an insult does little harm, and a fourth for its stem.
-    """
-    words = Words.of(folded(texts), LETTERS)
-    whole, stem = words.hashes(), mixed(words.hashes(STEM_BYTES))
-    buckets = np.stack([whole, whole >> BUCKET_BITS, whole >> 2 * BUCKET_BITS, stem], axis=1, dtype=np.uint32)
-    room = words.counts + REACH - 1
-    return np.pad(words.laid_out(buckets & 2**BUCKET_BITS - 1, room), [(REACH - 1, 0), (0, 0)]), bounds_of(room)
-
-
 def _starting_evidence(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     counts = np.zeros((2, 2**BUCKET_BITS), np.int32)
     for rows in text_stretches(texts):
-        buckets, bounds = _word_buckets(texts[rows])
+        buckets, bounds = word_buckets(texts[rows])
         for label, start, end in zip(labels[rows], bounds, bounds[1:]):
             counts[label][buckets[start:end].ravel()] += 1
-    return log_count_ratios(*counts) / buckets.shape[1]
+    # Without its first sighting, a word that only one text has cannot give that text's label away.
+    return log_count_ratios(*np.maximum(counts - 1, 0)) / buckets.shape[1]
