@@ -35,3 +35,28 @@ def column_bytes(column: pa.Array) -> pa.Buffer:
     _, offsets, values = column.buffers()
     first, last = np.frombuffer(offsets, np.int64)[[column.offset, column.offset + len(column)]]
     return values[first:last]
+
+
+class ListBuffer:
+    """A growing number of lists, the first of them empty. Lowering ``count`` forgets the later ones.
+
+    Room for ``capacity`` values is reserved once and takes up memory only as it is filled. Copying ever larger arrays
+    instead would leave the heap full of holes.
+    """
+
+    def __init__(self, kind: np.dtype, capacity: int) -> None:
+        self.values, self._bounds, self.count = np.zeros(capacity, kind), np.zeros(capacity, np.int32), 1
+
+    @property
+    def bounds(self) -> np.ndarray:
+        """Where each list begins in ``values``, and where the last one ends."""
+        return self._bounds[: self.count + 1]
+
+    def extend(self, values: np.ndarray, bounds: np.ndarray) -> None:
+        """Append lists that are given end to end."""
+        start, end, more = self.bounds[-1], self.bounds[-1] + len(values), len(bounds) - 1
+        if (missing := max(end, self.count + more + 1) - len(self.values)) > 0:
+            self.values, self._bounds = np.pad(self.values, (0, missing)), np.pad(self._bounds, (0, missing))
+        self.values[start:end] = values
+        self._bounds[self.count : self.count + more + 1] = start + bounds
+        self.count += more

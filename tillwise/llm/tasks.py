@@ -34,6 +34,7 @@ def map_batches(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterab
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(typed, fields)
 

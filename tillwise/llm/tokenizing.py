@@ -2,8 +2,8 @@
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 from typing import Self
@@ -14,13 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tillwise.llm.arrays import binary_column, bounds_of, column_bytes, ragged_range
+from tillwise.llm.arrays import ListBuffer, binary_column, bounds_of, column_bytes, ragged_range
 from tillwise.llm.documents import whole_text
 from tillwise.llm.tasks import Columns, map_batches
 from tillwise.llm.words import BETWEEN_SPACES, Words, text_batches
 
-# Each Python worker remembers the ids of words within these bounds, and forgets its later half when they are reached.
-REMEMBERED_BYTES = 64 * 2**20
+# Each Python worker remembers the ids of so many bytes of words, and forgets the later half when it has more.
+REMEMBERED_BYTES = 16 * 2**20
 SLOT_BITS = 23
 WORDS_PER_CALL = 128
 
@@ -42,19 +42,28 @@ class Vocabulary:
         """Read the file ``name`` in ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy of it."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"), end_id, by_word)
 
+    @cached_property
+    def _encoder(self) -> "Encoder":
+        """Built on the broadcast copy, which a Python worker keeps for a stage's tasks and drops before other work."""
+        return Encoder(self.definition)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by the end id, and the bounds between the texts."""
+        ids, bounds = self._encoder.by_word(texts) if self.by_word else self._encoder.whole(texts)
+        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode each whole text without special tokens and append the end id. Null is the empty text.
 
     Returns for each row ``doc_id``, ``n_tokens`` and ``ids``, as little-endian unsigned 32-bit integers.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    # A fresh copy leaves behind any encoder that has been built here.
+    shared = docs.sparkSession.sparkContext.broadcast(replace(vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = _encoder(shared.value.definition)
-        for batch in text_batches(batches, 2**21):
-            ids, bounds = (encoder.by_word if shared.value.by_word else encoder.whole)(batch["text"])
-            ids, bounds = np.insert(ids, bounds[1:], shared.value.end_id), bounds + np.arange(len(bounds))
+        for batch in text_batches(batches):
+            ids, bounds = shared.value.encode(batch["text"])
             yield batch["doc_id"], np.diff(bounds), pack_ids(ids, bounds)
 
     return map_batches(docs.select("doc_id", whole_text()), encode, "doc_id long, n_tokens long, ids binary")
@@ -74,13 +83,16 @@ class Encoder:
     """A tokenizer with a bounded memory of words. Both methods return all ids and the bounds of each text's."""
 
     def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES) -> None:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered_bytes = remembered_bytes
         # A word's hash leads to a slot, and the slot to an entry. Entry 0 is the empty word, which never matches.
         self._slots = np.zeros(2**SLOT_BITS, np.int32)
-        self._words, self._ids, self._bounds = pa.array([""]), np.zeros(0, np.int32), np.zeros(2, np.int32)
+        self._words = ListBuffer(np.uint8, 2 * remembered_bytes)
+        self._ids = ListBuffer(np.min_scalar_type(max(self._tokenizer.get_vocab().values())), 2 * remembered_bytes)
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode each text in one piece."""
@@ -89,37 +101,24 @@ class Encoder:
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode only the words that are not remembered. Words are compared as text, so hashes may collide."""
-        if self._words.nbytes + self._ids.nbytes + self._bounds.nbytes > self._remembered_bytes:
-            self._keep_first(len(self._words) // 2 + 1)
+        if self._words.bounds[-1] > self._remembered_bytes:
+            self._words.count = self._ids.count = self._words.count // 2 + 1
+            self._slots[self._slots >= self._words.count] = 0
         words = Words.of(texts, BETWEEN_SPACES)
         slots, spelt = (words.hashes() >> 64 - SLOT_BITS).view(np.int64), words.spelt()
         entries = self._slots.take(slots)
-        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), spelt))
+        buffers = map(pa.py_buffer, (self._words.bounds, self._words.values))
+        known = pa.StringArray.from_buffers(self._words.count, *buffers)
+        unknown = np.flatnonzero(pc.not_equal(known.take(entries), spelt))
         new = spelt.take(unknown).dictionary_encode()
-        entries[unknown] = self._slots[slots[unknown]] = len(self._words) + new.indices.to_numpy()
+        entries[unknown] = self._slots[slots[unknown]] = self._words.count + new.indices.to_numpy()
         self._remember(new.dictionary)
 
-        starts = self._bounds.take(entries)
-        counts = self._bounds.take(entries + 1) - starts
-        return self._ids.take(ragged_range(starts, counts)), bounds_of(counts)[words.bounds]
+        starts = self._ids.bounds.take(entries)
+        counts = self._ids.bounds.take(entries + 1) - starts
+        return self._ids.values.take(ragged_range(starts, counts)).astype(np.int32), bounds_of(counts)[words.bounds]
 
     def _remember(self, words: pa.Array) -> None:
-        ids, bounds = [self._ids], [self._bounds]
+        self._words.extend(np.frombuffer(column_bytes(words), np.uint8), bounds_of(pc.binary_length(words).to_numpy()))
         for start in range(0, len(words), WORDS_PER_CALL):
-            more_ids, more_bounds = self.whole(words[start : start + WORDS_PER_CALL])
-            ids.append(more_ids)
-            bounds.append(bounds[-1][-1] + more_bounds[1:])
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds, dtype=np.int32)
-
-    def _keep_first(self, count: int) -> None:
-        self._words, self._bounds = self._words[:count], self._bounds[: count + 1]
-        self._ids = self._ids[: self._bounds[-1]]
-        self._slots[self._slots >= count] = 0
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    # Spark runs a task on every core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+            self._ids.extend(*self.whole(words[start : start + WORDS_PER_CALL]))
