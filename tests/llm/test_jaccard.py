@@ -40,11 +40,12 @@ def awkward_texts() -> list[str | None]:
 
 
 @pytest.mark.parametrize(
-    ("length", "percent", "boundary"),
-    [(3, 90, None), (5, 80, 0), (2, 60, 20), (1, 95, 200)],
+    ("length", "percent", "boundary", "links_per_task"),
+    [(3, 90, None, 150), (5, 80, 0, 10**6), (2, 60, 20, 900), (1, 95, 200, 10**6)],
     ids=["by cost", "lists only", "both ways", "subsets for nearly all"],
 )
-def test_components_and_links_match_all_pairs(spark, monkeypatch, length, percent, boundary):
+def test_components_and_links_match_all_pairs(spark, monkeypatch, length, percent, boundary, links_per_task):
+    monkeypatch.setattr(jaccard, "LINKS_PER_TASK", links_per_task)
     monkeypatch.setattr(jaccard, "BUNDLE_SETS", 8)
     texts = awkward_texts()
     found = jaccard.jaccard_components(with_clashing_columns(documents(spark, texts)), length, percent, boundary)

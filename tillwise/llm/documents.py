@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tillwise.llm.tasks import ship_library
+from tillwise.llm.tasks import release_free_memory, ship_library
 from tillwise.llm.words import text_stretches
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.operators.top import top_per_group
@@ -27,6 +27,7 @@ def from_text(spark: SparkSession, function: Callable[[pa.Array], Sequence], res
     """A column that ``function`` computes from many whole texts at once. It is broadcast with the model it holds."""
     ship_library(spark)
     shared, arrow_type = spark.sparkContext.broadcast(function), to_arrow_type(DataType.fromDDL(result_type))
+    release_free_memory()
 
     @F.arrow_udf(result_type)
     def computed(texts: pa.Array) -> pa.Array:

@@ -33,6 +33,8 @@ BUNDLE_SETS = 512
 BUNDLE_SHINGLES = 2**17
 SHINGLES_AT_ONCE = 2**12
 SIZE_STEPS_PER_DOUBLING = 4
+LINKS_PER_TASK = 2**19
+LINK_SCHEMA = "set_id long, root long, partners long"
 
 
 def jaccard_components(
@@ -58,10 +60,7 @@ def jaccard_components(
     signatures = materialize(_bundled(materialize(_signatures(suspects, min_percent))))
     links = materialize(_verified_links(_candidate_bundles(signatures, boundary), signatures, suspects, min_percent))
 
-    labels = connected_components(links.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-    partners = links.groupBy("set_id").agg(F.sum("partners").alias("partners"))
-    linked = suspects.select("set_id", "doc_id").join(partners, "set_id")
-    linked = materialize(linked.join(labels.toDF("set_id", "label"), "set_id"))
+    linked = materialize(suspects.select("set_id", "doc_id").join(_labelled(links), "set_id"))
     for step in (suspects, signatures, links):
         discard(step)
     smallest = linked.groupBy("label").agg(F.min("doc_id").alias("smallest"))
@@ -200,7 +199,7 @@ def _verified_links(candidates: DataFrame, signatures: DataFrame, sets: DataFram
             yield np.concatenate(found, axis=1)
 
     tiles = pairs.select("left", "right", (F.col("a") == F.col("b")).alias("same"))
-    return map_batches(tiles, verify, "set_id long, root long, partners long")
+    return map_batches(tiles, verify, LINK_SCHEMA)
 
 
 def _compare(left: pa.StructArray, right: pa.StructArray, same: bool, min_percent: int) -> np.ndarray:
@@ -212,13 +211,40 @@ def _compare(left: pa.StructArray, right: pa.StructArray, same: bool, min_percen
     linked = 100 * common >= min_percent * union
     rows, columns = np.nonzero(linked & np.less.outer(*ids) if same else linked)
 
-    nodes, ends = np.unique(np.concatenate([ids[0][rows], ids[1][columns]]), return_inverse=True)
-    partners = np.bincount(ends, np.concatenate([copies[1][columns], copies[0][rows]])).astype(np.int64)
-    roots, other_ends = np.arange(len(nodes)), np.roll(ends, len(rows))
+    return _united([ids[0][rows], ids[1][columns]], [copies[1][columns], copies[0][rows]])
+
+
+def _united(sets: list[np.ndarray], partners: list[np.ndarray]) -> np.ndarray:
+    """From both ends of some links and the partners that each end gains: every set, its root and its partners."""
+    nodes, ends = np.unique(np.concatenate(sets), return_inverse=True)
+    roots, other_ends = np.arange(len(nodes)), np.roll(ends, len(sets[0]))
     while (roots[ends] != roots[other_ends]).any():
-        np.minimum.at(roots, ends, roots[other_ends])
-        roots = roots[roots]
-    return np.stack([nodes, nodes[roots], partners])
+        np.minimum.at(roots, roots[ends], roots[other_ends])
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return np.stack([nodes, nodes[roots], np.bincount(ends, np.concatenate(partners)).astype(np.int64)])
+
+
+def _labelled(links: DataFrame) -> DataFrame:
+    """Each linked set's ``partners`` and the ``label`` of its component.
+
+    Tasks first unite a bounded number of links each. Only roots that different tasks gave to one set remain to be
+    joined, in passes over the cluster.
+    """
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if own := list(batches):
+            set_ids, roots, partners = (column.to_numpy() for column in pa.Table.from_batches(own))
+            yield _united([set_ids, roots], [partners, np.zeros_like(partners)])
+
+    shares = links.repartition(1 + links.count() // LINKS_PER_TASK, "set_id")
+    united = materialize(map_batches(shares, unite, LINK_SCHEMA))
+    sets = united.groupBy("set_id").agg(F.sum("partners").alias("partners"), F.min("root").alias("label"))
+    open_links = lookup(united, sets, ["set_id"]).where("root <> label").select("root", "label").toDF("a", "b")
+    if open_links.isEmpty():
+        return sets
+    joined = lookup(sets, connected_components(open_links.distinct()).toDF("label", "final"), ["label"], "left")
+    return joined.select("set_id", "partners", F.coalesce("final", "label").alias("label"))
 
 
 def _intersection_sizes(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:

@@ -1,6 +1,8 @@
 """Running NumPy steps inside Spark tasks, and reaching shared storage from there."""
 
+import ctypes
 import io
+import platform
 import re
 import uuid
 import zipfile
@@ -34,11 +36,18 @@ def map_batches(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterab
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
-        pa.default_memory_pool().release_unused()
+        release_free_memory()
 
     return df.mapInArrow(typed, fields)
 
 
+def release_free_memory() -> None:
+    """Hand freed memory back to the system. Arrow and the C library would keep it for the life of the process."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """A file on shared storage, opened for reads of byte ranges."""
     system, path = _locate(uri)
