@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillwise.llm.memory import stored_step
 from tillwise.llm.tasks import release_free_memory, ship_library
 from tillwise.llm.words import text_stretches
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.operators.top import top_per_group
-from tillwise.session import materialize
 
 MAX_SAMPLE_TEXT_BYTES = 2**20
 
@@ -66,7 +66,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     fitting = docs.select("doc_id", whole_text()).where(F.octet_length("text") <= MAX_SAMPLE_TEXT_BYTES)
     drawn = labels_by_id(labels).join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(*order).limit(max_rows)
-    rows = materialize(top_per_group(fitting.join(F.broadcast(drawn), "doc_id"), ["doc_id"], ["text"], 1, "copy"))
+    rows = stored_step(top_per_group(fitting.join(F.broadcast(drawn), "doc_id"), ["doc_id"], ["text"], 1, "copy"))
     sizes = rows.select("doc_id", F.octet_length("text").alias("bytes")).orderBy(*order).limit(max_rows)
     within = sizes.withColumn("bytes", F.sum("bytes").over(Window.orderBy(*order))).where(F.col("bytes") <= max_bytes)
     sample = rows.join(F.broadcast(within), "doc_id").select("doc_id", "text", "label").toArrow().sort_by("doc_id")

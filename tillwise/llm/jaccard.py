@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import bounds_of
 from tillwise.llm.documents import whole_text, with_ids, without_ids
+from tillwise.llm.memory import stored_step
 from tillwise.llm.tasks import Columns, map_batches
 from tillwise.llm.words import BETWEEN_SPACES, Words, run_hashes, text_batches
 from tillwise.operators.components import connected_components
 from tillwise.operators.joins import lookup
 from tillwise.operators.top import latest_per_key
-from tillwise.session import collect_bounded, discard, materialize
+from tillwise.session import collect_bounded, discard
 
 # A bundle has about so many sets or shingles at most, unless a single set is larger.
 BUNDLE_SETS = 512
@@ -50,17 +51,17 @@ def jaccard_components(
     if not 50 < min_percent <= 100:
         raise ValueError("min_percent must be above 50 and at most 100")
     docs = docs.select("doc_id", "text")
-    members = materialize(shingle_sets(docs, shingle_words, share=0).drop("shingles"))
+    members = stored_step(shingle_sets(docs, shingle_words, share=0).drop("shingles"))
     sets = members.dropna(subset="set_id").groupBy("set_id", "n_shingles")
     sets = sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
 
-    suspects = materialize(_not_provably_alone(docs, sets, shingle_words, min_percent))
+    suspects = stored_step(_not_provably_alone(docs, sets, shingle_words, min_percent))
     fetched = latest_per_key(shingle_sets(with_ids(docs, suspects), shingle_words), ["set_id"], ["doc_id"])
-    suspects = materialize(fetched.select("set_id", "shingles").join(suspects, "set_id"))
-    signatures = materialize(_bundled(materialize(_signatures(suspects, min_percent))))
-    links = materialize(_verified_links(_candidate_bundles(signatures, boundary), signatures, suspects, min_percent))
+    suspects = stored_step(fetched.select("set_id", "shingles").join(suspects, "set_id"))
+    signatures = stored_step(_bundled(stored_step(_signatures(suspects, min_percent))))
+    links = stored_step(_verified_links(_candidate_bundles(signatures, boundary), signatures, suspects, min_percent))
 
-    linked = materialize(suspects.select("set_id", "doc_id").join(_labelled(links), "set_id"))
+    linked = stored_step(suspects.select("set_id", "doc_id").join(_labelled(links), "set_id"))
     for step in (suspects, signatures, links):
         discard(step)
     smallest = linked.groupBy("label").agg(F.min("doc_id").alias("smallest"))
@@ -85,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
     components = jaccard_components(docs, shingle_words, min_percent)
     leads = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
     per_id = components.groupBy("doc_id").agg(leads.alias("stays"), F.count("*").alias("rows"))
-    exceptions = materialize(per_id.where("NOT stays OR rows > 1"))
+    exceptions = stored_step(per_id.where("NOT stays OR rows > 1"))
     kept, repeated = without_ids(docs, exceptions), exceptions.where("stays")
     return kept if repeated.isEmpty() else kept.union(with_ids(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
@@ -238,7 +239,7 @@ def _labelled(links: DataFrame) -> DataFrame:
             yield _united([set_ids, roots], [partners, np.zeros_like(partners)])
 
     shares = links.repartition(1 + links.count() // LINKS_PER_TASK, "set_id")
-    united = materialize(map_batches(shares, unite, LINK_SCHEMA))
+    united = stored_step(map_batches(shares, unite, LINK_SCHEMA))
     sets = united.groupBy("set_id").agg(F.sum("partners").alias("partners"), F.min("root").alias("label"))
     open_links = lookup(united, sets, ["set_id"]).where("root <> label").select("root", "label").toDF("a", "b")
     if open_links.isEmpty():

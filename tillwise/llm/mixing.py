@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.memory import stored_step
 from tillwise.operators.joins import broadcast_if_small, lookup
 from tillwise.operators.ordering import SlicedOrder
 from tillwise.session import materialize
@@ -56,7 +57,7 @@ def plan_mix(
     source count as one document. The plan depends on the rows and ``seed``, not on their order or partitioning.
     """
     words = F.zeroifnull(F.regexp_count("text", F.lit(WORD)))
-    sized = materialize(docs.groupBy("doc_id", "source").agg(F.sum(words).alias("size")))
+    sized = stored_step(docs.groupBy("doc_id", "source").agg(F.sum(words).alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     weighted = lookup(sources, weights.groupBy("source").agg(F.max("weight").alias("weight")), ["source"], "left")
     targets = broadcast_if_small(source_targets(materialize(weighted), total_share, max_copies))
@@ -96,7 +97,7 @@ def _pivotal_rounding(undecided: DataFrame, most_documents: int) -> DataFrame:
         entries = F.col("entries")
         start = F.struct(entries[0].alias("entry"), F.slice(entries["doc_id"], 1, 0).alias("winners"))
         state = F.aggregate(F.slice(entries, 2, F.size(entries)), start.cast(_state_type(undecided)), _duel)
-        settled = materialize(nodes.select("source", "node", state.alias("state")))
+        settled = stored_step(nodes.select("source", "node", state.alias("state")))
         winners.append(settled.select("source", F.explode("state.winners").alias("doc_id")))
         undecided = settled.select("source", F.expr(f"node div {FAN_IN} AS node"), "state.entry")
         reach *= FAN_IN
