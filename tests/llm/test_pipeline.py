@@ -2,7 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
-from itertools import accumulate
+from itertools import accumulate, product
 from random import Random
 
 import duckdb
@@ -60,6 +60,28 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         list(pool.map(run, [*reversed(WITH_PYTHON), *ONLY_DATAFRAME_FUNCTIONS]))
 
 
+def test_nulls_in_every_column_and_repeated_rows_lose_no_id(spark, tmp_path):
+    texts = ["", prose(Random(2), 30)]
+    values = {
+        "documents": [[1, 2], texts, ["en"], ["web"], [7]],
+        "labels": [[1], [0, 1], [0]],
+        "benchmark": [[1], [prose(Random(3), 30)]],
+        "pages": [[1, 2], ["https://shop.example/"], texts],
+        "conversations": [[1, 2], [0], ["user"], texts],
+    }
+    for table, columns in values.items():
+        rows = 2 * list(product(*([None, *column] for column in columns)))
+        stored = with_clashing_columns(spark.createDataFrame(rows, queries.TABLES[table]))
+        stored.coalesce(1).write.parquet(table_path(str(tmp_path), table))
+
+    def run(query) -> None:
+        expected = {1} if query is queries.training_chats else {None, 1, 2}
+        assert {row[0] for row in query(spark, str(tmp_path)).collect()} == expected, query.__name__
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(run, [*reversed(WITH_PYTHON), *ONLY_DATAFRAME_FUNCTIONS]))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_data):
     random = Random(1)
     original, item = prose(random, 300), queries.read_corpus_table(spark, medium_data, "benchmark").first().text
