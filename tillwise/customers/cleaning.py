@@ -11,6 +11,7 @@ from tillwise.customers.populations import per_population, rows_by_population
 from tillwise.functions.dates import days, in_utc, month_start, parse_day_first
 from tillwise.functions.numbers import MONEY, money_total
 from tillwise.functions.text import normalize_email
+from tillwise.operators.grouping import Step, summarize_groups, unchanged
 from tillwise.operators.joins import merge_join
 from tillwise.operators.nested import computed_once
 from tillwise.operators.ordering import SlicedOrder
@@ -75,9 +76,14 @@ def outlier_limit(clean: DataFrame, rules: CustomerRules = DEFAULT_RULES, by: Se
     return per_population({key: row.lower for key, (row,) in limits.items()}, by, MONEY)
 
 
-def trim_outliers(clean: DataFrame, rules: CustomerRules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:
-    """Remove payments above the outlier quantile. Zero and negative ones stay, and a customer can vanish."""
-    return clean.where(F.col("amount") <= outlier_limit(clean, rules, by))
+def trim_outliers(
+    clean: DataFrame, rules: CustomerRules = DEFAULT_RULES, by: Sequence[str] = (), limit: Column | None = None
+) -> DataFrame:
+    """Remove payments above the outlier quantile. Zero and negative ones stay, and a customer can vanish.
+
+    To trim a part of the purchases, give the ``outlier_limit`` of all of them as ``limit``.
+    """
+    return clean.where(F.col("amount") <= (outlier_limit(clean, rules, by) if limit is None else limit))
 
 
 def purchase_order(purchases: DataFrame) -> SlicedOrder:
@@ -85,6 +91,12 @@ def purchase_order(purchases: DataFrame) -> SlicedOrder:
     return SlicedOrder.of(purchases, ["email"], PURCHASE_ORDER)
 
 
+def summarize_customers(purchases: DataFrame, summarize: Step, expand: Step = unchanged) -> DataFrame:
+    """Apply aggregates that group by at least ``email``, with a bounded number of purchases per task."""
+    row_id = ["row_key"] if "row_key" in purchases.columns else ["email", "purchased_at", "amount"]
+    return summarize_groups(purchases, ["email"], row_id, summarize, expand)
+
+
 def order_purchases(purchases: DataFrame) -> DataFrame:
     """Add ``purchase_no``, which numbers each customer's purchases from 1 in time order."""
     return purchase_order(purchases).row_number(purchases, "purchase_no")

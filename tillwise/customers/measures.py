@@ -1,7 +1,7 @@
 """Aggregates over one customer's purchases, to be combined in a single ``groupBy("email").agg(...)``.
 
-Each keeps a fixed amount of state and is computed partially before the shuffle, so the size of an account does not
-matter. The distinct order count is spread by order id.
+Each keeps a fixed amount of state and can be computed partially before the shuffle, so the size of an account does not
+matter. The distinct order count of a large account is spread by order id.
 """
 
 from collections.abc import Sequence

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, CustomerRules
-from tillwise.customers.cleaning import PURCHASE_ORDER, trim_outliers
+from tillwise.customers.cleaning import PURCHASE_ORDER, outlier_limit, trim_outliers
 from tillwise.customers.rfm import assess_customers
 from tillwise.functions.dates import days, instant, month_start, whole_days_between, within
 from tillwise.functions.numbers import money_total, ratio
@@ -122,13 +122,19 @@ def segment_migration(clean: DataFrame, cutoffs: Sequence[date], rules: Customer
     """How customers moved between segments from each cut-off to the next.
 
     Every cut-off is scored as if later purchases did not exist, with its own outlier threshold, snapshot and edges.
-    All of them share the same two passes over the purchases.
+    All of them share the same passes over the purchases, which are copied per cut-off only after their shuffle.
     """
     cutoffs = sorted(set(cutoffs))
     if len(cutoffs) < 2:
         raise ValueError("customers can only move between two or more cut-offs")
-    known = clean.withColumn("cutoff", F.explode(F.lit(cutoffs))).where(F.to_date("purchased_at") < F.col("cutoff"))
-    segments = assess_customers(trim_outliers(known, rules, ["cutoff"]), rules, ["cutoff"])
+
+    def known(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("cutoff", F.explode(F.lit(cutoffs))).where(F.to_date("purchased_at") < F.col("cutoff"))
+
+    limit = outlier_limit(known(clean), rules, ["cutoff"])
+    segments = assess_customers(
+        clean, rules, ["cutoff"], into_bases=lambda rows: trim_outliers(known(rows), limit=limit)
+    )
 
     def segment_at(cutoff: date) -> Column:
         return F.coalesce(F.max(F.when(F.col("cutoff") == cutoff, F.col("rfm_segment"))), F.lit(ABSENT))
@@ -141,8 +147,10 @@ def segment_migration(clean: DataFrame, cutoffs: Sequence[date], rules: Customer
         )
         for earlier, later in zip(cutoffs, cutoffs[1:])
     ]
+    # Ranking leaves a customer's cut-offs in different tasks, where a partial aggregate would merge nothing.
     moves = (
-        segments.groupBy("email")
+        segments.repartition("email")
+        .groupBy("email")
         .agg(F.array(*steps).alias("steps"))
         .select(F.inline("steps"))
         .where((F.col("from_segment") != ABSENT) | (F.col("to_segment") != ABSENT))

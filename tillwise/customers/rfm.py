@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, CustomerRules
 from tillwise.customers import measures
+from tillwise.customers.cleaning import summarize_customers
 from tillwise.customers.populations import per_population, rows_by_population
 from tillwise.functions.dates import days, instant, whole_days_between
 from tillwise.functions.scoring import (
@@ -20,6 +21,7 @@ from tillwise.functions.scoring import (
     rfm_code,
     rfm_segment,
 )
+from tillwise.operators.grouping import Step, unchanged
 from tillwise.operators.ordering import SlicedOrder
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.session import materialize_observing, run_together
@@ -39,15 +41,17 @@ class ScoreEdges:
     monetary: tuple[Decimal, ...]
 
 
-def customer_metrics(trimmed: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+def customer_metrics(
+    trimmed: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = (), into_bases: Step = unchanged
+) -> DataFrame:
     """One row per customer with ``recency``, ``frequency``, ``monetary``, ``aov`` and ``last_purchase_date``.
 
     The purchases are aggregated once, with any further aggregates in ``also``. The result is stored, as edges and
-    ranks read it, and a single customer base's snapshot is noted on the way.
+    ranks read it, and a single customer base's snapshot is noted on the way. Where a purchase counts in several
+    bases, ``into_bases`` makes its copies and adds the ``by`` columns, so that it is shuffled only once.
     """
-    totals = trimmed.groupBy(*by, "email").agg(
-        measures.last_purchase(), measures.frequency(), measures.monetary(), measures.average_order_value(), *also
-    )
+    figures = [measures.last_purchase(), measures.frequency(), measures.monetary(), measures.average_order_value()]
+    totals = summarize_customers(trimmed, lambda rows: rows.groupBy(*by, "email").agg(*figures, *also), into_bases)
     totals, latest = materialize_observing(totals, F.max("last_purchase_date").cast("string"))
     snapshot = snapshot_date(totals, by) if by else F.lit(latest).cast("timestamp_ntz") + days(1)
     return totals.withColumn("recency", recency(F.col("last_purchase_date"), snapshot))
@@ -67,7 +71,9 @@ def recency(last_purchase: Column, snapshot: Column) -> Column:
 
 def frequency_rank(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add a unique rank from 1 by frequency, then email, without sorting all customers in one task."""
-    return SlicedOrder.of(metrics, by, ["frequency", "email"]).row_number(metrics, "frequency_rank")
+    # Cuts drawn by email alone would coincide in all bases, and only one base would keep each.
+    order = SlicedOrder.of(metrics, by, ["frequency", "email"], row_id=[*by, "email"])
+    return order.row_number(metrics, "frequency_rank")
 
 
 def score_edges(metrics: DataFrame, by: Sequence[str] = ()) -> dict[tuple, ScoreEdges]:
@@ -125,10 +131,15 @@ def attach_value_metrics(metrics: DataFrame, rules: CustomerRules = DEFAULT_RULE
 
 
 def assess_customers(
-    trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES, by: Sequence[str] = (), also: Sequence[Column] = ()
+    trimmed: DataFrame,
+    rules: CustomerRules = DEFAULT_RULES,
+    by: Sequence[str] = (),
+    also: Sequence[Column] = (),
+    into_bases: Step = unchanged,
 ) -> DataFrame:
     """One row per customer with metrics, scores, segment, churn flag, lifetime value and the aggregates in ``also``."""
-    return attach_value_metrics(rfm_segments(rfm_scores(customer_metrics(trimmed, by, also), by), rules), rules)
+    metrics = customer_metrics(trimmed, by, also, into_bases)
+    return attach_value_metrics(rfm_segments(rfm_scores(metrics, by), rules), rules)
 
 
 def _edges(rows: list[Row]) -> ScoreEdges:
