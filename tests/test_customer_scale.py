@@ -11,6 +11,7 @@ from tests.samples import purchase, write_tables
 from tests.support import assert_same_rows
 from tillwise.customers import retention, rfm
 from tillwise.customers.queries import read_clean
+from tillwise.models import outlook
 from tillwise.operators.grouping import ROWS_PER_TASK, summarize_groups
 
 CUTOFFS = [date(2025, 4, 1), date(2025, 7, 1), date(2025, 10, 1)]
@@ -95,3 +96,9 @@ def test_each_base_of_the_same_customers_is_ranked_in_slices(spark, settings):
     tasks = ranked.groupBy("task").agg(F.count("*").alias("rows"), F.sum("frequency_rank").alias("ranks")).collect()
     assert max(task.rows for task in tasks) < 100_000
     assert sum(task.ranks for task in tasks) == 200_000 * 200_001
+
+
+def test_the_churn_model_shuffles_a_purchase_once_for_all_origins(clean, stored_by):
+    histories = stored_by(outlook, "materialize")
+    assert outlook.churn_prediction(clean, CUTOFFS[-1]).count() == 201
+    assert 0 < shuffled_rows(*histories) <= PURCHASES

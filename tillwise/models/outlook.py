@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, CustomerRules
+from tillwise.customers.cleaning import summarize_customers
 from tillwise.functions.dates import instant, whole_days_between
 from tillwise.functions.numbers import money_total, ratio
 from tillwise.functions.scoring import churn_flag
@@ -32,26 +33,8 @@ def customer_histories(clean: DataFrame, cutoff: date, horizon_days: int) -> Dat
     """
     origins = [cutoff - timedelta(horizon_days * back) for back in range(TRAINING_HORIZONS + 1)]
     origins = sorted({*origins, cutoff - timedelta(YEAR_DAYS * math.ceil(horizon_days / YEAR_DAYS))})
-    visits = (
-        clean.where(F.col("purchased_at") < instant(cutoff + timedelta(horizon_days)))
-        .groupBy("email", F.to_date("purchased_at").alias("day"))
-        .agg(F.sum("amount").alias("amount"), F.max("purchased_at").alias("purchased_at"))
-        .withColumn("origin", F.explode(F.lit(origins)))
-        .withColumn("ago", F.datediff("origin", "day"))
-    )
-    ago = F.col("ago")
-    is_past, is_next = ago > 0, ago.between(1 - horizon_days, 0)
-    histories = visits.groupBy("origin", "email").agg(
-        F.count_if(is_past).alias("visits"),
-        F.count_if(ago.between(1, 90)).alias("visits_in_quarter"),
-        F.count_if(ago.between(1, 365)).alias("visits_in_year"),
-        F.min(F.when(is_past, ago)).alias("days_silent"),
-        F.max(ago).alias("days_known"),
-        F.max(F.when(is_past, F.col("purchased_at"))).alias("last_purchase"),
-        money_total(F.when(is_past, F.col("amount"))).alias("past_revenue"),
-        F.count_if(is_next).alias("next_visits"),
-        money_total(F.when(is_next, F.col("amount"))).alias("next_revenue"),
-    )
+    purchases = clean.where(F.col("purchased_at") < instant(cutoff + timedelta(horizon_days)))
+    histories = summarize_customers(purchases, lambda rows: _histories_at(rows, origins, horizon_days))
     in_season = F.datediff(F.lit(cutoff), "origin") % YEAR_DAYS == 0
     return histories.where(F.col("visits") > 0).withColumn("in_season", in_season)
 
@@ -89,6 +72,28 @@ def customer_outlook(clean: DataFrame, cutoff: date, horizon_days: int = 90) ->
     return current.select(F.col("origin").alias("cutoff"), "email", *run_together([training], fits))
 
 
+def _histories_at(purchases: DataFrame, origins: list[date], horizon_days: int) -> DataFrame:
+    visits = (
+        purchases.groupBy("email", F.to_date("purchased_at").alias("day"))
+        .agg(F.sum("amount").alias("amount"), F.max("purchased_at").alias("purchased_at"))
+        .withColumn("origin", F.explode(F.lit(origins)))
+        .withColumn("ago", F.datediff("origin", "day"))
+    )
+    ago = F.col("ago")
+    is_past, is_next = ago > 0, ago.between(1 - horizon_days, 0)
+    return visits.groupBy("origin", "email").agg(
+        F.count_if(is_past).alias("visits"),
+        F.count_if(ago.between(1, 90)).alias("visits_in_quarter"),
+        F.count_if(ago.between(1, 365)).alias("visits_in_year"),
+        F.min(F.when(is_past, ago)).alias("days_silent"),
+        F.max(ago).alias("days_known"),
+        F.max(F.when(is_past, F.col("purchased_at"))).alias("last_purchase"),
+        money_total(F.when(is_past, F.col("amount"))).alias("past_revenue"),
+        F.count_if(is_next).alias("next_visits"),
+        money_total(F.when(is_next, F.col("amount"))).alias("next_revenue"),
+    )
+
+
 def _churned() -> Column:
     return (F.col("next_visits") == 0).cast("int")
 
