@@ -102,3 +102,12 @@ def test_the_churn_model_shuffles_a_purchase_once_for_all_origins(clean, stored_
     histories = stored_by(outlook, "materialize")
     assert outlook.churn_prediction(clean, CUTOFFS[-1]).count() == 201
     assert 0 < shuffled_rows(*histories) <= PURCHASES
+
+
+def test_the_revenue_model_shuffles_a_purchase_once_and_keeps_a_shared_account_whole(clean, settings, stored_by):
+    histories = stored_by(outlook, "materialize")
+    forecast = outlook.clv_forecast(clean, CUTOFFS[-1]).collect()
+    assert 0 < shuffled_rows(*histories) <= PURCHASES
+    assert sum(row.past_revenue + row.actual_revenue for row in forecast) == clean.agg(F.sum("amount")).first()[0]
+    settings({ROWS_PER_TASK: "256"})
+    assert_same_rows(outlook.customer_histories(clean, CUTOFFS[-1], 90), *histories)
