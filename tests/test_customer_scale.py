@@ -111,3 +111,9 @@ def test_the_revenue_model_shuffles_a_purchase_once_and_keeps_a_shared_account_w
     assert sum(row.past_revenue + row.actual_revenue for row in forecast) == clean.agg(F.sum("amount")).first()[0]
     settings({ROWS_PER_TASK: "256"})
     assert_same_rows(outlook.customer_histories(clean, CUTOFFS[-1], 90), *histories)
+
+
+def test_the_outlook_shuffles_each_earlier_purchase_once(clean, stored_by):
+    histories = stored_by(outlook, "materialize")
+    assert outlook.customer_outlook(clean, CUTOFFS[-1]).count() == 201
+    assert shuffled_rows(*histories) == clean.where(F.to_date("purchased_at") < CUTOFFS[-1]).count()
