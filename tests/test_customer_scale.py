@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.samples import purchase, write_tables
 from tests.support import assert_same_rows
 from tillwise.customers import retention, rfm
+from tillwise.customers.profile import customer_profile
 from tillwise.customers.queries import read_clean
 from tillwise.models import outlook
 from tillwise.operators.grouping import ROWS_PER_TASK, summarize_groups
@@ -117,3 +118,13 @@ def test_the_outlook_shuffles_each_earlier_purchase_once(clean, stored_by):
     histories = stored_by(outlook, "materialize")
     assert outlook.customer_outlook(clean, CUTOFFS[-1]).count() == 201
     assert shuffled_rows(*histories) == clean.where(F.to_date("purchased_at") < CUTOFFS[-1]).count()
+
+
+def test_the_profile_shuffles_no_partial_details_and_no_derived_values(clean, settings, stored_by):
+    totals = stored_by(rfm, "materialize_observing")
+    profile = customer_profile(clean)
+    columns = {name for step in shuffles(profile) for name in step.schema().fieldNames()}
+    assert "monetary" in columns and not columns & {"rfm_segment", "churn_flag", "expected_lifespan_years", "clv"}
+    assert shuffled_rows(*totals) == PURCHASES
+    settings({ROWS_PER_TASK: "256"})
+    assert_same_rows(customer_profile(clean), profile)

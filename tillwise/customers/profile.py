@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillwise.config import DEFAULT_RULES, CustomerRules
 from tillwise.customers import measures
 from tillwise.customers.journeys import JOURNEY_COLUMNS, product_sequence
-from tillwise.customers.rfm import assess_customers, snapshot_date
+from tillwise.customers.rfm import assess_customers, attach_value_metrics, rfm_segments, snapshot_date
 from tillwise.functions.dates import days
 from tillwise.functions.numbers import money_total, ratio
-from tillwise.functions.text import is_address, known_buyer
+from tillwise.functions.text import flag_product_group, is_address, known_buyer
 from tillwise.operators.joins import lookup, merge_join
 from tillwise.operators.ordering import SlicedOrder
 from tillwise.operators.top import top_per_group
@@ -25,11 +25,13 @@ PROFILE_COLUMNS = ("email", *SCORE_COLUMNS, *VALUE_COLUMNS, *JOURNEY_COLUMNS)
 def customer_profile(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
     """One row per customer with RFM scores, segment, churn flag, lifetime value, journey and personal details.
 
-    ``trimmed`` is read three times, so it should rest on stored, clean purchases. Scoring is a chain of small steps
+    ``trimmed`` is read several times, so it should rest on stored, clean purchases. Scoring is a chain of small steps
     that leave most cores idle, so the sequences are prepared meanwhile.
     """
     sides = [lambda: short_profile(trimmed, rules), lambda: product_sequence(trimmed, rules.sequence_separator, True)]
-    return attach_customer_details(*run_together([trimmed], sides)).select(*PROFILE_COLUMNS)
+    joined = attach_customer_details(*run_together([trimmed], sides))
+    # Derived after the join, the segment and the value columns need not travel through its shuffle.
+    return attach_value_metrics(rfm_segments(joined, rules), rules).select(*PROFILE_COLUMNS)
 
 
 def short_profile(
@@ -37,6 +39,10 @@ def short_profile(
 ) -> DataFrame:
     """The profile without the product sequence, and with only the given ``details``, from a single aggregate."""
     aggregates = measures.details(rules)
+    # Only target groups count, so the names of the others are not shuffled.
+    group = F.col("product_group")
+    if "bought_target_group" in details:
+        trimmed = trimmed.withColumn("product_group", F.when(flag_product_group(group, rules.target_groups), group))
     return assess_customers(trimmed, rules, also=[aggregates[name] for name in details])
 
 
