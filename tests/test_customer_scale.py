@@ -64,6 +64,16 @@ def shuffled_rows(df: DataFrame) -> int:
     return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in shuffles(df))
 
 
+def purchases_keyed_by(spark, rows: int, row_key: str) -> DataFrame:
+    """A year of purchases of 10 each, with as many customers as a tenth of the rows."""
+    return spark.range(rows).selectExpr(
+        f"bigint({row_key}) AS row_key",
+        "string(id div 10) AS email",
+        "timestamp_ntz'2025-01-01' + make_dt_interval(int(id * 37 % 360)) AS purchased_at",
+        "CAST(10 AS decimal(19, 4)) AS amount",
+    )
+
+
 @pytest.mark.parametrize("rows", [20_000, 80_000])
 def test_a_task_gathers_as_few_rows_of_a_larger_table(spark, settings, rows):
     settings({ROWS_PER_TASK: "2000"})
@@ -114,6 +124,15 @@ def test_the_revenue_model_shuffles_a_purchase_once_and_keeps_a_shared_account_w
     assert_same_rows(outlook.customer_histories(clean, CUTOFFS[-1], 90), *histories)
 
 
+@pytest.mark.parametrize("rows, row_key", [(40_000, "NULL"), (80_000, "id % 3")])
+def test_the_revenue_model_keeps_its_tasks_small_without_unique_row_keys(spark, settings, stored_by, rows, row_key):
+    settings({ROWS_PER_TASK: "2000"})
+    histories = stored_by(outlook, "materialize")
+    forecast = outlook.clv_forecast(purchases_keyed_by(spark, rows, row_key), CUTOFFS[-1]).collect()
+    assert rows / histories[0].rdd.getNumPartitions() < 2500
+    assert [row.past_revenue + row.actual_revenue for row in forecast] == [100] * (rows // 10)
+
+
 def test_the_outlook_shuffles_each_earlier_purchase_once(clean, stored_by):
     histories = stored_by(outlook, "materialize")
     assert outlook.customer_outlook(clean, CUTOFFS[-1]).count() == 201

@@ -93,7 +93,9 @@ def purchase_order(purchases: DataFrame) -> SlicedOrder:
 
 def summarize_customers(purchases: DataFrame, summarize: Step, expand: Step = unchanged) -> DataFrame:
     """Apply aggregates that group by at least ``email``, with a bounded number of purchases per task."""
-    row_id = ["row_key"] if "row_key" in purchases.columns else ["email", "purchased_at", "amount"]
+    # Row keys may be null or repeat. Dates are slow to parse, so they are used only in place of a missing column.
+    names = ("email", "order_id", "amount", "row_key" if "row_key" in purchases.columns else "purchased_at")
+    row_id = [name for name in names if name in purchases.columns]
     return summarize_groups(purchases, ["email"], row_id, summarize, expand)
 
 
