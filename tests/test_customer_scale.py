@@ -139,6 +139,13 @@ def test_the_outlook_shuffles_each_earlier_purchase_once(clean, stored_by):
     assert shuffled_rows(*histories) == clean.where(F.to_date("purchased_at") < CUTOFFS[-1]).count()
 
 
+def test_the_outlook_keeps_its_tasks_small_without_row_keys(spark, settings, stored_by):
+    settings({ROWS_PER_TASK: "2000"})
+    histories = stored_by(outlook, "materialize")
+    assert outlook.customer_outlook(purchases_keyed_by(spark, 40_000, "NULL"), date(2026, 1, 1)).count() == 4000
+    assert 40_000 / histories[0].rdd.getNumPartitions() < 2500
+
+
 def test_the_profile_shuffles_no_partial_details_and_no_derived_values(clean, settings, stored_by):
     totals = stored_by(rfm, "materialize_observing")
     profile = customer_profile(clean)
