@@ -11,6 +11,7 @@ from tillwise.customers.profile import customer_profile
 from tillwise.customers.queries import read_clean
 from tillwise.dashboard.sales import new_product_sales
 from tillwise.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, lookup
+from tillwise.operators.quantiles import exact_quantiles
 from tillwise.plans import crm, pages
 from tillwise.reports import REPORTS
 from tillwise.session import MAX_LISTED_KEYS
@@ -93,6 +94,12 @@ def test_the_profile_job_scans_the_export_twice(store, counted):
     assert scans() == 2
 
 
+def test_quantiles_count_their_values_once(spark, settings, small_data):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    plan = executed_plan(exact_quantiles(read_table(spark, small_data, "purchases"), "amount", [0.5]))
+    assert re.search(r"ReusedExchange .*hashpartitioning\(_band", plan)
+
+
 def test_no_finished_sequence_is_shuffled(spark, small_data):
     plan = executed_plan(customer_profile(read_clean(spark, small_data)))
     *_, shuffle_of_stretches = re.finditer("Exchange", plan)

@@ -11,10 +11,10 @@ from tillwise.customers.populations import per_population, rows_by_population
 from tillwise.functions.dates import days, in_utc, month_start, parse_day_first
 from tillwise.functions.numbers import MONEY, money_total
 from tillwise.functions.text import normalize_email
-from tillwise.operators.grouping import Step, summarize_groups, unchanged
+from tillwise.operators.grouping import Step, is_drawn, rows_per_draw, summarize_groups, unchanged
 from tillwise.operators.joins import merge_join
 from tillwise.operators.nested import computed_once
-from tillwise.operators.ordering import SlicedOrder
+from tillwise.operators.ordering import MIN_SLICE_ROWS, SlicedOrder
 from tillwise.operators.quantiles import exact_quantiles
 from tillwise.session import materialize
 from tillwise.sources.exports import EXPORT_COLUMNS
@@ -67,12 +67,30 @@ def require_readable_dates(raw: DataFrame) -> None:
         raise UnreadableDateError(f"row {example.row_key} has the unreadable date {example.purchased_at!r}")
 
 
-def outlier_limit(clean: DataFrame, rules: CustomerRules = DEFAULT_RULES, by: Sequence[str] = ()) -> Column:
+def tally_purchases(clean: DataFrame) -> DataFrame:
+    """The ``copies`` of each ``amount``, stored. The few purchases that are ``drawn`` are counted on their own.
+
+    The outlier limit, the sizes of accounts and the cuts of large ones all follow from it, so they share one scan.
+    The tallies of several tables together are a tally of their union.
+    """
+    drawn = F.when(is_drawn(clean.sparkSession, _row_id(clean)), F.struct("email", *PURCHASE_ORDER))
+    return materialize(clean.groupBy("amount", drawn.alias("drawn")).agg(F.count("*").alias("copies")))
+
+
+def drawn_purchases(tally: DataFrame) -> DataFrame:
+    """The purchases that a tally has drawn. They serve to balance the work, and no figure depends on them."""
+    return tally.where(F.col("drawn").isNotNull()).select("drawn.*", "copies")
+
+
+def outlier_limit(
+    clean: DataFrame, rules: CustomerRules = DEFAULT_RULES, by: Sequence[str] = (), copies: str | None = None
+) -> Column:
     """The greatest amount that is not an outlier, as a constant.
 
-    No amount lies between this one and the interpolated quantile, so comparing with it is exact.
+    No amount lies between this one and the interpolated quantile, so comparing with it is exact. A tally gives the same
+    limit as its purchases if ``copies`` names its column of counts.
     """
-    limits = rows_by_population(exact_quantiles(clean, "amount", [rules.outlier_quantile], by), by)
+    limits = rows_by_population(exact_quantiles(clean, "amount", [rules.outlier_quantile], by, copies), by)
     return per_population({key: row.lower for key, (row,) in limits.items()}, by, MONEY)
 
 
@@ -86,17 +104,22 @@ def trim_outliers(
     return clean.where(F.col("amount") <= (outlier_limit(clean, rules, by) if limit is None else limit))
 
 
-def purchase_order(purchases: DataFrame) -> SlicedOrder:
-    """Each customer's purchases in time order, with very large accounts cut into slices."""
-    return SlicedOrder.of(purchases, ["email"], PURCHASE_ORDER)
+def purchase_order(purchases: DataFrame, drawn: DataFrame | None = None) -> SlicedOrder:
+    """Each customer's purchases in time order, with very large accounts cut into slices.
+
+    With their ``drawn_purchases``, the cuts are chosen among those and the purchases are not scanned.
+    """
+    if drawn is None:
+        return SlicedOrder.of(purchases, ["email"], PURCHASE_ORDER)
+    draws_per_slice = max(MIN_SLICE_ROWS // rows_per_draw(drawn.sparkSession), 1)
+    return SlicedOrder.of(drawn, ["email"], PURCHASE_ORDER, slice_rows=draws_per_slice)
 
 
-def summarize_customers(purchases: DataFrame, summarize: Step, expand: Step = unchanged) -> DataFrame:
+def summarize_customers(
+    purchases: DataFrame, summarize: Step, expand: Step = unchanged, drawn: DataFrame | None = None
+) -> DataFrame:
     """Apply aggregates that group by at least ``email``, with a bounded number of purchases per task."""
-    # Row keys may be null or repeat. Dates are slow to parse, so they are used only in place of a missing column.
-    names = ("email", "order_id", "amount", "row_key" if "row_key" in purchases.columns else "purchased_at")
-    row_id = [name for name in names if name in purchases.columns]
-    return summarize_groups(purchases, ["email"], row_id, summarize, expand)
+    return summarize_groups(purchases, ["email"], _row_id(purchases), summarize, expand, drawn)
 
 
 def order_purchases(purchases: DataFrame) -> DataFrame:
@@ -132,6 +155,12 @@ def purchase_quality_report(raw: DataFrame, rules: CustomerRules = DEFAULT_RULES
     )
 
 
+def _row_id(purchases: DataFrame) -> list[str]:
+    # Row keys may be null or repeat. Dates are slow to parse, so they are used only in place of a missing column.
+    names = ("email", "order_id", "amount", "row_key" if "row_key" in purchases.columns else "purchased_at")
+    return [name for name in names if name in purchases.columns]
+
+
 def _purchase_time(raw: DataFrame) -> Column:
     stated, kind = F.col("purchased_at"), raw.schema["purchased_at"].dataType
     if isinstance(kind, StringType):

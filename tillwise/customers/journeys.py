@@ -35,14 +35,17 @@ def customer_journey(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -
 
 
 def product_sequence(
-    trimmed: DataFrame, separator: str = DEFAULT_RULES.sequence_separator, eager: bool = False
+    trimmed: DataFrame,
+    separator: str = DEFAULT_RULES.sequence_separator,
+    eager: bool = False,
+    drawn: DataFrame | None = None,
 ) -> DataFrame:
     """Each customer's product types in time order as one text, however long. Repeats stay; null is an empty step.
 
     A very large account is sorted and joined stretch by stretch in parallel; with ``eager`` that is done at once, and
     stored. The stretches meet in the result's last stage, which a join by email shares, so no whole text is shuffled.
     """
-    order, join = purchase_order(trimmed), partial(F.array_join, delimiter=separator)
+    order, join = purchase_order(trimmed, drawn), partial(F.array_join, delimiter=separator)
     stretches = order.fold_stretches(trimmed, "product_sequence", _or_empty("product_type"), join)
     return order.join_stretches(materialize(stretches) if eager else stretches, "product_sequence", join)
 

@@ -22,20 +22,28 @@ VALUE_COLUMNS = ("churn_flag", "aov", "frequency_count", "expected_lifespan_year
 PROFILE_COLUMNS = ("email", *SCORE_COLUMNS, *VALUE_COLUMNS, *JOURNEY_COLUMNS)
 
 
-def customer_profile(trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES) -> DataFrame:
+def customer_profile(
+    trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES, drawn: DataFrame | None = None
+) -> DataFrame:
     """One row per customer with RFM scores, segment, churn flag, lifetime value, journey and personal details.
 
-    ``trimmed`` is read several times, so it should rest on stored, clean purchases. Scoring is a chain of small steps
-    that leave most cores idle, so the sequences are prepared meanwhile.
+    ``trimmed`` is read several times, so it should rest on stored, clean purchases; its ``drawn_purchases`` spare two
+    of the scans. Scoring is a chain of small steps that leave most cores idle, so the sequences are prepared meanwhile.
     """
-    sides = [lambda: short_profile(trimmed, rules), lambda: product_sequence(trimmed, rules.sequence_separator, True)]
+    sides = [
+        lambda: short_profile(trimmed, rules, drawn=drawn),
+        lambda: product_sequence(trimmed, rules.sequence_separator, True, drawn),
+    ]
     joined = attach_customer_details(*run_together([trimmed], sides))
     # Derived after the join, the segment and the value columns need not travel through its shuffle.
     return attach_value_metrics(rfm_segments(joined, rules), rules).select(*PROFILE_COLUMNS)
 
 
 def short_profile(
-    trimmed: DataFrame, rules: CustomerRules = DEFAULT_RULES, details: Sequence[str] = measures.DETAILS
+    trimmed: DataFrame,
+    rules: CustomerRules = DEFAULT_RULES,
+    details: Sequence[str] = measures.DETAILS,
+    drawn: DataFrame | None = None,
 ) -> DataFrame:
     """The profile without the product sequence, and with only the given ``details``, from a single aggregate."""
     aggregates = measures.details(rules)
@@ -43,7 +51,7 @@ def short_profile(
     group = F.col("product_group")
     if "bought_target_group" in details:
         trimmed = trimmed.withColumn("product_group", F.when(flag_product_group(group, rules.target_groups), group))
-    return assess_customers(trimmed, rules, also=[aggregates[name] for name in details])
+    return assess_customers(trimmed, rules, also=[aggregates[name] for name in details], drawn=drawn)
 
 
 def attach_customer_details(assessed: DataFrame, details: DataFrame) -> DataFrame:

@@ -42,7 +42,11 @@ class ScoreEdges:
 
 
 def customer_metrics(
-    trimmed: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = (), into_bases: Step = unchanged
+    trimmed: DataFrame,
+    by: Sequence[str] = (),
+    also: Sequence[Column] = (),
+    into_bases: Step = unchanged,
+    drawn: DataFrame | None = None,
 ) -> DataFrame:
     """One row per customer with ``recency``, ``frequency``, ``monetary``, ``aov`` and ``last_purchase_date``.
 
@@ -51,7 +55,9 @@ def customer_metrics(
     bases, ``into_bases`` makes its copies and adds the ``by`` columns, so that it is shuffled only once.
     """
     figures = [measures.last_purchase(), measures.frequency(), measures.monetary(), measures.average_order_value()]
-    totals = summarize_customers(trimmed, lambda rows: rows.groupBy(*by, "email").agg(*figures, *also), into_bases)
+    totals = summarize_customers(
+        trimmed, lambda rows: rows.groupBy(*by, "email").agg(*figures, *also), into_bases, drawn
+    )
     totals, latest = materialize_observing(totals, F.max("last_purchase_date").cast("string"))
     snapshot = snapshot_date(totals, by) if by else F.lit(latest).cast("timestamp_ntz") + days(1)
     return totals.withColumn("recency", recency(F.col("last_purchase_date"), snapshot))
@@ -136,9 +142,10 @@ def assess_customers(
     by: Sequence[str] = (),
     also: Sequence[Column] = (),
     into_bases: Step = unchanged,
+    drawn: DataFrame | None = None,
 ) -> DataFrame:
     """One row per customer with metrics, scores, segment, churn flag, lifetime value and the aggregates in ``also``."""
-    metrics = customer_metrics(trimmed, by, also, into_bases)
+    metrics = customer_metrics(trimmed, by, also, into_bases, drawn)
     return attach_value_metrics(rfm_segments(rfm_scores(metrics, by), rules), rules)
 
 

@@ -7,7 +7,7 @@ a task, so the task keeps and then shuffles the whole state of every aggregate f
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Step = Callable[[DataFrame], DataFrame]
@@ -27,8 +27,23 @@ def unchanged(df: DataFrame) -> DataFrame:
     return df
 
 
+def rows_per_draw(spark: SparkSession) -> int:
+    """How many rows each drawn row stands for."""
+    return math.ceil(_task_rows(spark) / DRAWS_PER_TASK)
+
+
+def is_drawn(spark: SparkSession, row_id: Sequence[str]) -> Column:
+    """Whether a row is one of those from which sizes are estimated."""
+    return F.xxhash64(*row_id) % rows_per_draw(spark) == 0
+
+
 def summarize_groups(
-    df: DataFrame, by: Sequence[str], row_id: Sequence[str], summarize: Step, expand: Step = unchanged
+    df: DataFrame,
+    by: Sequence[str],
+    row_id: Sequence[str],
+    summarize: Step,
+    expand: Step = unchanged,
+    drawn: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``summarize(expand(df))``, for a chain of aggregates that all group by at least the ``by`` columns.
 
@@ -38,19 +53,22 @@ def summarize_groups(
     applied after the shuffle, and its copies count towards a task's rows.
 
     Sizes are estimated in one scan, from rows drawn by a hash of the ``row_id`` columns. They only balance the work:
-    any estimate gives the same result.
+    any estimate gives the same result. To spare that scan, give such rows as ``drawn``, each with its ``copies``.
     """
     spark, group = df.sparkSession, F.xxhash64(*by)
-    task_rows = int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
-    rows_per_draw = math.ceil(task_rows / DRAWS_PER_TASK)
-    drawn = expand(df.where(F.xxhash64(*row_id) % rows_per_draw == 0)).select(group.alias("group"))
-    counts = drawn.rollup("group").count().where(F.col("count") >= LARGE_GROUP_DRAWS)
+    drawn, copies = (df.where(is_drawn(spark, row_id)), F.lit(1)) if drawn is None else (drawn, F.col("copies"))
+    drawn = expand(drawn).select(group.alias("group"), copies.alias("copies"))
+    counts = drawn.rollup("group").agg(F.sum("copies").alias("count")).where(F.col("count") >= LARGE_GROUP_DRAWS)
     large = dict(counts.orderBy(F.desc("count")).take(MAX_LARGE_GROUPS + 1))
-    rows = large.pop(None, 0) * rows_per_draw
+    rows = large.pop(None, 0) * rows_per_draw(spark)
 
-    tasks = max(math.ceil(rows / task_rows), spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(rows / _task_rows(spark)), spark.sparkContext.defaultParallelism)
     if not large:
         return summarize(expand(df.repartition(tasks, *by)))
     is_large = group.isin(sorted(large))
     gathered, scattered = df.where(~is_large).repartition(tasks, *by), df.where(is_large)
     return summarize(expand(gathered)).unionByName(summarize(expand(scattered)))
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))

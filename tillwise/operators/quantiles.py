@@ -21,18 +21,20 @@ def magnitude_band(value: Column) -> Column:
 
 
 def exact_quantiles(
-    df: DataFrame, value: str, fractions: Sequence[float | Fraction], by: Sequence[str] = ()
+    df: DataFrame, value: str, fractions: Sequence[float | Fraction], by: Sequence[str] = (), copies: str | None = None
 ) -> DataFrame:
     """Quantiles of a finite numeric column, interpolated linearly at the zero-based position ``fraction * (n - 1)``.
 
     Returns one row per fraction and group that has a non-null value: the ``by`` columns, ``fraction``,
-    ``row_count``, ``quantile``, and the exact values ``lower`` and ``upper`` that it lies between.
+    ``row_count``, ``quantile``, and the exact values ``lower`` and ``upper`` that it lies between. If rows stand for
+    several equal ones, ``copies`` names the column that says for how many.
 
     The built-in ``percentile`` merges all of a group's distinct values in one task. Here equal values are counted
     first, the counts are added up per band of magnitude to find the bands in which the wanted positions fall, and
     only the distinct values of those bands are sorted. Positions are computed in integers, free of rounding error.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_copies"))
+    rows = F.sum(copies) if copies else F.count("*")
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(rows.alias("_copies"))
     counts = counts.select(
         F.struct(*by, magnitude_band(F.col(value)).alias("_number")).alias("_band"),
         F.col(value).alias("_value"),
@@ -63,9 +65,10 @@ def _bands_to_sort(counts: DataFrame, fractions: Sequence[float | Fraction], by:
         raise ValueError(f"fractions must lie between 0 and 1, not {list(fractions)}")
     wanted = ", ".join(f"struct({ratio.numerator}L AS _over, {ratio.denominator}L AS _under)" for ratio in ratios)
 
-    sizes = counts.groupBy("_band").agg(F.sum("_copies").alias("_size"))
+    # Reading the same columns as the sort within the bands, this step shares its shuffle instead of counting again.
+    sizes = counts.groupBy("_band").agg(F.sum("_copies").alias("_size"), F.min("_value").alias("_least"))
     sizes = sizes.withColumn("_group", F.col("_band").withField("_number", F.lit(0)))
-    bands = Window.partitionBy("_group").orderBy("_band._number")
+    bands = Window.partitionBy("_group").orderBy("_least")
     located = sizes.select(
         "_band",
         "_size",

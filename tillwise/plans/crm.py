@@ -2,12 +2,22 @@
 
 import logging
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.config import DEFAULT_RULES, CustomerRules
-from tillwise.customers.cleaning import PURCHASE_COLUMNS, clean_once, clean_purchases, rejected_purchases, trim_outliers
+from tillwise.customers.cleaning import (
+    PURCHASE_COLUMNS,
+    clean_once,
+    clean_purchases,
+    drawn_purchases,
+    outlier_limit,
+    rejected_purchases,
+    tally_purchases,
+    trim_outliers,
+)
 from tillwise.customers.profile import PROFILE_COLUMNS, customer_profile
 from tillwise.functions.dates import month_start
 from tillwise.functions.numbers import money_total
@@ -145,13 +155,15 @@ def refresh_customer_profile(
     also call for a new profile. Each stored row has a ``digest``, so that comparing needs none of the long sequences.
     """
 
-    def profile_of(clean: DataFrame) -> DataFrame:
-        profile = customer_profile(trim_outliers(clean, rules), rules)
+    def profile_of(clean: DataFrame, tally: DataFrame) -> DataFrame:
+        profile = _trimmed_profile(clean, tally, rules)
         return profile.withColumn("digest", F.xxhash64(*PROFILE_COLUMNS, *map(F.isnull, PROFILE_COLUMNS)))
 
     base = clean_once(raw)
+    # Both profiles share this tally, and a store that is up to date needs none.
+    base_tally = cache(lambda: tally_purchases(base))
     if "customer_profile" not in store:
-        store.commit({"customer_profile": upsert(profile_of(base), ["email"])}, rules=repr(rules))
+        store.commit({"customer_profile": upsert(profile_of(base, base_tally()), ["email"])}, rules=repr(rules))
     _add_export_files(store, lines)
     if not store.progress.get("profile_is_stale") and store.progress.get("rules") == repr(rules):
         log.info("no new export files; the profile under %s is up to date", store.root)
@@ -161,7 +173,10 @@ def refresh_customer_profile(
     position = F.struct("file_name", "line_no")
     purchases = base.withColumns({"file_name": F.lit(""), "line_no": F.col("row_key")}).drop("row_key")
     purchases = purchases.unionByName(store.read("later_purchases")).withColumn("row_key", position)
-    fresh = profile_of(purchases.select(*PURCHASE_COLUMNS))
+    base_position = F.struct(F.lit("").alias("file_name"), F.col("drawn.row_key").alias("line_no"))
+    tally = base_tally().withColumn("drawn", F.col("drawn").withField("row_key", base_position))
+    tally = tally.unionByName(tally_purchases(store.read("later_purchases").withColumn("row_key", position)))
+    fresh = profile_of(purchases.select(*PURCHASE_COLUMNS), tally)
     compared = materialize(_compare_profiles(store.read("customer_profile"), fresh))
     report = ("rfm_segment", "recency", "frequency", "monetary", "churn_flag", "clv")
     store.commit(
@@ -174,6 +189,12 @@ def refresh_customer_profile(
     )
 
 
+def _trimmed_profile(clean: DataFrame, tally: DataFrame, rules: CustomerRules) -> DataFrame:
+    limit = outlier_limit(tally, rules, copies="copies")
+    drawn = drawn_purchases(trim_outliers(tally, limit=limit))
+    return customer_profile(trim_outliers(clean, limit=limit), rules, drawn)
+
+
 def _add_export_files(store: TableStore, lines: DataFrame) -> None:
     file = [name for name in ("file_name", "file_id") if name in lines.columns]
     if "loaded_files" in store:
