email_typo_pairs: shuffle only what can still be part of a pair

Symptom: Pairing the addresses of 1.5 million purchases (47 MB) wrote 404 MB of shuffle and read 430 MB.
Evidence: Keys for every character of every suspect address took 164 MB, six copies of each address 76 MB, and adding purchases and names 51 MB, though only one address in twenty is in a pair.
Fix: Zones travel with a hash of their address, blocks of up to 16 addresses are compared directly while crowded ones keep the hashed edits, and unpaired addresses are dropped before the last joins; no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 685 s, shuffle 6.18 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.98 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 369 -> 252 MB; at 6 GB of input CPU 4553 -> 3043 s, shuffle 44.86 -> 23.95 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 6.52 GB, longest task 72 -> 27 s, peak JVM execution memory of a task 839 -> 906 MB; with hot keys, at 1 GB of input CPU 943 -> 640 s, shuffle 6.17 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.98 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 369 -> 252 MB.

@@ -56,9 +56,12 @@ def email_typo_pairs(clean: DataFrame) -> DataFrame:
     """All pairs of addresses one typing error apart, with their purchases and whether they share a last name."""
     surname = F.nullif(F.lower("last_name"), F.lit(""))
     names = materialize(clean.where(is_address(F.col("email"))).groupBy("email", surname.alias("surname")).count())
-    addresses = names.groupBy("email").agg(F.sum("count").alias("purchases"))
-    pairs = materialize(one_edit_pairs(addresses.selectExpr("email AS text")).toDF("email_a", "email_b"))
+    pairs = materialize(one_edit_pairs(names.selectExpr("email AS text").distinct()).toDF("email_a", "email_b"))
 
+    # Most addresses are in no pair, and are dropped before the joins that would each shuffle them.
+    paired = pairs.selectExpr("explode(array(email_a, email_b)) AS email").distinct()
+    names = materialize(lookup(names, paired, ["email"], "left_semi"))
+    addresses = names.groupBy("email").agg(F.sum("count").alias("purchases"))
     named = names.where(F.col("surname").isNotNull()).select("email", "surname")
     namesakes = lookup(named.toDF("email_a", "surname"), pairs, ["email_a"])
     namesakes = lookup(namesakes, named.toDF("email_b", "surname"), ["email_b", "surname"], "left_semi")

@@ -8,16 +8,57 @@ from tillwise.session import materialize
 
 ZONES = 3
 
+# In a block of up to so many texts, each has fewer others to be compared with than an email has edits to look up.
+MAX_COMPARED = 16
+
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """All pairs of distinct ``text`` values that differ by one inserted, replaced or swapped code point.
 
     Returns ``text_a`` < ``text_b``. The input must be free of repeats and is read several times.
 
-    Texts are never compared block by block. Each looks up the hashes of its own edited forms, and every match is a
-    wanted pair unless hashes collide, so the work grows with the input and the result only.
+    Texts that agree outside one zone form a block. Only a small block is compared pair by pair. In any other, each text
+    looks up the hashes of its own edited forms, and every match is a wanted pair unless hashes collide, so the work
+    grows with the input and the result only.
     """
     zones = materialize(_suspect_zones(texts))
+    candidates = _pairs_in_blocks(zones.where("is_small")).unionByName(_pairs_by_edits(zones.where("NOT is_small")))
+    ends = ("one_text", "other_text")
+    confirmed = candidates.where(_one_edit_apart(*map(F.col, ends)))
+    return confirmed.select(F.least(*ends).alias("text_a"), F.greatest(*ends).alias("text_b")).distinct()
+
+
+def _suspect_zones(texts: DataFrame) -> DataFrame:
+    """The stretches (``first`` to ``last``) of each text in which an edit could lead to another text.
+
+    Two texts one edit apart agree before and after the zone in which the edit starts, which puts them in one ``block``.
+    Zones are laid over the shorter text, so each text takes part as the shorter (or equal) and as the longer one, and a
+    block needs a shorter one. Few zones find a partner, so until then they carry only a hash of their text.
+    """
+    text, is_longer = F.col("text"), F.col("is_longer")
+    size = F.length(text) - is_longer.cast("int")
+    first, last = ((size * zones / ZONES).cast("int") + 1 for zones in (F.col("zone") - 1, F.col("zone")))
+    block = F.xxhash64(size, "zone", F.left(text, first - 1), F.right(text, size - last))
+
+    hashed = texts.where(text.isNotNull()).withColumn("own", F.xxhash64(text))
+    zoned = hashed.selectExpr("*", "explode(array(false, true)) AS is_longer")
+    zoned = zoned.selectExpr("*", f"explode(sequence(1, {ZONES})) AS zone")
+    zoned = zoned.where(size >= 0).select("own", "is_longer", "zone", block.alias("block"))
+    blocks = zoned.groupBy("block").agg(F.count("*").alias("texts"), F.bool_and(is_longer).alias("all_longer"))
+    shared = blocks.where("texts > 1 AND NOT all_longer").selectExpr("block", f"texts <= {MAX_COMPARED} AS is_small")
+    suspects = merge_join(lookup(zoned, shared, ["block"]), hashed, "own")
+    return suspects.select("text", "is_longer", first.alias("first"), last.alias("last"), "block", "is_small")
+
+
+def _pairs_in_blocks(zones: DataFrame) -> DataFrame:
+    """Every two texts of a block, unless both take part as the longer one."""
+    shorter = zones.where(~F.col("is_longer")).selectExpr("block", "text AS one_text")
+    pairs = merge_join(shorter, zones.selectExpr("block", "text AS other_text", "is_longer"), "block")
+    return pairs.where("is_longer OR one_text < other_text").select("one_text", "other_text")
+
+
+def _pairs_by_edits(zones: DataFrame) -> DataFrame:
+    """The texts that an edit within a zone turns into each other, going by hashes."""
     spots = zones.select("text", "is_longer", F.explode(F.sequence("first", "last")).alias("at"))
     text, at = F.col("text"), F.col("at")
     before, after = F.substr(text, F.lit(1), at - 1), F.substr(text, at + 1)
@@ -35,37 +76,23 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
         .select(own.alias("other"), wildcard.alias("key"))
         .union(zones.where(~F.col("is_longer")).select(own, own))
     )
-    pairs = merge_join(sought, offered, "key").select("one", "other").distinct()
+    # Texts of equal length find each other from both ends, and only one of the two goes on.
+    sides = ("one", "other")
+    matches = merge_join(sought, offered, "key")
+    pairs = matches.select(F.least(*sides), F.greatest(*sides)).toDF(*sides).distinct()
     suspects = zones.select(own, text).distinct()
-    for side in ("one", "other"):
+    for side in sides:
         pairs = lookup(pairs, suspects.toDF(side, f"{side}_text"), [side])
-    ends = ("one_text", "other_text")
-    confirmed = pairs.where(_one_edit_apart(*map(F.col, ends)))
-    return confirmed.select(F.least(*ends).alias("text_a"), F.greatest(*ends).alias("text_b")).distinct()
-
-
-def _suspect_zones(texts: DataFrame) -> DataFrame:
-    """The stretches (``first`` to ``last``) of each text in which an edit could lead to another text.
-
-    Two texts one edit apart agree before and after the zone in which the edit starts. Zones are laid over the shorter
-    text, so each text takes part as the shorter (or equal) and as the longer one. Few zones find a partner, which
-    spares most texts the key per character.
-    """
-    zoned = texts.selectExpr("text", "explode(array(false, true)) AS is_longer")
-    zoned = zoned.selectExpr("*", "length(text) - int(is_longer) AS size", f"explode(sequence(1, {ZONES})) AS zone")
-    zoned = zoned.selectExpr(
-        "*", f"int(size * (zone - 1) div {ZONES}) + 1 AS first", f"int(size * zone div {ZONES}) + 1 AS last"
-    )
-    outside = "xxhash64(size, zone, left(text, first - 1), right(text, size - last)) AS outside"
-    zoned = zoned.where("size >= 0").selectExpr("text", "is_longer", "first", "last", outside)
-    shared = zoned.groupBy("outside").count().where(F.col("count") > 1)
-    return lookup(zoned, shared, ["outside"], "left_semi").drop("outside")
+    return pairs.select("one_text", "other_text")
 
 
 def _one_edit_apart(a: Column, b: Column) -> Column:
-    """The exact test, which rules out hash collisions."""
+    """The exact test, which also rules out hash collisions."""
 
     def swap_gives_b(at: Column) -> Column:
         return F.overlay(a, F.reverse(F.substr(a, at, F.lit(2))), at) == b
 
-    return (a != b) & ((F.levenshtein(a, b, 1) == 1) | F.exists(F.sequence(F.lit(1), F.length(b)), swap_gives_b))
+    # Trying every swap is slow, and needless unless the texts are equally long and two replacements apart.
+    may_be_swap = (F.length(a) == F.length(b)) & (F.levenshtein(a, b, 2) == 2)
+    is_swap = may_be_swap & F.exists(F.sequence(F.lit(1), F.length(b)), swap_gives_b)
+    return (a != b) & ((F.levenshtein(a, b, 1) == 1) | is_swap)
