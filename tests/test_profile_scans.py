@@ -65,6 +65,20 @@ def refresh(store, folder, rows: list[dict]) -> None:
     crm.refresh_customer_profile(store, raw, lines)
 
 
+def test_the_profile_job_measures_its_purchases_in_one_scan(spark, store, tmp_path, clean_rows_read):
+    data = write_tables(tmp_path / "data", {"purchases": ORDINARY})
+    crm.write_customer_profile(store, read_table(spark, data, "purchases"))
+    assert clean_rows_read.value == (1 + 3) * len(ORDINARY)
+
+
+@pytest.mark.parametrize("rows, rejected", [(ORDINARY + ODD, 4), (ODD[-4:], 4), ([], 0)], ids=["odd", "bad", "empty"])
+def test_a_profile_from_a_tally_equals_one_without(spark, store, tmp_path, rows, rejected):
+    data = write_tables(tmp_path / "data", {"purchases": rows})
+    crm.write_customer_profile(store, read_table(spark, data, "purchases"))
+    assert_same_rows(store.read("customer_profile"), customer_profile(read_trimmed(spark, data)))
+    assert store.read("quarantine").count() == rejected
+
+
 def test_a_refresh_tallies_the_base_export_once_for_both_profiles(store, tmp_path, clean_rows_read):
     for folder in ("first", "up to date"):
         refresh(store, tmp_path / folder, ORDINARY)

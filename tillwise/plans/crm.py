@@ -53,7 +53,8 @@ def write_customer_profile(
     strict: bool = False,
 ) -> None:
     """The whole CRM job: replace ``customer_profile``, as Parquet or CSV, and the ``quarantine`` of dropped rows."""
-    profile = customer_profile(trim_outliers(clean_once(raw, strict), rules), rules)
+    clean = clean_once(raw, strict)
+    profile = _trimmed_profile(clean, tally_purchases(clean), rules)
     store.commit(
         {"customer_profile": replace(profile, file_format=file_format), "quarantine": replace(rejected_purchases(raw))}
     )
